@@ -8,20 +8,31 @@ from latentrec.operators.skew import lookup, number_rows
 from latentrec.schema import SIDES, Factors, Side
 from latentrec.scratch import materialize
 
+IdColumns = tuple[str, str]
+
+_ID_COLUMNS = ("user_id", "movie_id")
+_VECTORS = ("_user_vector", "_item_vector")
+
+
+def _with_vectors(pairs: DataFrame, model: Factors, how: str, ids: IdColumns) -> DataFrame:
+    """Attach both vectors under names that leave the caller's own columns alone."""
+    tables = {
+        key: model.of(side).select(side.id, "factors").toDF(key, vector)
+        for side, key, vector in zip(SIDES, ids, _VECTORS)
+    }
+    return lookup(pairs, tables, how)
+
 
 def predict(
-    pairs: DataFrame, model: Factors, column: str = "prediction", how: str = "left"
+    pairs: DataFrame,
+    model: Factors,
+    column: str = "prediction",
+    how: str = "left",
+    ids: IdColumns = _ID_COLUMNS,
 ) -> DataFrame:
     """Add the unclipped dot product: null for an unknown id, or ``inner`` to drop such rows."""
-    vectors = {
-        side.id: model.of(side).select(side.id, F.col("factors").alias(f"_{side.vector}"))
-        for side in SIDES
-    }
-    return (
-        lookup(pairs, vectors, how)
-        .withColumn(column, dot("_user_vector", "_item_vector", model.rank))
-        .drop("_user_vector", "_item_vector")
-    )
+    attached = _with_vectors(pairs, model, how, ids)
+    return attached.withColumn(column, dot(*_VECTORS, model.rank)).drop(*_VECTORS)
 
 
 def predict_nonzero(pairs: DataFrame, model: Factors) -> DataFrame:
@@ -29,23 +40,21 @@ def predict_nonzero(pairs: DataFrame, model: Factors) -> DataFrame:
     return predict(pairs, model).withColumn("prediction", F.nullif("prediction", F.lit(0.0)))
 
 
-def transform(pairs: DataFrame, model: Factors) -> DataFrame:
-    """Add ``prediction``, dropping pairs with an unknown id and those that score exactly 0."""
-    return predict(pairs, model, how="inner").where(F.col("prediction") != 0)
+def transform(
+    pairs: DataFrame, model: Factors, column: str = "prediction", ids: IdColumns = _ID_COLUMNS
+) -> DataFrame:
+    """Add the prediction, dropping pairs with an unknown id and those that score exactly 0."""
+    return predict(pairs, model, column, "inner", ids).where(F.col(column) != 0)
 
 
 def score_pairs(pairs: DataFrame, model: Factors) -> DataFrame:
     """Keep every pair, say which of its ids are known, and predict 0 unless both are."""
-    vectors = {
-        side.id: model.of(side).select(side.id, F.col("factors").alias(f"_{side.vector}"))
-        for side in SIDES
-    }
     scored = {
-        "user_known": F.isnotnull("_user_vector"),
-        "movie_known": F.isnotnull("_item_vector"),
-        "prediction": F.coalesce(dot("_user_vector", "_item_vector", model.rank), F.lit(0.0)),
+        "user_known": F.isnotnull(_VECTORS[0]),
+        "movie_known": F.isnotnull(_VECTORS[1]),
+        "prediction": F.coalesce(dot(*_VECTORS, model.rank), F.lit(0.0)),
     }
-    return lookup(pairs, vectors).withColumns(scored).drop("_user_vector", "_item_vector")
+    return _with_vectors(pairs, model, "left", _ID_COLUMNS).withColumns(scored).drop(*_VECTORS)
 
 
 def with_mean_ratings(pairs: DataFrame, ratings: DataFrame) -> DataFrame:

@@ -75,7 +75,7 @@ def als_holdout(
     return lines.report(measures)
 
 
-def als_lists(
+def als_recommend(
     spark: SparkSession,
     input_dir: str,
     *,
@@ -83,33 +83,21 @@ def als_lists(
     strict: bool = False,
     k: int = LIST_LENGTH,
     subset_size: int = 3,
-) -> dict[str, DataFrame]:
-    """Four top-``k`` tables from one model, trained on the training set of rating files.
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Train on rating files, and list the best for all users, all movies and a few of each.
 
-    They are for ``all_users``, ``all_items``, and the few smallest ids of each, ``user_subset``
-    and ``item_subset``. Each is computed only if it is used.
+    One model serves all four lists, and each is written as a table of its own. The few are the
+    smallest ids in the files.
     """
     lines = _SplitLines(spark, input_dir, strict, settings.seed)
     model = fit_als(lines.train, settings)
-    return {
+    lists = {
         "all_users": recommend(model, USER, k),
         "all_items": recommend(model, ITEM, k),
         "user_subset": recommend(model, USER, k, smallest_ids(lines.ratings, USER, subset_size)),
         "item_subset": recommend(model, ITEM, k, smallest_ids(lines.ratings, ITEM, subset_size)),
     }
-
-
-def als_recommend(
-    spark: SparkSession,
-    input_dir: str,
-    *,
-    settings: AlsSettings = AlsSettings(),
-    strict: bool = False,
-    k: int = LIST_LENGTH,
-    output_dir: str | None = None,
-) -> DataFrame:
-    """Train on rating files and write top-``k`` lists for all users, all movies and a few of each."""
-    lists = als_lists(spark, input_dir, settings=settings, strict=strict, k=k)
     version = TableStore(spark, output_dir or new_folder(spark, "lists")).publish(lists)
     named = (version.read(name).select(F.lit(name), "*") for name in lists)
     return reduce(DataFrame.union, named).toDF("list_name", "entity_id", "pos", "other_id", "score")

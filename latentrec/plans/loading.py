@@ -14,20 +14,20 @@ from latentrec.operators.skew import lookup, spread
 from latentrec.schema import RATING_COLUMNS
 from latentrec.scratch import materialize, new_folder, write_table
 from latentrec.sources.catalog import Catalog
-from latentrec.sources.rating_files import LoadedLines, read_lines, read_loaded, route_lines
+from latentrec.sources.rating_files import read_lines, read_loaded, route_lines
 from latentrec.sources.table_store import TableStore, Version
 
 
-def load_rating_files(
+def ratings_read(
     spark: SparkSession, input_dir: str, *, output_dir: str | None = None, strict: bool = False
-) -> LoadedLines:
+) -> DataFrame:
     """Load rating files into ``table=ratings``, with bad lines in ``table=quarantine``.
 
     If ``strict``, a bad line fails the load instead and nothing is committed.
     """
     output_dir = output_dir or new_folder(spark, "loaded")
     route_lines(read_lines(spark, input_dir), strict).write.partitionBy("table").parquet(output_dir)
-    return read_loaded(spark, output_dir)
+    return read_loaded(spark, output_dir).ratings
 
 
 def load_whole_files(lines: DataFrame, output_dir: str | None = None) -> Version:

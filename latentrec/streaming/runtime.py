@@ -5,13 +5,15 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from latentrec.sources.catalog import SCHEMAS
 from latentrec.sources.rating_files import as_lines
 from latentrec.sources.table_store import TableStore, Version
 
+FILES_PER_BATCH = 1000
+
 # No event is ever too late, so state is never dropped and must not live on the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -21,26 +23,15 @@ _STATE_DEFAULTS = {
 }
 
 
-def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream
-    return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
-
-
-def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The lines of the rating files that land in a folder, oldest file first."""
-    return as_lines(_reader(spark, files_per_batch).text(folder))
-
-
-def stream_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The rating events in the Parquet files that land in a folder, oldest file first."""
-    return _reader(spark, files_per_batch).schema(SCHEMAS["rating_feed"]).parquet(folder)
+    return as_lines(spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder))
 
 
-def stream_requests(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The score requests in the Parquet files that land in a folder, oldest file first."""
-    return _reader(spark, files_per_batch).schema(SCHEMAS["score_requests"]).parquet(folder)
+def stream_table(spark: SparkSession, name: str, folder: str, files_per_batch: int) -> DataFrame:
+    """The rows of a catalog table whose Parquet files land in a folder, oldest file first."""
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return reader.schema(SCHEMAS[name]).parquet(folder)
 
 
 @dataclass(frozen=True)
