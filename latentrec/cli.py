@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, is_dataclass, replace
 
 from latentrec.plans import from_files, loading, monitoring, preparation, serving, training, validation
+from latentrec.scratch import scratch_scope
 from latentrec.session import build_session
 from latentrec.streaming import services
 from latentrec.streaming.runtime import StreamingJob
@@ -44,7 +45,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job = options["job"]
     values = {parameter.name: _value_of(parameter, options) for parameter in _parameters(job)}
-    options["run"](job(build_session(f"latentrec {job.__name__}"), **values), options)
+    spark = build_session(f"latentrec {job.__name__}")
+    with scratch_scope(spark):
+        options["run"](job(spark, **values), options)
 
 
 def _parameters(job: Callable) -> list[inspect.Parameter]:

@@ -1,14 +1,20 @@
 """Moving between Arrow columns and NumPy arrays, and indexing runs of equal keys."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+
+def flattened(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The elements of an array column, end to end."""
+    return pc.list_flatten(column).to_numpy()
 
 
 def to_matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """A column of equally long ``array<double>`` values as a matrix with one row per value."""
-    if isinstance(column, pa.ChunkedArray):
-        column = column.combine_chunks()
-    return column.flatten().to_numpy().reshape(-1, width)
+    return flattened(column).reshape(-1, width)
 
 
 def from_matrix(matrix: np.ndarray) -> pa.ListArray:
@@ -21,6 +27,26 @@ def from_runs(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
 
 
+def rechunk(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+    """The same rows in the same order, ``n_rows`` at a time."""
+    held = None
+    for batch in batches:
+        arrived = pa.Table.from_batches([batch])
+        held = arrived if held is None else pa.concat_tables([held, arrived])
+        while len(held) >= n_rows:
+            yield held.slice(0, n_rows)
+            held = held.slice(n_rows)
+    if held is not None and len(held):
+        yield held
+
+
+def run_lengths(*keys: np.ndarray) -> np.ndarray:
+    """The length of each run over which no key changes: 5, 5, 2, 5 gives 2, 1, 1."""
+    is_last = np.ones(len(keys[0]), bool)
+    is_last[:-1] = np.any([key[1:] != key[:-1] for key in keys], axis=0)
+    return np.diff(np.flatnonzero(is_last), prepend=-1)
+
+
 def run_starts(lengths: np.ndarray) -> np.ndarray:
     """Where each run begins: lengths 2, 3, 1 give 0, 2, 5."""
     return np.cumsum(lengths) - lengths
@@ -31,10 +57,11 @@ def run_positions(lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) - np.repeat(run_starts(lengths), lengths)
 
 
+def run_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The sum of the rows of each run. No run may be empty."""
+    return np.add.reduceat(values, run_starts(lengths))
+
+
 def locate(wanted: np.ndarray, available: np.ndarray) -> np.ndarray:
     """The index of each wanted id among the distinct ``available`` ones, or -1."""
-    if not len(available):
-        return np.full(len(wanted), -1)
-    order = np.argsort(available)
-    places = np.searchsorted(available[order], wanted).clip(max=len(available) - 1)
-    return np.where(available[order[places]] == wanted, order[places], -1)
+    return pc.index_in(wanted, pa.array(available)).fill_null(-1).to_numpy()

@@ -4,16 +4,18 @@ A draw is the first 32 bits of the MD5 of ``seed:tag:key...`` scaled to [0, 1).
 key alone, so it is the same on every run, under any partitioning and after any task retry.
 """
 
-from hashlib import md5
-
 import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from latentrec.functions.md5 import first_32_bits
 from latentrec.schema import Side
 
 DEFAULT_SEED = 42
 
+# Few enough that a task's working arrays stay in the processor's cache.
+_DRAWS_AT_A_TIME = 1 << 14
+
 
 def seeded_uniform(seed: int, tag: str, *keys: Column | str) -> Column:
     digest = F.md5(F.concat_ws(":", F.lit(f"{seed}:{tag}"), *keys))
@@ -22,16 +24,15 @@ def seeded_uniform(seed: int, tag: str, *keys: Column | str) -> Column:
 
 def seeded_vector(side: Side, rank: int, seed: int) -> Column:
     """The starting vector of the id in ``side``'s id column."""
-    components = F.sequence(F.lit(0), F.lit(rank - 1))
-    return F.transform(components, lambda k: seeded_uniform(seed, side.name, side.id, k))
+    return F.array(*(seeded_uniform(seed, side.name, side.id, F.lit(k)) for k in range(rank)))
 
 
-def seeded_matrix(ids: np.ndarray, tag: str, rank: int, seed: int) -> np.ndarray:
+def seeded_matrix(ids: np.ndarray, side: Side, rank: int, seed: int) -> np.ndarray:
     """:func:`seeded_vector` inside a task, which saves shuffling vectors that an id implies."""
-    template = f"{seed}:{tag}:%d:".encode()
-    components = [b"%d" % k for k in range(rank)]
-    digests = b"".join(
-        b"".join([md5(prefix + k).digest() for k in components])
-        for prefix in (template % entity for entity in ids.tolist())
-    )
-    return np.frombuffer(digests, ">u4")[::4].reshape(-1, rank) / float(1 << 32)
+    prefixes = np.strings.add(f"{seed}:{side.name}:".encode(), ids.astype("S"))
+    suffixes = np.array([b":%d" % k for k in range(rank)])
+    draws = [
+        first_32_bits(np.strings.add(some[:, None], suffixes).ravel())
+        for some in np.array_split(prefixes, 1 + len(ids) * rank // _DRAWS_AT_A_TIME)
+    ]
+    return np.concatenate(draws).reshape(-1, rank) / float(1 << 32)

@@ -1,0 +1,40 @@
+"""The leading bits of the MD5 (RFC 1321) of many short texts at once.
+
+Training draws about one starting vector per rating. Calling ``hashlib`` for each component would
+take several times longer than the training itself.
+"""
+
+import numpy as np
+
+MAX_TEXT_BYTES = 55
+
+# The standard's constants: the initial state, the rotations of each quarter, and the sine table.
+_INITIAL_STATE = (0x67452301, 0xEFCDAB89, 0x98BADCFE, 0x10325476)
+_ROTATIONS = ((7, 12, 17, 22), (5, 9, 14, 20), (4, 11, 16, 23), (6, 10, 15, 21))
+_SINES = (np.abs(np.sin(np.arange(1, 65))) * 2**32).astype(np.uint32)
+
+
+def first_32_bits(texts: np.ndarray) -> np.ndarray:
+    """The number that the first eight hex digits of each byte string's digest spell."""
+    lengths = np.strings.str_len(texts)
+    if lengths.max(initial=0) > MAX_TEXT_BYTES:
+        raise ValueError(f"texts must fit {MAX_TEXT_BYTES} bytes: {texts[lengths.argmax()]}")
+    padded = texts.astype("S64").view(np.uint8).reshape(-1, 64)
+    padded[np.arange(len(texts)), lengths] = 0x80
+    words = padded.view("<u4").T.copy()
+    words[14] = 8 * lengths
+
+    a, b, c, d = (np.full(len(texts), value, np.uint32) for value in _INITIAL_STATE)
+    for step, sine in enumerate(_SINES):
+        if step < 16:
+            mixed, word = d ^ (b & (c ^ d)), step
+        elif step < 32:
+            mixed, word = c ^ (d & (b ^ c)), 5 * step + 1
+        elif step < 48:
+            mixed, word = b ^ c ^ d, 3 * step + 5
+        else:
+            mixed, word = c ^ (b | ~d), 7 * step
+        mixed += a + words[word % 16] + sine
+        rotation = _ROTATIONS[step // 16][step % 4]
+        a, b, c, d = d, b + (mixed << rotation | mixed >> (32 - rotation)), b, c
+    return (a + _INITIAL_STATE[0]).byteswap()

@@ -54,17 +54,22 @@ def unit_vectors(table: DataFrame, rank: int) -> DataFrame:
 
     Dividing by the largest component first keeps the squares from overflowing or vanishing.
     """
+    if rank > _MAX_UNROLLED_RANK:
+        scaled = f"zip_with(factors, array_repeat(_scale, {rank}), (x, scale) -> x / scale)"
+    else:
+        scaled = "array({})".format(", ".join(f"get(factors, {k}) / _scale" for k in range(rank)))
     return (
         table.where(~is_zero("factors"))
-        .withColumn("_peak", F.greatest(F.array_max("factors"), -F.array_min("factors")))
-        .withColumn("factors", F.expr("transform(factors, x -> x / _peak)"))
-        .withColumn("_norm", F.sqrt(dot("factors", "factors", rank)))
-        .withColumn("factors", F.expr("transform(factors, x -> x / _norm)"))
-        .drop("_peak", "_norm")
+        .withColumn("_scale", F.greatest(F.array_max("factors"), -F.array_min("factors")))
+        .withColumn("factors", F.expr(scaled))
+        .withColumn("_scale", F.sqrt(dot("factors", "factors", rank)))
+        .withColumn("factors", F.expr(scaled))
+        .drop("_scale")
     )
 
 
 def one_row_per_component(table: DataFrame) -> DataFrame:
     """Replace the ``factors`` column by ``k`` and ``factor``, in the same place."""
-    components = F.posexplode("factors").alias("k", "factor")
+    # The plain form infers a filter that would compute every vector again, and far too early.
+    components = F.posexplode_outer("factors").alias("k", "factor")
     return table.select(*(components if name == "factors" else name for name in table.columns))

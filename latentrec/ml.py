@@ -6,9 +6,6 @@
     RegressionEvaluator(labelCol="rating").evaluate(model.transform(test))
 """
 
-from contextlib import closing
-from itertools import islice
-
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import (
@@ -38,7 +35,7 @@ from latentrec.operators.descent import SgdSettings
 from latentrec.operators.ingest import conform
 from latentrec.operators.joint_sgd import fit_joint
 from latentrec.operators.recommend import recommend
-from latentrec.operators.sgd import alternating_epochs, fit_frozen, materialize_model
+from latentrec.operators.sgd import fit_alternating, fit_frozen
 from latentrec.schema import ITEM, USER, Factors, Side
 from latentrec.scratch import materialize
 from latentrec.sources.model_store import ModelStore
@@ -200,7 +197,7 @@ class SGDFactorizer(_Factorizer, HasStepSize):
         super().__init__(defaults, params)
 
     def _fit(self, dataset: DataFrame) -> FactorModel:
-        trainers = {"frozen": fit_frozen, "alternating": _fit_alternating, "joint": fit_joint}
+        trainers = {"frozen": fit_frozen, "alternating": fit_alternating, "joint": fit_joint}
         schedule = self.getOrDefault(self.schedule)
         if schedule not in trainers:
             raise ValueError(f"schedule must be one of {list(trainers)}: {schedule}")
@@ -214,11 +211,6 @@ class SGDFactorizer(_Factorizer, HasStepSize):
         return self._copyValues(FactorModel(trainers[schedule](self._ratings(dataset), settings)))
 
 
-def _fit_alternating(ratings: DataFrame, settings: SgdSettings) -> Factors:
-    with closing(alternating_epochs(ratings, settings)) as models:
-        return materialize_model(next(islice(models, settings.passes - 1, None)))
-
-
 class ALSFactorizer(_Factorizer):
     """Alternating least squares, non-negative by default, for ids of up to 64 bits."""
 

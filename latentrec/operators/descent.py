@@ -14,11 +14,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
 
-from latentrec.functions.arrays import run_positions
+from latentrec.functions.arrays import run_positions, run_sums
 from latentrec.functions.hashing import DEFAULT_SEED
-from latentrec.operators.histories import Block, Histories, Vectors
+from latentrec.operators.blocks import Block
+from latentrec.operators.exchange import Shards
+from latentrec.operators.histories import Histories, Vectors
+from latentrec.operators.reduction import reduce_histories
 
 
 @dataclass(frozen=True)
@@ -56,29 +58,31 @@ class Trial:
         return [self.settings.rank] * (self.settings.passes + 1 if self.every_pass else 1)
 
 
-def descend(histories: Histories, settings: SgdSettings, own: Vectors, other: Vectors) -> DataFrame:
-    """The id, ``factors`` and ``n_ratings`` of every history after ``settings.passes`` passes."""
+def descend(histories: Histories, settings: SgdSettings, own: Vectors, other: Vectors) -> Shards:
+    """The vector of every history after ``settings.passes`` passes."""
     return descend_trials(histories, [Trial(settings)], own, other)
 
 
 def descend_trials(
     histories: Histories, trials: Sequence[Trial], own: Vectors, other: Vectors
-) -> DataFrame:
-    """As :func:`descend`, with the vectors of all trials laid end to end in ``factors``."""
-    rank = max(trial.settings.rank for trial in trials)
-    return histories.reduce(_Descent(trials, rank), own, other, rank)
+) -> Shards:
+    """As :func:`descend`, with the vectors of all trials laid end to end."""
+    return reduce_histories(histories, _Descent(trials), own, other)
 
 
 class _Descent:
     """A summary holds, for each trial, a count of steps and the matrix ``[x, 1] -> [x', 1]``."""
 
-    def __init__(self, trials: Sequence[Trial], rank: int):
+    def __init__(self, trials: Sequence[Trial]):
         self.trials = list(trials)
-        # Long enough that a run's matrix is small next to the vectors that it replaces.
-        self.run_length = max(64, 4 * rank)
+        self.rank = max(trial.settings.rank for trial in trials)
+        self.result_width = sum(sum(trial.ranks) for trial in trials)
+        self.summary_width = sum(1 + (trial.settings.rank + 1) ** 2 for trial in trials)
+        # Long enough that a run's matrix is smaller than the vectors that it replaces.
+        self.run_length = max(32, 2 * self.rank)
 
     def whole(self, block: Block) -> np.ndarray:
-        results = np.empty((len(block.ids), sum(sum(trial.ranks) for trial in self.trials)))
+        results = np.empty((len(block.ids), self.result_width))
         short = block.lengths <= self.run_length
         results[short] = np.hstack([_step_through(block.take(short), t) for t in self.trials])
         results[~short] = self.finish(self.summarise(block.take(~short)), block.vectors[~short])
@@ -90,9 +94,9 @@ class _Descent:
             for trial in self.trials
         )
 
-    def merge(self, summaries: np.ndarray) -> np.ndarray:
+    def merge(self, summaries: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         return _pack(
-            (counts.sum(keepdims=True), _compose(maps, np.array([len(maps)])))
+            (run_sums(counts, lengths), _compose(maps, lengths))
             for _, counts, maps in self._unpack(summaries)
         )
 
@@ -101,8 +105,9 @@ class _Descent:
         for trial, counts, maps in self._unpack(summaries):
             path = [vectors[:, : trial.settings.rank]]
             for _ in range(trial.settings.passes):
-                path.append(np.einsum("ni,nij->nj", path[-1], maps[:, :-1, :-1]) + maps[:, -1, :-1])
-            results.append(np.hstack(path if trial.every_pass else path[-1:]) * (counts > 0)[:, None])
+                path.append((path[-1][:, None] @ maps[:, :-1, :-1])[:, 0] + maps[:, -1, :-1])
+            yielded = np.hstack(path if trial.every_pass else path[-1:])
+            results.append(yielded * (counts > 0)[:, None])
         return np.hstack(results)
 
     def _unpack(self, summaries: np.ndarray):
@@ -124,7 +129,7 @@ def _pack(counts_and_maps) -> np.ndarray:
 def _count_steps(block: Block, trial: Trial) -> np.ndarray:
     if trial.held_out_fold is None:
         return block.lengths
-    before = np.concatenate([[0], np.cumsum(block.rows["fold"] != trial.held_out_fold)])
+    before = np.concatenate([[0], np.cumsum(block.folds != trial.held_out_fold)])
     return before[block.starts + block.lengths] - before[block.starts]
 
 
@@ -142,11 +147,12 @@ class _Lockstep:
         still_going = len(lengths) - np.cumsum(np.bincount(lengths))
         for position, count in enumerate(still_going[:-1]):
             rows = starts[:count] + position
-            y = block.other_vectors[block.other_slots[rows], : trial.settings.rank].T.copy()
+            y = block.other_vectors.take(block.other_slots[rows], axis=0)
+            y = y[:, : trial.settings.rank].T.copy()
             rate = trial.settings.step_size
             if trial.held_out_fold is not None:
-                rate = rate * (block.rows["fold"][rows] != trial.held_out_fold)
-            self._steps.append((y, block.rows["rating"][rows], rate))
+                rate = rate * (block.folds[rows] != trial.held_out_fold)
+            self._steps.append((y, block.ratings[rows], rate))
 
     def make_pass(self, x: np.ndarray) -> None:
         """Advance ``x[vector, component, run]`` in place.

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from latentrec.functions.hashing import DEFAULT_SEED, seeded_vector
 from latentrec.functions.vectors import dot, is_usable, is_zero, one_row_per_component
 from latentrec.operators.histories import history_order
-from latentrec.operators.skew import lookup, number_rows
+from latentrec.operators.ordering import number_rows
+from latentrec.operators.skew import lookup, spread
 from latentrec.schema import SIDES, Factors, Side, stack_sides
 from latentrec.scratch import materialize
+from latentrec.session import in_parallel, will_be_broadcast
 
 
 def entities(ratings: DataFrame, side: Side) -> DataFrame:
@@ -27,7 +29,28 @@ def initial_factors(
     ratings: DataFrame, side: Side, rank: int, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """A starting vector of uniform values in [0, 1) for each id of a side."""
-    return ratings.select(side.id).distinct().withColumn("factors", seeded_vector(side, rank, seed))
+    ids = spread(ratings.select(side.id).distinct(), side.id)
+    return ids.withColumn("factors", seeded_vector(side, rank, seed))
+
+
+def materialize_model(model: Factors) -> Factors:
+    """Compute both tables once, for any number of uses."""
+    users, items = in_parallel(
+        model.users.sparkSession, lambda side: materialize(model.of(side), side.name), SIDES
+    )
+    return Factors(users, items, model.rank)
+
+
+def needed_by(pairs: DataFrame, model: Factors) -> Factors:
+    """The part of a large model that a few pairs use, so that it is scanned and not shuffled."""
+
+    def of(side: Side) -> DataFrame:
+        ids = pairs.select(side.id).distinct()
+        if will_be_broadcast(model.of(side)) or not will_be_broadcast(ids):
+            return model.of(side)
+        return model.of(side).join(ids, side.id, "left_semi")
+
+    return Factors(*map(of, SIDES), model.rank)
 
 
 def vector_table(model: Factors, side: Side) -> DataFrame:
@@ -45,8 +68,8 @@ def history_entries(ratings: DataFrame, model: Factors, side: Side) -> DataFrame
     A history is delivered as numbered rows, never as one array, so its length is unbounded.
     """
     known_ids = {of.id: model.of(of).select(of.id) for of in SIDES}
-    known = materialize(lookup(ratings, known_ids, "left_semi"), "known-ratings")
-    numbered = number_rows(known, [side.id], history_order(side)).select(
+    known = lookup(ratings, known_ids, "left_semi")
+    numbered = number_rows(known, [side.id], history_order(side), source=ratings).select(
         side.id,
         "pos",
         F.col("group_size").alias("history_len"),
@@ -54,7 +77,8 @@ def history_entries(ratings: DataFrame, model: Factors, side: Side) -> DataFrame
         "rating",
         "rated_at",
     )
-    return lookup(numbered, {side.other.id: vector_table(model, side.other)}, "inner")
+    vectors = {side.other.id: vector_table(model, side.other)}
+    return lookup(numbered, vectors, "inner", source=ratings)
 
 
 def audit(vectors: DataFrame, rank: int) -> DataFrame:

@@ -1,34 +1,35 @@
 """Every user's, or every movie's, ordered ratings, laid out in blocks of bounded size.
 
-Short histories are hashed whole into blocks. A history too long for one task is cut into
-consecutive slices, which are summarised in parallel and merged in order. Ratings are shuffled
-without vectors; a block is sent each vector that it needs once, however often it uses it.
+The ratings are sorted across the cluster, by id and then in training order, and that sequence is
+cut into blocks. So blocks are equally full however skewed the ids, and a long history simply runs
+through many of them. Ratings are shuffled once and without vectors; a block is sent each vector
+that it needs once, however often it uses it.
 """
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import reduce
-from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from latentrec.functions.arrays import from_matrix, locate, run_starts, to_matrix
+from latentrec.functions.arrays import locate, rechunk
 from latentrec.functions.hashing import seeded_matrix
-from latentrec.operators.skew import slice_long_groups
-from latentrec.schema import Side
-from latentrec.session import cores, shuffle_width
-
-_MIN_BLOCK_ROWS = 4096
-_MAX_MERGE_FAN_IN = 1024
-_RESULT_SCHEMA = "id bigint, factors array<double>, n_ratings bigint"
-_SUMMARY_SCHEMA = (
-    "id bigint, slice bigint, start array<double>, summary array<double>, n_ratings bigint"
+from latentrec.operators.blocks import BLOCK_SCHEMA, Block
+from latentrec.operators.exchange import (
+    ADDRESS,
+    PARCEL_SCHEMA,
+    Layout,
+    Shards,
+    answer,
+    by_address,
+    unpack,
 )
+from latentrec.operators.ordering import sort_across
+from latentrec.schema import Side
+from latentrec.scratch import checkpoint
 
 
 def history_order(side: Side) -> list[str]:
@@ -38,269 +39,131 @@ def history_order(side: Side) -> list[str]:
 
 @dataclass(frozen=True)
 class Vectors:
-    """Where one side's vectors come from.
+    """Where one side's vectors come from: a factor table, or an earlier step of training.
 
-    An id that ``table`` lacks gets its seeded starting vector. Without a ``seed``, its ratings
+    An id that ``source`` lacks gets its seeded starting vector. Without a ``seed``, its ratings
     are left out instead.
     """
 
-    table: DataFrame | None = None
+    source: DataFrame | Shards | None = None
     seed: int | None = None
 
 
-@dataclass(frozen=True)
-class Block:
-    """The histories that one task sees.
-
-    History ``i`` belongs to ``ids[i]``, whose vector is ``vectors[i]``, and covers ``lengths[i]``
-    rows from ``starts[i]``. Row ``j`` is a rating of or by ``other_ids[other_slots[j]]``.
-    """
-
-    number: int
-    rows: dict[str, np.ndarray]
-    ids: np.ndarray
-    vectors: np.ndarray
-    starts: np.ndarray
-    lengths: np.ndarray
-    other_ids: np.ndarray
-    other_vectors: np.ndarray
-    other_slots: np.ndarray
-
-    def take(self, histories: np.ndarray) -> "Block":
-        """Some of the histories, over the same rows."""
-        return replace(
-            self,
-            ids=self.ids[histories],
-            vectors=self.vectors[histories],
-            starts=self.starts[histories],
-            lengths=self.lengths[histories],
-        )
-
-
-class HistoryReducer(Protocol):
-    """Turns a history into a vector. Every matrix has one row per history or slice."""
-
-    def whole(self, block: Block) -> np.ndarray:
-        """The results of complete histories."""
-
-    def summarise(self, block: Block) -> np.ndarray:
-        """Fixed-size summaries of parts of histories."""
-
-    def merge(self, summaries: np.ndarray) -> np.ndarray:
-        """One summary for consecutive parts of one history."""
-
-    def finish(self, summaries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-        """The results of histories that have been summarised completely."""
-
-
-class _BlockTable:
-    """Ratings partitioned by ``block``, and the ids whose vectors each block asks for."""
-
-    def __init__(self, rows: DataFrame, side: Side, partition: Callable[[DataFrame], DataFrame]):
-        self.partition = partition
-        self.rows = partition(rows)
-        both_ids = f"stack(2, true, {side.id}, false, {side.other.id}) AS (is_own, id)"
-        self.requests = rows.selectExpr("block AS to_block", both_ids).distinct()
-
-
 class Histories:
-    """The ratings of one side, ready to be worked on block by block.
+    """The valid ratings of one side, ready to be worked on block by block.
 
-    ``ratings`` is read more than once, so it should be cheap to compute. ``order`` replaces the
-    usual order of a history, and ``carry`` names further numeric columns for the tasks.
+    ``ratings`` is read more than once, so it should be cheap to compute. A ``fold`` column is
+    passed on to the blocks. ``order`` replaces the usual order of a history. Histories that are
+    to exchange vectors must share a ``layout``.
     """
 
     def __init__(
         self,
         ratings: DataFrame,
         side: Side,
+        layout: Layout | None = None,
         order: Sequence[str] | None = None,
-        carry: Sequence[str] = (),
-        row_weight: int = 1,
     ):
-        spark = ratings.sparkSession
-        order = history_order(side) if order is None else list(order)
-        columns = dict.fromkeys([side.id, side.other.id, "rating", *order, *carry])
-        groups = slice_long_groups(ratings.select(*columns), [side.id], order, row_weight)
-        n_blocks = max(
-            math.ceil(groups.n_whole_rows / groups.max_rows),
-            min(cores(spark), groups.n_whole_rows // _MIN_BLOCK_ROWS + 1),
-        )
-        width = shuffle_width(spark)
-        block = F.pmod(F.xxhash64(side.id), F.lit(n_blocks)).cast("int")
-
+        order = [side.id, *(history_order(side) if order is None else order)]
+        wanted = {*order, side.other.id, "rating", "fold"}
+        ratings = ratings.select(*(name for name in ratings.columns if name in wanted))
         self.side = side
-        self._sort_columns = [side.id, *order]
-        self._groups = groups
-        self._whole = _BlockTable(
-            groups.whole.withColumn("block", block),
-            side,
-            lambda rows: rows.repartitionById(min(n_blocks, width), "block"),
-        )
-        self._tables = [self._whole]
-        self._sliced = None
-        if groups.sliced is not None:
-            self._sliced = _BlockTable(
-                groups.sliced.withColumnRenamed("slice", "block"),
-                side,
-                lambda rows: rows.repartition(width, "block"),
+        self.layout = layout or Layout.of(ratings)
+        self._sorted = sort_across(ratings, order, self.layout.n_partitions)
+        self._stored = self._blocks = self._requests = None
+
+    def store(self) -> "Histories":
+        """Sort the ratings now and checkpoint the blocks, so that they can be used many times."""
+        if self._stored is not None:
+            return self
+        side, layout = self.side, self.layout
+
+        def ask_for_vectors(row):
+            block = Block.from_row(row)
+            return pa.concat_tables(
+                layout.to_shards(of.name, ids, np.full((len(ids), 1), float(block.address)))
+                for of, ids in ((side, block.ids), (side.other, block.other_ids))
             )
-            self._tables.append(self._sliced)
+
+        self._stored = checkpoint(self._map_sorted(Block.to_row, BLOCK_SCHEMA))
+        self._blocks = layout.send(self._stored).sortWithinPartitions(*ADDRESS)
+        requests = by_address(self._blocks).applyInArrow(ask_for_vectors, PARCEL_SCHEMA)
+        self._requests = layout.send(requests).sortWithinPartitions(*ADDRESS)
+        return self
 
     @contextmanager
     def cached(self) -> Iterator["Histories"]:
         """Keep the blocks on the executors, so that repeated work shuffles only vectors."""
-        for table in self._tables:
-            table.rows = table.rows.sortWithinPartitions("block", *self._sort_columns).persist()
-            table.requests.persist()
+        self.store()
+        self._blocks.persist()
+        self._requests.persist()
         try:
             yield self
         finally:
-            for table in self._tables:
-                table.rows.unpersist()
-                table.requests.unpersist()
+            self._requests.unpersist()
+            self._blocks.unpersist()
 
     def map_blocks(
-        self, work: Callable[[Block], pa.Table], schema: str, own: Vectors, other: Vectors, rank: int
-    ) -> DataFrame:
-        """Run ``work`` on every block. A long history shows up in several of them."""
-        parts = [self._map(table, work, schema, own, other, rank) for table in self._tables]
-        return reduce(DataFrame.union, parts)
-
-    def reduce(self, reducer: HistoryReducer, own: Vectors, other: Vectors, rank: int) -> DataFrame:
-        """One row per non-empty history: its id, the result as ``factors``, and ``n_ratings``."""
-
-        def whole(block: Block) -> pa.Table:
-            factors = from_matrix(reducer.whole(block))
-            return pa.table({"id": block.ids, "factors": factors, "n_ratings": block.lengths})
-
-        def summarise(block: Block) -> pa.Table:
-            return pa.table(
-                {
-                    "id": block.ids,
-                    "slice": np.full(len(block.ids), block.number),
-                    "start": from_matrix(block.vectors),
-                    "summary": from_matrix(reducer.summarise(block)),
-                    "n_ratings": block.lengths,
-                }
-            )
-
-        results = self._map(self._whole, whole, _RESULT_SCHEMA, own, other, rank)
-        if self._sliced is not None:
-            summaries = self._map(self._sliced, summarise, _SUMMARY_SCHEMA, own, other, rank)
-            results = results.union(self._merge_slices(summaries, reducer, rank))
-        return results.withColumnRenamed("id", self.side.id)
-
-    def _map(
         self,
-        table: _BlockTable,
         work: Callable[[Block], pa.Table],
         schema: str,
         own: Vectors,
         other: Vectors,
         rank: int,
     ) -> DataFrame:
-        side, sort_columns, seeds = self.side, self._sort_columns, (own.seed, other.seed)
-
-        def run(rows, vectors):
-            return work(_read_block(rows, vectors, side, sort_columns, seeds, rank))
-
-        stored = [
-            source.table.selectExpr(f"{is_own} AS is_own", f"{of.id} AS id", "factors")
-            for is_own, of, source in ((True, side, own), (False, side.other, other))
-            if source.table is not None
+        """Run ``work`` on every block, with both sides' vectors in place."""
+        side, own_seed, other_seed = self.side, own.seed, other.seed
+
+        def run(block: Block, parcels: pa.Table | None = None) -> pa.Table:
+            x, known = _vectors_of(block.ids, side, parcels, own_seed, rank)
+            y, other_known = _vectors_of(block.other_ids, side.other, parcels, other_seed, rank)
+            return work(replace(block, vectors=x, other_vectors=y).between(known, other_known))
+
+        if own.source is not None or other.source is not None:
+            deliveries = self.store()._deliveries(own.source, other.source)
+            meetings = by_address(self._blocks).cogroup(by_address(deliveries))
+            return meetings.applyInArrow(lambda row, sent: run(Block.from_row(row), sent), schema)
+        if self._stored is not None:
+            blocks = by_address(self._blocks)
+            return blocks.applyInArrow(lambda row: run(Block.from_row(row)), schema)
+        return self._map_sorted(run, schema)
+
+    def _map_sorted(self, work: Callable[[Block], pa.Table], schema: str) -> DataFrame:
+        side, block_rows = self.side, self.layout.block_rows
+
+        def run(batches):
+            for place, ratings in enumerate(rechunk(batches, block_rows)):
+                yield from work(Block.from_ratings(ratings, side, place)).to_batches()
+
+        return self._sorted.mapInArrow(run, schema)
+
+    def _deliveries(self, *sources: DataFrame | Shards | None) -> DataFrame:
+        """Parcels, already sent, that hold what each block needs of the own and other side."""
+        parcels = [
+            self._stored.selectExpr(*ADDRESS, f"explode({ids}) AS {of.id}")
+            .join(source, of.id)
+            .selectExpr(*ADDRESS, f"'{of.name}' AS label", f"array({of.id}) AS ids", "factors")
+            .withColumnRenamed("factors", "values")
+            for of, ids, source in zip((self.side, self.side.other), ("ids", "other_ids"), sources)
+            if isinstance(source, DataFrame)
         ]
-        blocks = table.rows.groupBy("block")
-        if not stored:
-            return blocks.applyInArrow(lambda rows: run(rows, None), schema)
-        vectors = table.requests.join(reduce(DataFrame.union, stored), ["is_own", "id"])
-        deliveries = table.partition(vectors.withColumnRenamed("to_block", "block"))
-        return blocks.cogroup(deliveries.groupBy("block")).applyInArrow(run, schema)
-
-    def _merge_slices(self, summaries: DataFrame, reducer: HistoryReducer, rank: int) -> DataFrame:
-        """Merge each history's summaries in a tree, so that no task sees more than a few."""
-
-        def merge(parts):
-            parts = parts.sort_by("slice")
-            merged = reducer.merge(to_matrix(parts["summary"], len(parts["summary"][0])))
-            first = parts.select(["id", "slice", "start"]).slice(0, 1)
-            n_ratings = pa.array([parts["n_ratings"].to_numpy().sum()])
-            return first.append_column("summary", from_matrix(merged)).append_column(
-                "n_ratings", n_ratings
-            )
-
-        def finish(parts):
-            history = merge(parts)
-            summary = to_matrix(history["summary"], len(history["summary"][0]))
-            factors = from_matrix(reducer.finish(summary, to_matrix(history["start"], rank)))
-            return history.select(["id", "n_ratings"]).add_column(1, "factors", factors)
-
-        fan_in = max(2, min(_MAX_MERGE_FAN_IN, self._groups.max_rows))
-        span = fan_in
-        while span < self._groups.slice_bound:
-            runs = summaries.withColumn("run", F.expr(f"slice div {span}"))
-            summaries = runs.groupBy("id", "run").applyInArrow(merge, _SUMMARY_SCHEMA)
-            span *= fan_in
-        return summaries.groupBy("id").applyInArrow(finish, _RESULT_SCHEMA)
-
-
-def _read_block(
-    table: pa.Table,
-    delivered: pa.Table | None,
-    side: Side,
-    sort_columns: list[str],
-    seeds: tuple[int | None, int | None],
-    rank: int,
-) -> Block:
-    """Order a block's ratings and line them up with their vectors."""
-    rows = {name: table[name].to_numpy() for name in table.column_names if name != "block"}
-    if not _is_sorted([rows[name] for name in sort_columns]):
-        order = np.lexsort([rows[name] for name in reversed(sort_columns)])
-        rows = {name: values[order] for name, values in rows.items()}
-
-    ids, slots = np.unique(rows[side.id], return_inverse=True)
-    other_ids, other_slots = np.unique(rows[side.other.id], return_inverse=True)
-    vectors, known = _vectors_of(ids, delivered, True, side.name, seeds[0], rank)
-    other_vectors, other_known = _vectors_of(
-        other_ids, delivered, False, side.other.name, seeds[1], rank
-    )
-
-    kept = known[slots] & other_known[other_slots]
-    lengths = np.bincount(slots[kept], minlength=len(ids))
-    block = Block(
-        number=table["block"][0].as_py(),
-        rows={name: values[kept] for name, values in rows.items()},
-        ids=ids,
-        vectors=vectors,
-        starts=run_starts(lengths),
-        lengths=lengths,
-        other_ids=other_ids,
-        other_vectors=other_vectors,
-        other_slots=other_slots[kept],
-    )
-    return block.take(lengths > 0)
-
-
-def _is_sorted(columns: list[np.ndarray]) -> bool:
-    tied = True
-    for values in columns:
-        if (tied & (values[:-1] > values[1:])).any():
-            return False
-        tied = tied & (values[:-1] == values[1:])
-    return True
+        if sharded := [source for source in sources if isinstance(source, Shards)]:
+            if any(source.layout != self.layout for source in sharded):
+                raise ValueError("histories that exchange vectors must share a layout")
+            parcels.append(answer(self._requests, sharded))
+        return self.layout.send(reduce(DataFrame.union, parcels))
 
 
 def _vectors_of(
-    ids: np.ndarray, delivered: pa.Table | None, is_own: bool, tag: str, seed: int | None, rank: int
+    ids: np.ndarray, side: Side, parcels: pa.Table | None, seed: int | None, rank: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """A vector for each id, and whether it has one."""
     vectors, known = np.zeros((len(ids), rank)), np.zeros(len(ids), bool)
-    if delivered is not None:
-        offered = np.flatnonzero(delivered["is_own"].to_numpy() == is_own)
-        places = locate(ids, delivered["id"].to_numpy()[offered])
-        known = places >= 0
-        vectors[known] = to_matrix(delivered["factors"], rank)[offered[places[known]]]
-    if seed is not None:
-        vectors[~known] = seeded_matrix(ids[~known], tag, rank, seed)
+    if parcels is not None:
+        sent_ids, sent = unpack(parcels, side.name, rank)
+        places = locate(sent_ids, ids)
+        vectors[places], known[places] = sent, True
+    if seed is not None and not known.all():
+        vectors[~known] = seeded_matrix(ids[~known], side, rank, seed)
         known[:] = True
     return vectors, known

@@ -116,7 +116,7 @@ def valid_deliveries(feed: DataFrame) -> DataFrame:
 
 
 def valid_events(feed: DataFrame) -> DataFrame:
-    """The feed's valid ratings, once per event. On a stream, however late a redelivery comes."""
+    """The feed's valid ratings, once per event."""
     return valid_deliveries(feed).dropDuplicates(["event_id"])
 
 

@@ -1,8 +1,10 @@
 """The shape of the rating matrix: its size, its growth and its separate islands."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from latentrec.operators.components import connected_components
+from latentrec.operators.ordering import running_totals
 from latentrec.operators.skew import lookup
 from latentrec.schema import ITEM, USER, Side, stack_sides
 from latentrec.scratch import materialize
@@ -14,9 +16,10 @@ _SKETCH_BITS = 14
 def profile(ratings: DataFrame) -> DataFrame:
     """One row on valid ratings: counts, density, spread and the longest history of each side."""
 
-    def histories(side: Side):
+    def histories(side: Side) -> Column:
         sizes = ratings.groupBy(side.id).count()
-        return sizes.agg(F.struct(F.count("*").alias("n"), F.max("count").alias("longest"))).scalar()
+        summary = F.struct(F.count("*").alias("n"), F.max("count").alias("longest"))
+        return sizes.agg(summary).scalar()
 
     spread = ratings.agg(
         F.count("*").alias("n_valid"),
@@ -57,12 +60,9 @@ def growth(ratings: DataFrame, period_seconds: int) -> DataFrame:
         F.count("*").alias("n_ratings"),
         *(F.hll_sketch_agg(key, _SKETCH_BITS).alias(name) for name, key in keys.items()),
     )
-    so_far = Window.orderBy("period_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return periods.select(
-        "period_no",
-        F.sum("n_ratings").over(so_far).alias("n_ratings"),
-        *(F.hll_sketch_estimate(F.hll_union_agg(name).over(so_far)).alias(name) for name in keys),
-    )
+    totals = {"n_ratings": F.sum} | dict.fromkeys(keys, F.hll_union_agg)
+    estimates = {name: F.hll_sketch_estimate(name) for name in keys}
+    return running_totals(periods, "period_no", totals).withColumns(estimates)
 
 
 def islands(ratings: DataFrame) -> DataFrame:
@@ -70,7 +70,8 @@ def islands(ratings: DataFrame) -> DataFrame:
 
     A user is represented by their smallest movie, which leaves a far smaller graph of movies.
     """
-    anchors = materialize(ratings.groupBy("user_id").agg(F.min("movie_id").alias("node")), "anchors")
+    anchors = ratings.groupBy("user_id").agg(F.min("movie_id").alias("node"))
+    anchors = materialize(anchors, "anchors")
     links = lookup(ratings.select("user_id", "movie_id"), {"user_id": anchors}, "inner")
     labels = connected_components(links.selectExpr("movie_id AS a", "node AS b"))
     labelled = {
@@ -83,37 +84,3 @@ def islands(ratings: DataFrame) -> DataFrame:
         F.count("*").alias("n_members"),
     )
     return lookup(members, {"label": materialize(summaries, "islands")}, "inner").drop("label")
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``label`` for the 64-bit ends ``a`` and ``b`` of all edges, loops included.
-
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node takes the least hash
-    among itself and its neighbours, and nodes that took the same one merge. That removes a
-    constant share of the nodes each time, even on a long chain. ``xxhash64`` of one 64-bit
-    number is a bijection, so separate components never meet.
-    """
-    merges = []
-    edges = _distinct_edges(edges)
-    while not merges or not edges.isEmpty():
-        least = F.least(F.xxhash64("a"), F.xxhash64("b")).alias("least")
-        ends = edges.select(F.explode(F.array("a", "b")).alias("node"), least)
-        merge = materialize(ends.groupBy("node").agg(F.min("least").alias("label")), "merge")
-        merges.append(merge)
-        renamed = lookup(edges, {end: merge.toDF(end, f"new_{end}") for end in "ab"}, "inner")
-        edges = _distinct_edges(renamed.selectExpr("new_a AS a", "new_b AS b").where("a != b"))
-
-    # A component that closed early keeps being hashed, to stay apart from the later labels.
-    labels = merges.pop()
-    closed = F.col("label")
-    for merge in reversed(merges):
-        closed = F.xxhash64(closed)
-        followed = lookup(merge, {"label": labels.toDF("label", "final")})
-        labels = followed.select("node", F.coalesce("final", closed).alias("label"))
-        labels = materialize(labels, "labels")
-    return labels
-
-
-def _distinct_edges(edges: DataFrame) -> DataFrame:
-    undirected = edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return materialize(undirected.distinct(), "edges")

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latentrec.functions.vectors import dot
-from latentrec.operators.skew import lookup, number_rows
+from latentrec.operators.ordering import number_rows
+from latentrec.operators.skew import lookup
 from latentrec.schema import SIDES, Factors, Side
-from latentrec.scratch import materialize
 
 IdColumns = tuple[str, str]
 
@@ -78,6 +78,7 @@ def predict_with_fallback(pairs: DataFrame, model: Factors, ratings: DataFrame)
 def rerank(requests: DataFrame, model: Factors) -> DataFrame:
     """Number each request's distinct, known candidates by ``score``, however many there are."""
     candidates = requests.select("request_id", "user_id", "movie_id").distinct()
-    scored = materialize(predict(candidates, model, "score", "inner"), "candidates")
-    ranked = number_rows(scored, ["request_id", "user_id"], [F.desc("score"), "movie_id"])
+    scored = predict(candidates, model, "score", "inner")
+    best_first = [F.desc("score"), "movie_id"]
+    ranked = number_rows(scored, ["request_id", "user_id"], best_first, source=requests)
     return ranked.select(*scored.columns, F.col("pos").cast("int").alias("pos"))

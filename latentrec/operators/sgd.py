@@ -1,31 +1,52 @@
 """Training both factor tables by gradient descent, under the frozen or alternating schedule."""
 
 from collections.abc import Iterator
+from contextlib import closing
+from dataclasses import dataclass, replace
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latentrec.functions.vectors import is_usable
 from latentrec.operators.descent import SgdSettings, descend
+from latentrec.operators.exchange import Layout, Shards
+from latentrec.operators.factors import materialize_model
 from latentrec.operators.histories import Histories, Vectors
 from latentrec.schema import ITEM, SIDES, USER, Factors, Side
-from latentrec.scratch import checkpoint, materialize
 from latentrec.session import in_parallel
 
 
-def require_finite(trained: DataFrame, side: Side, rank: int) -> DataFrame:
+@dataclass(frozen=True)
+class Epoch:
+    """Both sides' vectors after an epoch of training."""
+
+    users: Shards
+    items: Shards
+    rank: int
+
+    def factors(self) -> Factors:
+        return Factors(*(_finite(side, self.rank) for side in (self.users, self.items)), self.rank)
+
+
+def _finite(trained: Shards, rank: int) -> DataFrame:
     """The id and ``factors``, failing the job on a vector that training has blown up."""
+    side = trained.side
     message = F.format_string(f"training diverged for {side.name} %s; lower the step size", side.id)
     factors = F.when(is_usable("factors", rank), F.col("factors")).otherwise(F.raise_error(message))
-    return trained.select(side.id, factors.alias("factors"))
+    return trained.table().select(side.id, factors.alias("factors"))
 
 
 def train_side(
-    ratings: DataFrame, side: Side, settings: SgdSettings, start: Factors | None = None
+    ratings: DataFrame,
+    side: Side,
+    settings: SgdSettings,
+    start: Factors | None = None,
+    layout: Layout | None = None,
 ) -> DataFrame:
     """One side's vectors, trained against the other side's starting vectors. Lazy."""
     own, other = (Vectors(start and start.of(of), settings.seed) for of in (side, side.other))
-    return require_finite(descend(Histories(ratings, side), settings, own, other), side, settings.rank)
+    return _finite(descend(Histories(ratings, side, layout), settings, own, other), settings.rank)
 
 
 def plan_frozen(ratings: DataFrame, settings: SgdSettings, start: Factors | None = None) -> Factors:
@@ -34,8 +55,9 @@ def plan_frozen(ratings: DataFrame, settings: SgdSettings, start: Factors | None
     Each side learns against the other's starting vectors, so all passes share one shuffle and an
     id's result depends on its own ratings alone. Ids that ``start`` lacks begin from the seed.
     """
+    layout = Layout.of(ratings)
     users, items = in_parallel(
-        ratings.sparkSession, lambda side: train_side(ratings, side, settings, start), SIDES
+        ratings.sparkSession, lambda side: train_side(ratings, side, settings, start, layout), SIDES
     )
     return Factors(users, items, settings.rank)
 
@@ -45,35 +67,41 @@ def fit_frozen(ratings: DataFrame, settings: SgdSettings, start: Factors | None
     return materialize_model(plan_frozen(ratings, settings, start))
 
 
-def materialize_model(model: Factors) -> Factors:
-    users, items = in_parallel(
-        model.users.sparkSession, lambda side: materialize(model.of(side), side.name), SIDES
-    )
-    return Factors(users, items, model.rank)
-
-
 def single_pass(ratings: DataFrame, model: Factors, side: Side, settings: SgdSettings) -> DataFrame:
     """One pass for a side's vectors over the ratings that ``model`` has both vectors for."""
-    one_pass = SgdSettings(model.rank, 1, settings.penalty, settings.step_size)
+    one_pass = replace(settings, rank=model.rank, passes=1)
     own, other = Vectors(model.of(side)), Vectors(model.of(side.other))
-    return descend(Histories(ratings, side), one_pass, own, other)
+    return descend(Histories(ratings, side), one_pass, own, other).table()
 
 
 def alternating_epochs(
-    ratings: DataFrame, settings: SgdSettings, start: Factors | None = None
-) -> Iterator[Factors]:
-    """The model after each epoch, without end: a pass of all users, then one of all movies.
-
-    Each side sees the other's latest vectors. Close the iterator to release the cached ratings.
+    ratings: DataFrame,
+    settings: SgdSettings,
+    start: Factors | None = None,
+    layout: Layout | None = None,
+) -> Iterator[Epoch]:
+    """The vectors after each epoch, without end: a pass of all users, then one of all movies.
+
+    Each side sees the other's latest vectors. The ratings stay where they are and every pass is
+    checkpointed, so a lost executor costs part of one pass. Close the iterator to release them.
     """
-    one_pass = SgdSettings(settings.rank, 1, settings.penalty, settings.step_size)
-    tables = {side: start and start.of(side) for side in SIDES}
-    by_user, by_item = in_parallel(ratings.sparkSession, lambda s: Histories(ratings, s), SIDES)
+    one_pass, layout = replace(settings, passes=1), layout or Layout.of(ratings)
+    latest = {side: start and start.of(side) for side in SIDES}
+    by_user, by_item = in_parallel(
+        ratings.sparkSession, lambda side: Histories(ratings, side, layout).store(), SIDES
+    )
     with by_user.cached(), by_item.cached():
         while True:
             for histories in (by_user, by_item):
                 side = histories.side
-                own, other = (Vectors(tables[of], settings.seed) for of in (side, side.other))
-                trained = descend(histories, one_pass, own, other)
-                tables[side] = checkpoint(require_finite(trained, side, settings.rank))
-            yield Factors(tables[USER], tables[ITEM], settings.rank)
+                own, other = (Vectors(latest[of], settings.seed) for of in (side, side.other))
+                latest[side] = descend(histories, one_pass, own, other).checkpoint()
+            yield Epoch(latest[USER], latest[ITEM], settings.rank)
+
+
+def fit_alternating(
+    ratings: DataFrame, settings: SgdSettings, start: Factors | None = None
+) -> Factors:
+    """Train for ``settings.passes`` alternating epochs, and keep the result."""
+    with closing(alternating_epochs(ratings, settings, start)) as epochs:
+        return materialize_model(next(islice(epochs, settings.passes - 1, None)).factors())

@@ -1,190 +1,123 @@
-"""Joins and ordered groups that hold up when one key owns a large share of all rows."""
+"""Joins that hold up when one key owns a large share of all rows."""
 
-import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
+
+from latentrec.session import (
+    MAX_GROUP_ROWS,
+    cores,
+    estimated_bytes,
+    setting,
+    shuffle_width,
+    will_be_broadcast,
+)
+
+# A group this short takes a task less time than the extra stages that splitting it would need.
+_NEVER_HOT_ROWS = 1 << 16
+_SAMPLED_ROWS_PER_HOT_KEY = 256
+_LANES_PER_PARTITION = 4
+# A Parquet row group, which only one task can read, is usually no larger than this.
+_ROW_GROUP_BYTES = 128 << 20
+
+
+def quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def hot_keys(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[DataFrame | None]:
+    """For each set of key columns, the keys that would overfill a task; None if there are none.
+
+    ``_lanes`` says how many ways such a key must be split for each lane to fill at most a quarter
+    of a shuffle partition. So there are fewer than four hot keys per partition, whatever the
+    data. All sets share one sampled scan, which affects balance but never results.
+    """
+    if not key_sets:
+        return []
+    spark = rows.sparkSession
+    min_rows = min(_NEVER_HOT_ROWS, setting(spark, MAX_GROUP_ROWS))
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
+    n_lanes = _LANES_PER_PARTITION * shuffle_width(spark)
+
+    names = list(dict.fromkeys(key for keys in key_sets for key in keys))
+    columns = [quoted(name) for name in names]
+    # The empty grouping set counts the whole sample, so no other count is greater.
+    largest = (
+        rows.select(*columns)
+        .sample(fraction, seed=0)
+        .groupingSets([[quoted(key) for key in keys] for keys in [*key_sets, []]], *columns)
+        .agg(F.count("*").alias("_rows"), F.grouping_id().alias("_set"))
+        .orderBy(F.desc("_rows"))
+        .limit(1 + n_lanes * len(key_sets))
+        .toArrow()
+    )
+    counts = largest["_rows"].to_numpy()
+    lane_rows = max(min_rows * fraction, counts.max(initial=0) / n_lanes)
+    lanes = np.ceil(counts / lane_rows).astype(np.int32)
 
-from latentrec.scratch import materialize
-from latentrec.session import MAX_GROUP_ROWS, cores, setting, shuffle_width
+    def of(keys: Sequence[str]) -> DataFrame | None:
+        grouping_id = sum(1 << bit for bit, name in enumerate(reversed(names)) if name not in keys)
+        is_hot = (largest["_set"].to_numpy() == grouping_id) & (lanes > 1)
+        hot = largest.select(list(keys)).append_column("_lanes", pa.array(lanes)).filter(is_hot)
+        return F.broadcast(spark.createDataFrame(hot)) if len(hot) else None
 
-_HOT_KEY_SAMPLE = 0.01
-_SPREAD_BYTES = 8 << 20
-# A group this short takes a task less time than the extra stages that slicing it would need.
-_NEVER_SLICED_ROWS = 1 << 16
+    return [of(keys) for keys in key_sets]
 
 
 def lookup(
-    rows: DataFrame, tables: Mapping[str | tuple[str, ...], DataFrame], how: str = "left"
+    rows: DataFrame,
+    tables: Mapping[str, DataFrame],
+    how: str = "left",
+    source: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to tables that have one row per key, given as ``{key: table}``.
+    """Join ``rows`` to tables that have one row per key, given as ``{key column: table}``.
 
     Spark broadcasts a table that is below ``spark.sql.autoBroadcastJoinThreshold``. A larger one
     is shuffled, with the rows of each hot key dealt out over as many lanes as its share calls for.
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. The columns of ``rows`` stay
     first and in order.
+
+    Hot keys are looked for in ``source``, if ``rows`` are costly to compute from it. A stream
+    cannot be sampled, so there skew is left to Spark.
     """
-    joins = [([key] if isinstance(key, str) else list(key), table) for key, table in tables.items()]
-    # The source partition separates even exact copies, and is the same when a task is retried.
-    salt = F.hash(F.spark_partition_id(), *(_quoted(key) for keys, _ in joins for key in keys))
+    shuffled = [key for key, table in tables.items() if not will_be_broadcast(table)]
+    sampled = [] if rows.isStreaming else [[key] for key in shuffled]
+    hot = dict(zip(shuffled, hot_keys(rows if source is None else source, sampled)))
     joined = rows
-    for keys, table in joins:
-        if rows.isStreaming or _will_be_broadcast(table):
-            joined = joined.join(table, keys, how)
+    # Shuffles go first, so that they do not carry the columns that broadcast joins add.
+    for key in sorted(tables, key=lambda key: key not in shuffled):
+        if hot.get(key) is None:
+            joined = joined.join(tables[key], key, how)
         else:
-            joined = _salted_join(joined, table, keys, how, _lanes_of_hot_keys(rows, keys), salt)
-    added = [name for name in joined.columns if name not in rows.columns]
-    return joined.select(*map(_quoted, rows.columns + added))
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _estimated_bytes(table: DataFrame) -> int:
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def _will_be_broadcast(table: DataFrame) -> bool:
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return _estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
-
-
-def _lanes_of_hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys that would fill more than a quarter of a shuffle partition, with ``_lanes``.
-
-    There are fewer than four such keys per partition, whatever the data. They are collected so
-    that both sides of the join see the same sample; the sample affects balance, never results.
-    """
-    spark = rows.sparkSession
-    columns = [_quoted(key) for key in keys]
-    sample = rows.select(*columns).sample(_HOT_KEY_SAMPLE, seed=0)
-    counts = sample.groupBy(*columns).agg(F.count("*").alias("_rows"))
-    share = F.col("_rows") / counts.agg(F.sum("_rows")).scalar()
-    lanes = F.ceil(share * 4 * shuffle_width(spark)).cast("int").alias("_lanes")
-    hot = counts.select(*columns, lanes).where("_lanes > 1")
-    return F.broadcast(spark.createDataFrame(hot.toArrow(), hot.schema))
+            joined = _salted_join(joined, tables[key], key, how, hot[key])
+    names = dict.fromkeys(name for table in (rows, *tables.values()) for name in table.columns)
+    return joined.select(*(quoted(name) for name in names if name in joined.columns))
 
 
 def _salted_join(
-    rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot: DataFrame, salt: Column
+    rows: DataFrame, table: DataFrame, key: str, how: str, hot: DataFrame
 ) -> DataFrame:
+    # The source partition separates even exact copies, and is the same when a task is retried.
+    integers = [quoted(f.name) for f in rows.schema if isinstance(f.dataType, IntegralType)]
+    salt = F.hash(F.spark_partition_id(), *integers)
     lanes = F.coalesce("_lanes", F.lit(1))
-    matches_nothing = F.expr(" OR ".join(f"{_quoted(key)} IS NULL" for key in keys))
-    lane = F.when(matches_nothing, salt).otherwise(F.pmod(salt, lanes))
+    lane = F.when(F.isnull(quoted(key)), salt).otherwise(F.pmod(salt, lanes))
     every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
-    dealt = rows.join(hot, keys, "left").withColumn("_lane", lane).drop("_lanes")
-    copies = table.join(hot, keys, "left").withColumn("_lane", every_lane).drop("_lanes")
-    return dealt.join(copies, [*keys, "_lane"], how).drop("_lane")
-
+    dealt = rows.join(hot, key, "left").withColumn("_lane", lane).drop("_lanes")
+    copies = table.join(hot, key, "left").withColumn("_lane", every_lane).drop("_lanes")
+    return dealt.join(copies, [key, "_lane"], how).drop("_lane")
 
-def spread(rows: DataFrame, unique_key: str) -> DataFrame:
-    """Share out rows that are few in bytes but costly to work on, so that every core gets some."""
-    spark = rows.sparkSession
-    wanted = max(cores(spark), _estimated_bytes(rows) // _SPREAD_BYTES)
-    return rows.repartition(min(wanted, shuffle_width(spark)), unique_key)
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Share out a table that is costly to work on but too small to give every core a split.
 
-def row_in_partition() -> Column:
-    """A row's number in its partition, from 0: the low 33 bits of its increasing id."""
-    return F.monotonically_increasing_id() % (1 << 33)
-
-
-def cut_in_order(
-    rows: DataFrame, order: Sequence[Column | str], n_rows: int, max_rows: int
-) -> tuple[DataFrame, int]:
-    """Sort ``rows`` across the cluster and cut them into runs of at most ``max_rows``.
-
-    Returns the rows with their run's ``slice`` number, which rises along the order, and a bound
-    on those numbers. The cuts come from a sample, so the result is written down once.
-    """
-    stride = math.ceil(n_rows / max_rows)
-    partitions = min(2 * stride, shuffle_width(rows.sparkSession))
-    first_slice = F.spark_partition_id().cast("bigint") * stride
-    sliced = (
-        rows.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(partitions, *order, "_source")
-        .sortWithinPartitions(*order)
-        .withColumn("slice", first_slice + F.floor(row_in_partition() / max_rows))
-        .drop("_source")
-    )
-    return materialize(sliced, "slices"), partitions * stride
-
-
-@dataclass(frozen=True)
-class Groups:
-    """Rows divided by the size of their group.
-
-    ``whole`` holds the groups of at most ``max_rows`` rows. ``sliced`` holds the longer ones, if
-    any, cut in order into slices of at most that size and numbered below ``slice_bound``.
+    A large table is left where it is.
     """
-
-    whole: DataFrame
-    n_whole_rows: int
-    max_rows: int
-    sliced: DataFrame | None = None
-    slice_bound: int = 0
-
-
-def group_limit(rows: DataFrame, n_rows: int, row_weight: int = 1) -> int:
-    """How many of ``n_rows`` one key may bring to a task without holding up the others."""
-    spark = rows.sparkSession
-    fair_share = max(_NEVER_SLICED_ROWS, math.ceil(n_rows / cores(spark)))
-    return min(fair_share, math.ceil(setting(spark, MAX_GROUP_ROWS) / row_weight))
-
-
-def slice_long_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], row_weight: int = 1
-) -> Groups:
-    """Find the groups that are too long for one task and cut them along ``order``.
-
-    Keys must not be null. A ``row_weight`` above 1 shortens the limit for rows that are costly
-    to hold. ``rows`` is read more than once, so it should be cheap to compute.
-    """
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
-    n_rows, longest = (value or 0 for value in sizes.agg(F.sum("_size"), F.max("_size")).first())
-    max_rows = group_limit(rows, n_rows, row_weight)
-    if longest <= max_rows:
-        return Groups(rows, n_rows, max_rows)
-
-    long_groups = materialize(sizes.where(F.col("_size") > max_rows), "long-groups")
-    n_long_rows = long_groups.agg(F.sum("_size")).first()[0]
-    long_keys = {tuple(keys): long_groups.select(*keys)}
-    long_rows = lookup(rows, long_keys, "left_semi")
-    sliced, slice_bound = cut_in_order(long_rows, [*keys, *order], n_long_rows, max_rows)
-    whole = lookup(rows, long_keys, "left_anti")
-    return Groups(whole, n_rows - n_long_rows, max_rows, sliced, slice_bound)
-
-
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Add ``pos``, a row's place in its group from 1, and ``group_size``.
-
-    A long group is numbered slice by slice, each slice offset by the sizes of those before it.
-    """
-    groups = slice_long_groups(rows, keys, order)
-    in_order = Window.partitionBy(*keys).orderBy(*order)
-    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    numbered = groups.whole.select(
-        "*",
-        F.row_number().over(in_order).cast("bigint").alias("pos"),
-        F.count("*").over(whole_group).alias("group_size"),
-    )
-    if groups.sliced is None:
-        return numbered
-
-    slice_key = [*keys, "slice"]
-    by_group = Window.partitionBy(*keys)
-    offsets = (
-        groups.sliced.groupBy(*slice_key)
-        .agg(F.count("*").alias("_size"))
-        .select(
-            *slice_key,
-            (F.sum("_size").over(by_group.orderBy("slice")) - F.col("_size")).alias("_before"),
-            F.sum("_size").over(by_group).alias("group_size"),
-        )
-    )
-    in_slice = F.row_number().over(Window.partitionBy(*slice_key).orderBy(*order))
-    sliced = groups.sliced.join(offsets, slice_key).withColumn("pos", F.col("_before") + in_slice)
-    return numbered.unionByName(sliced.drop("slice", "_before"))
+    n_cores = cores(rows.sparkSession)
+    if estimated_bytes(rows) >= n_cores * _ROW_GROUP_BYTES:
+        return rows
+    return rows.repartition(n_cores, F.xxhash64(*keys)) if keys else rows.repartition(n_cores)

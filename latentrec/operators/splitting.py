@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latentrec.functions.hashing import DEFAULT_SEED, seeded_uniform
+from latentrec.operators.skew import spread
 from latentrec.scratch import new_folder
 
 HOLDOUT = {"train": 0.8, "test": 0.2}
@@ -42,7 +43,7 @@ def write_split(
     """Write each set as a table of its own, ``folder/split_name=NAME``, in one scan."""
     spark = ratings.sparkSession
     folder = folder or new_folder(spark, "split")
-    labelled = ratings.withColumn("split_name", split_name(weights, seed))
+    labelled = spread(ratings).withColumn("split_name", split_name(weights, seed))
     labelled.write.partitionBy("split_name").parquet(folder)
     written = spark.read.schema(labelled.schema).parquet(folder)
     return {name: written.where(F.col("split_name") == name).drop("split_name") for name in weights}

@@ -14,13 +14,15 @@ from latentrec.operators import evaluation, scoring, splitting
 from latentrec.operators.als import AlsInput, AlsSettings, fit_als
 from latentrec.operators.descent import SgdSettings, Trial, descend_trials
 from latentrec.operators.evaluation import mean_rating, pooled_rmse
+from latentrec.operators.exchange import Layout
+from latentrec.operators.factors import materialize_model
 from latentrec.operators.histories import Histories, Vectors
 from latentrec.operators.joint_sgd import fit_joint
 from latentrec.operators.recommend import rank_among_unrated
-from latentrec.operators.sgd import alternating_epochs, fit_frozen, materialize_model
+from latentrec.operators.sgd import Epoch, alternating_epochs, fit_frozen
 from latentrec.operators.skew import lookup
 from latentrec.plans.reports import flag_lowest, report
-from latentrec.schema import SIDES
+from latentrec.schema import ITEM, USER
 from latentrec.scratch import materialize, new_folder
 from latentrec.session import in_parallel
 from latentrec.sources.catalog import Catalog
@@ -44,12 +46,8 @@ def _holdout_as_folds(spark: SparkSession, data_dir: str, seed: int) -> DataFram
 def _trial_errors(ratings: DataFrame, trials: Sequence[Trial], seed: int) -> DataFrame:
     """Train all trials from one shuffle per side, and sum their errors by model and fold."""
     ranks = [rank for trial in trials for rank in trial.ranks]
-    weight = -(-sum(ranks) // _PLAIN_VECTOR_LENGTH)
-    by_user, by_item = in_parallel(
-        ratings.sparkSession,
-        lambda side: Histories(ratings, side, carry=["fold"], row_weight=weight),
-        SIDES,
-    )
+    layout = Layout.of(ratings, row_weight=-(-sum(ranks) // _PLAIN_VECTOR_LENGTH))
+    by_user, by_item = Histories(ratings, USER, layout).store(), Histories(ratings, ITEM, layout)
     start = Vectors(seed=seed)
     users, items = (descend_trials(side, trials, start, start) for side in (by_user, by_item))
     return evaluation.squared_errors_of_models(by_user, users, items, ranks)
@@ -191,7 +189,7 @@ def als_grid_search(
 ) -> DataFrame:
     """Choose vector length and penalty for alternating least squares by held-out error."""
     train, test = _train_and_test(spark, data_dir, settings.seed)
-    prepared = AlsInput(train)
+    prepared = AlsInput(train, reuse=True)
     mean = F.lit(train.agg(F.avg("rating")).first()[0]).cast("double")
     ratings = train.selectExpr("*", "false AS is_test").union(test.selectExpr("*", "true"))
     is_test = F.col("is_test")
@@ -225,19 +223,25 @@ def sgd_early_stopping(
 ) -> DataFrame:
     """Train alternately until the held-out error stops improving, and save the best model."""
     train, test = _train_and_test(spark, data_dir, settings.seed)
+    layout = Layout.of(train)
+    held_out = Histories(test.withColumn("fold", F.lit(_TEST_FOLD)), USER, layout)
+
+    def held_out_error(epoch: Epoch) -> float | None:
+        sums = evaluation.squared_errors_of_models(held_out, epoch.users, epoch.items, [epoch.rank])
+        return sums.agg(pooled_rmse()).first()[0]
+
     errors = []
-    with closing(alternating_epochs(train, settings)) as models:
-        for epoch, model in zip(range(1, settings.passes + 1), models):
-            error = scoring.transform(test, model).agg(rmse()).first()[0]
-            previous = errors[-1] if errors else None
-            errors.append(error)
+    with held_out.cached(), closing(alternating_epochs(train, settings, layout=layout)) as epochs:
+        for number, epoch in zip(range(1, settings.passes + 1), epochs):
+            previous, error = errors[-1] if errors else None, held_out_error(epoch)
             gain = None if None in (previous, error) else previous - error
-            if epoch == 1 or (gain is not None and error < min(errors[:-1])):
-                best_epoch, best_model = epoch, model
-            if epoch > 1 and (gain is None or gain < min_gain):
+            if number == 1 or (gain is not None and error < min(errors)):
+                best_number, best = number, epoch
+            errors.append(error)
+            if number > 1 and (gain is None or not gain >= min_gain):
                 break
-    notes = {"method": "alternating", **asdict(replace(settings, passes=best_epoch))}
-    ModelStore(spark, output_dir or new_folder(spark, "model")).save(best_model, notes)
+    notes = {"method": "alternating", **asdict(replace(settings, passes=best_number))}
+    ModelStore(spark, output_dir or new_folder(spark, "model")).save(best.factors(), notes)
     rows = flag_lowest(list(enumerate(errors, start=1)))
     return report(spark, rows, "round_no int, rmse double, is_best boolean")
 

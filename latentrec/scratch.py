@@ -6,9 +6,16 @@ Everything goes below the shared folder named by ``spark.checkpoint.dir``.
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from latentrec.sources.filesystem import hadoop_path
+
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -37,10 +44,27 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once, as a table whose true size the planner knows."""
-    return write_table(rows, new_folder(rows.sparkSession, label))
+    parent = _scope_folder.get() or shared_folder(rows.sparkSession)
+    return write_table(rows, f"{parent}/{label}-{uuid.uuid4().hex}")
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of a loop's state. Cheaper than a table, but its size stays unknown."""
+    """Cut the lineage of a loop's state. Cheaper than a table, but its size stays a guess."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Put whatever is materialised inside into a new folder, and remove that folder on leaving.
+
+    Results that depend on it must be used up inside. A job's outputs are never put there.
+    """
+    folder = new_folder(spark, "scratch")
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        file_system, path = hadoop_path(spark, folder)
+        file_system.delete(path, True)

@@ -2,11 +2,12 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-# The most rows of one key that a task handles at a time; longer groups are cut into slices.
+# The most ratings or vectors that a task holds in memory at a time.
 MAX_GROUP_ROWS = "spark.latentrec.maxGroupRows"
 # The most bytes of vectors that a search broadcasts; a larger table is indexed and shuffled.
 MAX_BROADCAST_BYTES = "spark.latentrec.maxBroadcastBytes"
@@ -20,6 +21,8 @@ def build_session(app_name: str = "latentrec") -> SparkSession:
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.scheduler.mode", "FAIR")
+        .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
 
@@ -37,10 +40,22 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """The size that ``explain("cost")`` shows. It costs no job."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def will_be_broadcast(table: DataFrame) -> bool:
+    """Whether a join finds ``table`` below ``spark.sql.autoBroadcastJoinThreshold``."""
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
+
+
 def in_parallel(spark: SparkSession, job: Callable, arguments: Iterable, width: int = 4) -> list:
     """Call ``job`` once per argument, letting their Spark jobs share the cluster."""
     with ThreadPoolExecutor(width) as pool:
         running = [
-            pool.submit(inheritable_thread_target(spark)(job), argument) for argument in arguments
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), argument)
+            for argument in arguments
         ]
         return [call.result() for call in running]

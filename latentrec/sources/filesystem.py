@@ -1,21 +1,25 @@
-"""Small files and listings on any file system that Spark can reach."""
+"""Small files on any file system that Spark can reach."""
 
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system and path objects for ``path``."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._files = self._hadoop_path(self.path).getFileSystem(settings)
+        self._files, self._root = hadoop_path(spark, self.path)
 
     def _child(self, name: str):
-        return self._hadoop_path(f"{self.path}/{name}")
+        return self._root.suffix(f"/{name}")
 
     def exists(self, name: str) -> bool:
         return self._files.exists(self._child(name))

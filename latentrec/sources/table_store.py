@@ -67,20 +67,17 @@ class TableStore:
         """Commit a version in which ``changes`` replace all rows that have their keys.
 
         Only the changes are written, as a layer over the earlier ones, so the cost follows their
-        size and not the table's. Keys must not be null, and each may have only a few rows.
+        size and not the table's. Keys must not be null, and each may have only a few rows. A table
+        whose key is empty is appended to.
         """
         previous = self.latest()
         tables = dict(previous.tables) if previous else {}
         for name, written in self._write(changes).items():
             earlier = tables[name]["layers"] if name in tables else []
-            layers = earlier + written["layers"]
-            tables[name] = self._compact(name, written | {"key": list(keys[name]), "layers": layers})
+            layered = written | {"key": list(keys[name]), "layers": earlier + written["layers"]}
+            tables[name] = self._compact(name, layered)
         return self._commit(previous, tables, notes)
 
-    def append(self, rows: Mapping[str, DataFrame], notes: dict | None = None) -> Version:
-        """Commit a version with more rows in tables that have no key."""
-        return self.upsert(rows, dict.fromkeys(rows, ()), notes)
-
     def read_layers(self, table: dict) -> DataFrame:
         """Each key's rows from the newest layer that has any; without a key, all rows."""
         reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
@@ -106,12 +103,13 @@ class TableStore:
         return dict(zip(tables, in_parallel(self.spark, write, tables)))
 
     def _compact(self, name: str, table: dict) -> dict:
-        """Keep reads cheap: fold the upper layers into one, and the base too once it is small."""
+        """Keep reads cheap: fold the newest layers into one, down to the first far larger one."""
         layers = table["layers"]
         if len(layers) <= _MAX_LAYERS:
             return table
-        base_size, *sizes = map(self._folder.size, layers)
-        n_kept = 1 if base_size > 4 * sum(sizes) else 0
+        sizes, n_kept = list(map(self._folder.size, layers)), len(layers) - 2
+        while n_kept and sizes[n_kept - 1] <= 2 * sum(sizes[n_kept:]):
+            n_kept -= 1
         folded = self._write({name: self.read_layers(table | {"layers": layers[n_kept:]})})
         return table | {"layers": layers[:n_kept] + folded[name]["layers"]}
 

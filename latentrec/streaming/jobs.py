@@ -1,6 +1,8 @@
 """Streams over rating files, the rating feed and score requests.
 
 Each job's table is the same however its input falls into batches, and wherever it is restarted.
+The model is joined batch by batch, not to the stream: that way only the vectors that a batch
+needs are shuffled, and its hot keys can be found and split.
 """
 
 from dataclasses import replace
@@ -8,50 +10,76 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latentrec.functions.metrics import rmse
+from latentrec.functions.metrics import error
 from latentrec.operators import scoring
 from latentrec.operators.descent import SgdSettings, descend
+from latentrec.operators.factors import needed_by
 from latentrec.operators.histories import Histories, Vectors
-from latentrec.operators.ingest import latest_per_pair, valid_deliveries, valid_events
+from latentrec.operators.ingest import latest_per_pair, valid_deliveries
 from latentrec.operators.matrix import period_number
 from latentrec.operators.skew import lookup
 from latentrec.schema import SIDES, USER, Factors
 from latentrec.scratch import materialize
 from latentrec.sources.rating_files import read_loaded, route_lines
-from latentrec.streaming.runtime import StreamingJob, append_job, upsert_job
+from latentrec.streaming.runtime import StreamingJob, first_sightings, table_job
 
 _DAY_SECONDS = 24 * 60 * 60
 
 
 def load_ratings(lines: DataFrame, folder: str) -> StreamingJob:
     """Append good lines to ``table=ratings`` and bad ones, unchanged, to ``table=quarantine``."""
-    job = append_job(route_lines(lines), folder, partition_by=["table"])
-    return replace(job, read=lambda: read_loaded(job.spark, f"{folder}/table").ratings)
+    spark, path = lines.sparkSession, f"{folder}/table"
+    writer = route_lines(lines).writeStream.format("parquet").partitionBy("table")
+    return StreamingJob(
+        spark, folder, writer.option("path", path), lambda: read_loaded(spark, path).ratings
+    )
 
 
 def score_requests(requests: DataFrame, model: Factors, folder: str) -> StreamingJob:
     """Append each request that the model knows, with its non-zero prediction."""
-    return append_job(scoring.transform(requests, model), folder)
+
+    def score(batch: DataFrame, table: DataFrame) -> DataFrame:
+        return scoring.transform(batch, needed_by(batch, model))
+
+    schema = scoring.transform(requests, model).schema
+    return table_job(requests, folder, changes=score, schema=schema)
 
 
 def current_ratings(feed: DataFrame, folder: str) -> StreamingJob:
     """Keep each user's current rating of each movie. A late, older event never wins."""
     latest = latest_per_pair(valid_deliveries(feed), tie_breakers=("event_id",))
-    return upsert_job(latest, folder, ["user_id", "movie_id"])
+    return table_job(latest, folder, ["user_id", "movie_id"])
+
+
+def _new_events(feed: DataFrame) -> DataFrame:
+    return first_sightings(valid_deliveries(feed), ["event_id"])
+
+
+def _with_totals_so_far(added: DataFrame, table: DataFrame, key: list[str]) -> DataFrame:
+    return added.join(table.select(*key, F.struct("*").alias("so_far")), key, "left")
 
 
 def daily_rmse(feed: DataFrame, model: Factors, folder: str) -> StreamingJob:
     """Keep the model's error and coverage per day of rating. A late event counts on its own day."""
-    days = (
-        scoring.predict_nonzero(valid_events(feed), model)
-        .groupBy(period_number(_DAY_SECONDS).alias("day_no"))
-        .agg(
-            F.count("*").alias("n_events"),
-            F.count("prediction").alias("n_scored"),
-            rmse().alias("rmse"),
+
+    def add_up(batch: DataFrame, table: DataFrame) -> DataFrame:
+        events = materialize(batch, "events")
+        added = (
+            scoring.predict_nonzero(events, needed_by(events, model))
+            .groupBy(period_number(_DAY_SECONDS).alias("day_no"))
+            .agg(
+                F.count("*").alias("n_events"),
+                F.count("prediction").alias("n_scored"),
+                F.zeroifnull(F.sum(F.pow(error(), 2))).alias("squared_error"),
+            )
         )
-    )
-    return upsert_job(days, folder, ["day_no"])
+        sums = (f"{name} + zeroifnull(so_far.{name}) AS {name}" for name in added.columns[1:])
+        days = _with_totals_so_far(added, table, ["day_no"]).selectExpr("day_no", *sums)
+        return days.withColumn("rmse", F.sqrt(F.try_divide("squared_error", "n_scored")))
+
+    schema = "day_no bigint, n_events bigint, n_scored bigint, squared_error double, rmse double"
+    job = table_job(_new_events(feed), folder, ["day_no"], add_up, schema)
+    return replace(job, read=lambda: job.read().drop("squared_error"))
 
 
 def cold_start_queue(feed: DataFrame, model: Factors, folder: str) -> StreamingJob:
@@ -59,36 +87,46 @@ def cold_start_queue(feed: DataFrame, model: Factors, folder: str) -> StreamingJ
 
     ``n_counterparts`` counts the distinct known ids that a vector could be fitted against.
     """
-    known = {s.id: model.of(s).selectExpr(s.id, f"true AS {s.name}_known") for s in SIDES}
-    # Streams cannot count distinct values, so each event and each counterpart becomes a sighting,
-    # and a single deduplication lets every sighting through once.
-    sightings = [
-        F.struct(
-            (F.isnull(f"{side.name}_known") & counts).alias("counts"),
-            F.lit(side.name).alias("side"),
-            F.col(side.id).alias("entity_id"),
-            F.lit(is_event).alias("is_event"),
-            F.col(seen).alias("seen"),
-        )
-        for side in SIDES
-        for is_event, seen, counts in (
-            (True, "event_id", F.lit(True)),
-            (False, side.other.id, F.isnotnull(f"{side.other.name}_known")),
+    key = ["side", "entity_id"]
+    # Each delivery is sighted twice, as its event and as its bare pair of ids, so that a single
+    # deduplication lets both distinct events and distinct counterparts be counted by adding up.
+    sightings = valid_deliveries(feed).selectExpr(
+        "user_id",
+        "movie_id",
+        "stack(2, event_id, received_at, NULL, NULL) AS (event_id, received_at)",
+    )
+
+    def add_up(batch: DataFrame, table: DataFrame) -> DataFrame:
+        sighted = materialize(batch, "sightings")
+        needed = needed_by(sighted, model)
+        known = {s.id: needed.of(s).selectExpr(s.id, f"true AS {s.name}_known") for s in SIDES}
+        each_side = """stack(
+            2, 'user', user_id, user_known, item_known, 'item', movie_id, item_known, user_known
+        ) AS (side, entity_id, known, other_known)"""
+        added = (
+            lookup(sighted, known)
+            .selectExpr("event_id", "received_at", each_side)
+            .where("known IS NULL")
+            .groupBy(*key)
+            .agg(
+                F.count("event_id").alias("n_events"),
+                F.count_if(F.isnull("event_id") & F.col("other_known")).alias("n_counterparts"),
+                F.min("received_at").alias("waiting_since"),
+            )
         )
-    ]
-    queue = (
-        lookup(valid_deliveries(feed), known)
-        .select("received_at", F.inline(F.array(*sightings)))
-        .where("counts")
-        .dropDuplicates(["side", "entity_id", "is_event", "seen"])
-        .groupBy("side", "entity_id")
-        .agg(
-            F.count_if("is_event").alias("n_events"),
-            F.count_if(~F.col("is_event")).alias("n_counterparts"),
-            F.min("received_at").alias("waiting_since"),
+        return _with_totals_so_far(added, table, key).selectExpr(
+            *key,
+            "n_events + zeroifnull(so_far.n_events) AS n_events",
+            "n_counterparts + zeroifnull(so_far.n_counterparts) AS n_counterparts",
+            "least(waiting_since, so_far.waiting_since) AS waiting_since",
         )
+
+    schema = (
+        "side string, entity_id bigint, n_events bigint, n_counterparts bigint,"
+        " waiting_since timestamp"
     )
-    return upsert_job(queue, folder, ["side", "entity_id"])
+    new_sightings = first_sightings(sightings, ["user_id", "movie_id", "event_id"])
+    return table_job(new_sightings, folder, key, add_up, schema)
 
 
 def online_user_vectors(
@@ -103,21 +141,21 @@ def online_user_vectors(
     one_pass = replace(settings, rank=model.rank, passes=1)
 
     def step(batch: DataFrame, table: DataFrame) -> DataFrame:
-        events = materialize(batch.withColumn("arrival", F.unix_micros("received_at")), "events")
-        before = (
-            events.select("user_id")
-            .distinct()
-            .join(table, "user_id", "left")
-            .join(model.users.withColumnRenamed("factors", "stored"), "user_id", "left")
-            .selectExpr("user_id", "coalesce(factors, stored) AS factors", "n_steps")
-            .where("factors IS NOT NULL")
+        events = materialize(batch, "events")
+        active = events.select("user_id").distinct()
+        stored = model.users.selectExpr("user_id", "factors", "0L AS n_steps")
+        versions = table.unionByName(stored).join(active, "user_id", "left_semi")
+        latest = versions.groupBy("user_id").agg(
+            F.max_by("factors", "n_steps").alias("factors"), F.max("n_steps").alias("n_steps")
         )
-        before = materialize(before, "vectors")
-        histories = Histories(events, USER, order=["arrival", "event_id"])
+        before = materialize(latest, "vectors")
+        histories = Histories(events, USER, order=["received_at", "event_id"])
         after = descend(histories, one_pass, Vectors(before, settings.seed), Vectors(model.items))
-        return after.join(before.drop("factors"), "user_id", "left").selectExpr(
-            "user_id", "factors", "n_ratings + zeroifnull(n_steps) AS n_steps"
+        return (
+            after.table()
+            .join(before.drop("factors"), "user_id", "left")
+            .selectExpr("user_id", "factors", "n_ratings + zeroifnull(n_steps) AS n_steps")
         )
 
     schema = "user_id bigint, factors array<double>, n_steps bigint"
-    return upsert_job(valid_events(feed), folder, ["user_id"], step, schema)
+    return table_job(_new_events(feed), folder, ["user_id"], step, schema)

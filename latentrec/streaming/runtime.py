@@ -4,16 +4,19 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from latentrec.scratch import scratch_scope
 from latentrec.sources.catalog import SCHEMAS
 from latentrec.sources.rating_files import as_lines
-from latentrec.sources.table_store import TableStore, Version
+from latentrec.sources.table_store import TableStore
 
 FILES_PER_BATCH = 1000
 
+_POOL = "spark.scheduler.pool"
 # No event is ever too late, so state is never dropped and must not live on the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -34,107 +37,99 @@ def stream_table(spark: SparkSession, name: str, folder: str, files_per_batch: i
     return reader.schema(SCHEMAS[name]).parquet(folder)
 
 
+def first_sightings(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each row once, however late a copy comes. Rows with the same ``key`` must be copies.
+
+    A stream deduplicates only after its shuffle, so a flood of copies is thinned out before it.
+    """
+
+    def thin_out(batches):
+        for batch in batches:
+            copies = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from copies.aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(list(key))
+
+
 @dataclass(frozen=True)
 class StreamingJob:
     """A stream that is ready to start, and the means to ``read`` what it has written so far.
 
-    Progress is kept next to the output, so a job built again for the same folder resumes.
+    Progress is kept in ``folder``, so a job built again for the same one resumes.
     """
 
     spark: SparkSession
+    folder: str
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
 
     def start(self, interval: str = "0 seconds") -> StreamingQuery:
         """Run until stopped, looking for new files every ``interval``."""
-        with _defaults(self.spark, _STATE_DEFAULTS):
-            return self.writer.trigger(processingTime=interval).start()
+        return self._start(processingTime=interval)
 
     def catch_up(self) -> DataFrame:
         """Work through the files that have landed, stop, and return the table."""
-        with _defaults(self.spark, _STATE_DEFAULTS):
-            query = self.writer.trigger(availableNow=True).start()
-        query.awaitTermination()
+        self._start(availableNow=True).awaitTermination()
         return self.read()
 
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in settings that the session leaves unset. A stream copies them as it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
+    def _start(self, **trigger) -> StreamingQuery:
+        with self._own_settings():
+            writer = self.writer.trigger(**trigger)
+            return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
+
+    @contextmanager
+    def _own_settings(self) -> Iterator[None]:
+        """What a stream copies as it starts: state settings, unless the session has its own, and
+        a pool, so that under fair scheduling it does not queue behind another stream's work.
+        """
+        context, conf = self.spark.sparkContext, self.spark.conf
+        pool = context.getLocalProperty(_POOL)
+        unset = [name for name in _STATE_DEFAULTS if conf.get(name, None) is None]
+        context.setLocalProperty(_POOL, pool or self.folder)
         for name in unset:
-            spark.conf.unset(name)
-
-
-def checkpointed(rows: DataFrame, folder: str) -> DataStreamWriter:
-    return rows.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
+            conf.set(name, _STATE_DEFAULTS[name])
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_POOL, pool)
+            for name in unset:
+                conf.unset(name)
 
 
-def append_job(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> StreamingJob:
-    """Append ``rows`` to the Parquet table ``folder/table``, each exactly once."""
-    spark, table = rows.sparkSession, f"{folder}/table"
-    writer = checkpointed(rows, folder).format("parquet").option("path", table)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    return StreamingJob(spark, writer, lambda: spark.read.schema(rows.schema).parquet(table))
-
-
-def upsert_job(
+def table_job(
     rows: DataFrame,
     folder: str,
-    key: Sequence[str],
+    key: Sequence[str] = (),
     changes: Callable[[DataFrame, DataFrame], DataFrame] = lambda batch, table: batch,
     schema: StructType | str | None = None,
+    afterwards: Callable[[DataFrame], None] | None = None,
 ) -> StreamingJob:
-    """Upsert each batch of ``rows`` by ``key`` into the table store ``folder/table``.
+    """Upsert each batch by ``key`` into the table store ``folder/table``; without one, append it.
 
-    ``changes`` can derive rows of another ``schema`` from the batch and the table so far.
+    ``changes`` can derive rows of another ``schema`` from the batch and the table so far; it must
+    read the batch of a stateful stream exactly once. A batch's number is committed with its rows,
+    so one that is replayed is not applied twice. ``afterwards`` is given the table after every
+    batch, a replayed one too.
     """
+    path, schema = f"{folder}/table", schema or rows.schema
 
-    def commit(store: TableStore, batch: DataFrame, table: DataFrame, notes: dict) -> None:
-        store.upsert({"rows": changes(batch, table)}, {"rows": key}, notes)
-
-    return _store_job(rows, folder, schema or rows.schema, commit)
-
-
-def batch_append_job(
-    rows: DataFrame, folder: str, derive: Callable[[DataFrame], DataFrame], schema: StructType
-) -> StreamingJob:
-    """Append what ``derive`` makes of each batch, for work that is planned anew every time."""
-
-    def commit(store: TableStore, batch: DataFrame, table: DataFrame, notes: dict) -> None:
-        store.append({"rows": derive(batch)}, notes)
-
-    return _store_job(rows, folder, schema, commit)
-
-
-def _store_job(
-    rows: DataFrame,
-    folder: str,
-    schema: StructType | str,
-    commit: Callable[[TableStore, DataFrame, DataFrame, dict], None],
-) -> StreamingJob:
-    """A batch's number is committed with its rows, so one that is replayed is not applied twice."""
-
-    def read(spark: SparkSession, version: Version | None) -> DataFrame:
+    def read(spark: SparkSession) -> DataFrame:
+        version = TableStore(spark, path).latest()
         return version.read("rows") if version else spark.createDataFrame([], schema).limit(0)
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        store = TableStore(batch.sparkSession, f"{folder}/table")
+        spark = batch.sparkSession
+        store = TableStore(spark, path)
         version = store.latest()
-        if version is None or version.notes["batch_no"] < batch_no:
-            commit(store, batch, read(store.spark, version), {"batch_no": batch_no})
-        else:
-            # The stream's own state is saved only if the batch is read to its end.
-            batch.write.format("noop").mode("append").save()
-
-    spark = rows.sparkSession
-    writer = checkpointed(rows, folder).outputMode("update").foreachBatch(apply)
-    return StreamingJob(
-        spark, writer, lambda: read(spark, TableStore(spark, f"{folder}/table").latest())
-    )
+        with scratch_scope(spark):
+            if version is None or version.notes["batch_no"] < batch_no:
+                changed = changes(batch, read(spark))
+                store.upsert({"rows": changed}, {"rows": key}, {"batch_no": batch_no})
+            else:
+                # The stream's own state is saved only if the batch is read to its end.
+                batch.write.format("noop").mode("append").save()
+            if afterwards:
+                afterwards(read(spark))
+
+    writer = rows.writeStream.outputMode("update").foreachBatch(apply)
+    return StreamingJob(rows.sparkSession, folder, writer, lambda: read(rows.sparkSession))
