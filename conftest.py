@@ -66,7 +66,8 @@ def configure(spark):
 @pytest.fixture
 def cramped(configure):
     """Limits so low that small tables take the paths that are meant for huge ones."""
-    configure({MAX_GROUP_ROWS: 24, MAX_BROADCAST_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1})
+    no_broadcasts = {MAX_BROADCAST_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+    configure({MAX_GROUP_ROWS: 24, **no_broadcasts})
 
 
 @pytest.fixture(params=["roomy", "cramped"])

@@ -5,18 +5,28 @@ import inspect
 import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, is_dataclass, replace
-
-from latentrec.plans import from_files, loading, monitoring, preparation, serving, training, validation
+from types import ModuleType
+
+from pyspark.sql import DataFrame
+
+from latentrec.plans import (
+    from_files,
+    loading,
+    monitoring,
+    preparation,
+    serving,
+    training,
+    validation,
+)
 from latentrec.scratch import scratch_scope
 from latentrec.session import build_session
 from latentrec.streaming import services
 from latentrec.streaming.runtime import StreamingJob
 
-_BATCH_MODULES = (from_files, loading, preparation, training, validation, serving, monitoring)
 _JSON_OPTIONS = {"columns", "weights"}
 
 
-def jobs_of(*modules) -> list[Callable]:
+def _jobs_of(*modules: ModuleType) -> list[Callable]:
     """A module's jobs are its public functions that take the session first."""
     return [
         function
@@ -29,15 +39,19 @@ def jobs_of(*modules) -> list[Callable]:
     ]
 
 
+BATCH_JOBS = _jobs_of(from_files, loading, preparation, training, validation, serving, monitoring)
+STREAMING_JOBS = _jobs_of(services)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("latentrec", description="Collaborative filtering on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in jobs_of(*_BATCH_MODULES):
+    for job in BATCH_JOBS:
         command = _add_command(commands, job, _run_batch)
         command.add_argument("--result", help="write the result to this new folder, not the screen")
-    for job in jobs_of(services):
+    for job in STREAMING_JOBS:
         command = _add_command(commands, job, _run_streams)
-        command.add_argument("--every", help="keep running, checking for files this often: '1 minute'")
+        command.add_argument("--every", help="keep running, with a batch this often: '1 minute'")
     return parser
 
 
@@ -62,8 +76,8 @@ def _settings_options(parameter: inspect.Parameter) -> dict[str, str]:
 
 def _add_command(commands, job: Callable, run: Callable) -> argparse.ArgumentParser:
     text = inspect.getdoc(job).replace("``", "")
-    name = job.__name__.replace("_", "-")
-    command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
+    name, summary = job.__name__.replace("_", "-"), text.splitlines()[0].replace("%", "%%")
+    command = commands.add_parser(name, help=summary, description=text)
     command.set_defaults(job=job, run=run)
     for parameter in _parameters(job):
         if parameter.default is parameter.empty:
@@ -96,7 +110,7 @@ def _value_of(parameter: inspect.Parameter, options: Mapping):
     return options[parameter.name]
 
 
-def _run_batch(result, options: Mapping) -> None:
+def _run_batch(result: DataFrame, options: Mapping) -> None:
     if options["result"]:
         result.write.parquet(options["result"])
     else:

@@ -1,5 +1,6 @@
 """Moving between Arrow columns and NumPy arrays, and indexing runs of equal keys."""
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -27,6 +28,19 @@ def from_runs(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
 
 
+def to_binary(values: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    """Runs of the rows of ``values`` as raw bytes, which Spark moves without looking inside."""
+    row_bytes = values.itemsize * math.prod(values.shape[1:])
+    offsets = pa.array(np.concatenate([[0], np.cumsum(lengths)]) * row_bytes, pa.int32())
+    buffers = [None, offsets.buffers()[1], pa.py_buffer(values.ravel())]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
+
+
+def from_binary(runs: Iterable[pa.BinaryScalar], dtype: type) -> np.ndarray:
+    """The values in runs that :func:`to_binary` made, end to end."""
+    return np.frombuffer(b"".join(run.as_buffer() for run in runs), dtype)
+
+
 def rechunk(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
     """The same rows in the same order, ``n_rows`` at a time."""
     held = None

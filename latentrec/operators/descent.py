@@ -22,6 +22,8 @@ from latentrec.operators.exchange import Shards
 from latentrec.operators.histories import Histories, Vectors
 from latentrec.operators.reduction import reduce_histories
 
+_VALUES_AT_A_TIME = 1 << 16
+
 
 @dataclass(frozen=True)
 class SgdSettings:
@@ -78,8 +80,8 @@ class _Descent:
         self.rank = max(trial.settings.rank for trial in trials)
         self.result_width = sum(sum(trial.ranks) for trial in trials)
         self.summary_width = sum(1 + (trial.settings.rank + 1) ** 2 for trial in trials)
-        # Long enough that a run's matrix is smaller than the vectors that it replaces.
-        self.run_length = max(32, 2 * self.rank)
+        # Long enough that a run's matrix is small next to the vectors that it replaces.
+        self.run_length = max(64, 4 * self.rank)
 
     def whole(self, block: Block) -> np.ndarray:
         results = np.empty((len(block.ids), self.result_width))
@@ -136,14 +138,11 @@ def _count_steps(block: Block, trial: Trial) -> np.ndarray:
 class _Lockstep:
     """Steps through many runs of ratings together: every first rating, then every second.
 
-    ``order`` puts the longest runs first, so the runs still going are always a prefix.
+    The longest runs must come first, so that those still going are always a prefix.
     """
 
     def __init__(self, block: Block, starts: np.ndarray, lengths: np.ndarray, trial: Trial):
-        self.order = np.argsort(-lengths, kind="stable")
-        self._penalty = trial.settings.penalty
         self._steps = []
-        starts = starts[self.order]
         still_going = len(lengths) - np.cumsum(np.bincount(lengths))
         for position, count in enumerate(still_going[:-1]):
             rows = starts[:count] + position
@@ -152,42 +151,55 @@ class _Lockstep:
             rate = trial.settings.step_size
             if trial.held_out_fold is not None:
                 rate = rate * (block.folds[rows] != trial.held_out_fold)
-            self._steps.append((y, block.ratings[rows], rate))
+            self._steps.append((y, block.ratings[rows], 1 - rate * trial.settings.penalty, rate))
 
     def make_pass(self, x: np.ndarray) -> None:
         """Advance ``x[vector, component, run]`` in place.
 
         Only a run's last vector sees the ratings; the others trace the linear part of its map.
         """
-        for y, ratings, rate in self._steps:
+        for y, ratings, shrink, rate in self._steps:
             going = x[:, :, : len(ratings)]
             error = -np.einsum("vkn,kn->vn", going, y)
             error[-1] += ratings
-            going *= 1 - rate * self._penalty
+            going *= shrink
             going += (rate * error)[:, None, :] * y
 
 
+def _longest_first(lengths: np.ndarray, values_per_run: int) -> list[np.ndarray]:
+    """The runs in batches whose state stays in the processor's cache."""
+    n_batches = 1 + len(lengths) * values_per_run // _VALUES_AT_A_TIME
+    return np.array_split(np.argsort(-lengths, kind="stable"), n_batches)
+
+
 def _step_through(block: Block, trial: Trial) -> np.ndarray:
-    runs = _Lockstep(block, block.starts, block.lengths, trial)
-    x = block.vectors[runs.order, : trial.settings.rank].T[None].copy()
-    path = []
-    for _ in range(trial.settings.passes):
-        if trial.every_pass:
-            path.append(x[0].copy())
-        runs.make_pass(x)
-    results = np.vstack([*path, x[0]]).T[np.argsort(runs.order)]
-    return results * (_count_steps(block, trial) > 0)[:, None]
+    rank = trial.settings.rank
+    results = np.empty((len(block.ids), len(trial.ranks), rank))
+    for runs in _longest_first(block.lengths, rank):
+        lockstep = _Lockstep(block, block.starts[runs], block.lengths[runs], trial)
+        x = block.vectors[runs, :rank].T[None].copy()
+        for n_passes in range(trial.settings.passes):
+            if trial.every_pass:
+                results[runs, n_passes] = x[0].T
+            lockstep.make_pass(x)
+        results[runs, -1] = x[0].T
+    results[_count_steps(block, trial) == 0] = 0
+    return results.reshape(len(block.ids), sum(trial.ranks))
 
 
 def _history_maps(block: Block, trial: Trial, run_length: int) -> np.ndarray:
     """The matrix of one pass over each history, composed from those of its short runs."""
     n_runs = -(-block.lengths // run_length)
     offsets = run_positions(n_runs) * run_length
+    starts = np.repeat(block.starts, n_runs) + offsets
     lengths = np.minimum(run_length, np.repeat(block.lengths, n_runs) - offsets)
-    runs = _Lockstep(block, np.repeat(block.starts, n_runs) + offsets, lengths, trial)
-    maps = np.repeat(np.eye(trial.settings.rank + 1)[:, :, None], len(lengths), axis=2)
-    runs.make_pass(maps[:, :-1])
-    return _compose(maps.transpose(2, 0, 1)[np.argsort(runs.order)], n_runs)
+    identity = np.eye(trial.settings.rank + 1)
+    maps = np.empty((len(lengths), *identity.shape))
+    for runs in _longest_first(lengths, identity.size):
+        x = np.repeat(identity[:, :, None], len(runs), axis=2)
+        _Lockstep(block, starts[runs], lengths[runs], trial).make_pass(x[:, :-1])
+        maps[runs] = x.transpose(2, 0, 1)
+    return _compose(maps, n_runs)
 
 
 def _compose(maps: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -10,8 +10,9 @@ a parcel: ``ids``, and the same number of ``values`` for each of them.
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -19,19 +20,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from latentrec.functions.arrays import flattened, from_matrix, from_runs, locate
+from latentrec.functions.arrays import from_binary, from_matrix, locate, to_binary
 from latentrec.schema import Side
-from latentrec.scratch import checkpoint
 from latentrec.session import MAX_GROUP_ROWS, cores, setting, shuffle_width
 
 ADDRESS = ("partition", "address")
-PARCEL_SCHEMA = (
-    "partition int, address bigint, label string, ids array<bigint>, values array<double>"
-)
+PARCEL_SCHEMA = "partition int, address bigint, label string, ids binary, values binary"
 # The address of a block or a shard is its partition, followed by its place there in so many bits.
 PLACE_BITS = 24
 
-_MIN_BLOCK_ROWS = 8192
+_MIN_BLOCK_ROWS = 1 << 14
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -53,7 +51,7 @@ class Layout:
         spark, n_ratings = ratings.sparkSession, ratings.count()
         block_rows = max(1, setting(spark, MAX_GROUP_ROWS) // row_weight, math.isqrt(n_ratings))
         n_blocks = max(
-            math.ceil(n_ratings / block_rows), min(cores(spark), n_ratings // _MIN_BLOCK_ROWS + 1)
+            math.ceil(n_ratings / block_rows), min(cores(spark), n_ratings // _MIN_BLOCK_ROWS + 2)
         )
         return cls(min(n_blocks, shuffle_width(spark)), n_blocks, block_rows)
 
@@ -82,16 +80,17 @@ def pack(label: str, addresses: np.ndarray, ids: np.ndarray, values: np.ndarray)
             "partition": (addresses >> PLACE_BITS).astype(np.int32),
             "address": addresses,
             "label": pa.repeat(label, len(addresses)),
-            "ids": from_runs(ids[order], counts),
-            "values": from_runs(values.take(order, axis=0).ravel(), counts * values.shape[1]),
+            "ids": to_binary(ids[order], counts),
+            "values": to_binary(values.take(order, axis=0), counts),
         }
     )
 
 
 def unpack(parcels: pa.Table, label: str, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids in all parcels with this label, and a row of ``width`` values for each."""
-    chosen = parcels.filter(pc.equal(parcels["label"], label))
-    return flattened(chosen["ids"]), flattened(chosen["values"]).reshape(-1, width)
+    chosen = pc.equal(parcels["label"], label).to_pylist()
+    ids = from_binary(compress(parcels["ids"], chosen), np.int64)
+    return ids, from_binary(compress(parcels["values"], chosen), float).reshape(-1, width)
 
 
 @dataclass(frozen=True)
@@ -106,9 +105,6 @@ class Shards:
     parcels: DataFrame
     settle: Callable[[pa.Table], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
-    def checkpoint(self) -> "Shards":
-        return replace(self, parcels=checkpoint(self.parcels))
-
     def table(self) -> DataFrame:
         """The id, ``factors`` and ``n_ratings``."""
         settle, key = self.settle, self.side.id

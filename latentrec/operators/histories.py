@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from latentrec.functions.arrays import locate, rechunk
+from latentrec.functions.arrays import flattened, locate, rechunk
 from latentrec.functions.hashing import seeded_matrix
 from latentrec.operators.blocks import BLOCK_SCHEMA, Block
 from latentrec.operators.exchange import (
@@ -25,12 +25,15 @@ from latentrec.operators.exchange import (
     Shards,
     answer,
     by_address,
+    pack,
     unpack,
 )
 from latentrec.operators.ordering import sort_across
 from latentrec.schema import Side
 from latentrec.scratch import checkpoint
 
+_ROWS_PER_WRAPPING = 1 << 15
+
 
 def history_order(side: Side) -> list[str]:
     """The order in which training meets the ratings of one user or movie."""
@@ -140,10 +143,7 @@ class Histories:
     def _deliveries(self, *sources: DataFrame | Shards | None) -> DataFrame:
         """Parcels, already sent, that hold what each block needs of the own and other side."""
         parcels = [
-            self._stored.selectExpr(*ADDRESS, f"explode({ids}) AS {of.id}")
-            .join(source, of.id)
-            .selectExpr(*ADDRESS, f"'{of.name}' AS label", f"array({of.id}) AS ids", "factors")
-            .withColumnRenamed("factors", "values")
+            _from_table(self._stored.selectExpr("address", f"explode({ids}) AS {of.id}"), of, source)
             for of, ids, source in zip((self.side, self.side.other), ("ids", "other_ids"), sources)
             if isinstance(source, DataFrame)
         ]
@@ -154,6 +154,18 @@ class Histories:
         return self.layout.send(reduce(DataFrame.union, parcels))
 
 
+def _from_table(requests: DataFrame, side: Side, table: DataFrame) -> DataFrame:
+    """Parcels with the vectors that a factor table has for rows of an ``address`` and an id."""
+
+    def wrap(batches):
+        for rows in rechunk(batches, _ROWS_PER_WRAPPING):
+            addresses, ids = rows["address"].to_numpy(), rows[side.id].to_numpy()
+            vectors = flattened(rows["factors"]).reshape(len(rows), -1)
+            yield from pack(side.name, addresses, ids, vectors).to_batches()
+
+    return requests.join(table.select(side.id, "factors"), side.id).mapInArrow(wrap, PARCEL_SCHEMA)
+
+
 def _vectors_of(
     ids: np.ndarray, side: Side, parcels: pa.Table | None, seed: int | None, rank: int
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from latentrec.functions.hashing import DEFAULT_SEED
 from latentrec.functions.vectors import componentwise, squared_distance
+from latentrec.operators.skew import spread
 from latentrec.schema import Side
 
 
@@ -21,10 +22,11 @@ def segment(
     """Each id's k-means ``segment_no`` and its ``sq_distance`` to the mean of that segment."""
     if vectors.isEmpty():
         return vectors.selectExpr(side.id, "0 AS segment_no", "0D AS sq_distance")
-    points = vectors.withColumn("features", array_to_vector("factors"))
+    points = spread(vectors, side.id).withColumn("features", array_to_vector("factors"))
     k_means = KMeans(k=n_segments, maxIter=iterations, seed=seed, predictionCol="segment_no")
     members = k_means.fit(points).transform(points)
-    centres = members.groupBy("segment_no").agg(componentwise("avg", "factors", rank).alias("centre"))
+    centre = componentwise("avg", "factors", rank).alias("centre")
+    centres = members.groupBy("segment_no").agg(centre)
     # There is one centre per segment, whatever the size of the table.
     return members.join(F.broadcast(centres), "segment_no").select(
         side.id, "segment_no", squared_distance("factors", "centre", rank).alias("sq_distance")

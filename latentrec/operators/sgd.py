@@ -14,6 +14,7 @@ from latentrec.operators.exchange import Layout, Shards
 from latentrec.operators.factors import materialize_model
 from latentrec.operators.histories import Histories, Vectors
 from latentrec.schema import ITEM, SIDES, USER, Factors, Side
+from latentrec.scratch import RollingCheckpoints
 from latentrec.session import in_parallel
 
 
@@ -83,19 +84,22 @@ def alternating_epochs(
     """The vectors after each epoch, without end: a pass of all users, then one of all movies.
 
     Each side sees the other's latest vectors. The ratings stay where they are and every pass is
-    checkpointed, so a lost executor costs part of one pass. Close the iterator to release them.
+    checkpointed, so a lost executor costs part of one pass. Only the two newest epochs stay
+    readable. Close the iterator to release the ratings.
     """
     one_pass, layout = replace(settings, passes=1), layout or Layout.of(ratings)
     latest = {side: start and start.of(side) for side in SIDES}
     by_user, by_item = in_parallel(
         ratings.sparkSession, lambda side: Histories(ratings, side, layout).store(), SIDES
     )
+    checkpoints = RollingCheckpoints(keep=2 * len(SIDES))
     with by_user.cached(), by_item.cached():
         while True:
             for histories in (by_user, by_item):
                 side = histories.side
                 own, other = (Vectors(latest[of], settings.seed) for of in (side, side.other))
-                latest[side] = descend(histories, one_pass, own, other).checkpoint()
+                moved = descend(histories, one_pass, own, other)
+                latest[side] = replace(moved, parcels=checkpoints.add(moved.parcels))
             yield Epoch(latest[USER], latest[ITEM], settings.rank)
 
 

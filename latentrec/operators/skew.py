@@ -112,7 +112,7 @@ def _salted_join(
     return dealt.join(copies, [key, "_lane"], how).drop("_lane")
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, unique_key: str) -> DataFrame:
     """Share out a table that is costly to work on but too small to give every core a split.
 
     A large table is left where it is.
@@ -120,4 +120,4 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     n_cores = cores(rows.sparkSession)
     if estimated_bytes(rows) >= n_cores * _ROW_GROUP_BYTES:
         return rows
-    return rows.repartition(n_cores, F.xxhash64(*keys)) if keys else rows.repartition(n_cores)
+    return rows.repartition(n_cores, F.xxhash64(unique_key))

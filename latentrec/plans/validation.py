@@ -235,10 +235,10 @@ def sgd_early_stopping(
         for number, epoch in zip(range(1, settings.passes + 1), epochs):
             previous, error = errors[-1] if errors else None, held_out_error(epoch)
             gain = None if None in (previous, error) else previous - error
-            if number == 1 or (gain is not None and error < min(errors)):
+            if number == 1 or (gain is not None and gain > 0):
                 best_number, best = number, epoch
             errors.append(error)
-            if number > 1 and (gain is None or not gain >= min_gain):
+            if number > 1 and (best_number < number or gain < min_gain):
                 break
     notes = {"method": "alternating", **asdict(replace(settings, passes=best_number))}
     ModelStore(spark, output_dir or new_folder(spark, "model")).save(best.factors(), notes)

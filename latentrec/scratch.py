@@ -6,6 +6,7 @@ Everything goes below the shared folder named by ``spark.checkpoint.dir``.
 import re
 import tempfile
 import uuid
+from collections import deque
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -49,11 +50,28 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of a loop's state. Cheaper than a table, but its size stays a guess."""
+    """Cut the lineage of ``rows``. Cheaper than a table, but its size stays a guess."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+class RollingCheckpoints:
+    """Checkpoints the states of a loop, and removes all but the newest ``keep`` of them."""
+
+    def __init__(self, keep: int):
+        self._keep, self._made = keep, deque()
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        saved = checkpoint(rows)
+        # Left to garbage collection, the shuffle files of a long loop fill the executors' disks.
+        rows.rdd.cleanShuffleDependencies()
+        self._made.append(saved._jdf.logicalPlan().rdd().getCheckpointFile().get())
+        if len(self._made) > self._keep:
+            file_system, oldest = hadoop_path(rows.sparkSession, self._made.popleft())
+            file_system.delete(oldest, True)
+        return saved
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Put whatever is materialised inside into a new folder, and remove that folder on leaving.

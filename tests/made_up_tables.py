@@ -5,12 +5,15 @@ and there are nulls, non-finite numbers, extreme ids and times, ties and broken
 """
 
 import random
+from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
+from latentrec.plans.reports import report
 from latentrec.sources.catalog import SCHEMAS, STORED_RANK
 
 NAN, INF = float("nan"), float("inf")
@@ -78,6 +81,11 @@ def arrow_schema(name: str) -> pa.Schema:
     return pa.schema([(column, types[data_type]) for column, data_type in columns])
 
 
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """Rows as a DataFrame. ``schema`` is a list of columns, or the name of a catalog table."""
+    return report(spark, list(rows), SCHEMAS.get(schema, schema))
+
+
 def write_rows(path: Path, name: str, rows: list[tuple]) -> None:
     schema = arrow_schema(name)
     pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema), path)
@@ -94,6 +102,18 @@ def moment(seconds: int) -> datetime:
     return datetime(2024, 1, 1, tzinfo=UTC) + timedelta(seconds=seconds)
 
 
+def planted_ratings() -> list[tuple]:
+    """A quarter of a matrix of 300 users and 200 movies whose tastes have three components."""
+    draw = random.Random(7)
+    users, movies = ([[draw.random() for _ in range(3)] for _ in range(n)] for n in (300, 200))
+    return [
+        (user, movie, 1 + 4 * sum(a * b for a, b in zip(taste, traits)) / 3, 0)
+        for user, taste in enumerate(users)
+        for movie, traits in enumerate(movies)
+        if draw.random() < 0.25
+    ]
+
+
 def odd_tables() -> dict[str, list[tuple]]:
     draw = random.Random(11)
 
