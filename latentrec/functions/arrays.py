@@ -54,6 +54,11 @@ def rechunk(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table
         yield held
 
 
+def row_norms(matrix: np.ndarray) -> np.ndarray:
+    """Each row's Euclidean length, even where its squares would overflow or vanish."""
+    return np.hypot.reduce(matrix, axis=1, initial=0.0)
+
+
 def run_lengths(*keys: np.ndarray) -> np.ndarray:
     """The length of each run over which no key changes: 5, 5, 2, 5 gives 2, 1, 1."""
     is_last = np.ones(len(keys[0]), bool)

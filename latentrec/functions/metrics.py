@@ -11,7 +11,3 @@ def error(prediction: Column | str = "prediction") -> Column:
 def rmse(prediction: Column | str = "prediction") -> Column:
     """The root-mean-square error against ``rating``; null over no predictions."""
     return F.sqrt(F.avg(F.pow(error(prediction), 2)))
-
-
-def mae(prediction: Column | str = "prediction") -> Column:
-    return F.avg(F.abs(error(prediction)))

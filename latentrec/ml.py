@@ -61,7 +61,7 @@ class FactorModel(Model, _PairParams, MLReadable, MLWritable):
     """Scores pairs by the dot product of their vectors, dropping those with an unknown id."""
 
     dropZeroScores = _param(
-        "dropZeroScores", "whether pairs that score exactly 0 are dropped too", TypeConverters.toBoolean
+        "dropZeroScores", "whether scores of exactly 0 are dropped too", TypeConverters.toBoolean
     )
 
     def __init__(self, factors: Factors, **params):
@@ -214,7 +214,7 @@ class SGDFactorizer(_Factorizer, HasStepSize):
 class ALSFactorizer(_Factorizer):
     """Alternating least squares, non-negative by default, for ids of up to 64 bits."""
 
-    nonnegative = _param("nonnegative", "whether factors stay at or above 0", TypeConverters.toBoolean)
+    nonnegative = _param("nonnegative", "keep all factors at or above 0", TypeConverters.toBoolean)
 
     def __init__(self, **params):
         usual = AlsSettings()

@@ -62,18 +62,14 @@ class Trial:
 
 def descend(histories: Histories, settings: SgdSettings, own: Vectors, other: Vectors) -> Shards:
     """The vector of every history after ``settings.passes`` passes."""
-    return descend_trials(histories, [Trial(settings)], own, other)
+    return reduce_histories(histories, Descent([Trial(settings)]), own, other)
 
 
-def descend_trials(
-    histories: Histories, trials: Sequence[Trial], own: Vectors, other: Vectors
-) -> Shards:
-    """As :func:`descend`, with the vectors of all trials laid end to end."""
-    return reduce_histories(histories, _Descent(trials), own, other)
+class Descent:
+    """Reduces a history to the vectors of all trials, laid end to end.
 
-
-class _Descent:
-    """A summary holds, for each trial, a count of steps and the matrix ``[x, 1] -> [x', 1]``."""
+    A summary holds, for each trial, a count of steps and the matrix ``[x, 1] -> [x', 1]``.
+    """
 
     def __init__(self, trials: Sequence[Trial]):
         self.trials = list(trials)

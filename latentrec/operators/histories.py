@@ -143,7 +143,7 @@ class Histories:
     def _deliveries(self, *sources: DataFrame | Shards | None) -> DataFrame:
         """Parcels, already sent, that hold what each block needs of the own and other side."""
         parcels = [
-            _from_table(self._stored.selectExpr("address", f"explode({ids}) AS {of.id}"), of, source)
+            _from_table(self._stored.selectExpr("address", f"explode({ids}) AS id"), of, source)
             for of, ids, source in zip((self.side, self.side.other), ("ids", "other_ids"), sources)
             if isinstance(source, DataFrame)
         ]
@@ -155,15 +155,16 @@ class Histories:
 
 
 def _from_table(requests: DataFrame, side: Side, table: DataFrame) -> DataFrame:
-    """Parcels with the vectors that a factor table has for rows of an ``address`` and an id."""
+    """Parcels with the vectors that a factor table has for rows of an ``address`` and an ``id``."""
 
     def wrap(batches):
         for rows in rechunk(batches, _ROWS_PER_WRAPPING):
-            addresses, ids = rows["address"].to_numpy(), rows[side.id].to_numpy()
+            addresses, ids = rows["address"].to_numpy(), rows["id"].to_numpy()
             vectors = flattened(rows["factors"]).reshape(len(rows), -1)
             yield from pack(side.name, addresses, ids, vectors).to_batches()
 
-    return requests.join(table.select(side.id, "factors"), side.id).mapInArrow(wrap, PARCEL_SCHEMA)
+    found = requests.join(table.selectExpr(f"{side.id} AS id", "factors"), "id")
+    return found.mapInArrow(wrap, PARCEL_SCHEMA)
 
 
 def _vectors_of(

@@ -63,9 +63,8 @@ def parse_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
 
 def is_valid_rating() -> Column:
     """Both ids, a time and a finite rating. There is no range check."""
-    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in RATING_COLUMNS)) & is_finite(
-        "rating"
-    )
+    is_complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in RATING_COLUMNS))
+    return is_complete & is_finite("rating")
 
 
 @dataclass(frozen=True)
@@ -93,7 +92,7 @@ def conform(table: DataFrame, columns: Mapping[str, str | None] | None = None) -
         if source not in types:
             raise ValueError(f"the table lacks the column {source!r}; it has {table.columns}")
         if not isinstance(types[source], NumericType):
-            raise ValueError(f"the column {source!r} is {types[source].simpleString()}, not numeric")
+            raise ValueError(f"{source!r} is {types[source].simpleString()}, not numeric")
         column = F.col(f"`{source}`")
         if name == "rating":
             values[name] = column.cast("double")
@@ -109,6 +108,12 @@ def conform(table: DataFrame, columns: Mapping[str, str | None] | None = None) -
     return Conformed(ratings, table.where(~valid))
 
 
+def fingerprint(ratings: DataFrame) -> str:
+    """A digest of a table's ratings that does not depend on their order or their files."""
+    hashes = F.xxhash64(*RATING_COLUMNS).cast("decimal(38)")
+    return "{}:{}".format(*ratings.agg(F.count("*"), F.sum(hashes)).first())
+
+
 def valid_deliveries(feed: DataFrame) -> DataFrame:
     """The feed's valid ratings with ``event_id`` and ``received_at``, redeliveries included."""
     widened = feed.withColumn("rating", F.col("rating").cast("double"))

@@ -1,12 +1,15 @@
 """Predicting ratings for any table that has ``user_id`` and ``movie_id``."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latentrec.functions.vectors import dot
 from latentrec.operators.ordering import number_rows
 from latentrec.operators.skew import lookup
-from latentrec.schema import SIDES, Factors, Side
+from latentrec.schema import ITEM, SIDES, USER, Factors, Side
+from latentrec.scratch import materialize
 
 IdColumns = tuple[str, str]
 
@@ -14,13 +17,15 @@ _ID_COLUMNS = ("user_id", "movie_id")
 _VECTORS = ("_user_vector", "_item_vector")
 
 
-def _with_vectors(pairs: DataFrame, model: Factors, how: str, ids: IdColumns) -> DataFrame:
+def _with_vectors(
+    pairs: DataFrame, model: Factors, how: str, ids: IdColumns, source: DataFrame | None = None
+) -> DataFrame:
     """Attach both vectors under names that leave the caller's own columns alone."""
     tables = {
         key: model.of(side).select(side.id, "factors").toDF(key, vector)
         for side, key, vector in zip(SIDES, ids, _VECTORS)
     }
-    return lookup(pairs, tables, how)
+    return lookup(pairs, tables, how, source)
 
 
 def predict(
@@ -29,12 +34,24 @@ def predict(
     column: str = "prediction",
     how: str = "left",
     ids: IdColumns = _ID_COLUMNS,
+    source: DataFrame | None = None,
 ) -> DataFrame:
-    """Add the unclipped dot product: null for an unknown id, or ``inner`` to drop such rows."""
-    attached = _with_vectors(pairs, model, how, ids)
+    """Add the unclipped dot product: null for an unknown id, or ``inner`` to drop such rows.
+
+    ``source`` is as in :func:`~latentrec.operators.skew.lookup`.
+    """
+    attached = _with_vectors(pairs, model, how, ids, source)
     return attached.withColumn(column, dot(*_VECTORS, model.rank)).drop(*_VECTORS)
 
 
+def predict_by_each(pairs: DataFrame, models: Mapping[str, Factors]) -> DataFrame:
+    """Add a column for each named model, keeping only the pairs that all of them know."""
+    scored = pairs
+    for column, model in models.items():
+        scored = predict(scored, model, column, "inner", source=pairs)
+    return scored
+
+
 def predict_nonzero(pairs: DataFrame, model: Factors) -> DataFrame:
     """Add ``prediction``, null where :func:`transform` would drop the row."""
     return predict(pairs, model).withColumn("prediction", F.nullif("prediction", F.lit(0.0)))
@@ -70,15 +87,39 @@ def with_mean_ratings(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
 def predict_with_fallback(pairs: DataFrame, model: Factors, ratings: DataFrame) -> DataFrame:
     """Predict by the model, else the movie's, the user's or the global mean, named in ``basis``."""
     bases = ["model", "movie_mean", "user_mean", "global_mean"]
-    candidates = predict(with_mean_ratings(pairs, ratings), model, "model")
+    candidates = predict(with_mean_ratings(pairs, ratings), model, "model", source=pairs)
     basis = F.coalesce(*(F.when(F.isnotnull(name), name) for name in bases))
     return candidates.withColumns({"basis": basis, "prediction": F.coalesce(*bases)}).drop(*bases)
 
 
+def predict_by_biases(pairs: DataFrame, ratings: DataFrame, damping: float) -> DataFrame:
+    """Add ``global_mean``, and as ``prediction`` that plus the movie's and the user's bias.
+
+    A movie's bias is its mean residual, and a user's the mean of what then remains. Both are
+    shrunk as if there were ``damping`` more ratings without any, so an unknown id has none.
+    """
+    if not damping >= 0:
+        raise ValueError(f"damping must not be negative: {damping}")
+    mean = F.lit(ratings.agg(F.avg("rating")).first()[0]).cast("double")
+
+    def biases(rows: DataFrame, side: Side, expected: Column) -> DataFrame:
+        bias = F.sum(F.col("rating") - expected) / (F.count("*") + damping)
+        return materialize(rows.groupBy(side.id).agg(bias.alias(f"{side.name}_bias")), "biases")
+
+    items = {ITEM.id: biases(ratings, ITEM, mean)}
+    users = {USER.id: biases(lookup(ratings, items, "inner"), USER, mean + F.col("item_bias"))}
+    prediction = mean + F.zeroifnull("item_bias") + F.zeroifnull("user_bias")
+    return (
+        lookup(pairs, items | users)
+        .withColumns({"global_mean": mean, "prediction": prediction})
+        .drop("item_bias", "user_bias")
+    )
+
+
 def rerank(requests: DataFrame, model: Factors) -> DataFrame:
     """Number each request's distinct, known candidates by ``score``, however many there are."""
     candidates = requests.select("request_id", "user_id", "movie_id").distinct()
-    scored = predict(candidates, model, "score", "inner")
+    scored = predict(candidates, model, "score", "inner", source=requests)
     best_first = [F.desc("score"), "movie_id"]
     ranked = number_rows(scored, ["request_id", "user_id"], best_first, source=requests)
     return ranked.select(*scored.columns, F.col("pos").cast("int").alias("pos"))

@@ -1,43 +1,19 @@
 """Training both factor tables by gradient descent, under the frozen or alternating schedule."""
 
 from collections.abc import Iterator
-from contextlib import closing
-from dataclasses import dataclass, replace
-from itertools import islice
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from latentrec.functions.vectors import is_usable
-from latentrec.operators.descent import SgdSettings, descend
-from latentrec.operators.exchange import Layout, Shards
+from latentrec.operators.alternation import Epoch, alternate, factor_table, model_after
+from latentrec.operators.descent import Descent, SgdSettings, Trial, descend
+from latentrec.operators.exchange import Layout
 from latentrec.operators.factors import materialize_model
 from latentrec.operators.histories import Histories, Vectors
-from latentrec.schema import ITEM, SIDES, USER, Factors, Side
-from latentrec.scratch import RollingCheckpoints
+from latentrec.schema import SIDES, Factors, Side
 from latentrec.session import in_parallel
 
 
-@dataclass(frozen=True)
-class Epoch:
-    """Both sides' vectors after an epoch of training."""
-
-    users: Shards
-    items: Shards
-    rank: int
-
-    def factors(self) -> Factors:
-        return Factors(*(_finite(side, self.rank) for side in (self.users, self.items)), self.rank)
-
-
-def _finite(trained: Shards, rank: int) -> DataFrame:
-    """The id and ``factors``, failing the job on a vector that training has blown up."""
-    side = trained.side
-    message = F.format_string(f"training diverged for {side.name} %s; lower the step size", side.id)
-    factors = F.when(is_usable("factors", rank), F.col("factors")).otherwise(F.raise_error(message))
-    return trained.table().select(side.id, factors.alias("factors"))
-
-
 def train_side(
     ratings: DataFrame,
     side: Side,
@@ -47,7 +23,8 @@ def train_side(
 ) -> DataFrame:
     """One side's vectors, trained against the other side's starting vectors. Lazy."""
     own, other = (Vectors(start and start.of(of), settings.seed) for of in (side, side.other))
-    return _finite(descend(Histories(ratings, side, layout), settings, own, other), settings.rank)
+    trained = descend(Histories(ratings, side, layout), settings, own, other)
+    return factor_table(trained, settings.rank)
 
 
 def plan_frozen(ratings: DataFrame, settings: SgdSettings, start: Factors | None = None) -> Factors:
@@ -81,31 +58,14 @@ def alternating_epochs(
     start: Factors | None = None,
     layout: Layout | None = None,
 ) -> Iterator[Epoch]:
-    """The vectors after each epoch, without end: a pass of all users, then one of all movies.
-
-    Each side sees the other's latest vectors. The ratings stay where they are and every pass is
-    checkpointed, so a lost executor costs part of one pass. Only the two newest epochs stay
-    readable. Close the iterator to release the ratings.
-    """
-    one_pass, layout = replace(settings, passes=1), layout or Layout.of(ratings)
-    latest = {side: start and start.of(side) for side in SIDES}
-    by_user, by_item = in_parallel(
-        ratings.sparkSession, lambda side: Histories(ratings, side, layout).store(), SIDES
-    )
-    checkpoints = RollingCheckpoints(keep=2 * len(SIDES))
-    with by_user.cached(), by_item.cached():
-        while True:
-            for histories in (by_user, by_item):
-                side = histories.side
-                own, other = (Vectors(latest[of], settings.seed) for of in (side, side.other))
-                moved = descend(histories, one_pass, own, other)
-                latest[side] = replace(moved, parcels=checkpoints.add(moved.parcels))
-            yield Epoch(latest[USER], latest[ITEM], settings.rank)
+    """Epochs of one pass of all users and then one of all movies; see :func:`alternate`."""
+    one_pass = Descent([Trial(replace(settings, passes=1))])
+    return alternate(ratings, one_pass, settings.seed, start, layout)
 
 
 def fit_alternating(
     ratings: DataFrame, settings: SgdSettings, start: Factors | None = None
 ) -> Factors:
     """Train for ``settings.passes`` alternating epochs, and keep the result."""
-    with closing(alternating_epochs(ratings, settings, start)) as epochs:
-        return materialize_model(next(islice(epochs, settings.passes - 1, None)).factors())
+    epochs = alternating_epochs(ratings, settings, start)
+    return materialize_model(model_after(settings.passes, epochs))

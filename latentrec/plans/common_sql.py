@@ -3,10 +3,13 @@
 The tables are views under their own names, and all parameters have their default values.
 """
 
-_VALID = "user_id IS NOT NULL AND movie_id IS NOT NULL AND rated_at IS NOT NULL AND isfinite(rating)"
+_VALID = (
+    "user_id IS NOT NULL AND movie_id IS NOT NULL AND rated_at IS NOT NULL AND isfinite(rating)"
+)
+_RATING = r"^[\x00-\x20]*([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?)[fFdD]?[\x00-\x20]*$"
 _IDS = {"user": "user_id", "item": "movie_id"}
-_OTHER = {"user": "item", "item": "user"}
 
+OTHER = {"user": "item", "item": "user"}
 RMSE = "sqrt(avg((rating - prediction) ^ 2))"
 
 
@@ -42,18 +45,18 @@ def descended(
     order: str | None = None,
 ) -> str:
     """A side's id, ``factors`` and ``n_steps`` after taking the gradient steps one by one."""
-    key, other_key = _IDS[side], _IDS[_OTHER[side]]
+    key, other_key = _IDS[side], _IDS[OTHER[side]]
     step = f"""list_transform(
         [step[-1] - {dot("x", "step")}],
         lambda error: list_transform(
             x, lambda value, k: value + {step_size} * (error * step[k] - {penalty} * value)))[1]"""
+    order = order or f"rated_at, {other_key}, rating"
     return f"""(
-        SELECT {key}, list_reduce(repeat(steps, {passes}), lambda x, step: {step}, factors) AS factors,
+        SELECT {key},
+            list_reduce(repeat(steps, {passes}), lambda x, step: {step}, factors) AS factors,
             len(steps) AS n_steps
         FROM (
-            SELECT {key},
-                list(list_append(factors, rating) ORDER BY {order or f"rated_at, {other_key}, rating"})
-                AS steps
+            SELECT {key}, list(list_append(factors, rating) ORDER BY {order}) AS steps
             FROM {ratings} JOIN {other} USING ({other_key})
             GROUP BY {key})
         JOIN {own} USING ({key}))"""
@@ -61,7 +64,7 @@ def descended(
 
 def trained(side: str, ratings: str, rank: int = 15, **constants) -> str:
     """A side's vectors under the frozen schedule."""
-    own, other = seeded_table(side, ratings, rank), seeded_table(_OTHER[side], ratings, rank)
+    own, other = seeded_table(side, ratings, rank), seeded_table(OTHER[side], ratings, rank)
     return descended(side, ratings, own, other, **constants)
 
 
@@ -75,12 +78,12 @@ def scored(pairs: str, users: str = "users", items: str = "items") -> str:
 
 
 def scored_after_training(pairs: str, ratings: str, **constants) -> str:
-    return scored(pairs, trained("user", ratings, **constants), trained("item", ratings, **constants))
+    return scored(pairs, *(trained(side, ratings, **constants) for side in _IDS))
 
 
 def best_ten(side: str, users: str = "users", items: str = "items", where: str = "true") -> str:
     """Top-ten lists for a side, from scoring every pair."""
-    key, other_key = _IDS[side], _IDS[_OTHER[side]]
+    key, other_key = _IDS[side], _IDS[OTHER[side]]
     return f"""(
         SELECT {key}, row_number() OVER (PARTITION BY {key} ORDER BY score DESC, {other_key})::INT
             AS pos, {other_key}, score
@@ -93,7 +96,7 @@ def best_ten(side: str, users: str = "users", items: str = "items", where: str =
 
 def for_both_sides(select) -> str:
     """The union of ``select(side, id column, other id column)`` for users and for movies."""
-    return " UNION ALL ".join(f"({select(s, _IDS[s], _IDS[_OTHER[s]])})" for s in _IDS)
+    return " UNION ALL ".join(f"({select(s, _IDS[s], _IDS[OTHER[s]])})" for s in _IDS)
 
 
 def _usable(table: str) -> str:
@@ -124,10 +127,7 @@ typed_lines AS (
     SELECT line_id, file_name, len(fields) AS n_fields,
         {_integer(1, "INT")} AS user_id,
         {_integer(2, "INT")} AS movie_id,
-        try_cast(regexp_extract(
-            fields[3],
-            '^[\x00-\x20]*([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?)[fFdD]?[\x00-\x20]*$',
-            1) AS FLOAT)::DOUBLE AS rating,
+        try_cast(regexp_extract(fields[3], '{_RATING}', 1) AS FLOAT)::DOUBLE AS rating,
         {_integer(4, "BIGINT")} AS rated_at
     FROM (SELECT *, string_split(rtrim(line_text, chr(9)), chr(9)) AS fields FROM rating_lines)),
 checked_lines AS (

@@ -67,7 +67,7 @@ def ratings_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 def ratings_conform(
     spark: SparkSession, data_dir: str, *, table: str = "rating_feed", output_dir: str | None = None
 ) -> DataFrame:
-    """Bind a table to the rating schema by column name, setting other rows aside in ``rejected``."""
+    """Bind a table to the rating schema by name, setting other rows aside in ``rejected``."""
     conformed = conform(Catalog(spark, data_dir).as_written(table))
     write_table(conformed.rejected, f"{output_dir or new_folder(spark, 'conformed')}/rejected")
     return conformed.ratings

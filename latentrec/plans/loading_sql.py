@@ -6,7 +6,8 @@ PARSED_LINES = f"""{WITH_CLEAN_TABLES}
 SELECT line_id, failed_check, user_id, movie_id, rating, rated_at
 FROM checked_lines WHERE failed_check IS NULL
 UNION ALL
-SELECT line_id, failed_check, NULL, NULL, NULL, NULL FROM checked_lines WHERE failed_check IS NOT NULL
+SELECT line_id, failed_check, NULL, NULL, NULL, NULL
+FROM checked_lines WHERE failed_check IS NOT NULL
 """
 
 FILE_MANIFEST = f"""{WITH_CLEAN_TABLES}

@@ -1,14 +1,19 @@
 """Jobs that check how the stored model is doing, on the history and on newly arrived ratings."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latentrec.functions.metrics import rmse
-from latentrec.operators import evaluation, scoring
+from latentrec.operators import evaluation, list_quality, scoring
+from latentrec.operators.descent import SgdSettings
 from latentrec.operators.ingest import valid_deliveries
 from latentrec.operators.recommend import LIST_LENGTH, recommend
+from latentrec.operators.sgd import single_pass
 from latentrec.operators.skew import lookup
 from latentrec.schema import USER
+from latentrec.scratch import materialize
 from latentrec.sources.catalog import Catalog
 
 
@@ -23,10 +28,21 @@ def model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the stored model's error and coverage on newly arrived ratings."""
     catalog = Catalog(spark, data_dir)
     return scoring.predict_nonzero(catalog.events(), catalog.model()).agg(
-        F.count("*").alias("n_events"), F.count("prediction").alias("n_scored"), rmse().alias("rmse")
+        F.count("*").alias("n_events"),
+        F.count("prediction").alias("n_scored"),
+        rmse().alias("rmse"),
     )
 
 
+def model_rmse_interval(
+    spark: SparkSession, data_dir: str, *, confidence: float = 0.95
+) -> DataFrame:
+    """Put a confidence interval around the error on new ratings, to tell a change from chance."""
+    catalog = Catalog(spark, data_dir)
+    scored = scoring.transform(catalog.events(), catalog.model())
+    return evaluation.rmse_interval(scored, confidence)
+
+
 def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break the error on new ratings down by how much history the user or the movie has."""
     catalog = Catalog(spark, data_dir)
@@ -55,17 +71,35 @@ def training_loss(spark: SparkSession, data_dir: str, *, penalty: float = 0.1) -
 def ranking_metrics(
     spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH, liked_from: float = 4.0
 ) -> DataFrame:
-    """Judge the top-``k`` lists by the movies that users went on to rate highly."""
+    """Assess the top-``k`` lists by the movies that users went on to rate highly."""
     catalog = Catalog(spark, data_dir)
     high = valid_deliveries(catalog.table("rating_feed")).where(F.col("rating") >= liked_from)
     liked = high.select("user_id", "movie_id").distinct()
     model = catalog.model()
     judged = lookup(liked, {"user_id": model.users.select("user_id")}, "left_semi")
-    return evaluation.ranking_quality(recommend(model, USER, k, only=high), judged, k)
+    return list_quality.ranking_quality(recommend(model, USER, k, only=high), judged, k)
 
 
-def recommendation_exposure(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
+def recommendation_exposure(
+    spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH
+) -> DataFrame:
     """Show how the top-``k`` lists spread over the catalogue, next to each movie's popularity."""
     catalog = Catalog(spark, data_dir)
     model = catalog.model()
-    return evaluation.exposure(recommend(model, USER, k), model.items, catalog.ratings())
+    return list_quality.exposure(recommend(model, USER, k), model.items, catalog.ratings())
+
+
+def recommendation_churn(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = LIST_LENGTH,
+    settings: SgdSettings = SgdSettings(),
+) -> DataFrame:
+    """Show how far a refresh would change the lists of the users who gave new ratings."""
+    catalog = Catalog(spark, data_dir)
+    model = catalog.model()
+    events = materialize(catalog.events(), "events")
+    moved = materialize(single_pass(events, model, USER, settings), "moved")
+    before = recommend(model, USER, k, only=moved)
+    return list_quality.churn(before, recommend(replace(model, users=moved), USER, k))

@@ -1,6 +1,14 @@
 """The results of the monitoring jobs, restated in DuckDB SQL."""
 
-from latentrec.plans.common_sql import RMSE, WITH_CLEAN_TABLES, best_ten, dot, for_both_sides, scored
+from latentrec.plans.common_sql import (
+    RMSE,
+    WITH_CLEAN_TABLES,
+    best_ten,
+    descended,
+    dot,
+    for_both_sides,
+    scored,
+)
 
 HISTORY_ERROR = f"""{WITH_CLEAN_TABLES}
 SELECT {RMSE} AS rmse, count(prediction) AS n_scored FROM {scored("valid")}
@@ -10,6 +18,22 @@ FEED_ERROR = f"""{WITH_CLEAN_TABLES}
 SELECT count(*) AS n_events, count(prediction) AS n_scored, {RMSE} AS rmse FROM {scored("events")}
 """
 
+FEED_ERROR_INTERVAL = f"""{WITH_CLEAN_TABLES},
+squares AS (
+    SELECT user_id, (rating - prediction) ^ 2 AS square, avg(square) OVER () AS mean
+    FROM {scored("events")} WHERE prediction IS NOT NULL),
+totals AS (
+    SELECT count(*) AS n_users, coalesce(sum(n), 0)::BIGINT AS n_scored, max(mean) AS mean,
+        1.959963984540054 * sqrt(sum(excess ^ 2) * n_users / nullif(n_users - 1, 0)) / n_scored
+            AS margin
+    FROM (
+        SELECT mean, count(*) AS n, sum(square - mean) AS excess
+        FROM squares GROUP BY user_id, mean))
+SELECT n_users, n_scored, sqrt(mean) AS rmse, sqrt(if(margin > mean, 0, mean - margin)) AS rmse_low,
+    sqrt(mean + margin) AS rmse_high
+FROM totals
+"""
+
 ERROR_BY_SUPPORT = WITH_CLEAN_TABLES + for_both_sides(
     lambda side, key, _: f"""
     SELECT '{side}' AS side, coalesce(10 ^ floor(log10(support + 0.5)), 0)::BIGINT AS min_support,
@@ -40,7 +64,8 @@ FROM (
 RANKING_QUALITY = f"""{WITH_CLEAN_TABLES},
 per_user AS (
     SELECT count(*) AS n_liked, count(pos) AS n_hits, coalesce(sum(1 / log2(pos + 1)), 0) AS gain
-    FROM (SELECT DISTINCT user_id, movie_id FROM events JOIN users USING (user_id) WHERE rating >= 4)
+    FROM (SELECT DISTINCT user_id, movie_id FROM events WHERE rating >= 4)
+    JOIN users USING (user_id)
     LEFT JOIN {best_ten("user")} USING (user_id, movie_id)
     GROUP BY user_id)
 SELECT count(*) AS n_users, avg(sign(n_hits)) AS hit_rate, avg(n_hits / 10) AS precision_at_10,
@@ -51,8 +76,22 @@ FROM per_user
 """
 
 EXPOSURE = f"""{WITH_CLEAN_TABLES}
-SELECT movie_id, count(pos) AS n_lists, count(pos) FILTER (pos = 1) AS n_first, avg(pos) AS mean_pos,
+SELECT movie_id, count(pos) AS n_lists, count(pos) FILTER (pos = 1) AS n_first,
+    avg(pos) AS mean_pos,
     (SELECT count(*) FROM valid WHERE valid.movie_id = items.movie_id) AS n_ratings
 FROM items LEFT JOIN {best_ten("user")} USING (movie_id)
 GROUP BY movie_id
 """
+
+LIST_CHURN = f"""{WITH_CLEAN_TABLES},
+moved AS MATERIALIZED {descended("user", "events", "users", "items", passes=1)},
+old_lists AS (
+    SELECT user_id, list(movie_id ORDER BY pos) AS was FROM {best_ten("user")} GROUP BY user_id),
+new_lists AS (
+    SELECT user_id, list(movie_id ORDER BY pos) AS now
+    FROM {best_ten("user", users="moved")} GROUP BY user_id)
+SELECT len(now) - len(list_intersect(now, was)) AS n_new_movies, count(*) AS n_users,
+    count(*) FILTER (now[1] != was[1]) AS n_new_leaders
+FROM new_lists JOIN old_lists USING (user_id)
+GROUP BY n_new_movies
+"""

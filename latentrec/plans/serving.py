@@ -10,6 +10,7 @@ from latentrec.operators.descent import SgdSettings
 from latentrec.operators.factors import with_vectors
 from latentrec.operators.recommend import (
     LIST_LENGTH,
+    explain,
     most_similar,
     recommend,
     recommend_approximately,
@@ -34,7 +35,9 @@ def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_pairs(catalog.table("score_requests"), catalog.model())
 
 
-def sgd_transform(spark: SparkSession, data_dir: str, *, table: str = "score_requests") -> DataFrame:
+def sgd_transform(
+    spark: SparkSession, data_dir: str, *, table: str = "score_requests"
+) -> DataFrame:
     """Score any table of pairs, keeping its columns and dropping unknown and zero-score pairs."""
     catalog = Catalog(spark, data_dir)
     return scoring.transform(catalog.as_written(table), catalog.model())
@@ -81,6 +84,14 @@ def recommend_unseen(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH
     return recommend(catalog.model(), USER, k, exclude=catalog.ratings())
 
 
+def explain_top_pick(spark: SparkSession, data_dir: str, *, liked_from: float = 4.0) -> DataFrame:
+    """Give each user's best unrated movie a reason: the movie most like it that they liked."""
+    catalog = Catalog(spark, data_dir)
+    model, ratings = catalog.model(), catalog.ratings()
+    picks = recommend(model, USER, 1, exclude=ratings).drop("pos")
+    return explain(picks, ratings.where(F.col("rating") >= liked_from), model)
+
+
 def approx_recommend_all_users(
     spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH, recall: float = 0.97
 ) -> DataFrame:

@@ -49,6 +49,21 @@ _UNRATED = "NOT EXISTS (FROM valid WHERE user_id = pair.user_id AND movie_id = p
 
 BEST_UNRATED_MOVIES = f"{WITH_CLEAN_TABLES} FROM {best_ten('user', where=_UNRATED)}"
 
+_SIZED = f"(SELECT *, sqrt({dot('factors', 'factors')}) AS norm FROM items WHERE norm > 0)"
+
+EXPLAINED_PICKS = f"""{WITH_CLEAN_TABLES},
+picks AS (SELECT user_id, movie_id, score FROM {best_ten("user", where=_UNRATED)} WHERE pos = 1),
+reasons AS (
+    SELECT user_id, b.movie_id AS because_of,
+        {dot("a.factors", "b.factors")} / (a.norm * b.norm) AS similarity
+    FROM picks JOIN valid USING (user_id)
+    JOIN {_SIZED} AS a ON a.movie_id = picks.movie_id
+    JOIN {_SIZED} AS b ON b.movie_id = valid.movie_id
+    WHERE rating >= 4
+    QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY similarity DESC, because_of) = 1)
+FROM picks LEFT JOIN reasons USING (user_id)
+"""
+
 REFRESHED_LISTS = f"""{WITH_CLEAN_TABLES},
 moved AS MATERIALIZED {descended("user", "events", "users", "items", passes=1)}
 SELECT *, true AS refreshed FROM {best_ten("user", users="moved")}
@@ -57,7 +72,7 @@ SELECT *, false FROM {best_ten("user", users="(FROM users ANTI JOIN moved USING
 """
 
 SIMILAR_MOVIES = f"""{WITH_CLEAN_TABLES},
-sized AS (SELECT *, sqrt({dot("factors", "factors")}) AS norm FROM items WHERE norm > 0)
+sized AS {_SIZED}
 SELECT movie_id,
     row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, other_id)::INT AS pos,
     other_id, similarity

@@ -2,6 +2,7 @@
 
 from latentrec.plans.common_sql import (
     COMPONENTS,
+    OTHER,
     WITH_CLEAN_TABLES,
     descended,
     for_both_sides,
@@ -43,7 +44,7 @@ def _warm_start(side: str, key: str) -> str:
 
 
 def _warm_started(side: str, key: str, other_key: str) -> str:
-    own, other = _warm_start(side, key), _warm_start("item" if side == "user" else "user", other_key)
+    own, other = _warm_start(side, key), _warm_start(OTHER[side], other_key)
     return f"""
     SELECT '{side}' AS side, {key} AS entity_id, {COMPONENTS}, change_kind
     FROM (

@@ -1,4 +1,4 @@
-"""Jobs that train on part of the ratings and judge the model, or its settings, by the rest."""
+"""Jobs that train on part of the ratings and assess the model, or its settings, by the rest."""
 
 from collections.abc import Sequence
 from contextlib import closing
@@ -11,18 +11,20 @@ from pyspark.sql import functions as F
 from latentrec.functions.hashing import DEFAULT_SEED
 from latentrec.functions.metrics import rmse
 from latentrec.operators import evaluation, scoring, splitting
-from latentrec.operators.als import AlsInput, AlsSettings, fit_als
-from latentrec.operators.descent import SgdSettings, Trial, descend_trials
+from latentrec.operators.als import AlsSettings, als_trainer, fit_als
+from latentrec.operators.alternation import Epoch
+from latentrec.operators.descent import Descent, SgdSettings, Trial
 from latentrec.operators.evaluation import mean_rating, pooled_rmse
 from latentrec.operators.exchange import Layout
 from latentrec.operators.factors import materialize_model
 from latentrec.operators.histories import Histories, Vectors
 from latentrec.operators.joint_sgd import fit_joint
 from latentrec.operators.recommend import rank_among_unrated
-from latentrec.operators.sgd import Epoch, alternating_epochs, fit_frozen
+from latentrec.operators.reduction import reduce_histories
+from latentrec.operators.sgd import alternating_epochs, fit_frozen
 from latentrec.operators.skew import lookup
 from latentrec.plans.reports import flag_lowest, report
-from latentrec.schema import ITEM, USER
+from latentrec.schema import ITEM, USER, Factors
 from latentrec.scratch import materialize, new_folder
 from latentrec.session import in_parallel
 from latentrec.sources.catalog import Catalog
@@ -48,8 +50,8 @@ def _trial_errors(ratings: DataFrame, trials: Sequence[Trial], seed: int) -> Dat
     ranks = [rank for trial in trials for rank in trial.ranks]
     layout = Layout.of(ratings, row_weight=-(-sum(ranks) // _PLAIN_VECTOR_LENGTH))
     by_user, by_item = Histories(ratings, USER, layout).store(), Histories(ratings, ITEM, layout)
-    start = Vectors(seed=seed)
-    users, items = (descend_trials(side, trials, start, start) for side in (by_user, by_item))
+    descent, start = Descent(trials), Vectors(seed=seed)
+    users, items = (reduce_histories(side, descent, start, start) for side in (by_user, by_item))
     return evaluation.squared_errors_of_models(by_user, users, items, ranks)
 
 
@@ -58,6 +60,16 @@ def baseline_holdout(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_
     return evaluation.baseline_errors(*_train_and_test(spark, data_dir, seed))
 
 
+def bias_holdout(
+    spark: SparkSession, data_dir: str, *, damping: float = 5.0, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Measure the held-out error of user and movie biases alone, to see what tastes add to it."""
+    train, test = _train_and_test(spark, data_dir, seed)
+    return scoring.predict_by_biases(test, train, damping).agg(
+        F.count("*").alias("n_test"), rmse("global_mean").alias("mean_rmse"), rmse().alias("rmse")
+    )
+
+
 def cold_start_report(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
     """Show how many test ratings go unscored because their user or movie never trained."""
     return evaluation.cold_start_breakdown(*_train_and_test(spark, data_dir, seed))
@@ -189,13 +201,13 @@ def als_grid_search(
 ) -> DataFrame:
     """Choose vector length and penalty for alternating least squares by held-out error."""
     train, test = _train_and_test(spark, data_dir, settings.seed)
-    prepared = AlsInput(train, reuse=True)
+    trainer = als_trainer(train, reuse=True)
     mean = F.lit(train.agg(F.avg("rating")).first()[0]).cast("double")
     ratings = train.selectExpr("*", "false AS is_test").union(test.selectExpr("*", "true"))
     is_test = F.col("is_test")
 
     def measure(point: tuple[int, float]) -> tuple:
-        model = prepared.train(replace(settings, rank=point[0], penalty=point[1]))
+        model = trainer(replace(settings, rank=point[0], penalty=point[1]))
         measures = scoring.predict(ratings, materialize_model(model), how="inner").agg(
             F.count_if(is_test),
             rmse(F.when(is_test, mean)),
@@ -246,16 +258,11 @@ def sgd_early_stopping(
     return report(spark, rows, "round_no int, rmse double, is_best boolean")
 
 
-def _train_both(train: DataFrame, sgd: SgdSettings, als: AlsSettings):
-    """Train both kinds of model side by side, and return a function that scores with both."""
+def _train_both(train: DataFrame, sgd: SgdSettings, als: AlsSettings) -> dict[str, Factors]:
+    """Both kinds of model, trained side by side, under the names of their predictions."""
     fits = [lambda: fit_frozen(train, sgd), lambda: fit_als(train, als)]
-    sgd_model, als_model = in_parallel(train.sparkSession, lambda fit: fit(), fits)
-
-    def predict(ratings: DataFrame) -> DataFrame:
-        scored = scoring.predict(ratings, sgd_model, "sgd_prediction", "inner")
-        return scoring.predict(scored, als_model, "als_prediction", "inner")
-
-    return predict
+    models = in_parallel(train.sparkSession, lambda fit: fit(), fits)
+    return dict(zip(["sgd_prediction", "als_prediction"], models))
 
 
 def model_comparison(
@@ -267,8 +274,8 @@ def model_comparison(
 ) -> DataFrame:
     """Compare gradient descent, alternating least squares and the mean on the same ratings."""
     train, test = _train_and_test(spark, data_dir, sgd.seed)
-    scored = _train_both(train, sgd, als)(test).withColumn("mean", mean_rating(train))
-    return scored.agg(
+    scored = scoring.predict_by_each(test, _train_both(train, sgd, als))
+    return scored.withColumn("mean", mean_rating(train)).agg(
         F.count("*").alias("n_compared"),
         rmse("mean").alias("mean_rmse"),
         rmse("sgd_prediction").alias("sgd_rmse"),
@@ -286,6 +293,6 @@ def blend_holdout(
     """Weigh both models' predictions on a tuning set, and apply that blend to the test set."""
     weights = {"train": 0.7, "tune": 0.1, "test": 0.2}
     sets = splitting.write_split(Catalog(spark, data_dir).ratings(), weights, sgd.seed)
-    predict = _train_both(sets["train"], sgd, als)
-    blend = evaluation.fit_blend(predict(sets["tune"]), ["sgd_prediction", "als_prediction"])
-    return predict(sets["test"]).withColumn("blended", blend)
+    models = _train_both(sets["train"], sgd, als)
+    blend = evaluation.fit_blend(scoring.predict_by_each(sets["tune"], models), list(models))
+    return scoring.predict_by_each(sets["test"], models).withColumn("blended", blend)

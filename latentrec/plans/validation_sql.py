@@ -17,7 +17,8 @@ def _mean_error(predictor: str, key: str) -> str:
     SELECT '{predictor}', count(*), count(*) - count(mean), {RMSE}
     FROM (
         SELECT rating, mean, coalesce(mean, (SELECT avg(rating) FROM train)) AS prediction
-        FROM test LEFT JOIN (SELECT {key}, avg(rating) AS mean FROM train GROUP BY ALL) USING ({key}))"""
+        FROM test LEFT JOIN (SELECT {key}, avg(rating) AS mean FROM train GROUP BY ALL)
+        USING ({key}))"""
 
 
 BASELINE_ERRORS = f"""{WITH_CLEAN_TABLES}
@@ -27,6 +28,20 @@ UNION ALL {_mean_error("user_mean", "user_id")}
 UNION ALL {_mean_error("movie_mean", "movie_id")}
 """
 
+BIAS_ERROR = f"""{WITH_CLEAN_TABLES},
+centred AS (SELECT *, rating - (SELECT avg(rating) FROM train) AS residual FROM drawn),
+movie_biases AS (
+    SELECT movie_id, sum(residual) / (count(*) + 5) AS movie_bias
+    FROM centred WHERE draw < 0.8 GROUP BY movie_id),
+user_biases AS (
+    SELECT user_id, sum(residual - movie_bias) / (count(*) + 5) AS user_bias
+    FROM centred JOIN movie_biases USING (movie_id) WHERE draw < 0.8 GROUP BY user_id)
+SELECT count(*) AS n_test, sqrt(avg(residual ^ 2)) AS mean_rmse,
+    sqrt(avg((residual - coalesce(movie_bias, 0) - coalesce(user_bias, 0)) ^ 2)) AS rmse
+FROM centred LEFT JOIN movie_biases USING (movie_id) LEFT JOIN user_biases USING (user_id)
+WHERE draw >= 0.8
+"""
+
 COLD_START_BREAKDOWN = f"""{WITH_CLEAN_TABLES}
 SELECT user_known, movie_known, count(*) AS n_ratings, count(DISTINCT user_id) AS n_users,
     count(DISTINCT movie_id) AS n_movies, count(*) / (SELECT count(*) FROM test) AS test_share
@@ -63,7 +78,8 @@ unrated AS (
         FROM trained_users AS u, trained_items AS i)
     ANTI JOIN shown USING (user_id, movie_id))
 SELECT user_id, movie_id, score, pos
-FROM {scored("hidden", "trained_users", "trained_items")} LEFT JOIN unrated USING (user_id, movie_id)
+FROM {scored("hidden", "trained_users", "trained_items")}
+LEFT JOIN unrated USING (user_id, movie_id)
 """
 
 
@@ -78,10 +94,11 @@ FOLD_ERRORS = WITH_CLEAN_TABLES + " UNION ALL ".join(map(_fold_error, range(5)))
 
 
 def _setting_error(setting_no: int, rank: int, penalty: float, step_size: float) -> str:
+    constants = {"rank": rank, "penalty": penalty, "step_size": step_size}
     return f"""
     SELECT {setting_no} AS setting_no, {rank} AS n_factors, {penalty}::DOUBLE AS penalty,
         {step_size}::DOUBLE AS step_size, count(prediction) AS n_scored, {RMSE} AS rmse
-    FROM {scored_after_training("test", "train", rank=rank, penalty=penalty, step_size=step_size)}"""
+    FROM {scored_after_training("test", "train", **constants)}"""
 
 
 _GRID = enumerate(product((8, 15), (0.02, 0.1), (0.005, 0.01)), start=1)

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 MAX_GROUP_ROWS = "spark.latentrec.maxGroupRows"
 # The most bytes of vectors that a search broadcasts; a larger table is indexed and shuffled.
 MAX_BROADCAST_BYTES = "spark.latentrec.maxBroadcastBytes"
+# The most users, or movies, for which least squares is left to MLlib and its 32-bit ids.
+MAX_MLLIB_IDS = "spark.latentrec.maxMllibIds"
 
-_DEFAULTS = {MAX_GROUP_ROWS: 1 << 18, MAX_BROADCAST_BYTES: 32 << 20}
+_DEFAULTS = {MAX_GROUP_ROWS: 1 << 18, MAX_BROADCAST_BYTES: 32 << 20, MAX_MLLIB_IDS: 3 << 29}
 
 
 def build_session(app_name: str = "latentrec") -> SparkSession:

@@ -57,13 +57,20 @@ class ModelStore:
         return SavedModel(self.tables.version(number))
 
     def latest(self, trained_with: dict | None = None) -> SavedModel | None:
-        """The newest version, which must have been ``trained_with`` these settings if given."""
+        """The newest version, if any.
+
+        Given the settings that it must have been ``trained_with``, others are an error: the folder
+        belongs to another job. One that differs only in its ``ratings`` is merely out of date, and
+        does not count.
+        """
         version = self.tables.latest()
         if version is None:
             return None
-        if any(version.notes.get(name) != value for name, value in (trained_with or {}).items()):
+        wanted = trained_with or {}
+        differences = {name for name in wanted if version.notes.get(name) != wanted[name]}
+        if differences - {"ratings"}:
             raise ValueError(f"{self.path} holds a model for {version.notes}, not {trained_with}")
-        return SavedModel(version)
+        return None if differences else SavedModel(version)
 
     def promote(self, saved: SavedModel) -> None:
         """Make a version the live one. Both of its tables switch together."""

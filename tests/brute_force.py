@@ -35,7 +35,7 @@ def read_events(data_dir: str) -> list[Rating]:
 
 def read_model(data_dir: str) -> dict[str, dict]:
     def usable(side: str) -> dict:
-        rows = (row.values() for row in pq.read_table(f"{data_dir}/{side}_factors.parquet").to_pylist())
+        rows = map(dict.values, pq.read_table(f"{data_dir}/{side}_factors.parquet").to_pylist())
         vectors = {key: np.array(vector or [], float) for key, vector in rows}
         return {key: v for key, v in vectors.items() if len(v) == 15 and np.isfinite(v).all()}
 

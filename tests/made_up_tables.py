@@ -60,7 +60,7 @@ ODD_GOOD_LINES = {
     "1\t10\t4\t100\t\t": (1, 10, 4.0, 100),
     "+7\t-3\t9\t0": (7, -3, 9.0, 0),
     "1\t10\t \x014 \t100": (1, 10, 4.0, 100),
-    "0000000000000000000001\t-2147483648\t35e-1\t-9223372036854775808": (1, -(2**31), 3.5, -(2**63)),
+    "0" * 21 + "1\t-2147483648\t35e-1\t-9223372036854775808": (1, -(2**31), 3.5, -(2**63)),
     "2147483647\t0\t4f\t+5": (2**31 - 1, 0, 4.0, 5),
     "2\t3\t4.\t5": (2, 3, 4.0, 5),
     "2\t3\t-.5D\t5": (2, 3, -0.5, 5),

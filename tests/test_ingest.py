@@ -20,7 +20,7 @@ def lines_of(spark, texts):
 
 def test_each_line_gets_its_rating_or_its_first_failed_check(spark):
     good = [(text, None, *rating) for text, rating in ODD_GOOD_LINES.items()]
-    bad = [(text, check, *[None] * 4) for text, check in [*BAD_LINES.items(), (None, "field_count")]]
+    bad = [(*verdict, *[None] * 4) for verdict in [*BAD_LINES.items(), (None, "field_count")]]
     parsed = parse_lines(lines_of(spark, [row[0] for row in good + bad]))
     assert set(rows_of(parsed)) == set(good + bad)
 

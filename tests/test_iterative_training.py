@@ -55,8 +55,9 @@ def test_early_stopping_keeps_the_best_epoch(spark, data_dir, tmp_path, min_gain
     last = next((n for n in range(2, epochs) if errors[n - 1] - errors[n] < min_gain), epochs)
     best = min(range(1, last + 1), key=errors.__getitem__)
 
+    settings = SgdSettings(passes=epochs)
     report = validation.sgd_early_stopping(
-        spark, data_dir, settings=SgdSettings(passes=epochs), min_gain=min_gain, output_dir=str(tmp_path)
+        spark, data_dir, settings=settings, min_gain=min_gain, output_dir=str(tmp_path)
     )
     assert_same_rows(report, [(n, errors[n], n == best) for n in range(1, last + 1)])
     saved = ModelStore(spark, str(tmp_path)).latest().factors()
@@ -89,15 +90,16 @@ def test_joint_descent_predicts_held_out_ratings_well(spark, data_dir):
 @pytest.mark.parametrize("stored_component, promoted", [(2.0, True), (0.5, False)])
 def test_a_challenger_goes_live_only_if_it_is_better(spark, tmp_path, stored_component, promoted):
     ratings = [(user, movie, 3.75, 0) for user in range(3) for movie in range(2)]
+    feed = [(1, moment(0), 0, 0, 5, 3.75, None)] * 2 + [(2, moment(0), 1, 0, 5, 1.0, None)]
     data_dir = write_tables(
         tmp_path,
         ratings=ratings,
-        rating_feed=[(1, moment(0), 0, 0, 5, 3.75, None)] * 2 + [(2, moment(0), 1, 0, 5, 1.0, None)],
+        rating_feed=feed,
         user_factors=[(0, [stored_component] * 15), (1, None)],
         item_factors=[(0, [0.5] * 15)],
     )
-    folder = str(tmp_path / "models")
-    report = training.model_promotion(spark, data_dir, settings=SgdSettings(passes=2), output_dir=folder)
+    folder, settings = str(tmp_path / "models"), SgdSettings(passes=2)
+    report = training.model_promotion(spark, data_dir, settings=settings, output_dir=folder)
 
     events, stored = naive.read_events(data_dir)[:1], naive.read_model(data_dir)
     new = naive.alternating_models(naive.read_ratings(data_dir), 2)[-1]

@@ -15,7 +15,7 @@ from latentrec.sources.filesystem import Folder
 from latentrec.sources.model_store import ModelStore
 from latentrec.sources.table_store import TableStore
 from tests.compare import assert_same_rows, rows_of
-from tests.made_up_tables import frame
+from tests.made_up_tables import frame, odd_tables, write_tables
 
 PAIRS = "key int, value int"
 BRIEF = SgdSettings(passes=2)
@@ -61,7 +61,8 @@ def test_a_complete_model_is_reused_and_a_half_written_one_is_not(
     spark, odd_dir, tmp_path, monkeypatch
 ):
     def run():
-        return training.sgd_train_and_score(spark, odd_dir, settings=BRIEF, output_dir=str(tmp_path))
+        options = {"settings": BRIEF, "output_dir": str(tmp_path)}
+        return training.sgd_train_and_score(spark, odd_dir, **options)
 
     def stop(*arguments):
         raise InterruptedError
@@ -77,8 +78,19 @@ def test_a_complete_model_is_reused_and_a_half_written_one_is_not(
     assert predictions and store.latest().number == 1
 
 
+@pytest.mark.parametrize("job", [training.sgd_train_and_score, training.sgd_alternating_fit])
+def test_a_model_of_other_ratings_is_not_reused(spark, odd_dir, tmp_path, job):
+    tables = odd_tables()
+    changed_dir = write_tables(tmp_path, **tables | {"ratings": tables["ratings"][100:]})
+    job(spark, odd_dir, settings=BRIEF, output_dir=f"{tmp_path}/out")
+
+    rerun = job(spark, changed_dir, settings=BRIEF, output_dir=f"{tmp_path}/out")
+    assert_same_rows(rerun, rows_of(job(spark, changed_dir, settings=BRIEF)))
+
+
 @pytest.mark.parametrize(
-    "job", [training.sgd_warm_start, training.sgd_incremental_refit, serving.recommendations_refresh]
+    "job",
+    [training.sgd_warm_start, training.sgd_incremental_refit, serving.recommendations_refresh],
 )
 def test_a_rerun_does_not_apply_the_feed_twice(spark, odd_dir, tmp_path, job):
     once = rows_of(job(spark, odd_dir, settings=BRIEF, output_dir=str(tmp_path)))
