@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 
-from latentrec.functions.arrays import flattened, from_runs, run_lengths, run_starts, run_sums
+from latentrec.functions.arrays import flattened, from_runs, run_lengths, run_starts
 from latentrec.operators.exchange import PLACE_BITS
 from latentrec.schema import Side
 
@@ -84,17 +84,18 @@ class Block:
             vectors=self.vectors[histories],
         )
 
-    def between(self, known: np.ndarray, other_known: np.ndarray) -> "Block":
-        """Only the ratings whose two ids are both marked, and the histories that keep any."""
-        if known.all() and other_known.all():
-            return self
-        kept = np.repeat(known, self.lengths) & other_known[self.other_slots]
-        lengths = run_sums(kept.astype(np.int64), self.lengths)
+    def only(self, kept: np.ndarray) -> "Block":
+        """The same histories with only the marked ratings, which may leave some empty."""
+        n_before = np.concatenate([[0], np.cumsum(kept)])
         return replace(
             self,
-            starts=run_starts(lengths),
-            lengths=lengths,
+            starts=n_before[self.starts],
+            lengths=n_before[self.starts + self.lengths] - n_before[self.starts],
             other_slots=self.other_slots[kept],
             ratings=self.ratings[kept],
             folds=self.folds[kept] if len(self.folds) else self.folds,
-        ).take(lengths > 0)
+        )
+
+    def counterparts(self, rows: np.ndarray | slice) -> np.ndarray:
+        """The other side's vector for each of some ratings."""
+        return self.other_vectors.take(self.other_slots[rows], axis=0)

@@ -10,12 +10,12 @@ small matrix, which lets the parts of a long history be worked on at the same ti
 passes share one reading of the ratings.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-from latentrec.functions.arrays import run_positions, run_sums
+from latentrec.functions.arrays import run_positions, run_starts, run_sums
 from latentrec.functions.hashing import DEFAULT_SEED
 from latentrec.operators.blocks import Block
 from latentrec.operators.exchange import Shards
@@ -41,6 +41,11 @@ class SgdSettings:
                 f"rank, passes and step_size must be positive and penalty not negative: {self}"
             )
 
+    @property
+    def shrink(self) -> float:
+        """The share of a vector that the penalty leaves in one step."""
+        return 1.0 - self.step_size * self.penalty
+
 
 @dataclass(frozen=True)
 class Trial:
@@ -76,20 +81,22 @@ class Descent:
         self.rank = max(trial.settings.rank for trial in trials)
         self.result_width = sum(sum(trial.ranks) for trial in trials)
         self.summary_width = sum(1 + (trial.settings.rank + 1) ** 2 for trial in trials)
-        # Long enough that a run's matrix is small next to the vectors that it replaces.
-        self.run_length = max(64, 4 * self.rank)
+        # Long enough that a run's matrix is smaller than the vectors that it replaces.
+        self.run_length = max(32, 2 * self.rank)
 
     def whole(self, block: Block) -> np.ndarray:
         results = np.empty((len(block.ids), self.result_width))
         short = block.lengths <= self.run_length
-        results[short] = np.hstack([_step_through(block.take(short), t) for t in self.trials])
+        results[short] = np.hstack(
+            [_step_through(seen, trial) for trial, seen in self._seen_by_trials(block.take(short))]
+        )
         results[~short] = self.finish(self.summarise(block.take(~short)), block.vectors[~short])
         return results
 
     def summarise(self, block: Block) -> np.ndarray:
         return _pack(
-            (_count_steps(block, trial), _history_maps(block, trial, self.run_length))
-            for trial in self.trials
+            (seen.lengths, _history_maps(seen, trial.settings, self.run_length))
+            for trial, seen in self._seen_by_trials(block)
         )
 
     def merge(self, summaries: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -108,14 +115,19 @@ class Descent:
             results.append(yielded * (counts > 0)[:, None])
         return np.hstack(results)
 
-    def _unpack(self, summaries: np.ndarray):
+    def _seen_by_trials(self, block: Block) -> Iterator[tuple[Trial, Block]]:
+        for trial in self.trials:
+            fold = trial.held_out_fold
+            yield trial, block if fold is None else block.only(block.folds != fold)
+
+    def _unpack(self, summaries: np.ndarray) -> Iterator[tuple[Trial, np.ndarray, np.ndarray]]:
         for trial in self.trials:
             size = trial.settings.rank + 1
             counts, maps, summaries = np.split(summaries, [1, 1 + size * size], axis=1)
             yield trial, counts[:, 0], maps.reshape(-1, size, size)
 
 
-def _pack(counts_and_maps) -> np.ndarray:
+def _pack(counts_and_maps: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     return np.hstack(
         [
             np.column_stack([counts, maps.reshape(len(maps), maps.shape[1] ** 2)])
@@ -124,86 +136,78 @@ def _pack(counts_and_maps) -> np.ndarray:
     )
 
 
-def _count_steps(block: Block, trial: Trial) -> np.ndarray:
-    if trial.held_out_fold is None:
-        return block.lengths
-    before = np.concatenate([[0], np.cumsum(block.folds != trial.held_out_fold)])
-    return before[block.starts + block.lengths] - before[block.starts]
-
-
-class _Lockstep:
-    """Steps through many runs of ratings together: every first rating, then every second.
-
-    The longest runs must come first, so that those still going are always a prefix.
-    """
-
-    def __init__(self, block: Block, starts: np.ndarray, lengths: np.ndarray, trial: Trial):
-        self._steps = []
-        still_going = len(lengths) - np.cumsum(np.bincount(lengths))
-        for position, count in enumerate(still_going[:-1]):
-            rows = starts[:count] + position
-            y = block.other_vectors.take(block.other_slots[rows], axis=0)
-            y = y[:, : trial.settings.rank].T.copy()
-            rate = trial.settings.step_size
-            if trial.held_out_fold is not None:
-                rate = rate * (block.folds[rows] != trial.held_out_fold)
-            self._steps.append((y, block.ratings[rows], 1 - rate * trial.settings.penalty, rate))
-
-    def make_pass(self, x: np.ndarray) -> None:
-        """Advance ``x[vector, component, run]`` in place.
-
-        Only a run's last vector sees the ratings; the others trace the linear part of its map.
-        """
-        for y, ratings, shrink, rate in self._steps:
-            going = x[:, :, : len(ratings)]
-            error = -np.einsum("vkn,kn->vn", going, y)
-            error[-1] += ratings
-            going *= shrink
-            going += (rate * error)[:, None, :] * y
-
-
-def _longest_first(lengths: np.ndarray, values_per_run: int) -> list[np.ndarray]:
-    """The runs in batches whose state stays in the processor's cache."""
-    n_batches = 1 + len(lengths) * values_per_run // _VALUES_AT_A_TIME
-    return np.array_split(np.argsort(-lengths, kind="stable"), n_batches)
+def _batches(indices: np.ndarray, values_each: int) -> list[np.ndarray]:
+    """Batches small enough for their working arrays to stay in the processor's cache."""
+    return np.array_split(indices, 1 + len(indices) * values_each // _VALUES_AT_A_TIME)
 
 
 def _step_through(block: Block, trial: Trial) -> np.ndarray:
-    rank = trial.settings.rank
+    """Take the steps of many short histories together: every first one, then every second."""
+    settings, rank = trial.settings, trial.settings.rank
     results = np.empty((len(block.ids), len(trial.ranks), rank))
-    for runs in _longest_first(block.lengths, rank):
-        lockstep = _Lockstep(block, block.starts[runs], block.lengths[runs], trial)
-        x = block.vectors[runs, :rank].T[None].copy()
-        for n_passes in range(trial.settings.passes):
+    # The longest come first, so that the histories still going are always a prefix.
+    for histories in _batches(np.argsort(-block.lengths, kind="stable"), rank):
+        still_going = len(histories) - np.cumsum(np.bincount(block.lengths[histories]))
+        steps = []
+        for position, count in enumerate(still_going[:-1]):
+            rows = block.starts[histories[:count]] + position
+            steps.append((block.counterparts(rows)[:, :rank].T.copy(), block.ratings[rows]))
+
+        x = block.vectors[histories, :rank].T.copy()
+        for n_passes in range(settings.passes):
             if trial.every_pass:
-                results[runs, n_passes] = x[0].T
-            lockstep.make_pass(x)
-        results[runs, -1] = x[0].T
-    results[_count_steps(block, trial) == 0] = 0
+                results[histories, n_passes] = x.T
+            for y, ratings in steps:
+                going = x[:, : len(ratings)]
+                errors = ratings - np.einsum("kn,kn->n", going, y)
+                going *= settings.shrink
+                going += settings.step_size * errors * y
+        results[histories, -1] = x.T
+    results[block.lengths == 0] = 0
     return results.reshape(len(block.ids), sum(trial.ranks))
 
 
-def _history_maps(block: Block, trial: Trial, run_length: int) -> np.ndarray:
+def _history_maps(block: Block, settings: SgdSettings, run_length: int) -> np.ndarray:
     """The matrix of one pass over each history, composed from those of its short runs."""
-    n_runs = -(-block.lengths // run_length)
+    n_runs = np.maximum(1, -(-block.lengths // run_length))
     offsets = run_positions(n_runs) * run_length
     starts = np.repeat(block.starts, n_runs) + offsets
     lengths = np.minimum(run_length, np.repeat(block.lengths, n_runs) - offsets)
-    identity = np.eye(trial.settings.rank + 1)
-    maps = np.empty((len(lengths), *identity.shape))
-    for runs in _longest_first(lengths, identity.size):
-        x = np.repeat(identity[:, :, None], len(runs), axis=2)
-        _Lockstep(block, starts[runs], lengths[runs], trial).make_pass(x[:, :-1])
-        maps[runs] = x.transpose(2, 0, 1)
+    maps = np.tile(np.eye(settings.rank + 1), (len(lengths), 1, 1))
+    for runs in _batches(np.flatnonzero(lengths), run_length * settings.rank):
+        rows = starts[runs, None] + np.minimum(np.arange(run_length), lengths[runs, None] - 1)
+        y = block.counterparts(rows)[:, :, : settings.rank]
+        maps[runs, :, :-1] = _run_maps(y, block.ratings[rows], lengths[runs], settings)
     return _compose(maps, n_runs)
 
 
+def _run_maps(
+    y: np.ndarray, ratings: np.ndarray, lengths: np.ndarray, settings: SgdSettings
+) -> np.ndarray:
+    """The matrix ``[x, 1] -> x'`` of the first ``lengths`` steps of each run ``y[run, step]``.
+
+    After any number of steps, the vector is its start plus one move along each ``y`` so far, all
+    shrunk by the steps since. So a step's error follows from the earlier errors and the products
+    of the ``y``, without the vector. Each error is kept as its coefficients of ``[x, 1]``.
+    """
+    steps, shrink = np.arange(y.shape[1]), settings.shrink
+    age = np.arange(len(steps) + 1)[:, None] - 1 - steps
+    left_of_move = np.where(age >= 0, settings.step_size * shrink ** age.clip(min=0), 0.0)
+
+    influence = (y @ y.mT.copy()) * left_of_move[:-1]
+    errors = np.concatenate([-(shrink**steps)[:, None] * y, ratings[:, :, None]], axis=2)
+    for step in steps[1:]:
+        errors[:, step] -= (influence[:, step, None, :step] @ errors[:, :step])[:, 0]
+    left_of_start = (shrink**lengths)[:, None, None] * np.eye(settings.rank + 1, settings.rank)
+    return left_of_start + errors.mT @ (left_of_move[lengths, :, None] * y)
+
+
 def _compose(maps: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The ordered product of each run of matrices, by multiplying neighbours until one is left."""
-    while len(maps) > len(lengths):
-        second = run_positions(lengths) % 2 == 1
-        has_second = np.append(second[1:], False)[~second]
-        firsts = maps[~second]
-        firsts[has_second] = firsts[has_second] @ maps[second]
-        maps, lengths = firsts, (lengths + 1) // 2
-    return maps
+    maps, positions, ends = maps.copy(), run_positions(lengths), np.repeat(lengths, lengths)
+    gap = 1
+    while gap < lengths.max(initial=0):
+        firsts = np.flatnonzero((positions % (2 * gap) == 0) & (positions + gap < ends))
+        maps[firsts] = maps[firsts] @ maps[firsts + gap]
+        gap *= 2
+    return maps[run_starts(lengths)]

@@ -120,7 +120,10 @@ class Histories:
         def run(block: Block, parcels: pa.Table | None = None) -> pa.Table:
             x, known = _vectors_of(block.ids, side, parcels, own_seed, rank)
             y, other_known = _vectors_of(block.other_ids, side.other, parcels, other_seed, rank)
-            return work(replace(block, vectors=x, other_vectors=y).between(known, other_known))
+            block = replace(block, vectors=x, other_vectors=y)
+            if not (known.all() and other_known.all()):
+                block = block.only(np.repeat(known, block.lengths) & other_known[block.other_slots])
+            return work(block.take(block.lengths > 0))
 
         if own.source is not None or other.source is not None:
             deliveries = self.store()._deliveries(own.source, other.source)

@@ -61,7 +61,10 @@ def transform(
     pairs: DataFrame, model: Factors, column: str = "prediction", ids: IdColumns = _ID_COLUMNS
 ) -> DataFrame:
     """Add the prediction, dropping pairs with an unknown id and those that score exactly 0."""
-    return predict(pairs, model, column, "inner", ids).where(F.col(column) != 0)
+    # Filters are not pushed through explode, so the dot product is computed only once.
+    prediction = F.explode(F.array(dot(*_VECTORS, model.rank)))
+    scored = _with_vectors(pairs, model, "inner", ids).withColumn(column, prediction)
+    return scored.where(F.col(column) != 0).drop(*_VECTORS)
 
 
 def score_pairs(pairs: DataFrame, model: Factors) -> DataFrame:

@@ -25,7 +25,7 @@ from latentrec.operators.sgd import alternating_epochs, fit_frozen
 from latentrec.operators.skew import lookup
 from latentrec.plans.reports import flag_lowest, report
 from latentrec.schema import ITEM, USER, Factors
-from latentrec.scratch import materialize, new_folder
+from latentrec.scratch import materialize, new_folder, release_shuffles
 from latentrec.session import in_parallel
 from latentrec.sources.catalog import Catalog
 from latentrec.sources.model_store import ModelStore
@@ -240,7 +240,10 @@ def sgd_early_stopping(
 
     def held_out_error(epoch: Epoch) -> float | None:
         sums = evaluation.squared_errors_of_models(held_out, epoch.users, epoch.items, [epoch.rank])
-        return sums.agg(pooled_rmse()).first()[0]
+        total = sums.agg(pooled_rmse())
+        [(error,)] = total.collect()
+        release_shuffles(total)
+        return error
 
     errors = []
     with held_out.cached(), closing(alternating_epochs(train, settings, layout=layout)) as epochs:

@@ -55,6 +55,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def release_shuffles(finished: DataFrame) -> None:
+    """Left to garbage collection, the shuffle files of a long loop fill the executors' disks."""
+    finished.rdd.cleanShuffleDependencies()
+
+
 class RollingCheckpoints:
     """Checkpoints the states of a loop, and removes all but the newest ``keep`` of them."""
 
@@ -63,8 +68,7 @@ class RollingCheckpoints:
 
     def add(self, rows: DataFrame) -> DataFrame:
         saved = checkpoint(rows)
-        # Left to garbage collection, the shuffle files of a long loop fill the executors' disks.
-        rows.rdd.cleanShuffleDependencies()
+        release_shuffles(rows)
         self._made.append(saved._jdf.logicalPlan().rdd().getCheckpointFile().get())
         if len(self._made) > self._keep:
             file_system, oldest = hadoop_path(rows.sparkSession, self._made.popleft())

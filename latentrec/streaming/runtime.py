@@ -1,6 +1,6 @@
 """Reading landing folders as streams, and running a stream together with the table it keeps."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -17,6 +17,8 @@ from latentrec.sources.table_store import TableStore
 FILES_PER_BATCH = 1000
 
 _POOL = "spark.scheduler.pool"
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 # No event is ever too late, so state is never dropped and must not live on the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -55,13 +57,15 @@ def first_sightings(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 class StreamingJob:
     """A stream that is ready to start, and the means to ``read`` what it has written so far.
 
-    Progress is kept in ``folder``, so a job built again for the same one resumes.
+    Progress is kept in ``folder``, so a job built again for the same one resumes. Its state is
+    divided into ``state_partitions``, or else ``spark.sql.shuffle.partitions``, for good.
     """
 
     spark: SparkSession
     folder: str
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
+    state_partitions: int | None = None
 
     def start(self, interval: str = "0 seconds") -> StreamingQuery:
         """Run until stopped, looking for new files every ``interval``."""
@@ -73,27 +77,35 @@ class StreamingJob:
         return self.read()
 
     def _start(self, **trigger) -> StreamingQuery:
-        with self._own_settings():
-            writer = self.writer.trigger(**trigger)
-            return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
-
-    @contextmanager
-    def _own_settings(self) -> Iterator[None]:
-        """What a stream copies as it starts: state settings, unless the session has its own, and
-        a pool, so that under fair scheduling it does not queue behind another stream's work.
-        """
+        """A stream copies the settings and the pool that are in force as it starts."""
         context, conf = self.spark.sparkContext, self.spark.conf
+        settings = {name: conf.get(name, default) for name, default in _STATE_DEFAULTS.items()}
+        if self.state_partitions:
+            settings[_PARTITIONS] = str(self.state_partitions)
+        # Under fair scheduling, a pool of its own keeps it from waiting for another stream's work.
         pool = context.getLocalProperty(_POOL)
-        unset = [name for name in _STATE_DEFAULTS if conf.get(name, None) is None]
         context.setLocalProperty(_POOL, pool or self.folder)
-        for name in unset:
-            conf.set(name, _STATE_DEFAULTS[name])
         try:
-            yield
+            with _overridden(self.spark, settings):
+                writer = self.writer.trigger(**trigger)
+                return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
         finally:
             context.setLocalProperty(_POOL, pool)
-            for name in unset:
-                conf.unset(name)
+
+
+@contextmanager
+def _overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def table_job(
@@ -112,6 +124,8 @@ def table_job(
     batch, a replayed one too.
     """
     path, schema = f"{folder}/table", schema or rows.schema
+    # State pins these for the stream itself, but the work on each batch is an ordinary query.
+    batch_settings = {name: rows.sparkSession.conf.get(name) for name in (_PARTITIONS, _ADAPTIVE)}
 
     def read(spark: SparkSession) -> DataFrame:
         version = TableStore(spark, path).latest()
@@ -121,7 +135,7 @@ def table_job(
         spark = batch.sparkSession
         store = TableStore(spark, path)
         version = store.latest()
-        with scratch_scope(spark):
+        with _overridden(spark, batch_settings), scratch_scope(spark):
             if version is None or version.notes["batch_no"] < batch_no:
                 changed = changes(batch, read(spark))
                 store.upsert({"rows": changed}, {"rows": key}, {"batch_no": batch_no})

@@ -2,6 +2,7 @@
 
 import random
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -101,6 +102,25 @@ def shared_entries(spark) -> set[Path]:
     return set(Path(urlparse(shared_folder(spark)).path).iterdir())
 
 
+def session_on(master: str, settings: dict) -> Mock:
+    """A stand-in, since a real session's checkpoint setting is fixed when it starts."""
+    return Mock(conf=settings, sparkContext=Mock(master=master, getCheckpointDir=lambda: None))
+
+
+def test_scratch_tables_go_where_the_session_says():
+    session = session_on("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})
+    shared_folder(session)
+    session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+
+
+def test_only_a_single_machine_may_do_without_a_shared_folder():
+    local = session_on("local[2]", {})
+    shared_folder(local)
+    assert Path(*local.sparkContext.setCheckpointDir.call_args.args).is_dir()
+    with pytest.raises(ValueError, match="all executors can reach"):
+        shared_folder(session_on("yarn", {}))
+
+
 def test_a_scope_removes_its_own_tables_and_nothing_else(spark):
     outside = materialize(spark.range(3), "outside")
     before = shared_entries(spark)
