@@ -9,7 +9,7 @@ that it needs once, however often it uses it.
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -73,31 +73,17 @@ class Histories:
         self.side = side
         self.layout = layout or Layout.of(ratings)
         self._sorted = sort_across(ratings, order, self.layout.n_partitions)
-        self._stored = self._blocks = self._requests = None
+        self._stored: DataFrame | None = None
 
     def store(self) -> "Histories":
         """Sort the ratings now and checkpoint the blocks, so that they can be used many times."""
-        if self._stored is not None:
-            return self
-        side, layout = self.side, self.layout
-
-        def ask_for_vectors(row):
-            block = Block.from_row(row)
-            return pa.concat_tables(
-                layout.to_shards(of.name, ids, np.full((len(ids), 1), float(block.address)))
-                for of, ids in ((side, block.ids), (side.other, block.other_ids))
-            )
-
-        self._stored = checkpoint(self._map_sorted(Block.to_row, BLOCK_SCHEMA))
-        self._blocks = layout.send(self._stored).sortWithinPartitions(*ADDRESS)
-        requests = by_address(self._blocks).applyInArrow(ask_for_vectors, PARCEL_SCHEMA)
-        self._requests = layout.send(requests).sortWithinPartitions(*ADDRESS)
+        if self._stored is None:
+            self._stored = checkpoint(self._map_sorted(Block.to_row, BLOCK_SCHEMA))
         return self
 
     @contextmanager
     def cached(self) -> Iterator["Histories"]:
         """Keep the blocks on the executors, so that repeated work shuffles only vectors."""
-        self.store()
         self._blocks.persist()
         self._requests.persist()
         try:
@@ -134,6 +120,26 @@ class Histories:
             return blocks.applyInArrow(lambda row: run(Block.from_row(row)), schema)
         return self._map_sorted(run, schema)
 
+    @cached_property
+    def _blocks(self) -> DataFrame:
+        """One row per block, in the partition where its vectors will be sent."""
+        return self.layout.send(self.store()._stored).sortWithinPartitions(*ADDRESS)
+
+    @cached_property
+    def _requests(self) -> DataFrame:
+        """Parcels, already sent, that tell each shard which blocks need which of its ids."""
+        side, layout = self.side, self.layout
+
+        def ask(row):
+            block = Block.from_row(row)
+            return pa.concat_tables(
+                layout.to_shards(of.name, ids, np.full((len(ids), 1), float(block.address)))
+                for of, ids in ((side, block.ids), (side.other, block.other_ids))
+            )
+
+        requests = by_address(self._blocks).applyInArrow(ask, PARCEL_SCHEMA)
+        return layout.send(requests).sortWithinPartitions(*ADDRESS)
+
     def _map_sorted(self, work: Callable[[Block], pa.Table], schema: str) -> DataFrame:
         side, block_rows = self.side, self.layout.block_rows
 

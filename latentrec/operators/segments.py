@@ -9,6 +9,7 @@ from latentrec.functions.hashing import DEFAULT_SEED
 from latentrec.functions.vectors import componentwise, squared_distance
 from latentrec.operators.skew import spread
 from latentrec.schema import Side
+from latentrec.scratch import materialize
 
 
 def segment(
@@ -24,9 +25,13 @@ def segment(
         return vectors.selectExpr(side.id, "0 AS segment_no", "0D AS sq_distance")
     points = spread(vectors, side.id).withColumn("features", array_to_vector("factors"))
     k_means = KMeans(k=n_segments, maxIter=iterations, seed=seed, predictionCol="segment_no")
-    members = k_means.fit(points).transform(points)
     centre = componentwise("avg", "factors", rank).alias("centre")
-    centres = members.groupBy("segment_no").agg(centre)
+    points.persist()
+    try:
+        members = k_means.fit(points).transform(points)
+        centres = materialize(members.groupBy("segment_no").agg(centre), "centres")
+    finally:
+        points.unpersist()
     # There is one centre per segment, whatever the size of the table.
     return members.join(F.broadcast(centres), "segment_no").select(
         side.id, "segment_no", squared_distance("factors", "centre", rank).alias("sq_distance")

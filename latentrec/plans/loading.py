@@ -51,10 +51,16 @@ def load_whole_files(lines: DataFrame, output_dir: str | None = None) -> Version
 
 
 def ratings_read_strict(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, text_files: bool = False, output_dir: str | None = None
 ) -> DataFrame:
-    """Load archived rating files all or nothing, and return the manifest of their fates."""
-    lines = spread(Catalog(spark, data_dir).table("rating_lines"), "line_id")
+    """Load rating files all or nothing, and return the manifest of their fates.
+
+    The files are those archived in ``rating_lines``, or with ``text_files`` those in the folder.
+    """
+    if text_files:
+        lines = read_lines(spark, data_dir)
+    else:
+        lines = spread(Catalog(spark, data_dir).table("rating_lines"), "line_id")
     return load_whole_files(lines, output_dir).read("manifest")
 
 

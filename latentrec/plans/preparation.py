@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from latentrec.functions.hashing import DEFAULT_SEED
 from latentrec.functions.vectors import one_row_per_component
 from latentrec.operators import factors, matrix
+from latentrec.operators.descent import SgdSettings
 from latentrec.operators.splitting import HOLDOUT, write_split
 from latentrec.schema import ITEM, USER, stack_sides
-from latentrec.sources.catalog import STORED_RANK, Catalog
+from latentrec.sources.catalog import Catalog
 
 _THIRTY_DAYS = 30 * 24 * 60 * 60
 
@@ -62,7 +63,7 @@ def entity_subset(spark: SparkSession, data_dir: str, *, count: int = 3) -> Data
 
 
 def init_factors(
-    spark: SparkSession, data_dir: str, *, rank: int = STORED_RANK, seed: int = DEFAULT_SEED
+    spark: SparkSession, data_dir: str, *, rank: int = SgdSettings.rank, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Give every user and movie a reproducible starting vector of uniform values in [0, 1)."""
     ratings = Catalog(spark, data_dir).ratings()
@@ -71,14 +72,14 @@ def init_factors(
 
 
 def init_user_factors(
-    spark: SparkSession, data_dir: str, *, rank: int = STORED_RANK, seed: int = DEFAULT_SEED
+    spark: SparkSession, data_dir: str, *, rank: int = SgdSettings.rank, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """The users' starting vectors, as a factor table that the other jobs can read."""
     return factors.initial_factors(Catalog(spark, data_dir).ratings(), USER, rank, seed)
 
 
 def init_item_factors(
-    spark: SparkSession, data_dir: str, *, rank: int = STORED_RANK, seed: int = DEFAULT_SEED
+    spark: SparkSession, data_dir: str, *, rank: int = SgdSettings.rank, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """The movies' starting vectors, as a factor table that the other jobs can read."""
     return factors.initial_factors(Catalog(spark, data_dir).ratings(), ITEM, rank, seed)
@@ -104,5 +105,5 @@ def item_histories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def factor_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the stored vectors that are missing, misshapen, diverged, zero or sound."""
-    catalog = Catalog(spark, data_dir)
-    return stack_sides(lambda side: factors.audit(catalog.stored_vectors(side), STORED_RANK))
+    model = Catalog(spark, data_dir).unchecked_model()
+    return stack_sides(lambda side: factors.audit(model.of(side), model.rank))

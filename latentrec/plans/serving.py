@@ -19,7 +19,7 @@ from latentrec.operators.segments import segment
 from latentrec.operators.sgd import single_pass
 from latentrec.schema import ITEM, USER
 from latentrec.scratch import materialize, new_folder
-from latentrec.sources.catalog import STORED_RANK, Catalog
+from latentrec.sources.catalog import Catalog
 from latentrec.sources.table_store import TableStore
 
 
@@ -124,16 +124,19 @@ def recommendations_refresh(
 
 def similar_items(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
     """Find for every movie the movies whose vectors point most nearly the same way."""
-    return most_similar(Catalog(spark, data_dir).usable_vectors(ITEM), ITEM, STORED_RANK, k)
+    model = Catalog(spark, data_dir).model()
+    return most_similar(model.items, ITEM, model.rank, k)
 
 
 def approx_similar_users(
     spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH, recall: float = 0.9
 ) -> DataFrame:
     """Find for every user about the users with the most similar taste, without comparing all."""
-    return most_similar(Catalog(spark, data_dir).usable_vectors(USER), USER, STORED_RANK, k, recall)
+    model = Catalog(spark, data_dir).model()
+    return most_similar(model.users, USER, model.rank, k, recall)
 
 
 def user_segments(spark: SparkSession, data_dir: str, *, n_segments: int = 16) -> DataFrame:
     """Group the users into taste segments by their vectors."""
-    return segment(Catalog(spark, data_dir).usable_vectors(USER), USER, STORED_RANK, n_segments)
+    model = Catalog(spark, data_dir).model()
+    return segment(model.users, USER, model.rank, n_segments)

@@ -1,4 +1,8 @@
-"""The rating service's tables: a folder that holds one ``NAME.parquet`` for each."""
+"""The rating service's tables: a folder that holds one ``NAME.parquet`` for each.
+
+The stored model is the tables ``user_factors`` and ``item_factors``, until a training job has been
+given the folder's ``model`` as its output. From then on it is the version that is served there.
+"""
 
 from dataclasses import dataclass
 
@@ -6,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from latentrec.functions.vectors import is_usable
 from latentrec.operators.ingest import is_valid_rating, valid_events
-from latentrec.schema import ITEM, USER, Factors, Side
+from latentrec.schema import Factors
+from latentrec.sources.model_store import ModelStore
 
 STORED_RANK = 15
 
@@ -54,12 +59,15 @@ class Catalog:
         """The valid ratings of the feed, once per event."""
         return valid_events(self.table("rating_feed"))
 
-    def stored_vectors(self, side: Side) -> DataFrame:
-        return self.table(f"{side.name}_factors")
-
-    def usable_vectors(self, side: Side) -> DataFrame:
-        """A side's stored vectors without the missing, misshapen and diverged ones."""
-        return self.stored_vectors(side).where(is_usable("factors", STORED_RANK))
+    def unchecked_model(self) -> Factors:
+        """The stored model as it is, with any missing, misshapen and diverged vectors."""
+        saved = ModelStore(self.spark, f"{self.folder}/model").served()
+        if saved is not None:
+            return saved.factors()
+        return Factors(self.table("user_factors"), self.table("item_factors"), STORED_RANK)
 
     def model(self) -> Factors:
-        return Factors(self.usable_vectors(USER), self.usable_vectors(ITEM), STORED_RANK)
+        """The usable vectors of the stored model."""
+        stored = self.unchecked_model()
+        usable = is_usable("factors", stored.rank)
+        return Factors(stored.users.where(usable), stored.items.where(usable), stored.rank)

@@ -80,5 +80,9 @@ class ModelStore:
         promotion = self._promotions().latest()
         return self.version(promotion.notes["live"]) if promotion else None
 
+    def served(self) -> SavedModel | None:
+        """The live version, or the newest in a store that has never promoted any."""
+        return self.live() or self.latest()
+
     def _promotions(self) -> TableStore:
         return TableStore(self.tables.spark, f"{self.path}/_promotions")

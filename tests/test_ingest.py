@@ -62,6 +62,14 @@ def test_a_refused_file_contributes_no_rating(spark, tmp_path):
     assert_same_rows(loaded.read("manifest"), [("a", 2, 0, True, 6.0), ("A", 2, 1, False, None)])
 
 
+def test_text_files_can_be_loaded_all_or_nothing_too(spark, tmp_path):
+    (tmp_path / "good.tsv").write_text("1\t2\t3\t4\n")
+    (tmp_path / "mixed.tsv").write_text("1\t2\t3\t4\n\n")
+    manifest = rows_of(loading.ratings_read_strict(spark, str(tmp_path), text_files=True))
+    fates = {name.rpartition("/")[2]: fate for name, *fate in manifest}
+    assert fates == {"good.tsv": [1, 0, True, 3.0], "mixed.tsv": [2, 1, False, None]}
+
+
 def test_a_table_is_bound_by_name_whatever_its_order_and_types(spark):
     good = [("x", Decimal("3.5"), 7, 2.0, 1), ("y", Decimal("-1.0"), 0, 0.0, 0)]
     bad = [("", Decimal(1), 7, movie, 1) for movie in (2.5, NAN, 1e30, None)]

@@ -98,6 +98,24 @@ def test_a_rerun_does_not_apply_the_feed_twice(spark, odd_dir, tmp_path, job):
     assert_same_rows(job(spark, odd_dir, settings=BRIEF, output_dir=str(tmp_path)), once)
 
 
+def test_jobs_serve_the_model_that_was_trained_into_their_folder(spark, tmp_path):
+    data_dir = write_tables(tmp_path, **odd_tables())
+    store = ModelStore(spark, f"{data_dir}/model")
+
+    def train(rank: int) -> None:
+        training.sgd_fit(spark, data_dir, settings=SgdSettings(rank, 1), output_dir=store.path)
+
+    def served_rank() -> int:
+        return serving.lookup_factors(spark, data_dir).agg(F.max(F.size("user_vector"))).first()[0]
+
+    assert served_rank() == 15
+    train(rank=2)
+    assert served_rank() == 2
+    store.promote(store.latest())
+    train(rank=3)
+    assert served_rank() == 2
+
+
 def shared_entries(spark) -> set[Path]:
     return set(Path(urlparse(shared_folder(spark)).path).iterdir())
 
