@@ -76,6 +76,8 @@ class Descent:
     A summary holds, for each trial, a count of steps and the matrix ``[x, 1] -> [x', 1]``.
     """
 
+    needs_start = True
+
     def __init__(self, trials: Sequence[Trial]):
         self.trials = list(trials)
         self.rank = max(trial.settings.rank for trial in trials)

@@ -96,15 +96,17 @@ class Histories:
         self,
         work: Callable[[Block], pa.Table],
         schema: str,
-        own: Vectors,
+        own: Vectors | None,
         other: Vectors,
         rank: int,
     ) -> DataFrame:
-        """Run ``work`` on every block, with both sides' vectors in place."""
+        """Run ``work`` on every block, with its vectors in place. No ``own`` means zeros."""
+        starts_at_zero, own = own is None, own or Vectors()
         side, own_seed, other_seed = self.side, own.seed, other.seed
 
         def run(block: Block, parcels: pa.Table | None = None) -> pa.Table:
             x, known = _vectors_of(block.ids, side, parcels, own_seed, rank)
+            known |= starts_at_zero
             y, other_known = _vectors_of(block.other_ids, side.other, parcels, other_seed, rank)
             block = replace(block, vectors=x, other_vectors=y)
             if not (known.all() and other_known.all()):

@@ -20,8 +20,12 @@ from latentrec.schema import Side
 
 
 class HistoryReducer(Protocol):
-    """Every matrix has one row per history, or per part of one."""
+    """Every matrix has one row per history, or per part of one.
 
+    ``needs_start`` says whether a result depends on the vector that its id had before.
+    """
+
+    needs_start: bool
     rank: int
     result_width: int
     summary_width: int
@@ -40,7 +44,7 @@ class HistoryReducer(Protocol):
 
 
 def reduce_histories(
-    histories: Histories, reducer: HistoryReducer, own: Vectors, other: Vectors
+    histories: Histories, reducer: HistoryReducer, own: Vectors | None, other: Vectors
 ) -> Shards:
     """The result of every history that has a rating with both vectors. Lazy."""
     layout = histories.layout

@@ -96,17 +96,28 @@ def test_blocks_are_bounded_and_evenly_placed(copied_ratings, side):
     assert max(largest) <= 200 and max(totals) < N_ROWS / 4
 
 
-def test_least_squares_is_given_balanced_ids_and_every_rating(copied_ratings, monkeypatch):
+@pytest.fixture
+def given_to_mllib(monkeypatch) -> list[tuple]:
+    """The ratings that MLlib is asked to train on, by a job that has eight cores."""
     given, fit = [], ALS.fit
 
-    def record_and_fit(als, ratings):
+    def record_and_fit(estimator, ratings):
         given.extend(rows_of(ratings))
-        return fit(als, ratings)
+        return fit(estimator, ratings)
 
     monkeypatch.setattr(ALS, "fit", record_and_fit)
-    model = fit_als(copied_ratings, AlsSettings(rank=2, iterations=1))
+    monkeypatch.setattr("latentrec.operators.als.cores", lambda spark: 8)
+    return given
+
+
+def test_mllib_is_given_balanced_ids_and_every_rating(copied_ratings, given_to_mllib):
+    model = fit_als(copied_ratings.where("user_id != 1"), AlsSettings(rank=2, iterations=1))
 
-    assert (len(given), model.users.count(), model.items.count()) == (N_ROWS, 501, 302)
-    for codes in list(zip(*given))[:2]:
-        assert max(Counter(codes).values()) < N_ROWS / 20
-        assert max(Counter(code % 8 for code in codes).values()) < N_ROWS / 4
+    assert (len(given_to_mllib), model.users.count(), model.items.count()) == (4000, 500, 301)
+    for codes in list(zip(*given_to_mllib))[:2]:
+        assert max(Counter(code % 8 for code in codes).values()) < len(codes) / 4
+
+
+def test_mllib_is_never_given_a_hot_id(copied_ratings, given_to_mllib):
+    model = fit_als(copied_ratings, AlsSettings(rank=2, iterations=1))
+    assert (given_to_mllib, model.users.count(), model.items.count()) == ([], 501, 302)
