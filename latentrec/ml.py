@@ -6,6 +6,8 @@
     RegressionEvaluator(labelCol="rating").evaluate(model.transform(test))
 """
 
+from typing import Self
+
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import (
@@ -53,13 +55,31 @@ class _PairParams(HasPredictionCol):
         super().__init__()
         self._setDefault(userCol=USER.id, itemCol=ITEM.id)
 
+    def getUserCol(self) -> str:
+        return self.getOrDefault(self.userCol)
+
+    def setUserCol(self, value: str) -> Self:
+        return self._set(userCol=value)
+
+    def getItemCol(self) -> str:
+        return self.getOrDefault(self.itemCol)
+
+    def setItemCol(self, value: str) -> Self:
+        return self._set(itemCol=value)
+
+    def setPredictionCol(self, value: str) -> Self:
+        return self._set(predictionCol=value)
+
     def _id_column(self, side: Side) -> str:
-        return self.getOrDefault(self.userCol if side == USER else self.itemCol)
+        return self.getUserCol() if side == USER else self.getItemCol()
 
 
 class FactorModel(Model, _PairParams, MLReadable, MLWritable):
-    """Scores pairs by the dot product of their vectors, dropping those with an unknown id."""
+    """Scores pairs by the dot product of their vectors."""
 
+    coldStartStrategy = _param(
+        "coldStartStrategy", "'drop' pairs with an unknown id, or keep all and give those 'nan'"
+    )
     dropZeroScores = _param(
         "dropZeroScores", "whether scores of exactly 0 are dropped too", TypeConverters.toBoolean
     )
@@ -67,7 +87,7 @@ class FactorModel(Model, _PairParams, MLReadable, MLWritable):
     def __init__(self, factors: Factors, **params):
         super().__init__()
         self.factors = factors
-        self._setDefault(dropZeroScores=True)
+        self._setDefault(coldStartStrategy="drop", dropZeroScores=True)
         self._set(**params)
 
     @property
@@ -83,8 +103,17 @@ class FactorModel(Model, _PairParams, MLReadable, MLWritable):
     def itemFactors(self) -> DataFrame:
         return self.factors.items.select(ITEM.id, "factors").toDF("id", "features")
 
+    def setColdStartStrategy(self, value: str) -> Self:
+        return self._set(coldStartStrategy=value)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        column, ids = self.getPredictionCol(), (self._id_column(USER), self._id_column(ITEM))
+        column, ids = self.getPredictionCol(), (self.getUserCol(), self.getItemCol())
+        strategy = self.getOrDefault(self.coldStartStrategy)
+        if strategy == "nan":
+            scored = scoring.predict(dataset, self.factors, column, ids=ids)
+            return scored.fillna(float("nan"), [column])
+        if strategy != "drop":
+            raise ValueError(f"coldStartStrategy must be 'drop' or 'nan': {strategy}")
         if self.getOrDefault(self.dropZeroScores):
             return scoring.transform(dataset, self.factors, column, ids)
         return scoring.predict(dataset, self.factors, column, "inner", ids)
@@ -152,7 +181,22 @@ class _Factorizer(
         self._setDefault(**defaults)
         self._set(**params)
 
-    def setParams(self, **params):
+    def setRatingCol(self, value: str) -> Self:
+        return self._set(ratingCol=value)
+
+    def setRank(self, value: int) -> Self:
+        return self._set(rank=value)
+
+    def setMaxIter(self, value: int) -> Self:
+        return self._set(maxIter=value)
+
+    def setRegParam(self, value: float) -> Self:
+        return self._set(regParam=value)
+
+    def setSeed(self, value: int) -> Self:
+        return self._set(seed=value)
+
+    def setParams(self, **params) -> Self:
         return self._set(**params)
 
     def _ratings(self, dataset: DataFrame) -> DataFrame:
@@ -196,6 +240,9 @@ class SGDFactorizer(_Factorizer, HasStepSize):
         }
         super().__init__(defaults, params)
 
+    def setStepSize(self, value: float) -> Self:
+        return self._set(stepSize=value)
+
     def _fit(self, dataset: DataFrame) -> FactorModel:
         trainers = {"frozen": fit_frozen, "alternating": fit_alternating, "joint": fit_joint}
         schedule = self.getOrDefault(self.schedule)
@@ -226,6 +273,9 @@ class ALSFactorizer(_Factorizer):
         }
         super().__init__(defaults, params)
 
+    def setNonnegative(self, value: bool) -> Self:
+        return self._set(nonnegative=value)
+
     def _fit(self, dataset: DataFrame) -> FactorModel:
         settings = AlsSettings(
             rank=self.getOrDefault(self.rank),

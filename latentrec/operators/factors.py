@@ -1,4 +1,4 @@
-"""Preparing factor tables: who needs a vector, where it starts, and whether it is sound."""
+"""Factor tables: where a vector starts, how it meets the ratings, and whether it is sound."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +13,6 @@ from latentrec.scratch import materialize
 from latentrec.session import in_parallel, will_be_broadcast
 
 
-def entities(ratings: DataFrame, side: Side) -> DataFrame:
-    """Each id of a side with ``n_ratings`` and its distinct ``n_counterparts``."""
-    return ratings.groupBy(side.id).agg(
-        F.count("*").alias("n_ratings"), F.count_distinct(side.other.id).alias("n_counterparts")
-    )
-
-
 def smallest_ids(ratings: DataFrame, side: Side, count: int) -> DataFrame:
     """A few distinct ids of a side; the smallest, so that every run picks the same."""
     return ratings.select(side.id).dropna().distinct().orderBy(side.id).limit(count)
@@ -67,7 +60,8 @@ def history_entries(ratings: DataFrame, model: Factors, side: Side) -> DataFrame
 
     A history is delivered as numbered rows, never as one array, so its length is unbounded.
     """
-    known_ids = {of.id: model.of(of).select(of.id) for of in SIDES}
+    # The side's own ids come last, so that numbering can reuse that join's shuffle.
+    known_ids = {of.id: model.of(of).select(of.id) for of in (side.other, side)}
     known = lookup(ratings, known_ids, "left_semi")
     numbered = number_rows(known, [side.id], history_order(side), source=ratings).select(
         side.id,

@@ -51,9 +51,10 @@ def parse_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
         message = F.format_string("rating line fails the %s check: %s", failed_check, "line_text")
         failed_check = F.when(failed_check.isNotNull(), F.raise_error(message)).cast("string")
 
+    trimmed = F.expr(r"trim(TRAILING '\t' FROM line_text)")
     # Filters are not pushed through inline, so a line is split and matched only once.
     parsed = (
-        lines.withColumn("_fields", F.split(F.rtrim("line_text", F.lit("\t")), "\t", 5))
+        lines.withColumn("_fields", F.split(trimmed, "\t", 5))
         .select(*lines.columns, F.inline(F.array(checked)))
         .withColumn("failed_check", failed_check)
     )

@@ -6,38 +6,48 @@ from pyspark.sql import functions as F
 from latentrec.operators.components import connected_components
 from latentrec.operators.ordering import running_totals
 from latentrec.operators.skew import lookup
-from latentrec.schema import ITEM, USER, Side, stack_sides
+from latentrec.schema import EACH_SIDE, ITEM, USER, Side, stack_sides
 from latentrec.scratch import materialize
 
 # 2 ** 14 registers give a distinct count a standard error of 0.8%.
 _SKETCH_BITS = 14
 
 
+def entities(ratings: DataFrame) -> DataFrame:
+    """Each ``side`` and ``entity_id`` with ``n_ratings`` and its distinct ``n_counterparts``."""
+    return (
+        ratings.groupBy("user_id", "movie_id")
+        .count()
+        .selectExpr(EACH_SIDE, "count")
+        .groupBy("side", "entity_id")
+        .agg(F.sum("count").alias("n_ratings"), F.count("*").alias("n_counterparts"))
+    )
+
+
 def profile(ratings: DataFrame) -> DataFrame:
     """One row on valid ratings: counts, density, spread and the longest history of each side."""
 
-    def histories(side: Side) -> Column:
-        sizes = ratings.groupBy(side.id).count()
-        summary = F.struct(F.count("*").alias("n"), F.max("count").alias("longest"))
-        return sizes.agg(summary).scalar()
+    def of(side: Side, column: str) -> Column:
+        return F.when(F.col("side") == side.name, F.col(column))
 
-    spread = ratings.agg(
-        F.count("*").alias("n_valid"),
-        F.avg("rating").alias("mean_rating"),
-        F.stddev_pop("rating").alias("sd_rating"),
+    shape = entities(ratings).agg(
+        F.count(of(USER, "entity_id")).alias("n_users"),
+        F.count(of(ITEM, "entity_id")).alias("n_movies"),
+        F.zeroifnull(F.sum(of(USER, "n_counterparts"))).alias("n_pairs"),
+        F.max(of(USER, "n_ratings")).alias("longest_user"),
+        F.max(of(ITEM, "n_ratings")).alias("longest_item"),
     )
-    n_pairs = ratings.agg(F.count_distinct("user_id", "movie_id")).scalar()
-    counts = {"users": histories(USER), "items": histories(ITEM), "n_pairs": n_pairs}
-    return spread.withColumns(counts).selectExpr(
-        "n_valid",
-        "users.n AS n_users",
-        "items.n AS n_movies",
+    moments = F.expr("struct(count(*) AS n, avg(rating) AS mean, stddev_pop(rating) AS sd)")
+    return shape.withColumn("moments", ratings.agg(moments).scalar()).selectExpr(
+        "moments.n AS n_valid",
+        "n_users",
+        "n_movies",
         "n_pairs",
-        "try_divide(n_pairs, double(users.n) * items.n) AS density",
-        "mean_rating",
-        "sd_rating",
-        "users.longest AS longest_user",
-        "items.longest AS longest_item",
+        "try_divide(n_pairs, double(n_users) * n_movies) AS density",
+        "moments.mean AS mean_rating",
+        "moments.sd AS sd_rating",
+        "longest_user",
+        "longest_item",
     )
 
 

@@ -52,8 +52,7 @@ def train_test_split(
 
 def distinct_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the users and movies that need a vector, with the length of each history."""
-    ratings = Catalog(spark, data_dir).ratings()
-    return stack_sides(lambda side: factors.entities(ratings, side))
+    return matrix.entities(Catalog(spark, data_dir).ratings())
 
 
 def entity_subset(spark: SparkSession, data_dir: str, *, count: int = 3) -> DataFrame:

@@ -57,7 +57,8 @@ def _trial_errors(ratings: DataFrame, trials: Sequence[Trial], seed: int) -> Dat
 
 def baseline_holdout(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
     """Measure the held-out error of the global, user and movie means, which a model must beat."""
-    return evaluation.baseline_errors(*_train_and_test(spark, data_dir, seed))
+    is_test = splitting.split_name(seed=seed) == "test"
+    return evaluation.baseline_errors(Catalog(spark, data_dir).ratings(), is_test)
 
 
 def bias_holdout(

@@ -30,6 +30,9 @@ USER = Side("user", "user_id")
 ITEM = Side("item", "movie_id")
 SIDES = (USER, ITEM)
 
+# Turns a row that has both ids into one row for its user and one for its movie.
+EACH_SIDE = "stack(2, 'user', user_id, 'item', movie_id) AS (side, entity_id)"
+
 
 @dataclass(frozen=True)
 class Factors:
