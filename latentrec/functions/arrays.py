@@ -7,6 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_CACHED_VALUES = 1 << 16
+
 
 def flattened(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The elements of an array column, end to end."""
@@ -54,6 +56,11 @@ def rechunk(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table
         yield held
 
 
+def cache_sized(indices: np.ndarray, values_each: int) -> list[np.ndarray]:
+    """Batches small enough for their working arrays to stay in the processor's cache."""
+    return np.array_split(indices, 1 + len(indices) * values_each // _CACHED_VALUES)
+
+
 def row_norms(matrix: np.ndarray) -> np.ndarray:
     """Each row's Euclidean length, even where its squares would overflow or vanish."""
     return np.hypot.reduce(matrix, axis=1, initial=0.0)

@@ -8,14 +8,12 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from latentrec.functions.arrays import cache_sized
 from latentrec.functions.md5 import first_32_bits
 from latentrec.schema import Side
 
 DEFAULT_SEED = 42
 
-# Few enough that a task's working arrays stay in the processor's cache.
-_DRAWS_AT_A_TIME = 1 << 14
-
 
 def seeded_uniform(seed: int, tag: str, *keys: Column | str) -> Column:
     digest = F.md5(F.concat_ws(":", F.lit(f"{seed}:{tag}"), *keys))
@@ -33,6 +31,6 @@ def seeded_matrix(ids: np.ndarray, side: Side, rank: int, seed: int) -> np.ndarr
     suffixes = np.array([b":%d" % k for k in range(rank)])
     draws = [
         first_32_bits(np.strings.add(some[:, None], suffixes).ravel())
-        for some in np.array_split(prefixes, 1 + len(ids) * rank // _DRAWS_AT_A_TIME)
+        for some in cache_sized(prefixes, 4 * rank)
     ]
     return np.concatenate(draws).reshape(-1, rank) / float(1 << 32)

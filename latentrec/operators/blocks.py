@@ -74,6 +74,13 @@ class Block:
             }
         )
 
+    @property
+    def is_whole(self) -> np.ndarray:
+        """Marks all histories but the first and the last, which may go on in other blocks."""
+        marks = np.zeros(len(self.ids), bool)
+        marks[1:-1] = True
+        return marks
+
     def take(self, histories: np.ndarray | slice) -> "Block":
         """Some of the histories, over the same ratings."""
         return replace(

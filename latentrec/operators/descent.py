@@ -15,15 +15,13 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from latentrec.functions.arrays import run_positions, run_starts, run_sums
+from latentrec.functions.arrays import cache_sized, run_positions, run_starts, run_sums
 from latentrec.functions.hashing import DEFAULT_SEED
 from latentrec.operators.blocks import Block
 from latentrec.operators.exchange import Shards
 from latentrec.operators.histories import Histories, Vectors
 from latentrec.operators.reduction import reduce_histories
 
-_VALUES_AT_A_TIME = 1 << 16
-
 
 @dataclass(frozen=True)
 class SgdSettings:
@@ -138,17 +136,12 @@ def _pack(counts_and_maps: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarra
     )
 
 
-def _batches(indices: np.ndarray, values_each: int) -> list[np.ndarray]:
-    """Batches small enough for their working arrays to stay in the processor's cache."""
-    return np.array_split(indices, 1 + len(indices) * values_each // _VALUES_AT_A_TIME)
-
-
 def _step_through(block: Block, trial: Trial) -> np.ndarray:
     """Take the steps of many short histories together: every first one, then every second."""
     settings, rank = trial.settings, trial.settings.rank
     results = np.empty((len(block.ids), len(trial.ranks), rank))
     # The longest come first, so that the histories still going are always a prefix.
-    for histories in _batches(np.argsort(-block.lengths, kind="stable"), rank):
+    for histories in cache_sized(np.argsort(-block.lengths, kind="stable"), rank):
         still_going = len(histories) - np.cumsum(np.bincount(block.lengths[histories]))
         steps = []
         for position, count in enumerate(still_going[:-1]):
@@ -176,7 +169,7 @@ def _history_maps(block: Block, settings: SgdSettings, run_length: int) -> np.nd
     starts = np.repeat(block.starts, n_runs) + offsets
     lengths = np.minimum(run_length, np.repeat(block.lengths, n_runs) - offsets)
     maps = np.tile(np.eye(settings.rank + 1), (len(lengths), 1, 1))
-    for runs in _batches(np.flatnonzero(lengths), run_length * settings.rank):
+    for runs in cache_sized(np.flatnonzero(lengths), run_length * settings.rank):
         rows = starts[runs, None] + np.minimum(np.arange(run_length), lengths[runs, None] - 1)
         y = block.counterparts(rows)[:, :, : settings.rank]
         maps[runs, :, :-1] = _run_maps(y, block.ratings[rows], lengths[runs], settings)

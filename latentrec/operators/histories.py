@@ -44,12 +44,13 @@ def history_order(side: Side) -> list[str]:
 class Vectors:
     """Where one side's vectors come from: a factor table, or an earlier step of training.
 
-    An id that ``source`` lacks gets its seeded starting vector. Without a ``seed``, its ratings
-    are left out instead.
+    An id that ``source`` lacks gets its seeded starting vector. Without a ``seed`` it gets zeros
+    if ``or_zeros``, and otherwise its ratings are left out.
     """
 
     source: DataFrame | Shards | None = None
     seed: int | None = None
+    or_zeros: bool = False
 
 
 class Histories:
@@ -96,18 +97,18 @@ class Histories:
         self,
         work: Callable[[Block], pa.Table],
         schema: str,
-        own: Vectors | None,
+        own: Vectors,
         other: Vectors,
         rank: int,
     ) -> DataFrame:
-        """Run ``work`` on every block, with its vectors in place. No ``own`` means zeros."""
-        starts_at_zero, own = own is None, own or Vectors()
-        side, own_seed, other_seed = self.side, own.seed, other.seed
+        """Run ``work`` on every block, with both sides' vectors in place."""
+        side = self.side
+        # Tasks need only the rules for missing ids; a DataFrame cannot be sent to them.
+        own_rule, other_rule = replace(own, source=None), replace(other, source=None)
 
         def run(block: Block, parcels: pa.Table | None = None) -> pa.Table:
-            x, known = _vectors_of(block.ids, side, parcels, own_seed, rank)
-            known |= starts_at_zero
-            y, other_known = _vectors_of(block.other_ids, side.other, parcels, other_seed, rank)
+            x, known = _vectors_of(block.ids, side, parcels, own_rule, rank)
+            y, other_known = _vectors_of(block.other_ids, side.other, parcels, other_rule, rank)
             block = replace(block, vectors=x, other_vectors=y)
             if not (known.all() and other_known.all()):
                 block = block.only(np.repeat(known, block.lengths) & other_known[block.other_slots])
@@ -179,7 +180,7 @@ def _from_table(requests: DataFrame, side: Side, table: DataFrame) -> DataFrame:
 
 
 def _vectors_of(
-    ids: np.ndarray, side: Side, parcels: pa.Table | None, seed: int | None, rank: int
+    ids: np.ndarray, side: Side, parcels: pa.Table | None, rule: Vectors, rank: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """A vector for each id, and whether it has one."""
     vectors, known = np.zeros((len(ids), rank)), np.zeros(len(ids), bool)
@@ -187,7 +188,6 @@ def _vectors_of(
         sent_ids, sent = unpack(parcels, side.name, rank)
         places = locate(sent_ids, ids)
         vectors[places], known[places] = sent, True
-    if seed is not None and not known.all():
-        vectors[~known] = seeded_matrix(ids[~known], side, rank, seed)
-        known[:] = True
-    return vectors, known
+    if rule.seed is not None and not known.all():
+        vectors[~known] = seeded_matrix(ids[~known], side, rank, rule.seed)
+    return vectors, known | (rule.seed is not None or rule.or_zeros)

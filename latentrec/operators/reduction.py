@@ -44,11 +44,18 @@ class HistoryReducer(Protocol):
 
 
 def reduce_histories(
-    histories: Histories, reducer: HistoryReducer, own: Vectors | None, other: Vectors
+    histories: Histories,
+    reducer: HistoryReducer,
+    own: Vectors,
+    other: Vectors,
+    only_cut: bool = False,
 ) -> Shards:
-    """The result of every history that has a rating with both vectors. Lazy."""
+    """The result of every history that has a rating with both vectors. Lazy.
+
+    ``only_cut`` leaves out the histories that a block could finish by itself.
+    """
     layout = histories.layout
-    job = _Reduction(reducer, histories.side, layout)
+    job = _Reduction(reducer, histories.side, layout, only_cut)
     parcels = histories.map_blocks(job.reduce_block, PARCEL_SCHEMA, own, other, reducer.rank)
     if layout.n_shards * reducer.summary_width > layout.block_rows:
         parcels = parcels.mapInArrow(job.combine, PARCEL_SCHEMA)
@@ -64,15 +71,14 @@ class _Reduction:
     reducer: HistoryReducer
     side: Side
     layout: Layout
+    only_cut: bool
 
     @property
     def part_label(self) -> str:
         return f"{self.side.name} part"
 
     def reduce_block(self, block: Block) -> pa.Table:
-        is_whole = np.zeros(len(block.ids), bool)
-        is_whole[1:-1] = True
-        whole, cut = block.take(is_whole), block.take(~is_whole)
+        whole, cut = block.take(block.is_whole & (not self.only_cut)), block.take(~block.is_whole)
         finished = np.column_stack([whole.lengths, self.reducer.whole(whole)])
         addresses = np.full(len(cut.ids), block.address)
         parts = np.column_stack([addresses, cut.lengths, cut.vectors, self.reducer.summarise(cut)])

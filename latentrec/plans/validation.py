@@ -9,30 +9,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latentrec.functions.hashing import DEFAULT_SEED
-from latentrec.functions.metrics import rmse
+from latentrec.functions.metrics import pooled_rmse, rmse
 from latentrec.operators import evaluation, scoring, splitting
 from latentrec.operators.als import AlsSettings, als_trainer, fit_als
 from latentrec.operators.alternation import Epoch
-from latentrec.operators.descent import Descent, SgdSettings, Trial
-from latentrec.operators.evaluation import mean_rating, pooled_rmse
+from latentrec.operators.descent import SgdSettings, Trial
+from latentrec.operators.evaluation import mean_rating
 from latentrec.operators.exchange import Layout
 from latentrec.operators.factors import materialize_model
-from latentrec.operators.histories import Histories, Vectors
+from latentrec.operators.histories import Histories
 from latentrec.operators.joint_sgd import fit_joint
 from latentrec.operators.recommend import rank_among_unrated
-from latentrec.operators.reduction import reduce_histories
 from latentrec.operators.sgd import alternating_epochs, fit_frozen
 from latentrec.operators.skew import lookup
+from latentrec.operators.trials import epoch_errors, trial_errors
 from latentrec.plans.reports import flag_lowest, report
-from latentrec.schema import ITEM, USER, Factors
+from latentrec.schema import USER, Factors
 from latentrec.scratch import materialize, new_folder, release_shuffles
 from latentrec.session import in_parallel
 from latentrec.sources.catalog import Catalog
 from latentrec.sources.model_store import ModelStore
 
 _TRAIN_FOLD, _TEST_FOLD = 0, 1
-# Blocks are sized for vectors of about this length; longer ones count as several rows.
-_PLAIN_VECTOR_LENGTH = 128
 
 
 def _train_and_test(spark: SparkSession, data_dir: str, seed: int) -> tuple[DataFrame, DataFrame]:
@@ -45,16 +43,6 @@ def _holdout_as_folds(spark: SparkSession, data_dir: str, seed: int) -> DataFram
     return materialize(Catalog(spark, data_dir).ratings().withColumn("fold", fold), "folds")
 
 
-def _trial_errors(ratings: DataFrame, trials: Sequence[Trial], seed: int) -> DataFrame:
-    """Train all trials from one shuffle per side, and sum their errors by model and fold."""
-    ranks = [rank for trial in trials for rank in trial.ranks]
-    layout = Layout.of(ratings, row_weight=-(-sum(ranks) // _PLAIN_VECTOR_LENGTH))
-    by_user, by_item = Histories(ratings, USER, layout).store(), Histories(ratings, ITEM, layout)
-    descent, start = Descent(trials), Vectors(seed=seed)
-    users, items = (reduce_histories(side, descent, start, start) for side in (by_user, by_item))
-    return evaluation.squared_errors_of_models(by_user, users, items, ranks)
-
-
 def baseline_holdout(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
     """Measure the held-out error of the global, user and movie means, which a model must beat."""
     is_test = splitting.split_name(seed=seed) == "test"
@@ -130,7 +118,7 @@ def sgd_cross_validate(
     ratings = materialize(Catalog(spark, data_dir).ratings().withColumn("fold", fold), "folds")
     trials = [Trial(settings, held_out_fold=fold_no) for fold_no in range(n_folds)]
     errors = (
-        _trial_errors(ratings, trials, settings.seed)
+        trial_errors(ratings, trials, settings.seed)
         .where("model_no = fold")
         .groupBy("fold")
         .agg(F.sum("n_scored").alias("n_scored"), pooled_rmse().alias("rmse"))
@@ -150,7 +138,7 @@ def sgd_learning_curve(
     """Show the training and test error after every pass, to choose the number of passes."""
     ratings = _holdout_as_folds(spark, data_dir, settings.seed)
     errors = (
-        _trial_errors(ratings, [Trial(settings, _TEST_FOLD, every_pass=True)], settings.seed)
+        trial_errors(ratings, [Trial(settings, _TEST_FOLD, every_pass=True)], settings.seed)
         .groupBy(F.col("model_no").alias("n_passes"))
         .agg(
             pooled_rmse(F.col("fold") == _TRAIN_FOLD).alias("train_rmse"),
@@ -177,7 +165,7 @@ def sgd_grid_search(
         for rank, penalty, step_size in grid
     ]
     errors = (
-        _trial_errors(_holdout_as_folds(spark, data_dir, settings.seed), trials, settings.seed)
+        trial_errors(_holdout_as_folds(spark, data_dir, settings.seed), trials, settings.seed)
         .where(F.col("fold") == _TEST_FOLD)
         .groupBy("model_no")
         .agg(F.sum("n_scored"), pooled_rmse())
@@ -240,8 +228,7 @@ def sgd_early_stopping(
     held_out = Histories(test.withColumn("fold", F.lit(_TEST_FOLD)), USER, layout)
 
     def held_out_error(epoch: Epoch) -> float | None:
-        sums = evaluation.squared_errors_of_models(held_out, epoch.users, epoch.items, [epoch.rank])
-        total = sums.agg(pooled_rmse())
+        total = epoch_errors(held_out, epoch).agg(pooled_rmse())
         [(error,)] = total.collect()
         release_shuffles(total)
         return error
