@@ -102,6 +102,7 @@ def running_totals(
         subtotals = stretches.groupBy("partition").agg(
             *(total(name).alias(name) for name, total in totals.items())
         )
+        # This window has a single partition, of one row per stretch.
         leaders = subtotals.select(
             (F.col("partition") + 1).alias("partition"), *up_to_here(Window.orderBy("partition"))
         )
