@@ -50,7 +50,12 @@ def sgd_holdout(
     settings: SgdSettings = SgdSettings(),
     strict: bool = False,
 ) -> DataFrame:
-    """Split rating files 80/20, train by gradient descent and report the held-out error."""
+    """Split rating files 80/20, train by gradient descent and report the held-out error.
+
+    Returns one row: the counts of rejected lines and of training, test and scored ratings, and
+    ``rmse``. A test rating goes unscored if its user or movie never trained, or if it scores
+    exactly 0.
+    """
     lines = _SplitLines(spark, input_dir, strict, settings.seed)
     scored = scoring.transform(lines.test, fit_frozen(lines.train, settings))
     return lines.report(scored.agg(F.count("*").alias("n_scored"), rmse().alias("rmse")))
@@ -65,7 +70,8 @@ def als_holdout(
 ) -> DataFrame:
     """Split rating files 80/20, train by alternating least squares and report the held-out error.
 
-    ``mean_rmse`` is the error of predicting the training mean for the same ratings.
+    ``mean_rmse`` is the error of predicting the training mean for the same ratings. Returns one row
+    with the same counts as ``sgd_holdout``, then ``mean_rmse`` and ``rmse``.
     """
     lines = _SplitLines(spark, input_dir, strict, settings.seed)
     scored = scoring.predict(lines.test, fit_als(lines.train, settings), how="inner")
@@ -88,7 +94,8 @@ def als_recommend(
     """Train on rating files, and list the best for all users, all movies and a few of each.
 
     One model serves all four lists, and each is written as a table of its own. The few are the
-    smallest ids in the files.
+    smallest ids in the files. Returns ``list_name``, ``entity_id``, ``pos`` from 1, ``other_id``
+    and ``score``.
     """
     lines = _SplitLines(spark, input_dir, strict, settings.seed)
     model = fit_als(lines.train, settings)

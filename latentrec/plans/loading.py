@@ -23,7 +23,8 @@ def ratings_read(
 ) -> DataFrame:
     """Load rating files into ``table=ratings``, with bad lines in ``table=quarantine``.
 
-    If ``strict``, a bad line fails the load instead and nothing is committed.
+    If ``strict``, a bad line fails the load instead and nothing is committed. Returns the loaded
+    ratings, one for each good line, repeats included.
     """
     output_dir = output_dir or new_folder(spark, "loaded")
     route_lines(read_lines(spark, input_dir), strict).write.partitionBy("table").parquet(output_dir)
@@ -56,6 +57,8 @@ def ratings_read_strict(
     """Load rating files all or nothing, and return the manifest of their fates.
 
     The files are those archived in ``rating_lines``, or with ``text_files`` those in the folder.
+    Returns one row per ``file_name``: ``n_lines``, ``n_bad``, ``loaded``, and as a checksum the
+    ``rating_sum`` of a loaded file.
     """
     if text_files:
         lines = read_lines(spark, data_dir)
@@ -65,7 +68,10 @@ def ratings_read_strict(
 
 
 def ratings_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each archived line its parsed rating, or the first check that it fails."""
+    """Give each archived line its parsed rating, or the first check that it fails.
+
+    Returns one row per ``line_id``, with either ``failed_check`` or the four rating columns.
+    """
     lines = spread(Catalog(spark, data_dir).table("rating_lines"), "line_id")
     return parse_lines(lines).select("line_id", "failed_check", *RATING_COLUMNS)
 
@@ -73,7 +79,10 @@ def ratings_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 def ratings_conform(
     spark: SparkSession, data_dir: str, *, table: str = "rating_feed", output_dir: str | None = None
 ) -> DataFrame:
-    """Bind a table to the rating schema by name, setting other rows aside in ``rejected``."""
+    """Bind a table to the rating schema by name, setting other rows aside in ``rejected``.
+
+    Returns the valid ratings, repeats included. A table that lacks a column is refused.
+    """
     conformed = conform(Catalog(spark, data_dir).as_written(table))
     write_table(conformed.rejected, f"{output_dir or new_folder(spark, 'conformed')}/rejected")
     return conformed.ratings
@@ -85,6 +94,7 @@ def ratings_upsert(
     """Merge the feed into the table of each user's current rating of each movie.
 
     The first run builds that table from the history. ``change_kind`` says how a row got there.
+    Returns one row per user and movie, marked ``inserted``, ``updated`` or ``kept``.
     """
     catalog = Catalog(spark, data_dir)
     store = TableStore(spark, output_dir or new_folder(spark, "current-ratings"))

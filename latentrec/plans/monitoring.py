@@ -18,14 +18,20 @@ from latentrec.sources.catalog import Catalog
 
 
 def history_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the stored model's error on the rating history, to set beside that on the feed."""
+    """Measure the stored model's error on the rating history, to set beside that on the feed.
+
+    Returns one row: ``rmse`` and ``n_scored``.
+    """
     catalog = Catalog(spark, data_dir)
     scored = scoring.transform(catalog.ratings(), catalog.model())
     return scored.agg(rmse().alias("rmse"), F.count("*").alias("n_scored"))
 
 
 def model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the stored model's error and coverage on newly arrived ratings."""
+    """Measure the stored model's error and coverage on newly arrived ratings.
+
+    Returns one row: ``n_events``, ``n_scored`` and ``rmse``. A redelivered event counts once.
+    """
     catalog = Catalog(spark, data_dir)
     return scoring.predict_nonzero(catalog.events(), catalog.model()).agg(
         F.count("*").alias("n_events"),
@@ -37,33 +43,49 @@ def model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_rmse_interval(
     spark: SparkSession, data_dir: str, *, confidence: float = 0.95
 ) -> DataFrame:
-    """Put a confidence interval around the error on new ratings, to tell a change from chance."""
+    """Put a confidence interval around the error on new ratings, to tell a change from chance.
+
+    Returns one row: ``n_users``, ``n_scored``, ``rmse``, ``rmse_low`` and ``rmse_high``.
+    """
     catalog = Catalog(spark, data_dir)
     scored = scoring.transform(catalog.events(), catalog.model())
     return evaluation.rmse_interval(scored, confidence)
 
 
 def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break the error on new ratings down by how much history the user or the movie has."""
+    """Break the error on new ratings down by how much history the user or the movie has.
+
+    Returns ``n_scored``, ``rmse`` and ``mae`` per ``side`` and ``min_support``, the power of ten
+    that the length of the history reaches.
+    """
     catalog = Catalog(spark, data_dir)
     scored = scoring.transform(catalog.events(), catalog.model())
     return evaluation.error_by_support(scored, catalog.ratings())
 
 
 def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare predictions with the new ratings that were then given, in half-star bands."""
+    """Compare predictions with the new ratings that were then given, in half-star bands.
+
+    Returns ``band_no``, ``n_scored``, ``mean_prediction``, ``mean_rating`` and ``rmse``.
+    """
     catalog = Catalog(spark, data_dir)
     return evaluation.calibration(scoring.transform(catalog.events(), catalog.model()))
 
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the percentiles of the absolute error, to show the tail that a mean hides."""
+    """Estimate the percentiles of the absolute error, to show the tail that a mean hides.
+
+    Returns ``pct`` from 1 to 99 and ``abs_error``, over the rating history.
+    """
     catalog = Catalog(spark, data_dir)
     return evaluation.error_percentiles(scoring.transform(catalog.ratings(), catalog.model()))
 
 
 def training_loss(spark: SparkSession, data_dir: str, *, penalty: float = 0.1) -> DataFrame:
-    """Compute the penalised loss that training minimises, for the stored model."""
+    """Compute the penalised loss that training minimises, for the stored model.
+
+    Returns one row: ``n_ratings``, ``squared_error``, ``penalty`` and their sum, ``loss``.
+    """
     catalog = Catalog(spark, data_dir)
     return evaluation.penalised_loss(catalog.ratings(), catalog.model(), penalty)
 
@@ -71,7 +93,10 @@ def training_loss(spark: SparkSession, data_dir: str, *, penalty: float = 0.1) -
 def ranking_metrics(
     spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH, liked_from: float = 4.0
 ) -> DataFrame:
-    """Assess the top-``k`` lists by the movies that users went on to rate highly."""
+    """Assess the top-``k`` lists by the movies that users went on to rate highly.
+
+    Returns one row: ``n_users``, and their mean hit rate, precision, recall and NDCG.
+    """
     catalog = Catalog(spark, data_dir)
     high = valid_deliveries(catalog.table("rating_feed")).where(F.col("rating") >= liked_from)
     liked = high.select("user_id", "movie_id").distinct()
@@ -83,7 +108,10 @@ def ranking_metrics(
 def recommendation_exposure(
     spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH
 ) -> DataFrame:
-    """Show how the top-``k`` lists spread over the catalogue, next to each movie's popularity."""
+    """Show how the top-``k`` lists spread over the catalogue, next to each movie's popularity.
+
+    Returns every known ``movie_id`` with ``n_lists``, ``n_first``, ``mean_pos`` and ``n_ratings``.
+    """
     catalog = Catalog(spark, data_dir)
     model = catalog.model()
     return list_quality.exposure(recommend(model, USER, k), model.items, catalog.ratings())
@@ -96,7 +124,11 @@ def recommendation_churn(
     k: int = LIST_LENGTH,
     settings: SgdSettings = SgdSettings(),
 ) -> DataFrame:
-    """Show how far a refresh would change the lists of the users who gave new ratings."""
+    """Show how far a refresh would change the lists of the users who gave new ratings.
+
+    Of ``settings``, only the penalty and the step size apply. Returns ``n_users`` and
+    ``n_new_leaders`` for each number of ``n_new_movies`` in a list.
+    """
     catalog = Catalog(spark, data_dir)
     model = catalog.model()
     events = materialize(catalog.events(), "events")

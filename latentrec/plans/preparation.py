@@ -18,7 +18,10 @@ _THIRTY_DAYS = 30 * 24 * 60 * 60
 
 
 def ratings_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the rating matrix: its size, density, spread and longest histories."""
+    """Profile the rating matrix: its size, density, spread and longest histories.
+
+    Returns one row. ``n_rows`` counts the whole table; everything else covers valid ratings.
+    """
     catalog = Catalog(spark, data_dir)
     n_rows = catalog.table("ratings").agg(F.count("*")).scalar()
     return matrix.profile(catalog.ratings()).select(n_rows.alias("n_rows"), "*")
@@ -27,12 +30,21 @@ def ratings_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_matrix_growth(
     spark: SparkSession, data_dir: str, *, period_seconds: int = _THIRTY_DAYS
 ) -> DataFrame:
-    """Estimate how users, movies and rated pairs grew over time, to size future training."""
+    """Estimate how users, movies and rated pairs grew over time, to size future training.
+
+    Returns one row per ``period_no`` that has a rating, with the totals up to its end:
+    ``n_ratings`` exactly, and ``n_users``, ``n_movies`` and ``n_pairs`` to within about one per
+    cent.
+    """
     return matrix.growth(Catalog(spark, data_dir).ratings(), period_seconds)
 
 
 def rating_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the islands of the rating matrix; no rating supports a prediction across two."""
+    """Find the islands of the rating matrix; no rating supports a prediction across two.
+
+    Returns each ``side`` and ``entity_id`` with its island's smallest user id, ``island_id``, and
+    the island's ``n_members``.
+    """
     return matrix.islands(Catalog(spark, data_dir).ratings())
 
 
@@ -44,19 +56,28 @@ def train_test_split(
     seed: int = DEFAULT_SEED,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Split the ratings the same way on every run, writing each set as its own table."""
+    """Split the ratings the same way on every run, writing each set as its own table.
+
+    Returns every valid rating with its ``split_name``. All ratings of one pair share a set.
+    """
     sets = write_split(Catalog(spark, data_dir).ratings(), weights, seed, output_dir)
     named = (ratings.withColumn("split_name", F.lit(name)) for name, ratings in sets.items())
     return reduce(DataFrame.union, named)
 
 
 def distinct_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the users and movies that need a vector, with the length of each history."""
+    """List the users and movies that need a vector, with the length of each history.
+
+    Returns ``side``, ``entity_id``, ``n_ratings`` and the number of distinct ``n_counterparts``.
+    """
     return matrix.entities(Catalog(spark, data_dir).ratings())
 
 
 def entity_subset(spark: SparkSession, data_dir: str, *, count: int = 3) -> DataFrame:
-    """Pick a few users and movies, the same on every run, whose lists can be checked by eye."""
+    """Pick a few users and movies, the same on every run, whose lists can be checked by eye.
+
+    Returns ``side`` and ``entity_id`` of the smallest ids.
+    """
     ratings = Catalog(spark, data_dir).ratings()
     return stack_sides(lambda side: factors.smallest_ids(ratings, side, count))
 
@@ -64,7 +85,10 @@ def entity_subset(spark: SparkSession, data_dir: str, *, count: int = 3) -> Data
 def init_factors(
     spark: SparkSession, data_dir: str, *, rank: int = SgdSettings.rank, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Give every user and movie a reproducible starting vector of uniform values in [0, 1)."""
+    """Give every user and movie a reproducible starting vector of uniform values in [0, 1).
+
+    Returns one row per ``side``, ``entity_id`` and component ``k``, whose value is ``factor``.
+    """
     ratings = Catalog(spark, data_dir).ratings()
     vectors = stack_sides(lambda side: factors.initial_factors(ratings, side, rank, seed))
     return one_row_per_component(vectors)
@@ -73,36 +97,55 @@ def init_factors(
 def init_user_factors(
     spark: SparkSession, data_dir: str, *, rank: int = SgdSettings.rank, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """The users' starting vectors, as a factor table that the other jobs can read."""
+    """The users' starting vectors, as a factor table that the other jobs can read.
+
+    Returns ``user_id`` and ``factors``.
+    """
     return factors.initial_factors(Catalog(spark, data_dir).ratings(), USER, rank, seed)
 
 
 def init_item_factors(
     spark: SparkSession, data_dir: str, *, rank: int = SgdSettings.rank, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """The movies' starting vectors, as a factor table that the other jobs can read."""
+    """The movies' starting vectors, as a factor table that the other jobs can read.
+
+    Returns ``movie_id`` and ``factors``.
+    """
     return factors.initial_factors(Catalog(spark, data_dir).ratings(), ITEM, rank, seed)
 
 
 def attach_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each rating next to the stored vectors of its user and its movie, if it has both."""
+    """Put each rating next to the stored vectors of its user and its movie, if it has both.
+
+    Returns the two ids, ``rating``, ``user_vector`` and ``item_vector``.
+    """
     catalog = Catalog(spark, data_dir)
     return factors.with_vectors(catalog.ratings().drop("rated_at"), catalog.model(), "inner")
 
 
 def user_histories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number each user's ratings in the order training meets them, with the movies' vectors."""
+    """Number each user's ratings in the order training meets them, with the movies' vectors.
+
+    Returns one row per rating that has both vectors, with its ``pos`` from 1 to ``history_len``.
+    """
     catalog = Catalog(spark, data_dir)
     return factors.history_entries(catalog.ratings(), catalog.model(), USER)
 
 
 def item_histories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number each movie's ratings in the order training meets them, with the users' vectors."""
+    """Number each movie's ratings in the order training meets them, with the users' vectors.
+
+    Returns one row per rating that has both vectors, with its ``pos`` from 1 to ``history_len``.
+    """
     catalog = Catalog(spark, data_dir)
     return factors.history_entries(catalog.ratings(), catalog.model(), ITEM)
 
 
 def factor_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the stored vectors that are missing, misshapen, diverged, zero or sound."""
+    """Count the stored vectors that are missing, misshapen, diverged, zero or sound.
+
+    Returns one row per ``side`` and ``verdict``: ``n_vectors``, and where they have a length,
+    ``mean_norm`` and ``max_norm``.
+    """
     model = Catalog(spark, data_dir).unchecked_model()
     return stack_sides(lambda side: factors.audit(model.of(side), model.rank))

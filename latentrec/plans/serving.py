@@ -24,13 +24,20 @@ from latentrec.sources.table_store import TableStore
 
 
 def lookup_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add both stored vectors to every request, null where unknown, as features for a ranker."""
+    """Add both stored vectors to every request, null where unknown, as features for a ranker.
+
+    Returns the requests with ``user_vector`` and ``item_vector``.
+    """
     catalog = Catalog(spark, data_dir)
     return with_vectors(catalog.table("score_requests"), catalog.model())
 
 
 def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every request, and show which side the stored model did not know."""
+    """Score every request, and show which side the stored model did not know.
+
+    Returns the requests with ``user_known``, ``movie_known`` and ``prediction``, which is 0 unless
+    both are known.
+    """
     catalog = Catalog(spark, data_dir)
     return scoring.score_pairs(catalog.table("score_requests"), catalog.model())
 
@@ -38,54 +45,83 @@ def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def sgd_transform(
     spark: SparkSession, data_dir: str, *, table: str = "score_requests"
 ) -> DataFrame:
-    """Score any table of pairs, keeping its columns and dropping unknown and zero-score pairs."""
+    """Score any table of pairs, keeping its columns and dropping unknown and zero-score pairs.
+
+    Returns the remaining rows with their ``prediction``.
+    """
     catalog = Catalog(spark, data_dir)
     return scoring.transform(catalog.as_written(table), catalog.model())
 
 
 def score_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every request a prediction, from mean ratings where the model has none."""
+    """Give every request a prediction, from mean ratings where the model has none.
+
+    Returns each request's three ids, its ``prediction`` and the ``basis`` that this came from.
+    """
     catalog = Catalog(spark, data_dir)
     requests = catalog.table("score_requests").select("request_id", "user_id", "movie_id")
     return scoring.predict_with_fallback(requests, catalog.model(), catalog.ratings())
 
 
 def rerank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order the candidate movies of each request by the stored model's score."""
+    """Order the candidate movies of each request by the stored model's score.
+
+    Returns each distinct, known candidate with its ``score`` and its ``pos`` in the request.
+    """
     catalog = Catalog(spark, data_dir)
     return scoring.rerank(catalog.table("score_requests"), catalog.model())
 
 
 def recommend_all_users(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
-    """Find the best movies for every user, rated or not."""
+    """Find the best movies for every user, rated or not.
+
+    Returns ``user_id``, ``pos`` from 1, ``movie_id`` and ``score``. Ties go to the smaller id.
+    """
     return recommend(Catalog(spark, data_dir).model(), USER, k)
 
 
 def recommend_all_items(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
-    """Find the best users for every movie."""
+    """Find the best users for every movie.
+
+    Returns ``movie_id``, ``pos`` from 1, ``user_id`` and ``score``. Ties go to the smaller id.
+    """
     return recommend(Catalog(spark, data_dir).model(), ITEM, k)
 
 
 def recommend_user_subset(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
-    """Find the best movies for the users that a campaign ordered lists for."""
+    """Find the best movies for the users that a campaign ordered lists for.
+
+    Returns those users' rows of ``recommend_all_users``.
+    """
     catalog = Catalog(spark, data_dir)
     return recommend(catalog.model(), USER, k, only=catalog.table("target_users"))
 
 
 def recommend_item_subset(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
-    """Find the best users for the movies that a campaign ordered lists for."""
+    """Find the best users for the movies that a campaign ordered lists for.
+
+    Returns those movies' rows of ``recommend_all_items``.
+    """
     catalog = Catalog(spark, data_dir)
     return recommend(catalog.model(), ITEM, k, only=catalog.table("target_movies"))
 
 
 def recommend_unseen(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
-    """Find for every user the best movies that they have not rated yet."""
+    """Find for every user the best movies that they have not rated yet.
+
+    Returns ``user_id``, ``pos`` from 1, ``movie_id`` and ``score``. A list is short only if too few
+    movies remain.
+    """
     catalog = Catalog(spark, data_dir)
     return recommend(catalog.model(), USER, k, exclude=catalog.ratings())
 
 
 def explain_top_pick(spark: SparkSession, data_dir: str, *, liked_from: float = 4.0) -> DataFrame:
-    """Give each user's best unrated movie a reason: the movie most like it that they liked."""
+    """Give each user's best unrated movie a reason: the movie most like it that they liked.
+
+    Returns ``user_id``, ``movie_id``, ``score``, and the liked movie ``because_of`` with its
+    ``similarity``.
+    """
     catalog = Catalog(spark, data_dir)
     model, ratings = catalog.model(), catalog.ratings()
     picks = recommend(model, USER, 1, exclude=ratings).drop("pos")
@@ -95,7 +131,11 @@ def explain_top_pick(spark: SparkSession, data_dir: str, *, liked_from: float =
 def approx_recommend_all_users(
     spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH, recall: float = 0.97
 ) -> DataFrame:
-    """Find nearly the best movies for every user, looking at a small part of the catalogue."""
+    """Find nearly the best movies for every user, looking at a small part of the catalogue.
+
+    Returns the columns of ``recommend_all_users``. Scores are true, and about a share ``recall`` of
+    the rows are among the true best.
+    """
     return recommend_approximately(Catalog(spark, data_dir).model(), USER, recall, k)
 
 
@@ -109,7 +149,8 @@ def recommendations_refresh(
 ) -> DataFrame:
     """Replace the published lists of just those users whose new ratings move their vector.
 
-    The first run publishes the stored model's lists.
+    The first run publishes the stored model's lists. Of ``settings``, only the penalty and the step
+    size apply. Returns the whole published table, with ``refreshed`` marking the replaced rows.
     """
     catalog = Catalog(spark, data_dir)
     model = catalog.model()
@@ -123,7 +164,10 @@ def recommendations_refresh(
 
 
 def similar_items(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
-    """Find for every movie the movies whose vectors point most nearly the same way."""
+    """Find for every movie the movies whose vectors point most nearly the same way.
+
+    Returns ``movie_id``, ``pos`` from 1, ``other_id`` and their cosine ``similarity``.
+    """
     model = Catalog(spark, data_dir).model()
     return most_similar(model.items, ITEM, model.rank, k)
 
@@ -131,12 +175,19 @@ def similar_items(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -
 def approx_similar_users(
     spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH, recall: float = 0.9
 ) -> DataFrame:
-    """Find for every user about the users with the most similar taste, without comparing all."""
+    """Find for every user about the users with the most similar taste, without comparing all.
+
+    Returns ``user_id``, ``pos`` from 1, ``other_id`` and their true cosine ``similarity``. About a
+    share ``recall`` of the rows are among the true nearest.
+    """
     model = Catalog(spark, data_dir).model()
     return most_similar(model.users, USER, model.rank, k, recall)
 
 
 def user_segments(spark: SparkSession, data_dir: str, *, n_segments: int = 16) -> DataFrame:
-    """Group the users into taste segments by their vectors."""
+    """Group the users into taste segments by their vectors.
+
+    Returns ``user_id``, ``segment_no`` and the ``sq_distance`` to that segment's mean.
+    """
     model = Catalog(spark, data_dir).model()
     return segment(model.users, USER, model.rank, n_segments)

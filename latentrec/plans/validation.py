@@ -44,7 +44,11 @@ def _holdout_as_folds(spark: SparkSession, data_dir: str, seed: int) -> DataFram
 
 
 def baseline_holdout(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Measure the held-out error of the global, user and movie means, which a model must beat."""
+    """Measure the held-out error of the global, user and movie means, which a model must beat.
+
+    Returns one row per ``predictor``: ``n_test``, ``rmse``, and in ``n_fallback`` how many ratings
+    had to use the global mean.
+    """
     is_test = splitting.split_name(seed=seed) == "test"
     return evaluation.baseline_errors(Catalog(spark, data_dir).ratings(), is_test)
 
@@ -52,7 +56,10 @@ def baseline_holdout(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_
 def bias_holdout(
     spark: SparkSession, data_dir: str, *, damping: float = 5.0, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Measure the held-out error of user and movie biases alone, to see what tastes add to it."""
+    """Measure the held-out error of user and movie biases alone, to see what tastes add to it.
+
+    Returns one row: ``n_test``, the global mean's error ``mean_rmse``, and ``rmse``.
+    """
     train, test = _train_and_test(spark, data_dir, seed)
     return scoring.predict_by_biases(test, train, damping).agg(
         F.count("*").alias("n_test"), rmse("global_mean").alias("mean_rmse"), rmse().alias("rmse")
@@ -60,14 +67,21 @@ def bias_holdout(
 
 
 def cold_start_report(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Show how many test ratings go unscored because their user or movie never trained."""
+    """Show how many test ratings go unscored because their user or movie never trained.
+
+    Returns one row per combination of ``user_known`` and ``movie_known``, with its ratings,
+    distinct ids and ``test_share``.
+    """
     return evaluation.cold_start_breakdown(*_train_and_test(spark, data_dir, seed))
 
 
 def als_transform(
     spark: SparkSession, data_dir: str, *, settings: AlsSettings = AlsSettings()
 ) -> DataFrame:
-    """Predict each held-out rating by alternating least squares, dropping unknown ids."""
+    """Predict each held-out rating by alternating least squares, dropping unknown ids.
+
+    Returns those ratings with their ``prediction``.
+    """
     train, test = _train_and_test(spark, data_dir, settings.seed)
     return scoring.predict(test, fit_als(train, settings), how="inner")
 
@@ -75,7 +89,10 @@ def als_transform(
 def sgd_joint_holdout(
     spark: SparkSession, data_dir: str, *, settings: SgdSettings = SgdSettings()
 ) -> DataFrame:
-    """Predict each held-out rating by gradient descent in which a rating moves both vectors."""
+    """Predict each held-out rating by gradient descent in which a rating moves both vectors.
+
+    Returns the test ratings whose user and movie both trained, with their ``prediction``.
+    """
     train, test = _train_and_test(spark, data_dir, settings.seed)
     return scoring.predict(test, fit_joint(train, settings), how="inner")
 
@@ -87,7 +104,10 @@ def sgd_temporal_holdout(
     settings: SgdSettings = SgdSettings(),
     train_share: float = 0.8,
 ) -> DataFrame:
-    """Train on the earliest ratings and test on the later ones, as a model meets them in use."""
+    """Train on the earliest ratings and test on the later ones, as a model meets them in use.
+
+    Returns one row: the last time that trains as ``cutoff``, the three counts, and ``rmse``.
+    """
     ratings = Catalog(spark, data_dir).ratings()
     cutoff = F.lit(splitting.time_cutoff(ratings, train_share)).cast("bigint")
     is_early = F.col("rated_at") <= cutoff
@@ -102,7 +122,11 @@ def sgd_temporal_holdout(
 def sgd_leave_last_out(
     spark: SparkSession, data_dir: str, *, settings: SgdSettings = SgdSettings()
 ) -> DataFrame:
-    """Hide each user's latest movie, train on the rest, and see how high the model ranks it."""
+    """Hide each user's latest movie, train on the rest, and see how high the model ranks it.
+
+    Returns, for each user with two movies or more, the hidden ``movie_id``, its ``score`` and its
+    ``pos`` among the movies they have not rated.
+    """
     ratings = Catalog(spark, data_dir).ratings()
     hidden = materialize(splitting.latest_movies(ratings), "hidden")
     marked = lookup(ratings, {"user_id": hidden.withColumnRenamed("movie_id", "hidden_id")})
@@ -113,7 +137,10 @@ def sgd_leave_last_out(
 def sgd_cross_validate(
     spark: SparkSession, data_dir: str, *, settings: SgdSettings = SgdSettings(), n_folds: int = 5
 ) -> DataFrame:
-    """Estimate the error by cross-validation, training all folds' models in one go."""
+    """Estimate the error by cross-validation, training all folds' models in one go.
+
+    Returns ``fold_no``, ``n_test``, ``n_scored`` and ``rmse``.
+    """
     fold = splitting.fold_number(n_folds, settings.seed)
     ratings = materialize(Catalog(spark, data_dir).ratings().withColumn("fold", fold), "folds")
     trials = [Trial(settings, held_out_fold=fold_no) for fold_no in range(n_folds)]
@@ -135,7 +162,10 @@ def sgd_cross_validate(
 def sgd_learning_curve(
     spark: SparkSession, data_dir: str, *, settings: SgdSettings = SgdSettings()
 ) -> DataFrame:
-    """Show the training and test error after every pass, to choose the number of passes."""
+    """Show the training and test error after every pass, to choose the number of passes.
+
+    Returns ``n_passes`` from 0, ``train_rmse`` and ``test_rmse``.
+    """
     ratings = _holdout_as_folds(spark, data_dir, settings.seed)
     errors = (
         trial_errors(ratings, [Trial(settings, _TEST_FOLD, every_pass=True)], settings.seed)
@@ -158,7 +188,10 @@ def sgd_grid_search(
     step_sizes: Sequence[float] = (0.005, 0.01),
     settings: SgdSettings = SgdSettings(),
 ) -> DataFrame:
-    """Choose vector length, penalty and step size by held-out error, training all in one go."""
+    """Choose vector length, penalty and step size by held-out error, training all in one go.
+
+    Returns one row per combination, with ``n_scored``, ``rmse`` and ``is_best``.
+    """
     grid = list(product(sorted(ranks), sorted(penalties), sorted(step_sizes)))
     trials = [
         Trial(replace(settings, rank=rank, penalty=penalty, step_size=step_size), _TEST_FOLD)
@@ -188,7 +221,11 @@ def als_grid_search(
     penalties: Sequence[float] = (0.03, 0.1, 0.3),
     settings: AlsSettings = AlsSettings(),
 ) -> DataFrame:
-    """Choose vector length and penalty for alternating least squares by held-out error."""
+    """Choose vector length and penalty for alternating least squares by held-out error.
+
+    Returns one row per combination, with the errors of the mean, on training and on test ratings,
+    and ``is_best``.
+    """
     train, test = _train_and_test(spark, data_dir, settings.seed)
     trainer = als_trainer(train, reuse=True)
     mean = F.lit(train.agg(F.avg("rating")).first()[0]).cast("double")
@@ -222,7 +259,11 @@ def sgd_early_stopping(
     min_gain: float = 0.001,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Train alternately until the held-out error stops improving, and save the best model."""
+    """Train alternately until the held-out error stops improving, and save the best model.
+
+    Training stops after the first epoch that gains less than ``min_gain``. Returns one row per
+    epoch that was run: ``round_no``, ``rmse`` and ``is_best``.
+    """
     train, test = _train_and_test(spark, data_dir, settings.seed)
     layout = Layout.of(train)
     held_out = Histories(test.withColumn("fold", F.lit(_TEST_FOLD)), USER, layout)
@@ -263,7 +304,10 @@ def model_comparison(
     sgd: SgdSettings = SgdSettings(),
     als: AlsSettings = AlsSettings(),
 ) -> DataFrame:
-    """Compare gradient descent, alternating least squares and the mean on the same ratings."""
+    """Compare gradient descent, alternating least squares and the mean on the same ratings.
+
+    Returns one row: ``n_compared``, ``mean_rmse``, ``sgd_rmse`` and ``als_rmse``.
+    """
     train, test = _train_and_test(spark, data_dir, sgd.seed)
     scored = scoring.predict_by_each(test, _train_both(train, sgd, als))
     return scored.withColumn("mean", mean_rating(train)).agg(
@@ -281,7 +325,10 @@ def blend_holdout(
     sgd: SgdSettings = SgdSettings(),
     als: AlsSettings = AlsSettings(),
 ) -> DataFrame:
-    """Weigh both models' predictions on a tuning set, and apply that blend to the test set."""
+    """Weigh both models' predictions on a tuning set, and apply that blend to the test set.
+
+    Returns the test ratings that both models know, with each one's prediction and ``blended``.
+    """
     weights = {"train": 0.7, "tune": 0.1, "test": 0.2}
     sets = splitting.write_split(Catalog(spark, data_dir).ratings(), weights, sgd.seed)
     models = _train_both(sets["train"], sgd, als)

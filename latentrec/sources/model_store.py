@@ -81,8 +81,13 @@ class ModelStore:
         return self.version(promotion.notes["live"]) if promotion else None
 
     def served(self) -> SavedModel | None:
-        """The live version, or the newest in a store that has never promoted any."""
-        return self.live() or self.latest()
+        """The live version; until one is promoted, the newest not noted as ``unfinished``."""
+        if live := self.live():
+            return live
+        saved = self.latest()
+        while saved and saved.notes.get("unfinished"):
+            saved = self.version(saved.number - 1) if saved.number > 1 else None
+        return saved
 
     def _promotions(self) -> TableStore:
         return TableStore(self.tables.spark, f"{self.path}/_promotions")

@@ -98,9 +98,13 @@ def test_a_rerun_does_not_apply_the_feed_twice(spark, odd_dir, tmp_path, job):
     assert_same_rows(job(spark, odd_dir, settings=BRIEF, output_dir=str(tmp_path)), once)
 
 
-def test_jobs_serve_the_model_that_was_trained_into_their_folder(spark, tmp_path):
+def test_jobs_serve_the_model_that_was_trained_into_their_folder(spark, tmp_path, monkeypatch):
     data_dir = write_tables(tmp_path, **odd_tables())
-    store = ModelStore(spark, f"{data_dir}/model")
+    store, save = ModelStore(spark, f"{data_dir}/model"), ModelStore.save
+
+    def save_and_stop(*arguments):
+        save(*arguments)
+        raise InterruptedError
 
     def train(rank: int) -> None:
         training.sgd_fit(spark, data_dir, settings=SgdSettings(rank, 1), output_dir=store.path)
@@ -108,10 +112,14 @@ def test_jobs_serve_the_model_that_was_trained_into_their_folder(spark, tmp_path
     def served_rank() -> int:
         return serving.lookup_factors(spark, data_dir).agg(F.max(F.size("user_vector"))).first()[0]
 
-    assert served_rank() == 15
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(ModelStore, "save", save_and_stop)
+        options = {"settings": SgdSettings(4, 2), "save_every": 1, "output_dir": store.path}
+        training.sgd_alternating_fit(spark, data_dir, **options)
+    assert (store.latest().notes["rank"], served_rank()) == (4, 15)
     train(rank=2)
     assert served_rank() == 2
-    store.promote(store.latest())
+    store.promote(store.served())
     train(rank=3)
     assert served_rank() == 2
 
