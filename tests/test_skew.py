@@ -121,3 +121,11 @@ def test_mllib_is_given_balanced_ids_and_every_rating(copied_ratings, given_to_m
 def test_mllib_is_never_given_a_hot_id(copied_ratings, given_to_mllib):
     model = fit_als(copied_ratings, AlsSettings(rank=2, iterations=1))
     assert (given_to_mllib, model.users.count(), model.items.count()) == ([], 501, 302)
+
+
+def test_training_goes_on_without_mllib_once_the_codes_run_out(
+    copied_ratings, given_to_mllib, monkeypatch
+):
+    monkeypatch.setattr("latentrec.operators.als.row_in_partition", lambda: F.lit(2**31))
+    model = fit_als(copied_ratings.where("user_id != 1"), AlsSettings(rank=2, iterations=1))
+    assert (given_to_mllib, model.users.count(), model.items.count()) == ([], 500, 301)
