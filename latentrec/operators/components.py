@@ -39,6 +39,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Each node's root, the least in its component, once edges ``a`` to ``b`` have been added."""
+    while (roots[a] != roots[b]).any():
+        np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots
+
+
 def _distinct_edges(edges: DataFrame) -> DataFrame:
     undirected = edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
     return materialize(undirected.distinct(), "edges")
@@ -50,11 +59,7 @@ def _label_remainder(edges: DataFrame, max_edges: int) -> DataFrame:
     def label(batches):
         for graph in rechunk(batches, max_edges):
             nodes, ends = np.unique([graph["a"], graph["b"]], return_inverse=True)
-            roots = np.arange(len(nodes))
-            while (roots[ends[0]] != roots[ends[1]]).any():
-                np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
-                while (roots != roots[roots]).any():
-                    roots = roots[roots]
+            roots = unite(np.arange(len(nodes)), *ends)
             yield pa.record_batch({"node": nodes, "label": nodes[roots]})
 
     return edges.coalesce(1).mapInArrow(label, "node bigint, label bigint")
