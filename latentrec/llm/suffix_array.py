@@ -105,10 +105,10 @@ def permuted_common_prefixes(symbols: np.ndarray, order: np.ndarray) -> np.ndarr
     previous[order] = np.roll(order, 1)
     positions = np.arange(len(order), dtype=order.dtype)
     matching = np.flatnonzero(np.roll(symbols, 1) != symbols[previous - 1])
-    ends = np.zeros_like(order)
+    ends = positions.copy()
     padded = np.concatenate([symbols, np.zeros_like(symbols)])
     depth, step = 0, 4
-    while len(matching) and len(symbols) > 1:
+    while len(matching):
         step = max(1, min(2 * step, _COMPARED_AT_ONCE // len(matching), len(symbols)))
         windows = sliding_window_view(padded, step)
         differs = windows[matching + depth] != windows[previous[matching] + depth]
