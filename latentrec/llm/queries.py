@@ -98,11 +98,9 @@ def token_file_round_trip(
     definition = read_tokenizer(WORD_TOKENIZER, tokenizer_dir)
     write_token_files(_texts(spark, data_dir), output_dir, definition, end_id)
     files = TokenFiles.open(spark, output_dir)
-    return files.read(files.index(spark)).select(
-        "doc_id",
-        "start",
-        _count("ids").alias("n_tokens"),
-        F.crc32(bpe.packed(F.col("ids"))).alias("ids_crc32"),
+    read_back = files.read(files.index(spark), packed=True)
+    return read_back.selectExpr(
+        "doc_id", "start", "length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32"
     )
 
 

@@ -35,8 +35,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from latentrec.functions.arrays import from_runs, run_lengths, run_starts
-from latentrec.llm.buffers import PORTION_BYTES, Texts, offsets_of, portions
+from latentrec.functions.arrays import from_runs, run_lengths, run_starts, to_binary
+from latentrec.llm.buffers import Texts, offsets_of, portions
 from latentrec.llm.documents import doc_key, settle, valid_text
 from latentrec.llm.word_encoding import CachingEncoder
 from latentrec.operators.ordering import sort_across
@@ -46,7 +46,9 @@ from latentrec.sources.filesystem import Folder, hadoop_path
 MAGIC = b"TOKENS\x00\x01"
 
 _TASK_BYTES = 128 << 20
-_ENCODED_BYTES = 8 << 20
+_ENCODED_BYTES = 4 << 20
+_STRETCH_BYTES = 4 << 20
+_READ_IDS = 1 << 21
 _FRAME_COLUMNS = "n_tokens bigint, file string, offset bigint, length bigint"
 
 
@@ -92,23 +94,30 @@ class TokenFiles:
         schema = f"doc_id bigint, start bigint, {_FRAME_COLUMNS}"
         return spark.read.schema(schema).parquet(f"{self.folder}/index")
 
-    def read(self, index: DataFrame) -> DataFrame:
-        """``doc_id``, ``start`` and ``ids`` for some rows of the index, reading just their frames."""
+    def read(self, index: DataFrame, packed: bool = False) -> DataFrame:
+        """``doc_id``, ``start`` and ``ids`` for some rows of the index, reading just their frames.
+
+        The ids are a list, or if ``packed`` the bytes of little-endian unsigned 32-bit integers.
+        """
+
+        def to_column(arrays: list[np.ndarray]) -> pa.Array:
+            ids, lengths = np.concatenate(arrays, dtype="<i4"), np.int64([*map(len, arrays)])
+            return to_binary(ids, lengths) if packed else from_runs(ids, lengths)
 
         def read_frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                sizes = run_lengths(np.cumsum(batch["n_tokens"]) // PORTION_BYTES)
+                sizes = run_lengths(np.cumsum(batch["n_tokens"]) // _READ_IDS)
                 for part in map(batch.slice, run_starts(sizes), sizes):
                     places = zip(*(part[name].to_pylist() for name in ("file", "offset", "length")))
-                    ids = list(self.frames(places))
-                    ids = from_runs(np.concatenate(ids).astype(np.int32), [*map(len, ids)])
+                    ids = to_column(list(self.frames(places)))
                     yield part.select(["doc_id", "start"]).append_column("ids", ids)
 
-        stretch = F.floor(F.col("offset") / _ENCODED_BYTES)
+        stretch = F.floor(F.col("offset") / _STRETCH_BYTES)
+        ids_type = "binary" if packed else "array<int>"
         return (
             index.repartition(shuffle_width(index.sparkSession), "file", stretch)
             .sortWithinPartitions("file", "offset")
-            .mapInArrow(read_frames, "doc_id bigint, start bigint, ids array<int>")
+            .mapInArrow(read_frames, f"doc_id bigint, start bigint, ids {ids_type}")
         )
 
     def frames(self, places: Iterable[tuple[str, int, int]]) -> Iterator[np.ndarray]:
