@@ -61,7 +61,7 @@ def repeated_lines(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFram
     byte for byte with the occurrence that stays, so a collision removes nothing.
     """
     chunks = settle(line_chunks(docs, chunking), "chunks")
-    repeated = chunks.groupBy("hash").count().where("count > 1").select("hash")
+    repeated = settle(chunks.groupBy("hash").count().where("count > 1").select("hash"), "repeated")
     suspects = lookup(chunks, {"hash": repeated}, "left_semi").groupBy("key")
     suspects = suspects.agg(F.collect_set(F.struct("first", "last", "hash")).alias("chunks"))
 
@@ -92,7 +92,7 @@ def _later_copies(chunks: DataFrame) -> DataFrame:
         return (original["text"] == F.col("text")) & (original["place"] < place)
 
     return (
-        lookup(chunks, {"hash": originals}, "inner")
+        lookup(chunks, {"hash": settle(originals, "originals")}, "inner")
         .where(F.exists("originals", precedes))
         .groupBy("key")
         .agg(F.sort_array(F.flatten(F.collect_set(F.sequence("first", "last")))).alias("lines"))

@@ -65,11 +65,11 @@ def links(fingerprints: DataFrame, max_distance: int = 4, block_size: int = 1024
     if not 0 <= max_distance < _BYTES:
         raise ValueError("fingerprints are only sure to share a byte up to a distance of 7")
     postings = fingerprints.select("fingerprint", F.explode(_lists(max_distance)).alias("list"))
-    shared = postings.groupBy("list").count().where("count > 1")
+    shared = settle(postings.groupBy("list").count().where("count > 1"), "shared-lists")
     n_blocks = F.ceil(F.col("count") / block_size)
     own, other = F.pmod(F.xxhash64("fingerprint"), n_blocks), F.col("other")
     meetings = (
-        postings.join(shared, "list")
+        lookup(postings, {"list": shared}, "inner")
         .withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
         .where((own != other) | (n_blocks == 1))
         .groupBy("list", F.least(own, other), F.greatest(own, other))
@@ -152,8 +152,8 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
     distinct = settle(marked.groupBy("fingerprint").agg(F.min("key").alias("first")), "distinct")
     labels = connected_components(settle(links(distinct, max_distance), "links"))
     linked = distinct.join(labels.toDF("fingerprint", "label"), "fingerprint")
-    leaders = linked.groupBy("label").agg(F.min("first").alias("leader"))
+    leaders = settle(linked.groupBy("label").agg(F.min("first").alias("leader")), "leaders")
     led = lookup(linked, {"label": leaders}, source=labels).select("fingerprint", "leader")
     everyone = distinct.join(led, "fingerprint", "left")
     everyone = everyone.select("fingerprint", F.coalesce("leader", "first").alias("leader"))
-    return lookup(marked, {"fingerprint": everyone})
+    return lookup(marked, {"fingerprint": settle(everyone, "groups")})
