@@ -146,7 +146,7 @@ def _assemble(
 
 
 def _scatter(source: Texts, output: np.ndarray, targets: np.ndarray) -> None:
-    """Copy each text to its target. An index is eight times its bytes, so it is made in portions."""
+    """Copy each text to its target, in portions, since an index is eight times its bytes."""
     for first in range(0, len(source.data), PORTION_BYTES):
         edges = source.offsets.clip(first, first + PORTION_BYTES)
         index = ranges(targets + (edges - source.offsets)[:-1], np.diff(edges))

@@ -195,7 +195,8 @@ class _WindowIndex:
         while (nearest != nearest[nearest]).any():
             nearest = nearest[nearest]
         longest, shares_state = own[nearest], np.diff(states, prepend=-1) == 0
-        shorter = np.where(shares_state, np.arange(len(states)) - 1, longest[automaton.links[states]])
+        inherited = longest[automaton.links[states]]
+        shorter = np.where(shares_state, np.arange(len(states)) - 1, inherited)
         marks = map(np.int32, (longest, shorter, lengths, item_offsets, items))
         return cls(words.dictionary, automaton, *marks)
 

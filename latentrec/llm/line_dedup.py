@@ -32,7 +32,7 @@ class Chunking:
 
 
 def line_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """Each removable chunk: its document's ``key``, its ``first`` and ``last`` line, its ``hash``."""
+    """The ``hash``, document ``key``, and ``first`` and ``last`` line of each removable chunk."""
     lines, lasts = F.col("lines"), F.col("lasts")
 
     def ends_chunk(line: Column) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from latentrec.llm.buffers import IS_SPACE, Texts, portions, struct_of
 from latentrec.llm.documents import in_portions, settle, unpack, unused_name, valid_text
 
-CHARACTER_CLASSES = ("letter", "capital", "digit", "space", "punctuation", "markup", "sign", "other")
+CHARACTER_CLASSES = "letter capital digit space punctuation markup sign other".split()
 MARKUP = "#*$%&|<>"
 MAX_LANGUAGES = 10_000
 
@@ -121,7 +121,7 @@ def learn_references(
     characters = (
         tallies.where(F.isnotnull("char_class"))
         .groupBy("lang", "char_class")
-        .agg(F.percentile("share", 0.5, F.col("count")).alias("share"), F.sum("count").alias("docs"))
+        .agg(F.expr("percentile(share, 0.5, count) AS share"), F.sum("count").alias("docs"))
         .where(F.col("docs") >= rules.min_reference_docs)
         .groupBy("lang")
         .agg(in_order("char_class", "share").alias("char_shares"))
@@ -231,7 +231,8 @@ class _Measures:
     def _count_characters(self) -> np.ndarray:
         """A character is counted at its first byte; the others go to a spare class."""
         data, spare = self.texts.data, len(CHARACTER_CLASSES)
-        classes = np.uint8([_character_class(chr(byte)) for byte in range(128)] + [spare] * 128)[data]
+        of_byte = np.uint8([_character_class(chr(byte)) for byte in range(128)] + [spare] * 128)
+        classes = of_byte[data]
         wide = np.flatnonzero(data >= 0x80)
         points = np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), "<u4")
         points = pa.array(points).dictionary_encode()

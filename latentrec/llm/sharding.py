@@ -87,7 +87,7 @@ class Shards:
         return rows.select(placed.alias("row")).select("row.*")
 
     def _rows(self, files: Sequence[ShardFile], **facts: pa.Array) -> DataFrame:
-        """Each ``row`` of some files, with its ``path``, its ``index`` there and the file's facts."""
+        """Each ``row`` of some files, with its ``path``, its ``index`` and its file's facts."""
         paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file.path)) for file in files]
         rows = _located(self.spark.read.schema(self.schema).parquet(*paths))
         table = pa.table({"path": pa.array([file.path for file in files], pa.string()), **facts})

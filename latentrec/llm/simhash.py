@@ -85,7 +85,7 @@ def links(fingerprints: DataFrame, max_distance: int = 4, block_size: int = 1024
 
 
 def _lists(max_distance: int) -> Column:
-    """The numbers of a fingerprint's lists: which positions they stand for, then the bytes there."""
+    """The numbers of a fingerprint's lists: a choice of positions, then its bytes there."""
     width = min(_LIST_BYTES, _BYTES - max_distance)
 
     def append_byte(number: Column, position: int) -> Column:

@@ -88,7 +88,7 @@ def _repeated_spans(
     if not crowded.isEmpty():
         found = found.union(_repeated_spans(crowded, min_bytes, anchor_lengths[1:], shard_bytes))
 
-    span = F.struct(*((F.col("start") + F.col("span")[edge]).alias(edge) for edge in ("start", "end")))
+    span = F.expr("struct(start + span.start AS start, start + span.end AS end)")
     return (
         lookup(suspects.select("digest", "key", "start"), {"digest": found}, "inner")
         .withColumn("span", F.explode("spans"))
@@ -122,7 +122,8 @@ def _cut(texts: Texts, min_bytes: int, anchor_bytes: int) -> tuple[np.ndarray, d
     owners = np.searchsorted(texts.offsets, firsts, "right") - 1
     text_ends = texts.offsets[owners + 1]
     ends = np.minimum(np.append(firsts[1:], len(picks)) + min_bytes - 1, text_ends)
-    firsts, ends, owners = (array[firsts + min_bytes <= text_ends] for array in (firsts, ends, owners))
+    is_inside = firsts + min_bytes <= text_ends
+    firsts, ends, owners = firsts[is_inside], ends[is_inside], owners[is_inside]
     anchors = (xxhash.xxh3_64_digest(data[at : at + anchor_bytes]) for at in picks[firsts].tolist())
     anchors = np.frombuffer(b"".join(anchors), np.int64)
 
@@ -162,7 +163,7 @@ def _pick_anchors(data: bytes, min_bytes: int, anchor_bytes: int) -> np.ndarray:
 
 
 def _fetch_distinct(segments: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``data`` of each distinct segment, with its ``copies`` and its anchor's ``group_bytes``."""
+    """Each distinct segment's ``data`` and ``copies``, and the ``group_bytes`` of its anchor."""
     distinct = segments.groupBy("anchor", "digest", "length").agg(
         F.sum("copies").alias("copies"), F.min(F.struct("key", "start")).alias("origin")
     )

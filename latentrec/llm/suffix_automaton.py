@@ -89,7 +89,7 @@ class SuffixAutomaton:
                 states[waiting] = self.links[states[waiting]]
                 matched[waiting] = self.depths[states[waiting]]
             matched[lanes] += 1
-            # Where lanes overlap, the one that has read more gets there later and has the last word.
+            # Where lanes overlap, the one that has read more writes last.
             longest[starts[lanes] + step] = matched[lanes]
             reached[starts[lanes] + step] = states[lanes]
         return longest, reached

@@ -121,7 +121,7 @@ class TokenFiles:
         )
 
     def frames(self, places: Iterable[tuple[str, int, int]]) -> Iterator[np.ndarray]:
-        """The ids at each file, offset and length. This needs no Spark, so a trainer can call it."""
+        """The ids at each file, offset and length. A trainer can call this without Spark."""
         files, root = _file_system(self.folder)
         unpacker = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(self.dictionary))
         for name, in_file in groupby(places, lambda place: place[0]):

@@ -129,7 +129,8 @@ def _works_word_by_word(config: dict) -> bool:
 
     pipeline = steps("normalizer", "normalizers") + steps("pre_tokenizer", "pretokenizers")
     is_random = config["model"].get("dropout")
-    return pipeline in _WORDWISE_STEPS and all(map(is_plain, config["added_tokens"])) and not is_random
+    has_plain_tokens = all(map(is_plain, config["added_tokens"]))
+    return pipeline in _WORDWISE_STEPS and has_plain_tokens and not is_random
 
 
 class CachingEncoder:

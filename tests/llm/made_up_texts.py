@@ -53,7 +53,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         (None, None),
         (10, f"{lines(2, 3)}\n{passage}\n{lines(3, 2)}"),
         (11, f"{lines(4, 7)}\n{passage}\n"),
-        (12, "Ærø İstanbul ΟΔΟΣ straße 東京　都 a b   😀x\x00y é " * 20),
+        (12, "Ærø İstanbul ΟΔΟΣ straße 東京\u3000都 a\u00a0b \u2028 😀x\x00y e\u0301 " * 20),
         (13, "a" * 3000),
         (14, "same line\n" * 500),
         (-(1 << 62), lines(5, 4000)),
@@ -65,7 +65,8 @@ def documents(spark: SparkSession, rows, lang: str | None = "en") -> DataFrame:
     ids = pa.array([row[0] for row in rows], pa.int64())
     texts = pa.array([row[1] for row in rows], pa.string())
     langs = pa.array([row[2] if len(row) > 2 else lang for row in rows], pa.string())
-    return spark.createDataFrame(pa.table({"doc_id": ids, "text": texts, "lang": langs})).coalesce(2)
+    table = pa.table({"doc_id": ids, "text": texts, "lang": langs})
+    return spark.createDataFrame(table).coalesce(2)
 
 
 def with_clashing_columns(table: DataFrame) -> DataFrame:

@@ -52,7 +52,8 @@ def findings(docs, items, *options):
 def test_the_automaton_tracks_the_longest_match(sequences, text):
     sequences = [*sequences, "a", "b", "c"]
     automaton = SuffixAutomaton.of([sequence.encode() for sequence in sequences])
-    lengths, _ = automaton.stream(np.int32(list(text.encode())), np.array([0]), np.array([len(text)]))
+    tokens = np.int32(list(text.encode()))
+    lengths, _ = automaton.stream(tokens, np.array([0]), np.array([len(text)]))
 
     def longest(end: int) -> int:
         return max(n for n in range(end + 1) if text[end - n : end] in " ".join(sequences))
@@ -72,20 +73,23 @@ def test_the_given_documents_match_a_search_for_every_window(spark, data_dir, gi
 
 
 @pytest.mark.parametrize(
-    "limits, max_item_bytes", [(MatchLimits(), 1 << 20), (MatchLimits(7, 0.6), 1 << 20), (MatchLimits(8), 700)]
+    "limits, max_item_bytes",
+    [(MatchLimits(), 1 << 20), (MatchLimits(7, 0.6), 1 << 20), (MatchLimits(8), 700)],
 )
 def test_overlapping_items_of_every_length(spark, limits, max_item_bytes):
     draw = random.Random(0)
     items = [(n, " ".join(draw.choices("abc", k=draw.randint(4, 20)))) for n in range(40)]
     items += [(40, " ".join(draw.choices("ab", k=300))), (41, "a " * 40), (42, "z")]
-    rows = [(n, ", ".join(draw.choices("aAbBcxz", [9] * 5 + [n % 2] * 2, k=10 * n))) for n in range(60)]
+    words = (draw.choices("aAbBcxz", [9] * 5 + [n % 2] * 2, k=10 * n) for n in range(60))
+    rows = list(enumerate(map(", ".join, words)))
 
     found = findings(documents(spark, rows), items, limits, max_item_bytes)
     assert_same_rows(found, plain_findings(rows, items, limits))
 
 
 def test_odd_rows_and_odd_items(odd_docs):
-    items = [(1, None), (2, "?!"), (3, "two-WORDS"), (3, "two words"), (None, prose(8, 30)), (5, "straße")]
+    items = [(1, None), (2, "?!"), (3, "two-WORDS"), (3, "two words"), (5, "straße")]
+    items += [(None, prose(8, 30))]
     assert_same_rows(findings(odd_docs, items * 2), plain_findings(odd_rows(), items))
 
 
@@ -95,7 +99,8 @@ def test_without_items_or_documents_nothing_is_hit(odd_docs, no_docs):
 
 
 def test_spans_are_cut_and_documents_made_of_them_are_dropped(spark):
-    rows = [(1, "é is it. What, IS two? Not one."), (2, "So what is two"), (3, "what is"), (4, None)]
+    texts = ["é is it. What, IS two? Not one.", "So what is two", "what is", None]
+    rows = list(enumerate(texts, start=1))
     docs = with_clashing_columns(documents(spark, rows))
     kept = decontaminate(docs, items_table(spark, [(1, "what is two")]))
 

@@ -28,18 +28,19 @@ def test_only_differences_of_form_are_overlooked(spark):
     # The copyright holders are made up for the test.
     header = textwrap.indent(f"Copyright 2020 Jo Example\n{APACHE_HEADER}", "# ", bool)
     cases = [
-        (f"MIT Licence\n\nCopyright (c) 2019 Example Ltd\nAll rights reserved.\n{MIT}", ["MIT"], True),
-        (textwrap.fill(MIT, 12, break_long_words=False).upper().replace("\n", "\r\n"), ["MIT"], True),
-        (MIT.replace('"', "”").replace("sublicense", "sub-licence").replace(" and ", " & "), ["MIT"], True),
+        (f"MIT Licence\n\n(c) 2019 Example Ltd\nAll rights reserved.\n{MIT}", ["MIT"], True),
+        ("\r\n".join(textwrap.wrap(MIT.upper(), 12, break_long_words=False)), ["MIT"], True),
+        (MIT.replace('"', "”").replace("sublicense", "sub-licence"), ["MIT"], True),
+        (f"Copyright (c) 2019 Jo Example\n{MIT.replace(' and ', ' & ')}", ["MIT"], True),
         (f"{header.replace('http:', 'https:')}\nprint(1)\n", ["Apache-2.0"], False),
-        ("// SPDX-License-Identifier: ISC\nx = 1\nReleased under GPL v2", ["GPL-2.0", "ISC"], False),
+        ("# SPDX-License-Identifier: ISC\nx = 1\nReleased under GPL v2", ["GPL-2.0", "ISC"], False),
         (MIT.replace("free of charge", "for a fee"), [], False),
         (f"{MIT} The Software shall be used for good.", [], False),
         ("Not released under the MIT License.", [], False),
         ("Licensed under CC BY 4.0", ["CC-BY-4.0"], True),
     ]
     docs = documents(spark, [(number, case[0]) for number, case in enumerate(cases)])
-    assert_same_rows(scan_licenses(docs), [(number, *case[1:]) for number, case in enumerate(cases)])
+    assert_same_rows(scan_licenses(docs), [(n, *case[1:]) for n, case in enumerate(cases)])
 
 
 def test_a_folder_of_texts_serves_as_the_catalogue(spark, tmp_path, cramped):

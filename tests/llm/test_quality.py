@@ -9,7 +9,7 @@ from latentrec.llm.quality import assess_quality, drop_low_quality, jensen_shann
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.made_up_texts import COMMON_WORDS, documents, odd_rows, prose, with_clashing_columns
 
-BASE = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+BASE = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
 WORD = r"[^\x20\x09-\x0D]+"
 
 

@@ -23,7 +23,7 @@ def assert_gapless(placed) -> None:
 @given(st.lists(st.integers(0, 9), min_size=16, max_size=16))
 def test_the_flow_finds_the_cheapest_assignment(costs):
     network = Network()
-    arcs = [network.add_arc(("from", n // 4), ("to", n % 4), 1, cost) for n, cost in enumerate(costs)]
+    arcs = [network.add_arc(("from", n // 4), ("to", n % 4), 1, costs[n]) for n in range(16)]
     for n in range(4):
         network.add_arc("source", ("from", n), 1)
         network.add_arc(("to", n), "sink", 1)
@@ -41,7 +41,8 @@ def test_only_what_does_not_fit_is_moved(sizes, capacities):
 
     assert [amounts.total() for amounts in transfers.values()] == sizes
     assert all(size <= capacities[new] for new, size in sum(transfers.values(), Counter()).items())
-    assert sum(amounts[old] for old, amounts in transfers.items()) == sum(map(min, sizes, capacities))
+    n_staying = sum(amounts[old] for old, amounts in transfers.items())
+    assert n_staying == sum(map(min, sizes, capacities))
 
 
 def test_the_given_documents_fill_forty_even_shards(spark, data_dir, given_rows):
@@ -68,14 +69,16 @@ def test_growing_and_shrinking_move_little_and_rewrite_only_divided_files(spark,
     assert_same_rows([row[:2] for row in after], rows)
     assert_gapless(row[2:4] for row in after)
     assert dict(five.sizes()) == pytest.approx(dict.fromkeys(range(5), total / 5), rel=0.01)
-    assert sum(row[4] for row in after if row[2] != before[row[0]]) == pytest.approx(total / 5, rel=0.01)
+    moved = sum(row[4] for row in after if row[2] != before[row[0]])
+    assert moved == pytest.approx(total / 5, rel=0.01)
     untouched = {file.path for file in four.files} & {file.path for file in five.files}
     assert len(untouched) >= len(four.files) - 8
 
 
 def test_odd_rows_are_all_placed_under_uneven_capacities(spark, odd_docs, tmp_path, cramped):
     odd_docs.write.parquet(str(tmp_path / "a table%20"))
-    shards = reshard(Shards.adopt(spark, str(tmp_path / "a table%20")), [1, 0, 2.5], str(tmp_path / "b c"))
+    adopted = Shards.adopt(spark, str(tmp_path / "a table%20"))
+    shards = reshard(adopted, [1, 0, 2.5], str(tmp_path / "b c"))
     placed = rows_of(shards.read().where("row = 'mine'").select("doc_id", "text", "shard", "slot"))
 
     assert_same_rows([row[:2] for row in placed], odd_rows())

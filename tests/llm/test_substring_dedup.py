@@ -3,6 +3,7 @@ import random
 import re
 from collections import Counter
 from hashlib import sha256
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -36,13 +37,16 @@ def plain_dedup(rows, min_bytes: int = 400):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.integers(1, 3), max_size=60) | st.lists(st.integers(1, 70_000)), st.integers(1, 5))
+@given(
+    st.lists(st.integers(1, 3), max_size=60) | st.lists(st.integers(1, 70_000)), st.integers(1, 5)
+)
 @example([1, 2, 1, 1, 2, 1, 2, 1, 1, 2, 1, 1, 2], 80)
 @example([5], 700)
 def test_suffixes_are_sorted_and_their_common_prefixes_measured(unit, n_repeats):
     symbols = [*unit * n_repeats, 0]
     expected = sorted(range(len(symbols)), key=lambda start: symbols[start:])
-    shared = [len(os.path.commonprefix([symbols[a:], symbols[b:]])) for a, b in zip(expected, expected[1:])]
+    neighbours = pairwise(symbols[start:] for start in expected)
+    shared = [len(os.path.commonprefix(pair)) for pair in neighbours]
 
     order = suffix_array(np.array(symbols))
     assert order.tolist() == expected
@@ -51,7 +55,7 @@ def test_suffixes_are_sorted_and_their_common_prefixes_measured(unit, n_repeats)
 
 def test_the_given_documents_match_a_count_of_all_windows(spark, data_dir, given_rows):
     expected = [
-        (i, len(text.encode()), len(text.encode()) - len(kept), len(spans), sha256(kept).hexdigest())
+        (i, size := len(text.encode()), size - len(kept), len(spans), sha256(kept).hexdigest())
         for i, text, spans, kept in plain_dedup(given_rows)
     ]
     assert any(row[2] for row in expected)
@@ -60,14 +64,18 @@ def test_the_given_documents_match_a_count_of_all_windows(spark, data_dir, given
 
 def test_odd_rows_and_repeats_at_the_limit(spark, odd_docs):
     one, other = prose(20, 200), prose(21, 200)
-    more = [(20, f"<{one[:400]}>"), (21, one[:400]), (22, f"<{other[:399]}>"), (23, f"[{other[:399]}]")]
+    more = [(20, f"<{one[:400]}>"), (21, one[:400])]
+    more += [(22, f"<{other[:399]}>"), (23, f"[{other[:399]}]")]
     more += [(24, "b" * 400), (25, "c" * 401), (26, other[600:800]), (27, other[800:1000])]
     more += [(28, other[600:1000]), (29, "de" * 201)]
     docs = odd_docs.unionByName(documents(spark, more), allowMissingColumns=True)
-    assert_same_rows(find_repeated_substrings(docs).select(*COLUMNS), plain_dedup(odd_rows() + more))
+    found = find_repeated_substrings(docs)
+    assert_same_rows(found.select(*COLUMNS), plain_dedup(odd_rows() + more))
 
 
-@pytest.mark.parametrize("min_bytes, shard_bytes", [(1, 1000), (16, 1 << 20), (16, 300), (60, 2000)])
+@pytest.mark.parametrize(
+    "min_bytes, shard_bytes", [(1, 1000), (16, 1 << 20), (16, 300), (60, 2000)]
+)
 def test_crowded_anchors_are_split_without_losing_a_repeat(spark, min_bytes, shard_bytes):
     draw = random.Random(min_bytes)
 

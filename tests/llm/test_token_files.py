@@ -34,7 +34,9 @@ def test_the_given_documents_read_back_in_order(spark, data_dir, given_rows, wor
     assert_same_rows(queries.token_file_round_trip(spark, data_dir), expected)
 
 
-def test_odd_rows_read_back_from_many_files_of_wide_ids(spark, odd_docs, tmp_path, configure, byte_tokenizer):
+def test_odd_rows_read_back_from_many_files_of_wide_ids(
+    spark, odd_docs, tmp_path, configure, byte_tokenizer
+):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 2})
     folder = str(tmp_path / "a b%20")
     files = write_token_files(odd_docs, folder, byte_tokenizer, 70_000, Compression(file_bytes=1))
