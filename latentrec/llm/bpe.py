@@ -7,15 +7,16 @@ are broadcast and joined where the texts lie, and only the occurrences of the re
 
 import json
 from collections.abc import Iterator
+from functools import cached_property
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latentrec.llm.buffers import Texts, offsets_of, portions
+from latentrec.llm.buffers import Texts, offsets_of, portions, struct_of
 from latentrec.llm.documents import (
     KEY_TYPE,
     attach,
@@ -29,12 +30,26 @@ from latentrec.llm.word_encoding import IDS, WordSplitter, library_encoder
 from latentrec.session import MAX_BROADCAST_BYTES, setting
 
 # The more text a task counts at a time, the fewer partial counts it hands to Spark.
-_SPLIT_BYTES = 8 << 20
+_SPLIT_BYTES = 4 << 20
 _BANDS_PER_DOUBLING = 64
 # The bytes that a byte-level vocabulary writes as themselves; the others follow from U+0100 on.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 
+class _BroadcastTable:
+    """Travels and is stored compressed, and is unpacked once by each task that uses it."""
+
+    def __init__(self, spark: SparkSession, table: pa.Table):
+        sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
+        with pa.ipc.new_stream(sink, table.schema, options=options) as stream:
+            stream.write(pa.record_batch([c.combine_chunks() for c in table.columns], table.schema))
+        self._shared = spark.sparkContext.broadcast(sink.getvalue())
+
+    @cached_property
+    def rows(self) -> pa.RecordBatch:
+        return pa.ipc.open_stream(self._shared.value).read_next_batch()
+
+
 def word_table(docs: DataFrame, definition: str) -> DataFrame:
     """Every distinct ``word`` of the texts, with its ``count`` and its ``ids``."""
     splitter = WordSplitter.of(definition)
@@ -66,7 +81,7 @@ def encode(docs: DataFrame, definition: str) -> DataFrame:
     frequent, rare = _divide(settle(word_table(docs, definition), "words"))
 
     def join_by_position(texts: pa.Array, rare_ids: pa.ListArray) -> pa.ListArray:
-        words, ids = frequent.value
+        words, ids = frequent.rows.columns
         split = splitter.split(texts)
         rows = split.rows_in(words)[split.codes]
         rare_ids = rare_ids.flatten().cast(IDS)
@@ -82,25 +97,26 @@ def encode(docs: DataFrame, definition: str) -> DataFrame:
     return docs.withColumn("ids", ids).drop(name)
 
 
-def _divide(words: DataFrame) -> tuple[Broadcast, DataFrame | None]:
+def _divide(words: DataFrame) -> tuple[_BroadcastTable, DataFrame | None]:
     """Broadcast the most frequent words that fit the limit, and return the others, if any."""
     spark = words.sparkSession
-    # The jitter spreads equal counts over bands, of which a 64-bit count has a few thousand at most.
+    # The jitter spreads equal counts over bands, of which there are a few thousand at most.
     jittered = F.col("count") + F.pmod(F.hash("word"), 256) / 256
     words = words.withColumn("band", F.floor(F.log2(jittered) * _BANDS_PER_DOUBLING))
     size = F.octet_length("word") + 4 * F.size("ids") + 8
     bands = sorted(words.groupBy("band").agg(F.sum(size)).collect(), reverse=True)
-    n_fitting = np.sum(np.cumsum([size for _, size in bands]) <= setting(spark, MAX_BROADCAST_BYTES))
+    limit = setting(spark, MAX_BROADCAST_BYTES)
+    n_fitting = np.sum(np.cumsum([n_bytes for _, n_bytes in bands]) <= limit)
     is_rare = F.col("band") <= (bands[n_fitting].band if n_fitting < len(bands) else -1)
 
-    table = words.where(~is_rare).select("word", "ids").toArrow()
-    arrays = table["word"].combine_chunks(), table["ids"].combine_chunks().cast(IDS)
+    table = words.where(~is_rare).select("word", "ids").toArrow().sort_by("word")
+    frequent = _BroadcastTable(spark, table.cast(pa.schema({"word": pa.string(), "ids": IDS})))
     rare = words.where(is_rare).select("word", "ids") if n_fitting < len(bands) else None
-    return spark.sparkContext.broadcast(arrays), rare
+    return frequent, rare
 
 
 def _rare_ids(
-    docs: DataFrame, splitter: WordSplitter, frequent: Broadcast, rare: DataFrame
+    docs: DataFrame, splitter: WordSplitter, frequent: _BroadcastTable, rare: DataFrame
 ) -> DataFrame:
     """For each document ``key``, the ids of its rare words in the order of their positions."""
 
@@ -108,7 +124,7 @@ def _rare_ids(
         for batch in batches:
             for part in portions(batch, batch["text"], _SPLIT_BYTES):
                 split = splitter.split(part["text"])
-                places = np.flatnonzero((split.rows_in(frequent.value[0]) < 0)[split.codes])
+                places = np.flatnonzero((split.rows_in(frequent.rows["word"]) < 0)[split.codes])
                 owners = np.searchsorted(split.firsts, places, "right") - 1
                 positions = pa.array(places - split.firsts[owners], pa.int32())
                 words = split.distinct.take(split.codes[places])
@@ -146,25 +162,36 @@ def decoded(spark: SparkSession, ids: Column, definition: str) -> Column:
     Special tokens are kept, unknown ids are skipped and broken UTF-8 becomes U+FFFD, all as the
     tokenizer itself would have it. A null list gives an empty text.
     """
-    pieces = spark.sparkContext.broadcast(piece_table(definition).to_batches()[0])
+    pieces = _BroadcastTable(spark, piece_table(definition))
+    return in_portions(lambda lists: _decode(lists, pieces.rows), "string", ids.cast("array<int>"))
+
+
+def round_trip_digests(spark: SparkSession, ids: Column, definition: str) -> Column:
+    """A struct of the ``ids``, their SHA-256 and that of their :func:`decoded` text in UTF-8.
+
+    ``ids_sha256`` is over little-endian 32-bit integers. Where ``decoded_sha256`` equals the digest
+    of the original text, the encoding has lost nothing.
+    """
+    pieces = _BroadcastTable(spark, piece_table(definition))
 
-    def join_pieces(lists: pa.ListArray) -> pa.Array:
-        rows = pc.index_in(lists.flatten(), pieces.value["id"])
-        joined = Texts.of(pieces.value["piece"].take(rows).fill_null(b""))
-        texts = Texts(joined.data, joined.offsets[_firsts(lists)]).to_arrow()
-        return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
+    def digests(lists: pa.ListArray) -> pa.StructArray:
+        packed = Texts(lists.flatten().to_numpy().astype("<u4").view(np.uint8), 4 * _firsts(lists))
+        texts = Texts.of(_decode(lists, pieces.rows))
+        return struct_of(ids_sha256=_sha256(packed), decoded_sha256=_sha256(texts), ids=lists)
 
-    return in_portions(join_pieces, "string", ids.cast("array<int>"))
+    fields = "struct<ids_sha256: string, decoded_sha256: string, ids: array<int>>"
+    return in_portions(digests, fields, ids)
 
 
-def packed(ids: Column) -> Column:
-    """Each list of ``ids`` as little-endian unsigned 32-bit integers."""
+def _decode(lists: pa.ListArray, pieces: pa.RecordBatch) -> pa.Array:
+    rows = pc.index_in(lists.flatten(), pieces["id"])
+    joined = Texts.of(pieces["piece"].take(rows).fill_null(b""))
+    texts = Texts(joined.data, joined.offsets[_firsts(lists)]).to_arrow()
+    return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
-    def pack(lists: pa.ListArray) -> pa.Array:
-        data = lists.flatten().to_numpy().astype("<u4").view(np.uint8)
-        return Texts(data, 4 * _firsts(lists)).to_arrow()
 
-    return in_portions(pack, "binary", ids.cast("array<int>"))
+def _sha256(texts: Texts) -> pa.Array:
+    return pa.array([sha256(data).hexdigest() for data in texts.to_arrow().to_pylist()])
 
 
 def _firsts(lists: pa.ListArray) -> np.ndarray:

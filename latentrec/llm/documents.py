@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latentrec.llm.buffers import PORTION_BYTES, portions
+from latentrec.llm.buffers import PORTION_BYTES, portions, struct_of
 from latentrec.scratch import materialize
 
 KEY_TYPE = "struct<id: bigint, hash: bigint>"
@@ -84,12 +84,15 @@ def in_portions(
 ) -> Column:
     """A column that ``compute`` makes from Arrow arrays of the inputs.
 
-    It gets about ``size`` bytes or list elements of the first input at a time.
+    It gets about ``size`` bytes or list elements of the first input at a time. If its only input is
+    another such column, Spark runs both in one Python worker.
     """
+    is_single = len(inputs) == 1
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            parts = portions(batch, batch.field(0), size)
-            yield pa.concat_arrays([compute(*part.flatten()) for part in parts])
+            rows = struct_of(only=batch) if is_single else batch
+            for part in portions(rows, rows.field(0), size):
+                yield compute(*part.flatten())
 
-    return F.arrow_udf(run, result_type)(F.struct(*inputs))
+    return F.arrow_udf(run, result_type)(inputs[0] if is_single else F.struct(*inputs))

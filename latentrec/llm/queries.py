@@ -48,14 +48,10 @@ def declared_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_and_decode(docs: DataFrame, definition: str) -> DataFrame:
     """``doc_id`` and ``ids``, with their number, their digest and that of their decoded text."""
-    ids = F.col("ids")
-    return bpe.encode(docs.select("doc_id", "text"), definition).select(
-        "doc_id",
-        _count(ids).alias("n_tokens"),
-        F.sha2(bpe.packed(ids), 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded(docs.sparkSession, ids, definition), 256).alias("decoded_sha256"),
-        ids,
-    )
+    digests = bpe.round_trip_digests(docs.sparkSession, F.col("ids"), definition)
+    encoded = bpe.encode(docs.select("doc_id", "text"), definition)
+    encoded = encoded.select("doc_id", digests.alias("digests"))
+    return encoded.select("doc_id", _count("digests.ids").alias("n_tokens"), "digests.*")
 
 
 def bpe_round_trip(
