@@ -3,11 +3,9 @@
 Everything goes below the shared folder named by ``spark.checkpoint.dir``.
 """
 
-import re
-import tempfile
 import uuid
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -21,14 +19,16 @@ _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    A session without that setting gets one in its warehouse, which goes when the application ends.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="latentrec-"))
+        context.setCheckpointDir(folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch")
+        if not folder:
+            # Spark has just made this folder, under a random name, below the one that it was given.
+            file_system, made = hadoop_path(spark, context.getCheckpointDir())
+            file_system.deleteOnExit(made)
     return context.getCheckpointDir()
 
 
@@ -37,16 +37,20 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as Parquet and return the written table. An existing path is an error."""
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path that lasts as long as the :func:`scratch_scope` around the call, if any."""
+    return f"{_scope_folder.get() or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once, as a table whose true size the planner knows."""
-    parent = _scope_folder.get() or shared_folder(rows.sparkSession)
-    return write_table(rows, f"{parent}/{label}-{uuid.uuid4().hex}")
+    return write_table(rows, scratch_path(rows.sparkSession, label), partition_by)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
