@@ -17,6 +17,8 @@ from latentrec.session import (
     will_be_broadcast,
 )
 
+LANE = "_lane"
+
 # A group this short takes a task less time than the extra stages that splitting it would need.
 _NEVER_HOT_ROWS = 1 << 16
 _SAMPLED_ROWS_PER_HOT_KEY = 256
@@ -101,15 +103,34 @@ def lookup(
 def _salted_join(
     rows: DataFrame, table: DataFrame, key: str, how: str, hot: DataFrame
 ) -> DataFrame:
+    copies = in_every_lane(table, key, hot)
+    return in_lanes(rows, key, hot).join(copies, [key, LANE], how).drop(LANE)
+
+
+def in_lanes(rows: DataFrame, key: str, hot: DataFrame | None) -> DataFrame:
+    """Deal the rows of each of the :func:`hot_keys` out over its lanes. Other keys have lane 0."""
+    if hot is None:
+        return rows.withColumn(LANE, F.lit(0))
     # The source partition separates even exact copies, and is the same when a task is retried.
     integers = [quoted(f.name) for f in rows.schema if isinstance(f.dataType, IntegralType)]
     salt = F.hash(F.spark_partition_id(), *integers)
     lanes = F.coalesce("_lanes", F.lit(1))
     lane = F.when(F.isnull(quoted(key)), salt).otherwise(F.pmod(salt, lanes))
-    every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
-    dealt = rows.join(hot, key, "left").withColumn("_lane", lane).drop("_lanes")
-    copies = table.join(hot, key, "left").withColumn("_lane", every_lane).drop("_lanes")
-    return dealt.join(copies, [key, "_lane"], how).drop("_lane")
+    return rows.join(hot, key, "left").withColumn(LANE, lane).drop("_lanes")
+
+
+def in_every_lane(table: DataFrame, key: str, hot: DataFrame | None) -> DataFrame:
+    """Copy the row of each key to all the lanes that :func:`in_lanes` uses for it."""
+    if hot is None:
+        return table.withColumn(LANE, F.lit(0))
+    every_lane = F.explode(F.sequence(F.lit(0), F.coalesce("_lanes", F.lit(1)) - 1))
+    return table.join(hot, key, "left").withColumn(LANE, every_lane).drop("_lanes")
+
+
+def gather(rows: DataFrame, key: str, hot: DataFrame | None, n_partitions: int) -> DataFrame:
+    """Bring the rows of each key together, in order of key, and those of a hot one in lanes."""
+    dealt = in_lanes(rows, key, hot).repartition(n_partitions, key, LANE)
+    return dealt.sortWithinPartitions(key, LANE)
 
 
 def spread(rows: DataFrame, unique_key: str) -> DataFrame:

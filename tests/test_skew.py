@@ -5,15 +5,15 @@ from itertools import accumulate, groupby
 
 import pyarrow as pa
 import pytest
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from latentrec.operators.als import AlsSettings, fit_als
+from latentrec.operators.factors import components
 from latentrec.operators.histories import Histories, Vectors
 from latentrec.operators.ordering import number_rows, running_totals
-from latentrec.operators.skew import hot_keys, lookup
+from latentrec.operators.skew import gather, hot_keys, lookup
 from latentrec.schema import SIDES
-from latentrec.session import MAX_GROUP_ROWS
+from latentrec.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 from tests.compare import assert_same_rows, rows_of
 from tests.made_up_tables import frame
 
@@ -96,36 +96,25 @@ def test_blocks_are_bounded_and_evenly_placed(copied_ratings, side):
     assert max(largest) <= 200 and max(totals) < N_ROWS / 4
 
 
-@pytest.fixture
-def given_to_mllib(monkeypatch) -> list[tuple]:
-    """The ratings that MLlib is asked to train on, by a job that has eight cores."""
-    given, fit = [], ALS.fit
-
-    def record_and_fit(estimator, ratings):
-        given.extend(rows_of(ratings))
-        return fit(estimator, ratings)
-
-    monkeypatch.setattr(ALS, "fit", record_and_fit)
-    monkeypatch.setattr("latentrec.operators.als.cores", lambda spark: 8)
-    return given
-
-
-def test_mllib_is_given_balanced_ids_and_every_rating(copied_ratings, given_to_mllib):
-    model = fit_als(copied_ratings.where("user_id != 1"), AlsSettings(rank=2, iterations=1))
-
-    assert (len(given_to_mllib), model.users.count(), model.items.count()) == (4000, 500, 301)
-    for codes in list(zip(*given_to_mllib))[:2]:
-        assert max(Counter(code % 8 for code in codes).values()) < len(codes) / 4
-
-
-def test_mllib_is_never_given_a_hot_id(copied_ratings, given_to_mllib):
-    model = fit_als(copied_ratings, AlsSettings(rank=2, iterations=1))
-    assert (given_to_mllib, model.users.count(), model.items.count()) == ([], 501, 302)
-
-
-def test_training_goes_on_without_mllib_once_the_codes_run_out(
-    copied_ratings, given_to_mllib, monkeypatch
-):
-    monkeypatch.setattr("latentrec.operators.als.row_in_partition", lambda: F.lit(2**31))
-    model = fit_als(copied_ratings.where("user_id != 1"), AlsSettings(rank=2, iterations=1))
-    assert (given_to_mllib, model.users.count(), model.items.count()) == ([], 500, 301)
+@pytest.mark.parametrize("side", SIDES)
+def test_a_hot_id_is_gathered_in_many_tasks(copied_ratings, side):
+    (hot,) = hot_keys(copied_ratings, [[side.id]])
+    gathered = gather(copied_ratings, side.id, hot, 64)
+    sizes = Counter(rows_of(gathered.select(F.spark_partition_id())))
+    assert sizes.total() == N_ROWS and max(sizes.values()) < N_ROWS / 6
+
+
+def test_least_squares_learns_one_model_on_any_cores_and_limits(spark, configure, monkeypatch):
+    ratings = spark.range(N_ROWS, numPartitions=8).selectExpr(
+        "id % 701 * 8589934592 AS user_id",
+        "if(id % 3 = 0, 1, id % 301) AS movie_id",
+        "double(1 + pmod(hash(id), 5)) AS rating",
+    )
+    settings = AlsSettings(rank=4, iterations=3)
+    expected = rows_of(components(fit_als(ratings, settings)))
+
+    monkeypatch.setattr("latentrec.operators.als._MIN_TASK_RATINGS", 100)
+    for n_cores, limits in [(16, {MAX_GROUP_ROWS: 200}), (3, {MAX_BROADCAST_BYTES: 0})]:
+        monkeypatch.setattr("latentrec.session.cores", lambda spark: n_cores)
+        configure(limits | {"spark.sql.autoBroadcastJoinThreshold": -1})
+        assert_same_rows(components(fit_als(ratings.repartition(n_cores), settings)), expected)
