@@ -22,6 +22,8 @@ from latentrec.operators.exchange import Shards
 from latentrec.operators.histories import Histories, Vectors
 from latentrec.operators.reduction import reduce_histories
 
+_MIN_RUN_LENGTH = 32
+
 
 @dataclass(frozen=True)
 class SgdSettings:
@@ -74,15 +76,13 @@ class Descent:
     A summary holds, for each trial, a count of steps and the matrix ``[x, 1] -> [x', 1]``.
     """
 
-    needs_start = True
-
     def __init__(self, trials: Sequence[Trial]):
         self.trials = list(trials)
         self.rank = max(trial.settings.rank for trial in trials)
         self.result_width = sum(sum(trial.ranks) for trial in trials)
         self.summary_width = sum(1 + (trial.settings.rank + 1) ** 2 for trial in trials)
         # Long enough that a run's matrix is smaller than the vectors that it replaces.
-        self.run_length = max(32, 2 * self.rank)
+        self.run_length = max(_MIN_RUN_LENGTH, 2 * self.rank)
 
     def whole(self, block: Block) -> np.ndarray:
         results = np.empty((len(block.ids), self.result_width))
@@ -127,6 +127,13 @@ class Descent:
             yield trial, counts[:, 0], maps.reshape(-1, size, size)
 
 
+def affine_map(y: np.ndarray, ratings: np.ndarray, settings: SgdSettings) -> np.ndarray:
+    """The matrix ``[x, 1] -> [x', 1]`` of one step for each rating and counterpart, in order."""
+    rows, only = np.arange(len(y)), np.zeros(1, np.int64)
+    history = Block(0, only, only, only + len(y), rows, rows, ratings, rows[:0], other_vectors=y)
+    return _history_maps(history, settings, _MIN_RUN_LENGTH)[0]
+
+
 def _pack(counts_and_maps: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     return np.hstack(
         [

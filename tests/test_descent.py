@@ -1,15 +1,15 @@
 """The gradient step itself: hand-computed values, its order, and histories of any length."""
 
 import random
+from collections import Counter
 from contextlib import closing
 
-import numpy as np
 import pytest
 
 from latentrec.operators import scoring
 from latentrec.operators.descent import SgdSettings
 from latentrec.operators.factors import components
-from latentrec.operators.joint_sgd import fit_joint
+from latentrec.operators.joint_sgd import fit_joint, schedule
 from latentrec.operators.sgd import alternating_epochs, fit_alternating, fit_frozen
 from latentrec.schema import Factors
 from latentrec.session import MAX_GROUP_ROWS
@@ -105,26 +105,44 @@ def test_training_goes_on_when_the_cached_blocks_are_lost(spark, odd_dir, crampe
     assert_same_rows(components(model), naive.component_rows(expected))
 
 
-def test_a_joint_step_moves_both_vectors_from_where_they_were(spark):
-    ratings = [naive.Rating(key, -key, key % 5 + 1.0, 0) for key in (0, 1, 2, 2**40)]
-    expected = naive.seeded_model(ratings)
-    for rating in ratings * 3:
-        p, q = expected["user"][rating.user], expected["item"][rating.item]
-        expected["user"][rating.user] = p + 0.01 * ((rating.stars - p @ q) * q - 0.1 * p)
-        expected["item"][rating.item] = q + 0.01 * ((rating.stars - p @ q) * p - 0.1 * q)
+def step_by_step(ratings: list[naive.Rating]) -> list[tuple]:
+    model = naive.seeded_model(ratings)
+    for user, item, stars, _ in ratings:
+        p, q = model["user"][user], model["item"][item]
+        model["user"][user] = p + 0.01 * ((stars - p @ q) * q - 0.1 * p)
+        model["item"][item] = q + 0.01 * ((stars - p @ q) * p - 0.1 * q)
+    return naive.component_rows(model)
+
+
+def test_joint_descent_on_pairs_that_allow_only_one_order(spark):
+    times_rated = {0: 1, 1: 256, 2: 257, 2**40: 2000}
+    ratings = [naive.Rating(key, -key, key % 5 + 1.0, 0) for key in Counter(times_rated).elements()]
+    trained = fit_joint(frame(spark, ratings, "ratings"), SgdSettings(passes=2))
+    assert_same_rows(components(trained), step_by_step(ratings * 2))
+
+
+def assert_joint_descent_follows_its_schedule(spark, ratings, n_blocks: int | None) -> int:
+    table = frame(spark, ratings, "ratings")
+    plan = schedule(table, 42, n_blocks)
+    steps = plan.steps.orderBy("stratum", "task", "wave")
+    steps = rows_of(steps.select("user_id", "movie_id", "rating", "copies"))
+    order = [naive.Rating(*step, 0) for *step, copies in steps for _ in range(copies)]
+    trained = fit_joint(table.repartition(3), SgdSettings(passes=2), n_blocks)
+
+    assert Counter(rating[:3] for rating in order) == Counter(rating[:3] for rating in ratings)
+    assert_same_rows(components(trained), step_by_step(order * 2))
+    return plan.steps.groupBy("stratum", "task").count().agg({"count": "max"}).first()[0]
 
-    trained = fit_joint(frame(spark, ratings, "ratings"), SgdSettings(passes=3))
-    assert_same_rows(components(trained), naive.component_rows(expected))
 
+def test_joint_descent_equals_taking_every_step_in_turn(spark, any_dir):
+    assert_joint_descent_follows_its_schedule(spark, naive.read_ratings(any_dir), None)
 
-def test_joint_descent_stays_stable_when_hot_ids_are_in_every_block(spark, any_dir):
-    ratings = naive.read_ratings(any_dir)
-    trained = fit_joint(frame(spark, ratings, "ratings"), SgdSettings(passes=3))
-    model, start = naive.model_of(rows_of(components(trained))), naive.seeded_model(ratings)
 
-    assert all(model[side].keys() == start[side].keys() for side in model)
-    before, after = (np.square(naive.errors(ratings, each)).sum() for each in (start, model))
-    assert after < before or not ratings
+def test_joint_descent_splits_hot_ids_among_tasks_exactly(spark):
+    pairs = [*((n, 0) for n in range(900)), *((0, n) for n in range(900))]
+    pairs += [(n % 211, n % 53) for n in range(900)]
+    ratings = [naive.Rating(*pair, 1.0 + n % 5, 0) for n, pair in enumerate(pairs)]
+    assert assert_joint_descent_follows_its_schedule(spark, ratings, 4) < 300
 
 
 def test_divergence_fails_the_job_instead_of_yielding_nan(spark):
