@@ -4,12 +4,12 @@ A draw is the first 32 bits of the MD5 of ``seed:tag:key...`` scaled to [0, 1).
 key alone, so it is the same on every run, under any partitioning and after any task retry.
 """
 
+from hashlib import md5
+
 import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from latentrec.functions.arrays import cache_sized
-from latentrec.functions.md5 import first_32_bits
 from latentrec.schema import Side
 
 DEFAULT_SEED = 42
@@ -27,10 +27,8 @@ def seeded_vector(side: Side, rank: int, seed: int) -> Column:
 
 def seeded_matrix(ids: np.ndarray, side: Side, rank: int, seed: int) -> np.ndarray:
     """:func:`seeded_vector` inside a task, which saves shuffling vectors that an id implies."""
-    prefixes = np.strings.add(f"{seed}:{side.name}:".encode(), ids.astype("S"))
-    suffixes = np.array([b":%d" % k for k in range(rank)])
-    draws = [
-        first_32_bits(np.strings.add(some[:, None], suffixes).ravel())
-        for some in cache_sized(prefixes, 4 * rank)
-    ]
-    return np.concatenate(draws).reshape(-1, rank) / float(1 << 32)
+    prefixes = (f"{seed}:{side.name}:{key}:".encode() for key in ids.tolist())
+    suffixes = [b"%d" % k for k in range(rank)]
+    digests = (md5(prefix + suffix).digest() for prefix in prefixes for suffix in suffixes)
+    leading_bits = np.fromiter(digests, "S4", len(ids) * rank).view(">u4")
+    return leading_bits.reshape(-1, rank) / float(1 << 32)

@@ -48,6 +48,14 @@ class Block:
         lengths = run_lengths(ids)
         others = ratings[side.other.id].combine_chunks().dictionary_encode()
         has_folds = "fold" in ratings.column_names
+        some_rating = np.empty(len(others.dictionary), np.int64)
+        some_rating[others.indices] = np.arange(len(ids))
+
+        def attached(of: Side, rows: np.ndarray) -> np.ndarray | None:
+            if of.vector not in ratings.column_names:
+                return None
+            return flattened(ratings[of.vector].take(rows)).reshape(len(rows), -1)
+
         return cls(
             address=ratings["partition"][0].as_py() << PLACE_BITS | place,
             ids=ids[run_starts(lengths)],
@@ -57,6 +65,8 @@ class Block:
             other_slots=others.indices.to_numpy(),
             ratings=ratings["rating"].to_numpy(),
             folds=ratings["fold"].to_numpy() if has_folds else np.empty(0, np.int32),
+            vectors=attached(side, run_starts(lengths)),
+            other_vectors=attached(side.other, some_rating),
         )
 
     @classmethod

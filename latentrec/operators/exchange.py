@@ -17,7 +17,7 @@ from itertools import compress
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from latentrec.functions.arrays import from_binary, from_matrix, locate, to_binary
@@ -43,13 +43,12 @@ class Layout:
 
     @classmethod
     def of(cls, ratings: DataFrame, row_weight: int = 1) -> "Layout":
-        """A ``row_weight`` above 1 makes smaller blocks, for vectors that are costly to hold.
+        """A ``row_weight`` above 1 makes smaller blocks, for vectors that are costly to hold."""
+        return cls.for_count(ratings.sparkSession, ratings.count(), row_weight)
 
-        An id that occurs in every block brings its shard one row from each. Blocks therefore grow
-        once there would be more of them than rows in one.
-        """
-        spark, n_ratings = ratings.sparkSession, ratings.count()
-        block_rows = max(1, setting(spark, MAX_GROUP_ROWS) // row_weight, math.isqrt(n_ratings))
+    @classmethod
+    def for_count(cls, spark: SparkSession, n_ratings: int, row_weight: int = 1) -> "Layout":
+        block_rows = max(1, setting(spark, MAX_GROUP_ROWS) // row_weight)
         n_blocks = max(
             math.ceil(n_ratings / block_rows), min(cores(spark), n_ratings // _MIN_BLOCK_ROWS + 2)
         )

@@ -6,13 +6,15 @@ through many of them. Ratings are shuffled once and without vectors; a block is
 that it needs once, however often it uses it.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from latentrec.functions.arrays import flattened, locate, rechunk
@@ -29,7 +31,7 @@ from latentrec.operators.exchange import (
     unpack,
 )
 from latentrec.operators.ordering import sort_across
-from latentrec.schema import Side
+from latentrec.schema import SIDES, Side
 from latentrec.scratch import checkpoint
 
 _ROWS_PER_WRAPPING = 1 << 15
@@ -57,19 +59,13 @@ class Histories:
     """The valid ratings of one side, ready to be worked on block by block.
 
     ``ratings`` is read more than once, so it should be cheap to compute. A ``fold`` column is
-    passed on to the blocks. ``order`` replaces the usual order of a history. Histories that are
-    to exchange vectors must share a ``layout``.
+    passed on to the blocks, and so are both vectors if the ratings already carry them. Histories
+    that are to exchange vectors must share a ``layout``.
     """
 
-    def __init__(
-        self,
-        ratings: DataFrame,
-        side: Side,
-        layout: Layout | None = None,
-        order: Sequence[str] | None = None,
-    ):
-        order = [side.id, *(history_order(side) if order is None else order)]
-        wanted = {*order, side.other.id, "rating", "fold"}
+    def __init__(self, ratings: DataFrame, side: Side, layout: Layout | None = None):
+        order = [side.id, *history_order(side)]
+        wanted = {*order, side.other.id, "rating", "fold", side.vector, side.other.vector}
         ratings = ratings.select(*(name for name in ratings.columns if name in wanted))
         self.side = side
         self.layout = layout or Layout.of(ratings)
@@ -107,6 +103,8 @@ class Histories:
         own_rule, other_rule = replace(own, source=None), replace(other, source=None)
 
         def run(block: Block, parcels: pa.Table | None = None) -> pa.Table:
+            if block.vectors is not None:
+                return work(block)
             x, known = _vectors_of(block.ids, side, parcels, own_rule, rank)
             y, other_known = _vectors_of(block.other_ids, side.other, parcels, other_rule, rank)
             block = replace(block, vectors=x, other_vectors=y)
@@ -166,6 +164,25 @@ class Histories:
         return self.layout.send(reduce(DataFrame.union, parcels))
 
 
+def map_both_sides(
+    ratings: DataFrame, layout: Layout, work: Callable[[Side, Block], pa.Table], schema: str
+) -> DataFrame:
+    """Run ``work`` on the blocks of both sides, without vectors. One sort serves them all."""
+    turned = "stack(2, 'user', user_id, movie_id, 'item', movie_id, user_id) AS (side, id, other)"
+    stacked = ratings.selectExpr(turned, "rated_at", "rating")
+
+    def run(batches):
+        places = count()
+        for some in rechunk(batches, layout.block_rows):
+            for side in sorted(SIDES, key=lambda side: side.name):
+                if len(own := some.filter(pc.equal(some["side"], side.name))):
+                    own = own.rename_columns({"id": side.id, "other": side.other.id})
+                    yield from work(side, Block.from_ratings(own, side, next(places))).to_batches()
+
+    order = ["side", "id", "rated_at", "other", "rating"]
+    return sort_across(stacked, order, layout.n_partitions).mapInArrow(run, schema)
+
+
 def _from_table(requests: DataFrame, side: Side, table: DataFrame) -> DataFrame:
     """Parcels with the vectors that a factor table has for rows of an ``address`` and an ``id``."""
 

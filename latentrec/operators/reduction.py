@@ -5,27 +5,26 @@ neighbouring blocks, so of those it makes fixed-size summaries, which the id's s
 order. Like any partial aggregate, a summary stands for a whole block's worth of ratings.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 from latentrec.functions.arrays import run_lengths, run_starts, run_sums
+from latentrec.functions.hashing import seeded_matrix
 from latentrec.operators.blocks import Block
 from latentrec.operators.exchange import PARCEL_SCHEMA, Layout, Shards, unpack
-from latentrec.operators.histories import Histories, Vectors
-from latentrec.schema import Side
+from latentrec.operators.histories import Histories, Vectors, map_both_sides
+from latentrec.schema import SIDES, Side
+from latentrec.scratch import checkpoint
 
 
 class HistoryReducer(Protocol):
-    """Every matrix has one row per history, or per part of one.
+    """Every matrix has one row per history, or per part of one."""
 
-    ``needs_start`` says whether a result depends on the vector that its id had before.
-    """
-
-    needs_start: bool
     rank: int
     result_width: int
     summary_width: int
@@ -57,9 +56,22 @@ def reduce_histories(
     layout = histories.layout
     job = _Reduction(reducer, histories.side, layout, only_cut)
     parcels = histories.map_blocks(job.reduce_block, PARCEL_SCHEMA, own, other, reducer.rank)
-    if layout.n_shards * reducer.summary_width > layout.block_rows:
-        parcels = parcels.mapInArrow(job.combine, PARCEL_SCHEMA)
-    return Shards(histories.side, layout, parcels, job.settle)
+    return job.shards(parcels)
+
+
+def reduce_both_sides(
+    ratings: DataFrame, reducer: HistoryReducer, seed: int, layout: Layout
+) -> list[Shards]:
+    """The users' and the movies' results from their seeded vectors, computed now and together."""
+    jobs = {side: _Reduction(reducer, side, layout, only_cut=False) for side in SIDES}
+
+    def reduce_block(side: Side, block: Block) -> pa.Table:
+        own = seeded_matrix(block.ids, side, reducer.rank, seed)
+        other = seeded_matrix(block.other_ids, side.other, reducer.rank, seed)
+        return jobs[side].reduce_block(replace(block, vectors=own, other_vectors=other))
+
+    parcels = checkpoint(map_both_sides(ratings, layout, reduce_block, PARCEL_SCHEMA))
+    return [jobs[side].shards(parcels.where(parcels.label.startswith(side.name))) for side in SIDES]
 
 
 @dataclass(frozen=True)
@@ -77,6 +89,11 @@ class _Reduction:
     def part_label(self) -> str:
         return f"{self.side.name} part"
 
+    def shards(self, parcels: DataFrame) -> Shards:
+        if self.layout.n_shards * self.reducer.summary_width > self.layout.block_rows:
+            parcels = parcels.mapInArrow(self.combine, PARCEL_SCHEMA)
+        return Shards(self.side, self.layout, parcels, self.settle)
+
     def reduce_block(self, block: Block) -> pa.Table:
         whole, cut = block.take(block.is_whole & (not self.only_cut)), block.take(~block.is_whole)
         finished = np.column_stack([whole.lengths, self.reducer.whole(whole)])
@@ -95,7 +112,7 @@ class _Reduction:
         for batch in batches:
             is_part = pc.equal(batch["label"], self.part_label)
             held.append(batch.filter(is_part))
-            yield batch.filter(pc.invert(is_part))
+            yield pa.record_batch(batch.filter(pc.invert(is_part)).columns, batch.column_names)
         if held:
             merged = self._merge(pa.Table.from_batches(held), only_neighbours=True)
             yield from self.layout.to_shards(self.part_label, *merged).to_batches()

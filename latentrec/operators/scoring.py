@@ -52,18 +52,23 @@ def predict_by_each(pairs: DataFrame, models: Mapping[str, Factors]) -> DataFram
     return scored
 
 
-def predict_nonzero(pairs: DataFrame, model: Factors) -> DataFrame:
+def predict_nonzero(pairs: DataFrame, model: Factors, source: DataFrame | None = None) -> DataFrame:
     """Add ``prediction``, null where :func:`transform` would drop the row."""
-    return predict(pairs, model).withColumn("prediction", F.nullif("prediction", F.lit(0.0)))
+    scored = predict(pairs, model, source=source)
+    return scored.withColumn("prediction", F.nullif("prediction", F.lit(0.0)))
 
 
 def transform(
-    pairs: DataFrame, model: Factors, column: str = "prediction", ids: IdColumns = _ID_COLUMNS
+    pairs: DataFrame,
+    model: Factors,
+    column: str = "prediction",
+    ids: IdColumns = _ID_COLUMNS,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Add the prediction, dropping pairs with an unknown id and those that score exactly 0."""
     # Filters are not pushed through explode, so the dot product is computed only once.
     prediction = F.explode(F.array(dot(*_VECTORS, model.rank)))
-    scored = _with_vectors(pairs, model, "inner", ids).withColumn(column, prediction)
+    scored = _with_vectors(pairs, model, "inner", ids, source).withColumn(column, prediction)
     return scored.where(F.col(column) != 0).drop(*_VECTORS)
 
 

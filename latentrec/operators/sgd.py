@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from latentrec.operators.alternation import Epoch, alternate, factor_table, model_after
 from latentrec.operators.descent import Descent, SgdSettings, Trial, descend
 from latentrec.operators.exchange import Layout
-from latentrec.operators.factors import materialize_model
+from latentrec.operators.factors import materialize_model, with_vectors
 from latentrec.operators.histories import Histories, Vectors
+from latentrec.operators.reduction import reduce_both_sides
 from latentrec.schema import SIDES, Factors, Side
 from latentrec.session import in_parallel
 
@@ -27,13 +28,21 @@ def train_side(
     return factor_table(trained, settings.rank)
 
 
-def plan_frozen(ratings: DataFrame, settings: SgdSettings, start: Factors | None = None) -> Factors:
-    """The frozen schedule as lazy tables, for a caller that is about to write them.
+def plan_frozen(
+    ratings: DataFrame,
+    settings: SgdSettings,
+    start: Factors | None = None,
+    layout: Layout | None = None,
+) -> Factors:
+    """The frozen schedule as partly lazy tables, for a caller that is about to write them.
 
     Each side learns against the other's starting vectors, so all passes share one shuffle and an
     id's result depends on its own ratings alone. Ids that ``start`` lacks begin from the seed.
     """
-    layout = Layout.of(ratings)
+    layout = layout or Layout.of(ratings)
+    if start is None:
+        trained = reduce_both_sides(ratings, Descent([Trial(settings)]), settings.seed, layout)
+        return Factors(*(factor_table(side, settings.rank) for side in trained), settings.rank)
     users, items = in_parallel(
         ratings.sparkSession, lambda side: train_side(ratings, side, settings, start, layout), SIDES
     )
@@ -48,8 +57,8 @@ def fit_frozen(ratings: DataFrame, settings: SgdSettings, start: Factors | None
 def single_pass(ratings: DataFrame, model: Factors, side: Side, settings: SgdSettings) -> DataFrame:
     """One pass for a side's vectors over the ratings that ``model`` has both vectors for."""
     one_pass = replace(settings, rank=model.rank, passes=1)
-    own, other = Vectors(model.of(side)), Vectors(model.of(side.other))
-    return descend(Histories(ratings, side), one_pass, own, other).table()
+    histories = Histories(with_vectors(ratings, model, "inner"), side, Layout.of(ratings))
+    return descend(histories, one_pass, Vectors(), Vectors()).table()
 
 
 def alternating_epochs(

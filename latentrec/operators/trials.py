@@ -24,7 +24,7 @@ from latentrec.schema import ITEM, USER
 
 _ERROR_SCHEMA = "model_no int, fold int, n_scored bigint, squared_error double"
 # Blocks are sized for vectors of about this length; longer ones count as several rows.
-_PLAIN_VECTOR_LENGTH = 256
+_PLAIN_VECTOR_LENGTH = 64
 
 
 def epoch_errors(by_user: Histories, epoch: Epoch) -> DataFrame:

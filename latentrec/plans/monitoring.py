@@ -17,6 +17,10 @@ from latentrec.scratch import materialize
 from latentrec.sources.catalog import Catalog
 
 
+def _scored_events(catalog: Catalog) -> DataFrame:
+    return scoring.transform(catalog.events(), catalog.model(), source=catalog.table("rating_feed"))
+
+
 def history_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the stored model's error on the rating history, to set beside that on the feed.
 
@@ -33,7 +37,8 @@ def model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns one row: ``n_events``, ``n_scored`` and ``rmse``. A redelivered event counts once.
     """
     catalog = Catalog(spark, data_dir)
-    return scoring.predict_nonzero(catalog.events(), catalog.model()).agg(
+    feed = catalog.table("rating_feed")
+    return scoring.predict_nonzero(catalog.events(), catalog.model(), source=feed).agg(
         F.count("*").alias("n_events"),
         F.count("prediction").alias("n_scored"),
         rmse().alias("rmse"),
@@ -48,7 +53,7 @@ def model_rmse_interval(
     Returns one row: ``n_users``, ``n_scored``, ``rmse``, ``rmse_low`` and ``rmse_high``.
     """
     catalog = Catalog(spark, data_dir)
-    scored = scoring.transform(catalog.events(), catalog.model())
+    scored = _scored_events(catalog)
     return evaluation.rmse_interval(scored, confidence)
 
 
@@ -59,7 +64,7 @@ def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
     that the length of the history reaches.
     """
     catalog = Catalog(spark, data_dir)
-    scored = scoring.transform(catalog.events(), catalog.model())
+    scored = _scored_events(catalog)
     return evaluation.error_by_support(scored, catalog.ratings())
 
 
@@ -69,7 +74,7 @@ def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns ``band_no``, ``n_scored``, ``mean_prediction``, ``mean_rating`` and ``rmse``.
     """
     catalog = Catalog(spark, data_dir)
-    return evaluation.calibration(scoring.transform(catalog.events(), catalog.model()))
+    return evaluation.calibration(_scored_events(catalog))
 
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,32 +1,14 @@
 """Seeded draws are the same in Spark, inside a task and in ``hashlib``."""
 
-from hashlib import md5
-
 import numpy as np
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 
 from latentrec.functions.hashing import seeded_matrix, seeded_vector
-from latentrec.functions.md5 import MAX_TEXT_BYTES, first_32_bits
 from latentrec.schema import SIDES, USER
 from tests import brute_force as naive
 from tests.compare import rows_of
 from tests.made_up_tables import USERS, frame
 
-TEXTS = st.text(st.characters(min_codepoint=1, max_codepoint=127), max_size=MAX_TEXT_BYTES)
-
-
-@given(st.lists(TEXTS.map(str.encode)))
-def test_leading_bits_equal_those_of_hashlib(texts):
-    expected = [int(md5(text).hexdigest()[:8], 16) for text in texts]
-    assert first_32_bits(np.array(texts, "S")).tolist() == expected
-
-
-def test_a_text_that_needs_a_second_block_is_refused():
-    with pytest.raises(ValueError, match="must fit"):
-        first_32_bits(np.array([b"x" * (MAX_TEXT_BYTES + 1)]))
-
 
 @pytest.mark.parametrize("side", SIDES)
 @pytest.mark.parametrize("rank, seed", [(1, 0), (15, 42), (40, -(2**63))])

@@ -1,6 +1,7 @@
 """The arithmetic inside a task, against its definition, for arbitrary histories and settings."""
 
 from dataclasses import replace
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from latentrec.functions.arrays import rechunk
 from latentrec.operators.blocks import Block
 from latentrec.operators.descent import Descent, SgdSettings, Trial
 from latentrec.operators.exchange import Layout, unpack
-from latentrec.operators.least_squares import NormalEquations
+from latentrec.operators.least_squares import Sums
 from latentrec.schema import USER
 
 LENGTHS = st.lists(st.integers(1, 140), min_size=1, max_size=5)
@@ -77,7 +78,8 @@ def test_merged_parts_descend_like_the_uncut_history(lengths, trial):
 @given(LENGTHS, st.integers(1, 20), st.sampled_from([1e-4, 0.1, 5]), st.booleans())
 def test_no_allowed_move_improves_a_least_squares_vector(lengths, rank, penalty, nonnegative):
     block = random_block(lengths, rank)
-    solutions = NormalEquations(rank, penalty, nonnegative).whole(block)
+    sums = Sums.of(np.repeat(block.ids, lengths), block.counterparts(slice(None)), block.ratings)
+    solutions = sums.best_vectors(rank, penalty, nonnegative)
     for x, start, n in zip(solutions, block.starts, lengths):
         y, ratings = block.counterparts(slice(start, start + n)), block.ratings[start : start + n]
         gradient = (y @ x - ratings) @ y + penalty * n * x
@@ -97,6 +99,12 @@ def test_parcels_carry_every_id_with_its_values(ids, n_shards):
     assert not len(unpack(parcels, "b", 2)[0])
 
 
+def test_the_bytes_of_a_block_do_not_grow_with_the_table_or_the_vectors(spark):
+    plain = Layout.for_count(spark, 1000).block_rows
+    for n_ratings, row_weight in product([10**6, 10**11, 10**13], [1, 8]):
+        assert Layout.for_count(spark, n_ratings, row_weight).block_rows * row_weight == plain
+
+
 @examples
 @given(st.lists(st.lists(st.integers(0, 9))), st.integers(1, 7))
 def test_rechunking_keeps_the_rows_in_order(batches, n_rows):
