@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from latentrec.functions.hashing import DEFAULT_SEED, seeded_vector
 from latentrec.functions.vectors import dot, is_usable, is_zero, one_row_per_component
 from latentrec.operators.histories import history_order
+from latentrec.operators.ingest import fingerprint
 from latentrec.operators.ordering import number_rows
 from latentrec.operators.skew import lookup, spread
 from latentrec.schema import SIDES, Factors, Side, stack_sides
@@ -34,6 +35,11 @@ def materialize_model(model: Factors) -> Factors:
     return Factors(users, items, model.rank)
 
 
+def model_fingerprint(model: Factors) -> dict:
+    """Tells whether a saved result came from these very vectors."""
+    return fingerprint(stack_sides(lambda side: model.of(side).select(side.id, "factors")))
+
+
 def needed_by(pairs: DataFrame, model: Factors) -> Factors:
     """The part of a large model that a few pairs use, so that it is scanned and not shuffled."""
 

@@ -109,10 +109,10 @@ def conform(table: DataFrame, columns: Mapping[str, str | None] | None = None) -
     return Conformed(ratings, table.where(~valid))
 
 
-def fingerprint(ratings: DataFrame) -> str:
-    """A digest of a table's ratings that does not depend on their order or their files."""
-    hashes = F.xxhash64(*RATING_COLUMNS).cast("decimal(38)")
-    return "{}:{}".format(*ratings.agg(F.count("*"), F.sum(hashes)).first())
+def fingerprint(table: DataFrame) -> dict:
+    """A table's number of ``rows``, and a ``digest`` that depends on no order and no file."""
+    n_rows, digest = table.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38)"))).first()
+    return {"rows": n_rows, "digest": str(digest)}
 
 
 def valid_deliveries(feed: DataFrame) -> DataFrame:

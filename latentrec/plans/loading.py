@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from latentrec.operators.ingest import (
     conform,
+    fingerprint,
     latest_per_pair,
     newer_ratings,
     parse_lines,
@@ -93,14 +94,16 @@ def ratings_upsert(
 ) -> DataFrame:
     """Merge the feed into the table of each user's current rating of each movie.
 
-    The first run builds that table from the history. ``change_kind`` says how a row got there.
-    Returns one row per user and movie, marked ``inserted``, ``updated`` or ``kept``.
+    That table is built from the history on the first run and whenever the history has changed;
+    until then, the feeds of successive runs add up. Returns one row per user and movie, whose
+    ``change_kind`` says how it got there: ``inserted``, ``updated`` or ``kept``.
     """
     catalog = Catalog(spark, data_dir)
     store = TableStore(spark, output_dir or new_folder(spark, "current-ratings"))
-    version = store.latest()
-    if version is None:
+    version, notes = store.latest(), {"history": fingerprint(catalog.ratings())}
+    if version is None or version.notes != notes:
         current = latest_per_pair(catalog.ratings()).withColumn("change_kind", F.lit("kept"))
-        version = store.publish({"ratings": current})
+        version = store.publish({"ratings": current}, notes)
     changes = newer_ratings(version.read("ratings"), valid_deliveries(catalog.table("rating_feed")))
-    return store.upsert({"ratings": changes}, {"ratings": ["user_id", "movie_id"]}).read("ratings")
+    merged = store.upsert({"ratings": changes}, {"ratings": ["user_id", "movie_id"]}, notes)
+    return merged.read("ratings")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from latentrec.operators import scoring
 from latentrec.operators.descent import SgdSettings
-from latentrec.operators.factors import with_vectors
+from latentrec.operators.factors import model_fingerprint, with_vectors
 from latentrec.operators.recommend import (
     LIST_LENGTH,
     explain,
@@ -129,14 +129,14 @@ def explain_top_pick(spark: SparkSession, data_dir: str, *, liked_from: float =
 
 
 def approx_recommend_all_users(
-    spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH, recall: float = 0.97
+    spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH, depth: float = 2.0
 ) -> DataFrame:
     """Find nearly the best movies for every user, looking at a small part of the catalogue.
 
-    Returns the columns of ``recommend_all_users``. Scores are true, and about a share ``recall`` of
-    the rows are among the true best.
+    Returns the columns of ``recommend_all_users``. Scores are true. The movies are divided into
+    blocks, of which a user searches ``depth`` more for each doubling of their number.
     """
-    return recommend_approximately(Catalog(spark, data_dir).model(), USER, recall, k)
+    return recommend_approximately(Catalog(spark, data_dir).model(), USER, depth, k)
 
 
 def recommendations_refresh(
@@ -149,18 +149,23 @@ def recommendations_refresh(
 ) -> DataFrame:
     """Replace the published lists of just those users whose new ratings move their vector.
 
-    The first run publishes the stored model's lists. Of ``settings``, only the penalty and the step
+    The stored model's lists are published first, unless an earlier run did so for the same model
+    and ``k``, and each refresh starts from those. Of ``settings``, only the penalty and the step
     size apply. Returns the whole published table, with ``refreshed`` marking the replaced rows.
     """
     catalog = Catalog(spark, data_dir)
     model = catalog.model()
     store = TableStore(spark, output_dir or new_folder(spark, "lists"))
-    if store.latest() is None:
-        store.publish({"lists": recommend(model, USER, k).withColumn("refreshed", F.lit(False))})
+    base, recipe = store.latest(), {"model": model_fingerprint(model), "k": k}
+    if base is None or base.notes.get("recipe") != recipe:
+        unrefreshed = recommend(model, USER, k).withColumn("refreshed", F.lit(False))
+        base = store.publish({"lists": unrefreshed}, {"recipe": recipe})
+    base = store.version(base.notes.get("refresh_of_version", base.number))
     events = materialize(catalog.events(), "events")
     moved = materialize(single_pass(events, model, USER, settings), "moved")
     lists = recommend(replace(model, users=moved), USER, k).withColumn("refreshed", F.lit(True))
-    return store.upsert({"lists": lists}, {"lists": ["user_id"]}).read("lists")
+    notes = base.notes | {"refresh_of_version": base.number}
+    return store.upsert({"lists": lists}, {"lists": ["user_id"]}, notes, base).read("lists")
 
 
 def similar_items(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
@@ -173,15 +178,15 @@ def similar_items(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -
 
 
 def approx_similar_users(
-    spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH, recall: float = 0.9
+    spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH, depth: float = 2.0
 ) -> DataFrame:
     """Find for every user about the users with the most similar taste, without comparing all.
 
-    Returns ``user_id``, ``pos`` from 1, ``other_id`` and their true cosine ``similarity``. About a
-    share ``recall`` of the rows are among the true nearest.
+    Returns ``user_id``, ``pos`` from 1, ``other_id`` and their true cosine ``similarity``. Users
+    are divided into blocks, of which each searches ``depth`` more per doubling of their number.
     """
     model = Catalog(spark, data_dir).model()
-    return most_similar(model.users, USER, model.rank, k, recall)
+    return most_similar(model.users, USER, model.rank, k, depth)
 
 
 def user_segments(spark: SparkSession, data_dir: str, *, n_segments: int = 16) -> DataFrame:

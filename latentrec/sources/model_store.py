@@ -39,19 +39,26 @@ class ModelStore:
         self.tables = TableStore(spark, path)
 
     def save(self, model: Factors, notes: dict | None = None) -> SavedModel:
-        """Write a new version. It is not served until it is promoted."""
+        """Write a new version. See :meth:`served` for when it takes effect."""
         tables = {table_name(side): model.of(side) for side in SIDES}
         return SavedModel(self.tables.publish(tables, (notes or {}) | {"rank": model.rank}))
 
-    def upsert(self, changed: Factors, ledgers: dict | None = None) -> SavedModel:
-        """Write a version that is the latest one with some vectors replaced or added.
+    def upsert(
+        self,
+        onto: SavedModel,
+        changed: Factors,
+        notes: dict | None = None,
+        ledgers: dict | None = None,
+    ) -> SavedModel:
+        """Write a version that is an earlier one with some vectors and notes replaced or added.
 
         ``ledgers`` are tables of keys, such as event ids, to be extended in the same commit.
         """
         changes = {table_name(side): changed.of(side) for side in SIDES} | (ledgers or {})
         keys = {table_name(side): [side.id] for side in SIDES}
         keys |= {name: ledger.columns for name, ledger in (ledgers or {}).items()}
-        return SavedModel(self.tables.upsert(changes, keys, self.latest().notes))
+        notes = onto.notes | (notes or {})
+        return SavedModel(self.tables.upsert(changes, keys, notes, onto.version))
 
     def version(self, number: int) -> SavedModel:
         return SavedModel(self.tables.version(number))

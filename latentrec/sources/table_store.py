@@ -7,7 +7,7 @@ overwritten or removed, which keeps every earlier version readable. One writer a
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -63,21 +63,36 @@ class TableStore:
         changes: Mapping[str, DataFrame],
         keys: Mapping[str, Sequence[str]],
         notes: dict | None = None,
+        onto: Version | None = None,
     ) -> Version:
-        """Commit a version in which ``changes`` replace all rows that have their keys.
+        """Commit ``onto``, or the latest version, with ``changes`` in place of their keys' rows.
 
         Only the changes are written, as a layer over the earlier ones, so the cost follows their
         size and not the table's. Keys must not be null, and each may have only a few rows. A table
         whose key is empty is appended to.
         """
         previous = self.latest()
-        tables = dict(previous.tables) if previous else {}
+        tables = dict((onto or previous).tables) if previous else {}
         for name, written in self._write(changes).items():
             earlier = tables[name]["layers"] if name in tables else []
             layered = written | {"key": list(keys[name]), "layers": earlier + written["layers"]}
             tables[name] = self._compact(name, layered)
         return self._commit(previous, tables, notes)
 
+    def superseded(self, keep: Iterable[int]) -> list[str]:
+        """The folders of all versions that none of those in ``keep``, nor the latest, still reads.
+
+        Whoever owns the store may remove them once no job reads the other versions any more.
+        """
+
+        def layers(numbers: Iterable[int]) -> set[str]:
+            tables = (table for number in numbers for table in self.version(number).tables.values())
+            return {f"{self._folder.path}/{layer}" for table in tables for layer in table["layers"]}
+
+        if (latest := self.latest()) is None:
+            return []
+        return sorted(layers(range(1, latest.number)) - layers({*keep, latest.number}))
+
     def read_layers(self, table: dict) -> DataFrame:
         """Each key's rows from the newest layer that has any; without a key, all rows."""
         reader = self.spark.read.schema(StructType.fromJson(table["schema"]))

@@ -1,6 +1,7 @@
 """Tables change all or nothing, reruns apply nothing twice, and scratch space is given back."""
 
 import random
+from functools import partial
 from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlparse
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from latentrec.operators.descent import SgdSettings
-from latentrec.plans import serving, training
+from latentrec.plans import loading, serving, training
 from latentrec.scratch import RollingCheckpoints, materialize, scratch_scope, shared_folder
 from latentrec.session import in_parallel
 from latentrec.sources.filesystem import Folder
@@ -98,6 +99,41 @@ def test_a_rerun_does_not_apply_the_feed_twice(spark, odd_dir, tmp_path, job):
     assert_same_rows(job(spark, odd_dir, settings=BRIEF, output_dir=str(tmp_path)), once)
 
 
+TABLES = odd_tables()
+OTHER_FEED = {"rating_feed": TABLES["rating_feed"][80:100]}
+OTHER_MODEL = {"item_factors": TABLES["item_factors"][5:]}
+
+
+@pytest.mark.parametrize(
+    "job, changed_tables, changed_options",
+    [
+        (partial(training.sgd_incremental_refit, settings=BRIEF), OTHER_FEED, {}),
+        (partial(training.sgd_warm_start, settings=BRIEF), OTHER_MODEL, {}),
+        (serving.recommendations_refresh, OTHER_FEED, {}),
+        (serving.recommendations_refresh, OTHER_MODEL | OTHER_FEED, {}),
+        (serving.recommendations_refresh, OTHER_FEED, {"k": 3}),
+        (loading.ratings_upsert, {"ratings": TABLES["ratings"][:100]}, {}),
+    ],
+)
+def test_a_second_run_on_other_input_equals_a_first_one(
+    spark, odd_dir, tmp_path, job, changed_tables, changed_options
+):
+    changed_dir = write_tables(tmp_path, **TABLES | changed_tables)
+    job(spark, odd_dir, output_dir=f"{tmp_path}/out")
+    second = job(spark, changed_dir, output_dir=f"{tmp_path}/out", **changed_options)
+    assert_same_rows(second, rows_of(job(spark, changed_dir, **changed_options)))
+
+
+def test_only_folders_that_no_kept_version_reads_are_superseded(spark, tmp_path):
+    store, table = TableStore(spark, str(tmp_path)), {"t": frame(spark, [(1, 1)], PAIRS)}
+    (first,) = store.publish(table).tables["t"]["layers"]
+    store.publish(table)
+    store.upsert(table, {"t": ["key"]})
+
+    assert store.superseded(keep=[]) == [f"{tmp_path}/{first}"]
+    assert store.superseded(keep=[1]) == []
+
+
 def test_jobs_serve_the_model_that_was_trained_into_their_folder(spark, tmp_path, monkeypatch):
     data_dir = write_tables(tmp_path, **odd_tables())
     store, save = ModelStore(spark, f"{data_dir}/model"), ModelStore.save
@@ -139,12 +175,10 @@ def test_scratch_tables_go_where_the_session_says():
     session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
 
 
-def test_only_a_single_machine_may_do_without_a_shared_folder():
-    local = session_on("local[2]", {})
-    shared_folder(local)
-    assert Path(*local.sparkContext.setCheckpointDir.call_args.args).is_dir()
-    with pytest.raises(ValueError, match="all executors can reach"):
-        shared_folder(session_on("yarn", {}))
+def test_without_that_setting_they_go_to_the_warehouse():
+    session = session_on("yarn", {"spark.sql.warehouse.dir": "hdfs:///warehouse"})
+    shared_folder(session)
+    session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///warehouse/scratch")
 
 
 def test_a_scope_removes_its_own_tables_and_nothing_else(spark):
