@@ -56,7 +56,10 @@ def _new_events(feed: DataFrame) -> DataFrame:
 
 
 def _with_totals_so_far(added: DataFrame, table: DataFrame, key: list[str]) -> DataFrame:
-    return added.join(table.select(*key, F.struct("*").alias("so_far")), key, "left")
+    """Once the batch's size is known, its keys can filter the table where it lies."""
+    added = materialize(added, "added")
+    touched = table.join(added.select(*key), key, "left_semi")
+    return added.join(touched.select(*key, F.struct("*").alias("so_far")), key, "left")
 
 
 def daily_rmse(feed: DataFrame, model: Factors, folder: str) -> StreamingJob:
