@@ -1,4 +1,4 @@
-"""The shape of the rating matrix: its size, its growth and its separate islands."""
+"""The shape of the rating matrix: its size, its growth, its islands and its dense core."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from latentrec.operators.components import connected_components
 from latentrec.operators.ordering import running_totals
 from latentrec.operators.skew import lookup
-from latentrec.schema import EACH_SIDE, ITEM, USER, Side, stack_sides
+from latentrec.schema import EACH_SIDE, ITEM, SIDES, USER, Side, stack_sides
 from latentrec.scratch import materialize
 
 # 2 ** 14 registers give a distinct count a standard error of 0.8%.
@@ -94,3 +94,24 @@ def islands(ratings: DataFrame) -> DataFrame:
         F.count("*").alias("n_members"),
     )
     return lookup(members, {"label": materialize(summaries, "islands")}, "inner").drop("label")
+
+
+def dense_core(ratings: DataFrame, min_movies: int, min_users: int) -> DataFrame:
+    """The ratings within the largest set of users and movies in which each has enough of the other.
+
+    Ids with too few distinct counterparts are peeled off until none is left. Each turn works on
+    the distinct pairs that remain, and takes off all ids that fall short at that point.
+    """
+    pairs = materialize(ratings.select(USER.id, ITEM.id).distinct(), "pairs")
+    minimum = F.when(F.col("side") == USER.name, min_movies).otherwise(min_users)
+
+    def by_side(ids: DataFrame) -> dict[str, DataFrame]:
+        of = {side: ids.where(F.col("side") == side.name) for side in SIDES}
+        return {side.id: of[side].select(F.col("entity_id").alias(side.id)) for side in SIDES}
+
+    while True:
+        degrees = pairs.selectExpr(EACH_SIDE).groupBy("side", "entity_id").count()
+        short = materialize(degrees.where(F.col("count") < minimum), "short")
+        if short.isEmpty():
+            return lookup(ratings, by_side(materialize(degrees, "core")), "left_semi")
+        pairs = materialize(lookup(pairs, by_side(short), "left_anti"), "pairs")

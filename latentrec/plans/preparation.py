@@ -48,6 +48,17 @@ def rating_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix.islands(Catalog(spark, data_dir).ratings())
 
 
+def ratings_dense_core(
+    spark: SparkSession, data_dir: str, *, min_movies: int = 5, min_users: int = 5
+) -> DataFrame:
+    """Keep the part of the matrix in which every user and movie has enough ratings to learn from.
+
+    Returns the valid ratings, repeats included, of the largest set in which each user has rated
+    ``min_movies`` different movies and each movie has been rated by ``min_users`` different users.
+    """
+    return matrix.dense_core(Catalog(spark, data_dir).ratings(), min_movies, min_users)
+
+
 def train_test_split(
     spark: SparkSession,
     data_dir: str,

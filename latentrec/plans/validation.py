@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from latentrec.functions.hashing import DEFAULT_SEED
 from latentrec.functions.metrics import pooled_rmse, rmse
 from latentrec.operators import evaluation, scoring, splitting
-from latentrec.operators.als import AlsSettings, als_trainer, fit_als
+from latentrec.operators.als import AlsSettings, fit_als
 from latentrec.operators.alternation import Epoch
 from latentrec.operators.descent import SgdSettings, Trial
 from latentrec.operators.evaluation import mean_rating
 from latentrec.operators.exchange import Layout
-from latentrec.operators.factors import materialize_model
 from latentrec.operators.histories import Histories
 from latentrec.operators.joint_sgd import fit_joint
+from latentrec.operators.neighbourhood import predict_from_neighbours
 from latentrec.operators.recommend import rank_among_unrated
 from latentrec.operators.sgd import alternating_epochs, fit_frozen
 from latentrec.operators.skew import lookup
@@ -97,6 +97,23 @@ def sgd_joint_holdout(
     return scoring.predict(test, fit_joint(train, settings), how="inner")
 
 
+def neighbourhood_predict(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    shrinkage: float = 10.0,
+    damping: float = 0.01,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Predict each held-out rating from the user's ratings of movies that people rate alike.
+
+    ``shrinkage`` weakens the likeness of movies with few ratings, and ``damping`` pulls towards the
+    movie's mean. Returns the test ratings whose user and movie both trained, with ``prediction``.
+    """
+    train, test = _train_and_test(spark, data_dir, seed)
+    return predict_from_neighbours(test, train, shrinkage, damping)
+
+
 def sgd_temporal_holdout(
     spark: SparkSession,
     data_dir: str,
@@ -227,14 +244,13 @@ def als_grid_search(
     and ``is_best``.
     """
     train, test = _train_and_test(spark, data_dir, settings.seed)
-    trainer = als_trainer(train, reuse=True)
     mean = F.lit(train.agg(F.avg("rating")).first()[0]).cast("double")
     ratings = train.selectExpr("*", "false AS is_test").union(test.selectExpr("*", "true"))
     is_test = F.col("is_test")
 
     def measure(point: tuple[int, float]) -> tuple:
-        model = trainer(replace(settings, rank=point[0], penalty=point[1]))
-        measures = scoring.predict(ratings, materialize_model(model), how="inner").agg(
+        model = fit_als(train, replace(settings, rank=point[0], penalty=point[1]))
+        measures = scoring.predict(ratings, model, how="inner").agg(
             F.count_if(is_test),
             rmse(F.when(is_test, mean)),
             rmse(F.when(~is_test, F.col("prediction"))),
