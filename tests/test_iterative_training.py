@@ -47,7 +47,7 @@ def test_a_stopped_fit_resumes_from_its_last_saved_epoch(spark, odd_dir, tmp_pat
         training.sgd_alternating_fit(spark, odd_dir, **options | {"settings": SgdSettings(rank=3)})
 
 
-@pytest.mark.parametrize("min_gain, epochs", [(0.02, 31), (0.0, 2)])
+@pytest.mark.parametrize("min_gain, epochs", [(0.001, 31), (0.02, 31), (0.0, 2)])
 def test_early_stopping_keeps_the_best_epoch(spark, data_dir, tmp_path, min_gain, epochs):
     train, test = naive.train_and_test(naive.read_ratings(data_dir))
     models = naive.alternating_models(train, epochs)
@@ -114,3 +114,32 @@ def test_a_challenger_goes_live_only_if_it_is_better(spark, tmp_path, stored_com
 def test_nothing_is_promoted_without_events_to_compare_on(spark, empty_dir):
     report = training.model_promotion(spark, empty_dir, settings=SgdSettings(passes=1))
     assert rows_of(report) == [(0, None, None, False, 0, 0)]
+
+
+def test_each_fold_is_scored_by_a_model_of_the_other_folds(spark, odd_dir):
+    ratings, expected = naive.read_ratings(odd_dir), []
+    for fold in range(3):
+        test = [r for r in ratings if int(3 * naive.uniform(42, "split", r.user, r.item)) == fold]
+        train = [r for r in ratings if r not in test]
+        errors = naive.errors(test, naive.frozen_models(train, 2)[-1])
+        expected.append((fold, len(test), len(errors), naive.rms(errors)))
+    settings = SgdSettings(passes=2)
+    report = validation.sgd_cross_validate(spark, odd_dir, settings=settings, n_folds=3)
+    assert_same_rows(report, expected)
+
+
+def test_a_hidden_movie_is_ranked_among_those_that_its_user_has_not_rated(spark, odd_dir):
+    ratings = sorted(naive.read_ratings(odd_dir), key=lambda r: (r.time, r.item))
+    rated = {r.user: {other.item for other in ratings if other.user == r.user} for r in ratings}
+    hidden = {r.user: r.item for r in ratings if len(rated[r.user]) > 1}
+    model = naive.frozen_models([r for r in ratings if hidden.get(r.user) != r.item], 2)[-1]
+
+    def outcome(user: int, movie: int) -> tuple:
+        scores = {other: float(model["user"][user] @ y) for other, y in model["item"].items()}
+        if movie not in scores:
+            return user, movie, None, None
+        n_better = sum(scores[other] > scores[movie] for other in scores.keys() - rated[user])
+        return user, movie, scores[movie], 1 + n_better
+
+    report = validation.sgd_leave_last_out(spark, odd_dir, settings=SgdSettings(passes=2))
+    assert_same_rows(report, [outcome(*pair) for pair in hidden.items()])
