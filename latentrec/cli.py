@@ -43,20 +43,26 @@ BATCH_JOBS = _jobs_of(from_files, loading, preparation, training, validation, se
 STREAMING_JOBS = _jobs_of(services)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("latentrec", description="Collaborative filtering on Spark.")
+def build_parser(
+    description: str = "Collaborative filtering on Spark.",
+    batch_jobs: Sequence[Callable] = BATCH_JOBS,
+    streaming_jobs: Sequence[Callable] = STREAMING_JOBS,
+) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("latentrec", description=description)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in BATCH_JOBS:
+    for job in batch_jobs:
         command = _add_command(commands, job, _run_batch)
         command.add_argument("--result", help="write the result to this new folder, not the screen")
-    for job in STREAMING_JOBS:
+    for job in streaming_jobs:
         command = _add_command(commands, job, _run_streams)
         command.add_argument("--every", help="keep running, with a batch this often: '1 minute'")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None
+) -> None:
+    options = vars((parser or build_parser()).parse_args(arguments))
     job = options["job"]
     values = {parameter.name: _value_of(parameter, options) for parameter in _parameters(job)}
     spark = build_session(f"latentrec {job.__name__}")
