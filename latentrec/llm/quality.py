@@ -77,9 +77,10 @@ def assess_quality(
     earlier one as ``n_dup_lines``, the words in three-word phrases that occur twice as
     ``n_repeat_words``, ``char_distance`` and ``word_distance``.
 
-    ``references`` are learnt from ``docs`` unless given. A text whose ``lang`` is null is compared
-    with the nearest language. If a language has no reference, the distances are null and the base
-    rules decide alone. A null text has no words, and fails.
+    ``references`` are learnt from ``docs`` unless given. A text whose ``lang`` is null, or whose
+    words are far from that language's, is compared with the nearest one, so prose is not lost to a
+    wrong label or a long quotation. If a language has no reference, the distances are null and the
+    base rules decide alone. A null text has no words, and fails.
     """
     name = unused_name("assessment")
     return unpack(docs.withColumn(name, _assessment(docs, rules, references)), name)
@@ -172,7 +173,7 @@ def _assessment(
         measures = _Measures(texts, rules)
         classes = dict(zip(CHARACTER_CLASSES, measures.char_counts.T.copy()))
         n_chars = measures.char_counts.sum(axis=1)
-        char_distance, word_distance = measures.distances(langs, references)
+        char_distance, word_distance = measures.distances(langs, references, rules)
         char_slack = rules.spare_chars / 2 / n_chars.clip(1)
         word_slack = rules.common_words / (8 * math.log(2)) / measures.n_words.clip(1)
         strays = char_distance**2 > rules.max_char_distance**2 + char_slack
@@ -267,24 +268,40 @@ class _Measures:
             classes = np.tile(np.arange(len(CHARACTER_CLASSES)), len(chars))
             yield _tally(lang, np.ones_like(classes), char_class=classes, share=shares)
 
-    def distances(self, langs: pa.Array, references: Sequence[LanguageReference]) -> np.ndarray:
+    def distances(
+        self, langs: pa.Array, references: Sequence[LanguageReference], rules: QualityRules
+    ) -> np.ndarray:
         """The distances of the sound texts' characters and words; NaN where there is none."""
         distances = np.full((2, len(self.texts)), np.nan)
         for reference in references:
-            chosen = self.is_sound & np.asarray(pc.equal(langs, reference.lang).fill_null(True))
-            if len(chosen := np.flatnonzero(chosen)):
-                chars = jensen_shannon(self.char_counts[chosen], reference.char_shares)
-                words = jensen_shannon(self._count(reference.words)[chosen], reference.word_shares)
-                is_nearer = ~(distances[1, chosen] <= words)
-                distances[:, chosen[is_nearer]] = chars[is_nearer], words[is_nearer]
+            own = self.is_sound & np.asarray(pc.equal(langs, reference.lang).fill_null(False))
+            if own.any():
+                distances[:, own] = self._from_nearest(own, [reference])
+        is_far = distances[1] > rules.max_word_distance
+        unsure = self.is_sound & (is_far | np.asarray(langs.is_null()))
+        if references and unsure.any():
+            distances[:, unsure] = self._from_nearest(unsure, references)
         return distances
 
-    def _count(self, common: Sequence[str]) -> np.ndarray:
-        """How often each text has each common word, and lastly any other."""
-        slots = pc.index_in(self._bare_words, pa.array(common, pa.string())).fill_null(len(common))
-        cells = self._owners * (len(common) + 1) + slots.to_numpy()[self._codes]
-        shape = len(self.texts), len(common) + 1
-        return np.bincount(cells, minlength=math.prod(shape)).reshape(shape)
+    def _from_nearest(
+        self, chosen: np.ndarray, references: Sequence[LanguageReference]
+    ) -> np.ndarray:
+        """Both distances of each chosen text from the reference that its words are nearest to."""
+        owners = np.repeat(np.arange(chosen.sum()), self.n_words[chosen])
+        codes = self._codes[chosen[self._owners]]
+        is_used = np.bincount(codes) > 0
+        words, codes = self._bare_words.take(is_used.nonzero()[0]), (is_used.cumsum() - 1)[codes]
+        nearest = np.full((2, chosen.sum()), np.inf)
+        for reference in references:
+            # The last slot counts all words that are not common.
+            width = len(reference.word_shares)
+            slots = pc.index_in(words, pa.array(reference.words, pa.string())).fill_null(width - 1)
+            cells = owners * width + slots.to_numpy()[codes]
+            counts = np.bincount(cells, minlength=chosen.sum() * width).reshape(-1, width)
+            chars = jensen_shannon(self.char_counts[chosen], reference.char_shares)
+            both = np.stack([chars, jensen_shannon(counts, reference.word_shares)])
+            nearest = np.where(both[1] < nearest[1], both, nearest)
+        return nearest
 
 
 def _tally(lang: pa.Scalar, counts: np.ndarray, **keys) -> pa.RecordBatch:

@@ -56,13 +56,14 @@ def test_junk_goes_and_prose_stays_even_beside_a_mass_of_junk_copies(spark):
     good = [(n, prose(n, 50 + 20 * n), "en") for n in range(30)]
     good += [(30 + n, prose(n, 200)[::-1], "ne") for n in range(12)]
     good += [(50, text, None), (51, text[::-1], None), (52, text.upper(), "no reference")]
+    good += [(53, text[::-1], "en"), (54, f"{prose(54, 60)} {text[::-1]}", "en")]
     # This prose is deliberately corrupted for the test.
     junk = [
         text.upper(),
         text.replace(" ", " ## "),
         " ".join(word for word in text.split() if word not in COMMON_WORDS),
         " ".join(map(str, range(300))),
-        text[::-1],
+        text.translate(str.maketrans("aeiot", "qxyzk")),
         *[prose(98, 400).upper()] * 60,
     ]
     docs = with_clashing_columns(documents(spark, good + list(enumerate(junk, 100))))
