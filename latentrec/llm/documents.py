@@ -54,10 +54,15 @@ def unpack(rows: DataFrame, struct: str) -> DataFrame:
     return computed_once(rows, struct).drop(*fields).select("*", f"{struct}.*").drop(struct)
 
 
-def attach(docs: DataFrame, facts: DataFrame, name: str) -> DataFrame:
-    """Add the second column of ``facts`` as ``name``. Its first is a unique :func:`doc_key`."""
+def attach(docs: DataFrame, facts: DataFrame, name: str, how: str = "left") -> DataFrame:
+    """Add the second column of ``facts`` as ``name``. Its first is a unique :func:`doc_key`.
+
+    Facts grow with the corpus and take many times their compressed size in memory, so they are
+    never broadcast. A partitioned hash join spares the texts a sort.
+    """
     key = unused_name("key")
-    return docs.join(facts.toDF(key, name), doc_key() == F.col(key), "left").drop(key)
+    hashed = facts.toDF(key, name).hint("shuffle_hash")
+    return docs.join(hashed, doc_key() == F.col(key), how).drop(key)
 
 
 @contextmanager

@@ -71,9 +71,8 @@ def repeated_lines(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFram
         return chunk.withField("text", _joined(F.col("lines"), numbers))
 
     fetched = (
-        docs.select(doc_key().alias("key"), "text")
-        .join(settle(suspects, "suspects"), "key")
-        .withColumn("lines", _lines())
+        attach(docs.select("doc_id", "text"), settle(suspects, "suspects"), "chunks", "inner")
+        .select(doc_key().alias("key"), "chunks", _lines().alias("lines"))
         .select("key", F.inline(F.transform("chunks", with_text)))
     )
     return _later_copies(settle(fetched, "chunk-texts"))
