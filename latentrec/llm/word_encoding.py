@@ -110,6 +110,8 @@ class WordSplitter:
         data, is_cut = texts.data, np.zeros(len(texts.data) + 1, bool)
         spaces = np.flatnonzero(data[:-1] == ord(" "))
         is_cut[spaces] = self.starts_word[data[spaces + 1]]
+        # What follows a text's last byte belongs to another text, and must not decide a cut.
+        is_cut[texts.offsets[1:] - 1] = False
         before_marks = np.flatnonzero(self.ends_word[data[1:]])
         is_cut[before_marks + 1] = _IS_LETTER[data[before_marks]]
         is_cut[texts.offsets] = True
