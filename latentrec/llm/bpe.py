@@ -77,8 +77,9 @@ def encode(docs: DataFrame, definition: str) -> DataFrame:
     Nothing is added, truncated or padded, and a special token's string in a text becomes its id.
     A null text has no ids. Every row is kept, repeated or not.
     """
-    splitter = WordSplitter.of(definition)
+    splitter, name = WordSplitter.of(definition), unused_name("rare_ids")
     frequent, rare = _divide(settle(word_table(docs, definition), "words"))
+    by_document = settle(_rare_ids(docs, splitter, frequent, rare), "rare-ids")
 
     def join_by_position(texts: pa.Array, rare_ids: pa.ListArray) -> pa.ListArray:
         words, ids = frequent.rows.columns
@@ -88,17 +89,15 @@ def encode(docs: DataFrame, definition: str) -> DataFrame:
         rows[rows < 0] = len(ids) + np.arange(len(rare_ids))
         return split.join(pa.concat_arrays([ids, rare_ids]), rows)
 
-    name = unused_name("rare_ids")
-    if rare is None:
-        docs = docs.withColumn(name, F.lit(None).cast("array<array<int>>"))
-    else:
-        docs = attach(docs, settle(_rare_ids(docs, splitter, frequent, rare), "rare-ids"), name)
     ids = in_portions(join_by_position, "array<int>", valid_text(), F.col(name), size=_SPLIT_BYTES)
-    return docs.withColumn("ids", ids).drop(name)
+    return attach(docs, by_document, name).withColumn("ids", ids).drop(name)
+
 
+def _divide(words: DataFrame) -> tuple[_BroadcastTable, DataFrame]:
+    """Broadcast the most frequent words that fit the limit, and return the others.
 
-def _divide(words: DataFrame) -> tuple[_BroadcastTable, DataFrame | None]:
-    """Broadcast the most frequent words that fit the limit, and return the others, if any."""
+    A word that occurs once is never worth sending to every executor.
+    """
     spark = words.sparkSession
     # The jitter spreads equal counts over bands, of which there are a few thousand at most.
     jittered = F.col("count") + F.pmod(F.hash("word"), 256) / 256
@@ -108,11 +107,11 @@ def _divide(words: DataFrame) -> tuple[_BroadcastTable, DataFrame | None]:
     limit = setting(spark, MAX_BROADCAST_BYTES)
     n_fitting = np.sum(np.cumsum([n_bytes for _, n_bytes in bands]) <= limit)
     is_rare = F.col("band") <= (bands[n_fitting].band if n_fitting < len(bands) else -1)
+    is_rare |= F.col("count") == 1
 
     table = words.where(~is_rare).select("word", "ids").toArrow().sort_by("word")
     frequent = _BroadcastTable(spark, table.cast(pa.schema({"word": pa.string(), "ids": IDS})))
-    rare = words.where(is_rare).select("word", "ids") if n_fitting < len(bands) else None
-    return frequent, rare
+    return frequent, words.where(is_rare).select("word", "ids")
 
 
 def _rare_ids(
