@@ -22,11 +22,13 @@ from latentrec.llm.documents import (
     attach,
     doc_key,
     in_portions,
+    lean_writes,
     settle,
     unused_name,
     valid_text,
 )
 from latentrec.llm.word_encoding import IDS, WordSplitter, library_encoder
+from latentrec.scratch import scratch_path, scratch_scope, write_table
 from latentrec.session import MAX_BROADCAST_BYTES, setting
 
 # The more text a task counts at a time, the fewer partial counts it hands to Spark.
@@ -77,9 +79,13 @@ def encode(docs: DataFrame, definition: str) -> DataFrame:
     Nothing is added, truncated or padded, and a special token's string in a text becomes its id.
     A null text has no ids. Every row is kept, repeated or not.
     """
-    splitter, name = WordSplitter.of(definition), unused_name("rare_ids")
-    frequent, rare = _divide(settle(word_table(docs, definition), "words"))
-    by_document = settle(_rare_ids(docs, splitter, frequent, rare), "rare-ids")
+    spark, splitter = docs.sparkSession, WordSplitter.of(definition)
+    name, path = unused_name("rare_ids"), scratch_path(spark, "rare-ids")
+    # The word table is removed before the texts are shuffled.
+    with scratch_scope(spark):
+        frequent, rare = _divide(settle(word_table(docs, definition), "words"))
+        with lean_writes(spark):
+            by_document = write_table(_rare_ids(docs, splitter, frequent, rare), path)
 
     def join_by_position(texts: pa.Array, rare_ids: pa.ListArray) -> pa.ListArray:
         words, ids = frequent.rows.columns
