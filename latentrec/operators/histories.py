@@ -6,7 +6,7 @@ through many of them. Ratings are shuffled once and without vectors; a block is
 that it needs once, however often it uses it.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
@@ -59,12 +59,19 @@ class Histories:
     """The valid ratings of one side, ready to be worked on block by block.
 
     ``ratings`` is read more than once, so it should be cheap to compute. A ``fold`` column is
-    passed on to the blocks, and so are both vectors if the ratings already carry them. Histories
-    that are to exchange vectors must share a ``layout``.
+    passed on to the blocks, and so are both vectors if the ratings already carry them. ``order``
+    replaces the usual order of a history. Histories that are to exchange vectors must share a
+    ``layout``.
     """
 
-    def __init__(self, ratings: DataFrame, side: Side, layout: Layout | None = None):
-        order = [side.id, *history_order(side)]
+    def __init__(
+        self,
+        ratings: DataFrame,
+        side: Side,
+        layout: Layout | None = None,
+        order: Sequence[str] | None = None,
+    ):
+        order = [side.id, *(history_order(side) if order is None else order)]
         wanted = {*order, side.other.id, "rating", "fold", side.vector, side.other.vector}
         ratings = ratings.select(*(name for name in ratings.columns if name in wanted))
         self.side = side
