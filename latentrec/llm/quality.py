@@ -100,8 +100,8 @@ def learn_references(
 ) -> list[LanguageReference]:
     """The reference of each language, from all of its documents that pass the base rules.
 
-    A character class gets its median share, which junk cannot pull. Texts that were copied en masse
-    are left out, since one of them could outvote a whole language.
+    A character class gets its median share, which junk cannot pull. A text that was copied en masse
+    counts once in each of its languages, since its copies could outvote all other texts there.
     """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,7 +109,7 @@ def learn_references(
             for part in portions(batch, batch["text"], 4 << 20):
                 yield from _Measures(part["text"], rules).tallies(part["lang"])
 
-    sound = _without_mass_copies(docs).where(F.isnotnull("lang"))
+    sound = _mass_copies_once(docs).where(F.isnotnull("lang"))
     sound = sound.select(F.col("lang").cast("string"), valid_text().alias("text"))
     keys = ["lang", "word", "char_class", "share"]
     schema = "lang string, word string, char_class bigint, share double, count bigint"
@@ -146,12 +146,13 @@ def learn_references(
     ]
 
 
-def _without_mass_copies(docs: DataFrame) -> DataFrame:
+def _mass_copies_once(docs: DataFrame) -> DataFrame:
     texts = docs.select("lang", "text", F.xxhash64("text").alias("hash"))
     limit = max(_MASS_COPIES, _MASS_SHARE * texts.count())
     # At most 1 / _MASS_SHARE texts can exceed the limit.
-    copied = texts.groupBy("hash").count().where(F.col("count") > limit)
-    return texts.join(F.broadcast(copied), "hash", "left_anti")
+    copied = F.broadcast(texts.groupBy("hash").count().where(F.col("count") > limit))
+    once = texts.join(copied, "hash", "left_semi").distinct()
+    return texts.join(copied, "hash", "left_anti").union(once)
 
 
 def jensen_shannon(counts: np.ndarray, reference: Sequence[float]) -> np.ndarray:

@@ -82,5 +82,14 @@ def test_a_reference_has_the_commonest_words_and_can_be_reused(spark):
     assert rows_of(drop_low_quality(others, references=[reference]).select("doc_id")) == [(1,)]
 
 
+def test_a_text_that_was_copied_en_masse_counts_once_in_the_reference(spark):
+    rows = [(n, prose(n, 100)) for n in range(12)]
+    copies = [(100 + n, prose(0, 100)) for n in range(40)]
+
+    (reference,) = learn_references(documents(spark, rows + copies))
+    assert [reference] == learn_references(documents(spark, rows))
+    assert [reference] != learn_references(documents(spark, rows[1:]))
+
+
 def test_no_documents_have_no_verdicts(no_docs):
     assert rows_of(assess_quality(no_docs)) == []
