@@ -3,6 +3,10 @@
 A text is cut into chunks wherever a rolling hash of the last few lines' hashes is divisible by the
 wanted chunk length. A cut depends on nothing but those lines, so a passage is cut at the same
 places whatever precedes it, and its inner chunks are equal wherever it occurs.
+
+Those cuts alone would miss short passages, the ends of long ones and lines between two cuts. So
+the shortest removable run from every line that is not blank is a chunk too. These overlap, and
+cover any repeated passage from its first such line to its last, whatever surrounds it.
 """
 
 from dataclasses import dataclass
@@ -19,7 +23,7 @@ from latentrec.operators.skew import lookup
 class Chunking:
     """Cuts depend on ``window_lines`` and fall every ``mean_lines`` on average.
 
-    A chunk with fewer than ``min_lines`` lines that are not blank is never removed.
+    A chunk with fewer than ``min_lines`` lines that are not blank is never removed by itself.
     """
 
     window_lines: int = 2
@@ -33,24 +37,45 @@ class Chunking:
 
 def line_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """The ``hash``, document ``key``, and ``first`` and ``last`` line of each removable chunk."""
-    lines, lasts = F.col("lines"), F.col("lasts")
+    lines, lasts, filled = F.col("lines"), F.col("lasts"), F.col("filled")
+
+    def is_filled(line: Column) -> Column:
+        return lines[line].rlike(r"\S")
+
+    def has_blank_end(first: Column, last: Column) -> Column:
+        return ~is_filled(first) | ~is_filled(last)
 
     def ends_chunk(line: Column) -> Column:
         rolling = _rolling_hash(F.col("hashes"), line, chunking.window_lines)
         return (F.pmod(rolling, chunking.mean_lines) == 0) | (line == F.size("hashes") - 1)
 
-    def chunk(last: Column, number: Column) -> Column:
-        first = F.coalesce(F.get(lasts, number - 1) + 1, F.lit(0))
-        filled = F.filter(F.sequence(first, last), lambda line: lines[line].rlike(r"\S"))
-        text_hash = F.xxhash64(_joined(lines, F.sequence(first, last)))
-        fields = F.struct(first.alias("first"), last.alias("last"), text_hash.alias("hash"))
-        return F.when(F.size(filled) >= chunking.min_lines, fields)
+    def chunk(first: Column, last: Column) -> Column:
+        hashes = F.transform(F.sequence(first, last), lambda line: F.col("hashes")[line])
+        return F.struct(first.alias("first"), last.alias("last"), F.xxhash64(hashes).alias("hash"))
+
+    def shortest(first: Column, number: Column) -> Column:
+        last = F.get(filled, number + chunking.min_lines - 1)
+        return F.when(last.isNotNull(), chunk(first, last))
+
+    def longer(first: Column, last: Column) -> Column:
+        # A chunk that is also a shortest one is left out here, or it would count as its own repeat.
+        n_filled = F.size(F.filter(F.sequence(first, last), is_filled))
+        is_longer = n_filled + has_blank_end(first, last).cast("int") > chunking.min_lines
+        return F.when(is_longer, chunk(first, last))
+
+    def between_cuts(last: Column, number: Column) -> Column:
+        return longer(F.coalesce(F.get(lasts, number - 1) + 1, F.lit(0)), last)
 
+    # An entire text is a chunk if it has blank lines at an end, so that its copies lose those too.
+    ends = F.lit(0), F.size(lines) - 1
+    entire = F.when((F.size(lasts) > 1) & has_blank_end(*ends), longer(*ends))
+    sizes = F.transform(filled, shortest), F.transform(lasts, between_cuts), F.array(entire)
     return (
         docs.select(doc_key().alias("key"), _lines().alias("lines"))
         .withColumn("hashes", F.transform(lines, lambda line: F.xxhash64(line)))
         .withColumn("lasts", F.filter(_line_numbers(lines), ends_chunk))
-        .select("key", F.inline(F.array_compact(F.transform(lasts, chunk))))
+        .withColumn("filled", F.filter(_line_numbers(lines), is_filled))
+        .select("key", F.inline(F.array_compact(F.concat(*sizes))))
     )
 
 
@@ -79,22 +104,23 @@ def repeated_lines(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFram
 
 
 def _later_copies(chunks: DataFrame) -> DataFrame:
-    place = F.struct("key", "first")
+    start, end = (F.struct("key", F.col(line).alias("line")) for line in ("first", "last"))
     originals = (
         chunks.groupBy("hash", "text")
-        .agg(F.min(place).alias("place"))
+        .agg(F.min(end).alias("end"))
         .groupBy("hash")
-        .agg(F.collect_list(F.struct("text", "place")).alias("originals"))
+        .agg(F.collect_list(F.struct("text", "end")).alias("originals"))
     )
 
     def precedes(original: Column) -> Column:
-        return (original["text"] == F.col("text")) & (original["place"] < place)
+        return (original["text"] == F.col("text")) & (original["end"] < start)
 
+    covered = F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last"))))
     return (
         lookup(chunks, {"hash": settle(originals, "originals")}, "inner")
         .where(F.exists("originals", precedes))
         .groupBy("key")
-        .agg(F.sort_array(F.flatten(F.collect_set(F.sequence("first", "last")))).alias("lines"))
+        .agg(F.sort_array(covered).alias("lines"))
     )
 
 
@@ -103,7 +129,8 @@ def find_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> Da
 
     Lines end at line feeds. Of equal chunks the first stays, by ``doc_id`` and then by line, with
     missing ids last. Every row is kept, even if nothing is left of it, and a null text stays null.
-    Rows equal in id and text are one document, so they do not repeat each other.
+    Rows equal in id and text are one document, so they do not repeat each other. Nor does a chunk
+    repeat one that it overlaps.
     """
     name = unused_name("found")
     return unpack(_with_findings(docs, chunking, name), name)
