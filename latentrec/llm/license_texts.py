@@ -1,4 +1,4 @@
-"""The wording of common short licences and licence notices, under their SPDX identifiers."""
+"""The wording of short licences and notices, and digests of long licences, by SPDX identifier."""
 
 from collections.abc import Iterator
 from itertools import product
@@ -98,6 +98,23 @@ This program is free software: you can redistribute it and/or modify it under th
 (at your option) any later version.
 """
 
+# SHA-256 of each entire text in canonical form, so a change to that form calls for new digests.
+# A licence's second digest is of its text without the appendix on how to apply it.
+LONG_TEXT_DIGESTS = (
+    ("Apache-2.0", "0872d5f29249d3e6a555149f4cc2f8040b9bad1f1862746cf930bf8c9637b589"),
+    ("Apache-2.0", "dba2767b2e5a764d116e7d98d941ad962204cf737e77796bcb6113a606158fde"),
+    ("GPL-2.0", "d7d70a5bb547336d490619ac3c6e599c9833a73adf9df81d04b5aeb2e780a43f"),
+    ("GPL-2.0", "f9fc899c93bd744c70a0e48c2bc663cb904023ebd364b4db06be4be809ef7119"),
+    ("GPL-3.0", "2fe58acda8859c9d9cf46f53ea713acce089c9fab234ea62bec59dbef9594004"),
+    ("GPL-3.0", "6cb36c69867724c4fbfe3314d04fae28caef34f601a4ec822ab1aab1637f447d"),
+    ("LGPL-2.1", "ceb95aaf1adefb337fe6c3450256bdb78f977c63191e58fd106b5090a34528fb"),
+    ("LGPL-2.1", "2e855bfe5e2bed583db38779f30970fccea0c62ee2775519c3e95de135207c40"),
+    ("LGPL-3.0", "9da940a5cdd0ef8c6da67bf24cbe851115f32bfcb87aa56b7dec93a85f943e6d"),
+    ("MPL-1.1", "bc8c9b3acd20fb0f96ee31abb6bbca1cf1384ddc17f02bf59632d5ce77da42b9"),
+    ("MPL-2.0", "5766bd7420add5715dfdc82f0be976cf7d75a468a2ed566cd62c1dd7c4990200"),
+    ("CC0-1.0", "06e7a72726f77ea1bb6cde2266878eb83b45a3cff7fe529cb8d9b9f4a9e52188"),
+)
+
 # Families of licences: the short name, the full name and the published versions.
 _GNU = (
     ("GPL", "GNU General Public License", ("2.0", "3.0")),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latentrec.llm.documents import doc_key, settle
-from latentrec.llm.license_texts import SPELLINGS, known_texts
+from latentrec.llm.license_texts import LONG_TEXT_DIGESTS, SPELLINGS, known_texts
 from latentrec.session import MAX_BROADCAST_BYTES, setting
 
 # A year or a sign must follow the word, or a wrapped "copyright notice ..." would go as well.
@@ -50,19 +50,24 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
     So is each entire paragraph and line, which finds a notice amid other text. Line wrapping and
     comment marks make no difference. A text that declares nothing, a null one included, has an
     empty list. Rows equal in id and text are reported once.
+
+    The default is :func:`builtin_catalog`, with the entire long licences of ``LONG_TEXT_DIGESTS``.
+    An entire licence declares only itself, and not the sample notices that it contains.
     """
-    catalog = builtin_catalog(docs.sparkSession) if catalog is None else catalog
+    known = _builtin_digests(docs.sparkSession) if catalog is None else _catalog_digests(catalog)
     lines = F.col("lines")
     units = F.concat(F.array(lines), F.split(lines, "\n\n"), F.split(lines, "\n"))
+    entire = F.collect_set(F.when(F.col("place") == 0, F.col("license")))
+    declared = F.when(F.size(entire) > 0, entire).otherwise(F.collect_set("license"))
     return (
         docs.select("doc_id", doc_key().alias("key"), canonical_lines(F.col("text")).alias("lines"))
         .select("doc_id", "key", F.posexplode_outer(F.array_distinct(units)).alias("place", "unit"))
         .select("doc_id", "key", "place", _digest(F.col("unit")).alias("digest"))
         .where("digest IS NOT NULL OR place = 0")
-        .join(_known_digests(catalog), "digest", "left")
+        .join(_known_digests(known), "digest", "left")
         .groupBy("doc_id", "key")
         .agg(
-            F.sort_array(F.collect_set("license")).alias("licenses"),
+            F.sort_array(declared).alias("licenses"),
             F.bool_or(F.expr("place = 0 AND license IS NOT NULL")).alias("is_license_text"),
         )
         .drop("key")
@@ -75,9 +80,21 @@ def _digest(lines: Column) -> Column:
     return F.when(~is_blank, F.unhex(F.sha2(F.replace(lines, F.lit("\n")), 256)))
 
 
-def _known_digests(catalog: DataFrame) -> DataFrame:
+def _catalog_digests(catalog: DataFrame) -> DataFrame:
     canonical = catalog.select("license", canonical_lines(F.col("text")).alias("lines"))
-    digests = canonical.select(_digest(F.col("lines")).alias("digest"), "license")
+    return canonical.select(_digest(F.col("lines")).alias("digest"), "license")
+
+
+def _builtin_digests(spark: SparkSession) -> DataFrame:
+    entries = [
+        F.struct(F.unhex(F.lit(digest)).alias("digest"), F.lit(name).alias("license"))
+        for name, digest in LONG_TEXT_DIGESTS
+    ]
+    long_texts = spark.range(1, numPartitions=1).select(F.inline(F.array(*entries)))
+    return _catalog_digests(builtin_catalog(spark)).union(long_texts)
+
+
+def _known_digests(digests: DataFrame) -> DataFrame:
     digests = settle(digests.distinct(), "license-digests").dropna()
-    fits = digests.count() * _DIGEST_ROW_BYTES <= setting(catalog.sparkSession, MAX_BROADCAST_BYTES)
+    fits = digests.count() * _DIGEST_ROW_BYTES <= setting(digests.sparkSession, MAX_BROADCAST_BYTES)
     return F.broadcast(digests) if fits else digests

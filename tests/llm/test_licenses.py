@@ -1,4 +1,7 @@
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from latentrec.llm import queries
 from latentrec.llm.license_texts import APACHE_HEADER, MIT
@@ -6,6 +9,7 @@ from latentrec.llm.licenses import read_catalog, scan_licenses
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.made_up_texts import documents, odd_rows, prose
 
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 NOTICES = {
     "Released under the MIT License.": "MIT",
     "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
@@ -43,6 +47,20 @@ def test_only_differences_of_form_are_overlooked(spark):
     assert_same_rows(scan_licenses(docs), [(n, *case[1:]) for n, case in enumerate(cases)])
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="needs the licence texts of Debian")
+def test_entire_long_licences_are_recognised(spark):
+    rows, expected = [], []
+    for name in "Apache-2.0 GPL-2.0 GPL-3.0 LGPL-2.1 LGPL-3.0 MPL-1.1 MPL-2.0 CC0-1.0".split():
+        text = (SYSTEM_LICENSES / (name.removesuffix(".0") if "GPL" in name else name)).read_text()
+        terms = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        for wording in (text, textwrap.indent(terms.upper(), "# ")):
+            expected.append((len(rows), [name], True))
+            rows.append((len(rows), wording))
+        # The added condition is made up for the test.
+        rows.append((len(rows), f"{terms}\nOnly on Sundays."))
+    assert_same_rows(scan_licenses(documents(spark, rows)).where("is_license_text"), expected)
+
+
 def test_a_folder_of_texts_serves_as_the_catalogue(spark, tmp_path, cramped):
     (tmp_path / "Own-1.0.txt").write_text(prose(8, 200).upper())
     (tmp_path / "Blank").write_text("...")
