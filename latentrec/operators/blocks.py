@@ -113,6 +113,15 @@ class Block:
             folds=self.folds[kept] if len(self.folds) else self.folds,
         )
 
+    def ends(self) -> "Block":
+        """Only the histories that are not whole, and their counterparts, without vectors."""
+        cut = ~self.is_whole
+        kept = self.only(np.repeat(cut, self.lengths))
+        used, slots = np.unique(kept.other_slots, return_inverse=True)
+        histories = self.ids[cut], kept.starts[cut], kept.lengths[cut]
+        others = self.other_ids[used], slots
+        return Block(self.address, *histories, *others, kept.ratings, kept.folds)
+
     def counterparts(self, rows: np.ndarray | slice) -> np.ndarray:
         """The other side's vector for each of some ratings."""
         return self.other_vectors.take(self.other_slots[rows], axis=0)

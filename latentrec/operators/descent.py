@@ -52,17 +52,24 @@ class Trial:
     """One of several models that are trained from a single shuffle of the ratings.
 
     Ratings whose ``fold`` column equals ``held_out_fold`` are skipped; an id with no others gets
-    a zero vector. ``every_pass`` yields the start and each pass's vector, not just the last.
+    a zero vector. ``every_pass`` yields the vector after each pass from ``first_pass`` on, not just
+    the last; pass 0 is the start.
     """
 
     settings: SgdSettings
     held_out_fold: int | None = None
     every_pass: bool = False
+    first_pass: int = 0
+
+    @property
+    def yielded_passes(self) -> range:
+        last = self.settings.passes
+        return range(self.first_pass if self.every_pass else last, last + 1)
 
     @property
     def ranks(self) -> list[int]:
         """The length of each vector that the trial yields."""
-        return [self.settings.rank] * (self.settings.passes + 1 if self.every_pass else 1)
+        return [self.settings.rank] * len(self.yielded_passes)
 
 
 def descend(histories: Histories, settings: SgdSettings, own: Vectors, other: Vectors) -> Shards:
@@ -111,7 +118,7 @@ class Descent:
             path = [vectors[:, : trial.settings.rank]]
             for _ in range(trial.settings.passes):
                 path.append((path[-1][:, None] @ maps[:, :-1, :-1])[:, 0] + maps[:, -1, :-1])
-            yielded = np.hstack(path if trial.every_pass else path[-1:])
+            yielded = np.hstack(path[trial.yielded_passes.start :])
             results.append(yielded * (counts > 0)[:, None])
         return np.hstack(results)
 
@@ -157,8 +164,8 @@ def _step_through(block: Block, trial: Trial) -> np.ndarray:
 
         x = block.vectors[histories, :rank].T.copy()
         for n_passes in range(settings.passes):
-            if trial.every_pass:
-                results[histories, n_passes] = x.T
+            if n_passes in trial.yielded_passes:
+                results[histories, n_passes - trial.first_pass] = x.T
             for y, ratings in steps:
                 going = x[:, : len(ratings)]
                 errors = ratings - np.einsum("kn,kn->n", going, y)

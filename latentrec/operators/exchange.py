@@ -20,7 +20,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from latentrec.functions.arrays import from_binary, from_matrix, locate, to_binary
+from latentrec.functions.arrays import (
+    from_binary,
+    from_matrix,
+    locate,
+    rechunk,
+    to_binary,
+    to_matrix,
+)
 from latentrec.schema import Side
 from latentrec.session import MAX_GROUP_ROWS, cores, setting, shuffle_width
 
@@ -104,6 +111,22 @@ class Shards:
     parcels: DataFrame
     settle: Callable[[pa.Table], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
+    @classmethod
+    def of(cls, table: DataFrame, side: Side, layout: Layout, rank: int) -> "Shards":
+        """The reverse of :meth:`table`."""
+
+        def wrap(batches):
+            for rows in rechunk(batches, _MIN_BLOCK_ROWS):
+                values = np.c_[rows["n_ratings"].to_numpy(), to_matrix(rows["factors"], rank)]
+                parcels = layout.to_shards(side.name, rows[side.id].to_numpy(), values)
+                yield from parcels.to_batches()
+
+        def settle(parcels):
+            ids, values = unpack(parcels, side.name, 1 + rank)
+            return ids, values[:, 0], values[:, 1:]
+
+        return cls(side, layout, table.mapInArrow(wrap, PARCEL_SCHEMA), settle)
+
     def table(self) -> DataFrame:
         """The id, ``factors`` and ``n_ratings``."""
         settle, key = self.settle, self.side.id

@@ -103,8 +103,12 @@ class Histories:
         own: Vectors,
         other: Vectors,
         rank: int,
+        only_ends: bool = False,
     ) -> DataFrame:
-        """Run ``work`` on every block, with both sides' vectors in place."""
+        """Run ``work`` on every block, with both sides' vectors in place.
+
+        ``only_ends`` draws no vectors for the whole histories of a block, and leaves those out.
+        """
         side = self.side
         # Tasks need only the rules for missing ids; a DataFrame cannot be sent to them.
         own_rule, other_rule = replace(own, source=None), replace(other, source=None)
@@ -112,6 +116,7 @@ class Histories:
         def run(block: Block, parcels: pa.Table | None = None) -> pa.Table:
             if block.vectors is not None:
                 return work(block)
+            block = block.ends() if only_ends else block
             x, known = _vectors_of(block.ids, side, parcels, own_rule, rank)
             y, other_known = _vectors_of(block.other_ids, side.other, parcels, other_rule, rank)
             block = replace(block, vectors=x, other_vectors=y)

@@ -55,7 +55,9 @@ def reduce_histories(
     """
     layout = histories.layout
     job = _Reduction(reducer, histories.side, layout, only_cut)
-    parcels = histories.map_blocks(job.reduce_block, PARCEL_SCHEMA, own, other, reducer.rank)
+    parcels = histories.map_blocks(
+        job.reduce_block, PARCEL_SCHEMA, own, other, reducer.rank, only_ends=only_cut
+    )
     return job.shards(parcels)
 
 

@@ -4,23 +4,27 @@ Results are rows of ``model_no``, ``fold``, and ``n_scored`` and ``squared_error
 non-zero predictions, already summed within each block. The ratings must have a ``fold``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from latentrec.functions.arrays import cache_sized
-from latentrec.functions.hashing import seeded_matrix
+from latentrec.functions.hashing import seeded_matrix, seeded_vector
 from latentrec.operators.alternation import Epoch
 from latentrec.operators.blocks import Block
 from latentrec.operators.descent import Descent, Trial
-from latentrec.operators.exchange import Layout
+from latentrec.operators.exchange import Layout, Shards
 from latentrec.operators.histories import Histories, Vectors
 from latentrec.operators.reduction import reduce_histories
-from latentrec.schema import ITEM, USER
+from latentrec.schema import ITEM, SIDES, USER
+from latentrec.scratch import materialize, release_shuffles, scratch_scope
+from latentrec.session import in_parallel
 
 _ERROR_SCHEMA = "model_no int, fold int, n_scored bigint, squared_error double"
 # Blocks are sized for vectors of about this length; longer ones count as several rows.
@@ -39,35 +43,85 @@ def trial_errors(ratings: DataFrame, trials: Sequence[Trial], seed: int) -> Data
 
     The vectors of many models are bulky, so those of a user are trained in the block where they
     are used. Only the movies' travel, and those of users whose history is cut by a block's end.
+    They do so a few models at a time, and each batch's shuffle is removed before the next begins.
     """
-    descent, start = Descent(trials), Vectors(seed=seed)
-    ranks = [rank for trial in trials for rank in trial.ranks]
-    layout = Layout.of(ratings, row_weight=-(-sum(ranks) // _PLAIN_VECTOR_LENGTH))
-    by_user = Histories(ratings, USER, layout).store()
-    cut_users = reduce_histories(by_user, descent, start, start, only_cut=True)
-    items = reduce_histories(Histories(ratings, ITEM, layout), descent, start, start)
+    spark, descent, start = ratings.sparkSession, Descent(trials), Vectors(seed=seed)
+    n_ratings, row_weight = ratings.count(), -(-descent.result_width // _PLAIN_VECTOR_LENGTH)
+    by_user = Histories(ratings, USER, Layout.for_count(spark, n_ratings)).store()
+    by_item = Histories(ratings, ITEM, Layout.for_count(spark, n_ratings, row_weight))
+    batches = [Descent(batch) for batch in _batches(trials)]
+
+    def train(histories: Histories) -> DataFrame:
+        side, ends = histories.side, accumulate(batch.result_width for batch in batches)
+        trained = reduce_histories(histories, descent, start, start, only_cut=side == USER).table()
+        slices = (
+            F.slice("factors", end - batch.result_width + 1, batch.result_width).alias(f"batch_{n}")
+            for n, (batch, end) in enumerate(zip(batches, ends))
+        )
+        seeded = seeded_vector(side, descent.rank, seed).alias("start")
+        return materialize(trained.select(side.id, "n_ratings", seeded, *slices), side.name)
+
+    totals, n_measured = [], 0
+    with scratch_scope(spark), by_user.cached():
+        tables = in_parallel(spark, train, [by_user, by_item])
+        for n, batch in enumerate(batches):
+            factors = F.concat(F.slice("start", 1, batch.rank), f"batch_{n}").alias("factors")
+            vectors = (t.select(side.id, "n_ratings", factors) for side, t in zip(SIDES, tables))
+            total = (
+                _batch_errors(by_user, batch, *vectors, seed)
+                .groupBy((F.col("model_no") + n_measured).alias("model_no"), "fold")
+                .agg(*(F.sum(name).alias(name) for name in ("n_scored", "squared_error")))
+            )
+            totals.append(total.toArrow())
+            release_shuffles(total)
+            n_measured += sum(len(trial.ranks) for trial in batch.trials)
+    return spark.createDataFrame(pa.concat_tables(totals), _ERROR_SCHEMA)
+
+
+def _batches(trials: Sequence[Trial]) -> Iterator[list[Trial]]:
+    """Trials that yield the same models in the same order, in groups that a block can hold."""
+    batch = []
+    for trial in trials:
+        passes, step = trial.yielded_passes, max(2, _PLAIN_VECTOR_LENGTH // trial.settings.rank)
+        for first in passes[::step]:
+            settings = replace(trial.settings, passes=min(first + step, passes.stop) - 1)
+            part = replace(trial, settings=settings, first_pass=first)
+            if batch and Descent([*batch, part]).result_width > _PLAIN_VECTOR_LENGTH:
+                yield batch
+                batch = []
+            batch.append(part)
+    yield batch
+
+
+def _batch_errors(
+    by_user: Histories, descent: Descent, cut_users: DataFrame, items: DataFrame, seed: int
+) -> DataFrame:
+    """The ``factors`` of both tables are a starting vector, followed by the trained ones."""
+    rank, ranks = descent.rank, [rank for trial in descent.trials for rank in trial.ranks]
 
     def train_and_measure(block: Block) -> pa.Table:
         untrained = replace(
             block,
-            vectors=seeded_matrix(block.ids, USER, descent.rank, seed),
-            other_vectors=seeded_matrix(block.other_ids, ITEM, descent.rank, seed),
+            vectors=seeded_matrix(block.ids, USER, rank, seed),
+            other_vectors=block.other_vectors[:, :rank].copy(),
         )
-        block.vectors[block.is_whole] = descent.whole(untrained.take(block.is_whole))
+        block.vectors[block.is_whole, rank:] = descent.whole(untrained.take(block.is_whole))
         return _sum_errors(block, ranks)
 
-    users = Vectors(cut_users, or_zeros=True)
-    return by_user.map_blocks(train_and_measure, _ERROR_SCHEMA, users, Vectors(items), sum(ranks))
+    layout, width = by_user.layout, rank + descent.result_width
+    own = Vectors(Shards.of(cut_users, USER, layout, width), or_zeros=True)
+    other = Vectors(Shards.of(items, ITEM, layout, width))
+    return by_user.map_blocks(train_and_measure, _ERROR_SCHEMA, own, other, width)
 
 
 def _sum_errors(block: Block, ranks: Sequence[int]) -> pa.Table:
-    """The block's vectors are those of several models, of lengths ``ranks``, laid end to end."""
+    """The block's vectors end in those of several models, of lengths ``ranks``, in that order."""
     folds, ends = np.unique(block.folds), np.cumsum(ranks)
     owners = np.repeat(np.arange(len(block.ids)), block.lengths)
     n_scored, squared_error = np.zeros((2, len(folds), len(ranks)))
     for rows in cache_sized(np.arange(len(owners)), ends[-1]):
         products = block.counterparts(rows) * block.vectors.take(owners[rows], axis=0)
-        predictions = np.add.reduceat(products, ends - ranks, axis=1)
+        predictions = np.add.reduceat(products[:, -ends[-1] :], ends - ranks, axis=1)
         in_fold = (block.folds[rows] == folds[:, None]).astype(float)
         errors = np.where(predictions != 0, block.ratings[rows, None] - predictions, 0)
         n_scored += in_fold @ (predictions != 0)

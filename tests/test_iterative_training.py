@@ -2,8 +2,10 @@
 
 import pytest
 
+from latentrec.operators import trials
 from latentrec.operators.descent import SgdSettings
 from latentrec.operators.factors import components
+from latentrec.operators.histories import Histories
 from latentrec.plans import training, validation
 from latentrec.sources.model_store import ModelStore
 from tests import brute_force as naive
@@ -78,6 +80,25 @@ def test_learning_curve_follows_every_pass(spark, any_dir):
     assert_same_rows(validation.sgd_learning_curve(spark, any_dir), expected)
 
 
+def test_learning_curve_keeps_few_passes_in_a_shuffle_at_a_time(spark, odd_dir, monkeypatch):
+    widths, map_blocks, release = [[]], Histories.map_blocks, trials.release_shuffles
+
+    def note_width(histories, work, schema, own, other, rank, **options):
+        if other.source is not None:
+            widths[-1].append(rank)
+        return map_blocks(histories, work, schema, own, other, rank, **options)
+
+    def note_release(finished):
+        widths.append([])
+        release(finished)
+
+    monkeypatch.setattr(Histories, "map_blocks", note_width)
+    monkeypatch.setattr(trials, "release_shuffles", note_release)
+    curve = validation.sgd_learning_curve(spark, odd_dir, settings=SgdSettings(passes=8))
+    assert curve.dropna().count() == 9
+    assert widths == [[5 * 15], [5 * 15], [2 * 15], []]
+
+
 def test_joint_descent_predicts_held_out_ratings_well(spark, data_dir):
     train, test = naive.train_and_test(naive.read_ratings(data_dir))
     known = naive.with_trained_ids(test, train)
