@@ -6,7 +6,9 @@ from itertools import chain
 import numpy as np
 import pytest
 
+from latentrec.operators import neighbourhood
 from latentrec.plans import preparation, validation
+from latentrec.session import MAX_GROUP_ROWS
 from tests import brute_force as naive
 from tests.compare import assert_same_rows
 from tests.made_up_tables import write_tables
@@ -36,6 +38,26 @@ def test_predictions_equal_those_from_the_whole_matrix_of_weights(spark, any_dir
     assert_same_rows(validation.neighbourhood_predict(spark, any_dir), expected)
 
 
+def test_no_table_grows_with_the_square_of_a_history(spark, configure, monkeypatch):
+    configure({MAX_GROUP_ROWS: 24})
+    sizes, materialize = [], neighbourhood.materialize
+
+    def note_size(rows, label):
+        table = materialize(rows, label)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(neighbourhood, "materialize", note_size)
+    ratings = [(user, movie, 1.0 + 4 * user) for user in (0, 1) for movie in range(900)]
+    ratings = spark.createDataFrame(ratings, "user_id bigint, movie_id bigint, rating double")
+    pairs = spark.createDataFrame([(1, 7), (2, 7), (1, 900), (None, 7)], ratings.columns[:2])
+    predicted = neighbourhood.predict_from_neighbours(pairs, ratings)
+
+    weights = 900 * 8 / (10 + 8)
+    assert_same_rows(predicted, [(1, 7, 3 + 2 * weights / (0.01 + weights))])
+    assert max(sizes) <= ratings.count() + pairs.count()
+
+
 def test_the_core_is_what_peeling_one_id_at_a_time_leaves(spark, any_dir):
     ratings = naive.read_ratings(any_dir)
     pairs = {(("user", r.user), ("item", r.item)) for r in ratings}
