@@ -145,6 +145,13 @@ def test_joint_descent_splits_hot_ids_among_tasks_exactly(spark):
     assert assert_joint_descent_follows_its_schedule(spark, ratings, 4) < 300
 
 
+def test_joint_descent_takes_a_long_history_out_of_the_grid_before_it_fills_a_block(spark):
+    movie = "if(id < 70000, 0, 1 + id % 5000) AS movie_id"
+    plan = schedule(spark.range(200_000).selectExpr("id AS user_id", movie, "3D AS rating"), 42)
+    in_grid = plan.steps.where(plan.steps.stratum < plan.n_blocks)
+    assert in_grid.agg({"wave": "max"}).first()[0] < 100
+
+
 def test_divergence_fails_the_job_instead_of_yielding_nan(spark):
     with pytest.raises(Exception, match="training diverged"):
         fit_frozen(frame(spark, RATINGS * 20, "ratings"), SgdSettings(step_size=50.0))
