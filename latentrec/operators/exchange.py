@@ -77,9 +77,16 @@ def by_address(rows: DataFrame) -> GroupedData:
     return rows.toDF(*rows.columns).groupBy(*ADDRESS)
 
 
-def pack(label: str, addresses: np.ndarray, ids: np.ndarray, values: np.ndarray) -> pa.Table:
-    """One parcel per distinct address."""
+def pack(
+    label: str,
+    addresses: np.ndarray,
+    ids: np.ndarray,
+    values: np.ndarray,
+    places: np.ndarray | None = None,
+) -> pa.Table:
+    """One parcel per distinct address. ``places`` say which row each gets, if not all in turn."""
     order = np.argsort(addresses, kind="stable")
+    order = order if places is None else places[order]
     addresses, counts = np.unique(addresses, return_counts=True)
     return pa.table(
         {
@@ -99,6 +106,17 @@ def unpack(parcels: pa.Table, label: str, width: int) -> tuple[np.ndarray, np.nd
     return ids, from_binary(compress(parcels["values"], chosen), float).reshape(-1, width)
 
 
+def unpack_into(values: np.ndarray, ids: np.ndarray, parcels: pa.Table, label: str) -> np.ndarray:
+    """Fill the rows of ``values`` whose ``ids`` were sent, without a copy; return those rows."""
+    chosen = pc.equal(parcels["label"], label).to_pylist()
+    places, first = locate(from_binary(compress(parcels["ids"], chosen), np.int64), ids), 0
+    for parcel in compress(parcels["values"], chosen):
+        sent = np.frombuffer(parcel.as_buffer()).reshape(-1, values.shape[1])
+        values[places[first : first + len(sent)]] = sent
+        first += len(sent)
+    return places
+
+
 @dataclass(frozen=True)
 class Shards:
     """One side's vectors as the blocks left them: parcels on their way to the shards.
@@ -155,7 +173,7 @@ def answer(requests: DataFrame, sources: Sequence[Shards]) -> DataFrame:
             wanted, blocks = unpack(asked, label, 1)
             places = locate(wanted, ids)
             addresses, places = blocks[places >= 0, 0].astype(np.int64), places[places >= 0]
-            replies.append(pack(label, addresses, ids[places], vectors.take(places, axis=0)))
+            replies.append(pack(label, addresses, ids, vectors, places))
         return pa.concat_tables(replies)
 
     parcels = reduce(DataFrame.union, (source.parcels for source in sources))

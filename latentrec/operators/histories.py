@@ -28,7 +28,7 @@ from latentrec.operators.exchange import (
     answer,
     by_address,
     pack,
-    unpack,
+    unpack_into,
 )
 from latentrec.operators.ordering import sort_across
 from latentrec.schema import SIDES, Side
@@ -214,9 +214,7 @@ def _vectors_of(
     """A vector for each id, and whether it has one."""
     vectors, known = np.zeros((len(ids), rank)), np.zeros(len(ids), bool)
     if parcels is not None:
-        sent_ids, sent = unpack(parcels, side.name, rank)
-        places = locate(sent_ids, ids)
-        vectors[places], known[places] = sent, True
+        known[unpack_into(vectors, ids, parcels, side.name)] = True
     if rule.seed is not None and not known.all():
         vectors[~known] = seeded_matrix(ids[~known], side, rank, rule.seed)
     return vectors, known | (rule.seed is not None or rule.or_zeros)

@@ -86,7 +86,8 @@ def _batches(trials: Sequence[Trial]) -> Iterator[list[Trial]]:
         for first in passes[::step]:
             settings = replace(trial.settings, passes=min(first + step, passes.stop) - 1)
             part = replace(trial, settings=settings, first_pass=first)
-            if batch and Descent([*batch, part]).result_width > _PLAIN_VECTOR_LENGTH:
+            joined = Descent([*batch, part])
+            if batch and joined.rank + joined.result_width > _PLAIN_VECTOR_LENGTH:
                 yield batch
                 batch = []
             batch.append(part)
