@@ -12,7 +12,7 @@ from latentrec.operators.factors import materialize_model, with_vectors
 from latentrec.operators.histories import Histories, Vectors
 from latentrec.operators.reduction import reduce_both_sides
 from latentrec.schema import SIDES, Factors, Side
-from latentrec.session import in_parallel
+from latentrec.session import in_parallel, will_be_broadcast
 
 
 def train_side(
@@ -55,10 +55,16 @@ def fit_frozen(ratings: DataFrame, settings: SgdSettings, start: Factors | None
 
 
 def single_pass(ratings: DataFrame, model: Factors, side: Side, settings: SgdSettings) -> DataFrame:
-    """One pass for a side's vectors over the ratings that ``model`` has both vectors for."""
-    one_pass = replace(settings, rank=model.rank, passes=1)
-    histories = Histories(with_vectors(ratings, model, "inner"), side, Layout.of(ratings))
-    return descend(histories, one_pass, Vectors(), Vectors()).table()
+    """One pass for a side's vectors over the ratings that ``model`` has both vectors for.
+
+    A small model is broadcast to the ratings. A large one would be shuffled and sorted with every
+    rating, so then the ratings are sorted alone, and a block gets each vector once.
+    """
+    one_pass, layout = replace(settings, rank=model.rank, passes=1), Layout.of(ratings)
+    own, other = (Vectors(model.of(of)) for of in (side, side.other))
+    if all(will_be_broadcast(model.of(of)) for of in SIDES):
+        ratings, own, other = with_vectors(ratings, model, "inner"), Vectors(), Vectors()
+    return descend(Histories(ratings, side, layout), one_pass, own, other).table()
 
 
 def alternating_epochs(
