@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from latentrec.plans import monitoring
+from latentrec.plans import monitoring, serving
 from latentrec.session import MAX_BROADCAST_BYTES
 from tests.compare import assert_same_rows, rows_of
 
@@ -27,3 +27,8 @@ def plan_with_few_broadcast(spark, odd_dir, configure, capsys):
 def test_the_loss_needs_no_shuffle_of_popular_vectors(plan_with_few_broadcast):
     plan = plan_with_few_broadcast(monitoring.training_loss)
     assert re.search(r"\) BroadcastExchange\nInput.*_popular#", plan)
+
+
+def test_explanations_need_no_shuffle_of_popular_vectors(plan_with_few_broadcast):
+    plan = plan_with_few_broadcast(serving.explain_top_pick)
+    assert re.search(r"\) BroadcastExchange\nInput.*_popular#", plan)
