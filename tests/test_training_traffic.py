@@ -3,11 +3,12 @@
 import numpy as np
 import pyarrow as pa
 
-from latentrec.operators import als
+from latentrec.operators import als, scoring
 from latentrec.operators.descent import SgdSettings
 from latentrec.operators.exchange import Layout
 from latentrec.operators.factors import components
 from latentrec.operators.sgd import fit_frozen
+from latentrec.plans import validation
 from latentrec.schema import ITEM
 from latentrec.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 from latentrec.sources.catalog import Catalog
@@ -55,3 +56,19 @@ def test_only_cut_histories_are_shuffled_after_descent(spark, odd_dir, configure
     expected = naive.frozen_models(naive.read_ratings(odd_dir), 2)[-1]
     assert_same_rows(components(model), naive.component_rows(expected))
     assert labels == {"user part", "item part"}
+
+
+def test_a_blend_joins_each_model_only_once(spark, odd_dir, monkeypatch):
+    columns, predict = [], scoring.predict
+
+    def note_column(pairs, model, column, *arguments, **options):
+        columns.append(column)
+        return predict(pairs, model, column, *arguments, **options)
+
+    monkeypatch.setattr(scoring, "predict", note_column)
+    brief = {"sgd": SgdSettings(passes=1), "als": als.AlsSettings(2, 1)}
+    rows = rows_of(validation.blend_holdout(spark, odd_dir, **brief))
+    ratings = naive.read_ratings(odd_dir)
+    known = naive.with_trained_ids(naive.between(ratings, 0.8, 1), naive.between(ratings, 0, 0.7))
+    assert_same_rows([row[:4] for row in rows], known)
+    assert columns == ["sgd_prediction", "als_prediction"]
