@@ -9,7 +9,7 @@ from latentrec.operators.exchange import Layout
 from latentrec.operators.factors import components
 from latentrec.operators.sgd import fit_frozen
 from latentrec.plans import validation
-from latentrec.schema import ITEM
+from latentrec.schema import ITEM, USER
 from latentrec.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 from latentrec.sources.catalog import Catalog
 from tests import brute_force as naive
@@ -72,3 +72,14 @@ def test_a_blend_joins_each_model_only_once(spark, odd_dir, monkeypatch):
     known = naive.with_trained_ids(naive.between(ratings, 0.8, 1), naive.between(ratings, 0, 0.7))
     assert_same_rows([row[:4] for row in rows], known)
     assert columns == ["sgd_prediction", "als_prediction"]
+
+
+def test_ratings_of_popular_movies_do_not_multiply_the_copies_of_users(
+    spark, configure, monkeypatch
+):
+    configure({MAX_GROUP_ROWS: 160})
+    monkeypatch.setattr(als, "cores", lambda spark: 1)
+    rare = spark.range(2000).selectExpr("id div 2 user_id", "id + 100 movie_id", "3D rating")
+    popular = spark.range(5000).selectExpr("id div 5 user_id", "id % 5 movie_id", "4D rating")
+    with als.rating_blocks(rare.union(popular)) as blocks:
+        assert n_vectors_sent(blocks, USER) == 1000
