@@ -83,3 +83,21 @@ def test_ratings_of_popular_movies_do_not_multiply_the_copies_of_users(
     popular = spark.range(5000).selectExpr("id div 5 user_id", "id % 5 movie_id", "4D rating")
     with als.rating_blocks(rare.union(popular)) as blocks:
         assert n_vectors_sent(blocks, USER) == 1000
+
+
+def test_sums_do_not_multiply_with_the_blocks_of_a_task(spark, configure, monkeypatch):
+    monkeypatch.setattr(als, "cores", lambda spark: 1)
+    ratings, n_sums, models = scattered_ratings(spark, 4000, 20), [], []
+    meet = als.RatingBlocks.meet
+
+    def note_sums(blocks, side, rows, *arguments):
+        if side == ITEM and "sums" in rows.columns:
+            n_sums.append(rows.selectExpr("sum(length(ids)) div 8").first()[0])
+        return meet(blocks, side, rows, *arguments)
+
+    monkeypatch.setattr(als.RatingBlocks, "meet", note_sums)
+    for group_rows in (1000, 60):
+        configure({MAX_GROUP_ROWS: group_rows})
+        models.append(rows_of(components(als.fit_als(ratings, als.AlsSettings(3, 1)))))
+    assert n_sums == [20, 20]
+    assert_same_rows(*models)
