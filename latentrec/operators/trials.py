@@ -6,7 +6,6 @@ non-zero predictions, already summed within each block. The ratings must have a
 
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
-from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -16,7 +15,6 @@ from pyspark.sql import functions as F
 
 from latentrec.functions.arrays import cache_sized
 from latentrec.functions.hashing import seeded_matrix, seeded_vector
-from latentrec.operators.alternation import Epoch
 from latentrec.operators.blocks import Block
 from latentrec.operators.descent import Descent, Trial
 from latentrec.operators.exchange import Layout, Shards
@@ -31,13 +29,6 @@ _ERROR_SCHEMA = "model_no int, fold int, n_scored bigint, squared_error double"
 _PLAIN_VECTOR_LENGTH = 64
 
 
-def epoch_errors(by_user: Histories, epoch: Epoch) -> DataFrame:
-    """The errors of one model that is still being trained."""
-    measure = partial(_sum_errors, ranks=[epoch.rank])
-    users, items = Vectors(epoch.users), Vectors(epoch.items)
-    return by_user.map_blocks(measure, _ERROR_SCHEMA, users, items, epoch.rank)
-
-
 def trial_errors(ratings: DataFrame, trials: Sequence[Trial], seed: int) -> DataFrame:
     """Train all trials from one shuffle per side, and measure every model that they yield.
 
