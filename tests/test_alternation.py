@@ -102,3 +102,14 @@ def test_nothing_is_scored_if_every_rating_is_held_out(spark, tmp_path):
     data_dir = write_tables(tmp_path, ratings=naive.between(skewed_ratings(100), 0.8, 1))
     report = validation.sgd_early_stopping(spark, data_dir)
     assert rows_of(report) == [(1, None, False), (2, None, False)]
+
+
+def test_a_long_history_is_reduced_without_holding_a_matrix_for_each_run():
+    y, ratings = np.random.default_rng(0).random((200_000, 15)), np.full(200_000, 3.0)
+    tracemalloc.start()
+    try:
+        affine_maps(y, ratings, np.array([len(y)]), SgdSettings())
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < y.nbytes / 3
