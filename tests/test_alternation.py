@@ -113,3 +113,7 @@ def test_a_long_history_is_reduced_without_holding_a_matrix_for_each_run():
     finally:
         tracemalloc.stop()
     assert peak < y.nbytes / 3
+
+
+def test_a_challenger_is_trained_with_two_trips_of_each_vector_an_epoch(trips_per_epoch):
+    assert trips_per_epoch(training.model_promotion) == 2
